@@ -1,0 +1,229 @@
+"""The command line: `python -m quotebars <command>`.
+
+A TOPIC is a folder or `kafka://host:port/name`. A TABLE is a Parquet file or folder.
+"""
+
+import argparse
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import reduce
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quotebars.jobs import aggregation, maintenance, polling, publishing
+from quotebars.jobs.end_to_end import responses_to_tables
+from quotebars.operators import dashboard
+from quotebars.plans.catalog import QUERIES
+from quotebars.schemas import DEAD_LETTER, FEED_RESPONSE, STORED_BAR, WATCHLIST
+from quotebars.session import build_session
+from quotebars.settings import DAY, DEAD_LETTER_TOPIC, FEED_TIMEOUT_SECONDS, MINUTE, TOPIC_TABLES
+from quotebars.sources.feeds import HttpFeed
+from quotebars.sources.stored import read_stored
+from quotebars.sources.topics import Topic, open_topic
+from quotebars.streaming.aggregator import start_aggregator
+from quotebars.streaming.app import StreamApp, await_all
+from quotebars.streaming.loader import open_warehouse, start_loader
+
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+
+
+def poll(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Poll the CSV feed for every watchlist and publish the quotes."""
+    watchlists = read_stored(spark, args.watchlists, WATCHLIST)
+    feed = HttpFeed(args.timeout, args.tasks, args.connections)
+    polling.poll_feed(watchlists, feed, _topic(args, args.topic), args.target, [0] if args.once else None)
+
+
+def publish_responses(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the quotes in a table of landed feed responses."""
+    watchlists = read_stored(spark, args.watchlists, WATCHLIST) if args.watchlists else None
+    responses = read_stored(spark, args.responses, FEED_RESPONSE)
+    publishing.publish_responses(responses, _topic(args, args.topic), args.skipped, watchlists)
+
+
+def publish_lines(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish every non-empty line of a folder of text files."""
+    publishing.publish_lines(spark, args.folder, _topic(args, args.topic), args.key, args.after_seq)
+
+
+def aggregate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a message topic into final minute bars, daily bars and dead letters."""
+    app, messages = StreamApp(spark, args.app_id, args.interval), _topic(args, args.topic).stream(spark)
+    bar_topics = {MINUTE: _topic(args, args.minute), DAY: _topic(args, args.daily)}
+    await_all(*start_aggregator(app, messages, bar_topics, _topic(args, args.dead_letters), args.clock))
+
+
+def load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the aggregator's topics into the serving tables."""
+    topics = [_topic(args, address) for address in args.topics]
+    routes = dict(args.route) or TOPIC_TABLES
+    if unrouted := [topic.name for topic in topics if topic.name not in routes]:
+        raise ValueError(f"no table for {', '.join(unrouted)}; name one with --route TOPIC=TABLE")
+    warehouse = open_warehouse(spark, args.target, routes, [args.dead_letter_topic], args.jdbc_options)
+    records = reduce(DataFrame.unionByName, [topic.stream_records(spark) for topic in topics])
+    await_all(start_loader(StreamApp(spark, args.app_id, args.interval), records, warehouse))
+
+
+def run_all(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a table of feed responses through producer, aggregator and loader."""
+    responses_to_tables(read_stored(spark, args.responses, FEED_RESPONSE), args.app_id, args.target)
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build bar tables by the quotes' own time from a folder of quote files."""
+    aggregation.backfill_files(args.folder, aggregation.BarStore(spark, args.target), args.now)
+
+
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild from a message topic the bars that a quote-by-quote aggregator would have emitted."""
+    aggregation.replay_messages(_topic(args, args.topic).read(spark), aggregation.BarStore(spark, args.target))
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a new bar table with one current row per bar."""
+    maintenance.compact_table(read_stored(spark, args.table, STORED_BAR), args.target)
+
+
+def republish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the rows of a bar table again."""
+    publishing.republish_bars(read_stored(spark, args.table, STORED_BAR), _topic(args, args.topic))
+
+
+def recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the dead letters that can be repaired, and set the others aside."""
+    letters = read_stored(spark, args.table, DEAD_LETTER)
+    publishing.recover_dead_letters(letters, _topic(args, args.topic), args.remaining)
+
+
+def panel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Answer a dashboard panel from a minute table."""
+    bars = read_stored(spark, args.table, STORED_BAR, latest_only=args.name.startswith("top-"))
+    if args.name in ("close", "volume"):
+        if args.symbol is None:
+            raise ValueError(f"the {args.name} panel needs --symbol")
+        return dashboard.series(bars, args.symbol, "close" if args.name == "close" else "volume_sum")
+    others = {"top-volumes": dashboard.top_volumes, "top-movers": dashboard.top_movers}
+    return others.get(args.name, dashboard.list_symbols)(bars)
+
+
+def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a named query on a data folder."""
+    return QUERIES[args.name](spark, args.data_dir)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
+    parser = argparse.ArgumentParser(prog="quotebars", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(run: Command, *positionals: str, kafka: bool = False) -> argparse.ArgumentParser:
+        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for name in positionals:
+            command.add_argument(name)
+        _add_pairs(command, "--conf", "KEY=VALUE", "a Spark setting")
+        if kafka:
+            _add_properties(command, "--kafka-options", "the Kafka connector")
+        return command
+
+    command = add(poll, "watchlists", "topic", "target", kafka=True)
+    command.add_argument("--once", action="store_true", help="poll every watchlist once and stop")
+    command.add_argument("--timeout", type=float, default=FEED_TIMEOUT_SECONDS, help="seconds per request")
+    command.add_argument("--tasks", type=int, help="tasks that make requests")
+    command.add_argument("--connections", type=int, default=HttpFeed.connections, help="open requests per task")
+
+    command = add(publish_responses, "responses", "topic", "skipped", kafka=True)
+    command.add_argument("--watchlists", metavar="TABLE", help="where to find the message keys")
+
+    command = add(publish_lines, "folder", "topic", kafka=True)
+    command.add_argument("--key", default="", help="the key of every message")
+    command.add_argument("--after-seq", type=int, default=0, help="number the lines on from here")
+
+    command = add(aggregate, "topic", "minute", "daily", "dead_letters", kafka=True)
+    command.add_argument("--clock", choices=("record", "quote"), default="record", help="what decides the window")
+    _add_stream_options(command)
+
+    command = add(load, "target", kafka=True)
+    command.add_argument("topics", nargs="+")
+    _add_pairs(command, "--route", "TOPIC=TABLE", "where to load a topic, instead of the usual routes")
+    command.add_argument("--dead-letter-topic", default=DEAD_LETTER_TOPIC, help="the topic that carries no bars")
+    _add_properties(command, "--jdbc-options", "a database to load instead of folders")
+    _add_stream_options(command)
+
+    command = add(run_all, "responses", "target")
+    command.add_argument("--app-id", required=True, help="names the progress and state to resume from")
+
+    command = add(backfill, "folder", "target")
+    command.add_argument("--now", type=datetime.fromisoformat, required=True, help="the instant for undated quotes")
+
+    add(replay, "topic", "target", kafka=True)
+    add(compact, "table", "target")
+    add(republish, "table", "topic", kafka=True)
+    add(recover, "table", "topic", "remaining", kafka=True)
+
+    command = add(panel)
+    command.add_argument("name", choices=("close", "volume", "top-volumes", "top-movers", "symbols"))
+    command.add_argument("table")
+    command.add_argument("--symbol")
+    _add_result_options(command)
+
+    command = add(query)
+    command.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    command.add_argument("data_dir")
+    _add_result_options(command)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    parser = build_parser()
+    args = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session(f"quotebars {args.run.__name__}", dict(args.conf))
+    try:
+        result = args.run(spark, args)
+    except (ValueError, FileExistsError, FileNotFoundError) as mistake:
+        parser.exit(2, f"{parser.prog}: error: {mistake}\n")
+    if result is None:
+        return
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _topic(args: argparse.Namespace, address: str) -> Topic:
+    return open_topic(address, args.kafka_options)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key.strip(), value.strip()
+
+
+def _properties(path: str) -> dict[str, str]:
+    if not Path(path).is_file():
+        raise argparse.ArgumentTypeError(f"no such file: {path}")
+    lines = map(str.strip, Path(path).read_text(encoding="utf-8").splitlines())
+    return dict(_pair(line) for line in lines if line and not line.startswith("#"))
+
+
+def _add_pairs(command: argparse.ArgumentParser, flag: str, metavar: str, meaning: str) -> None:
+    command.add_argument(flag, type=_pair, action="append", default=[], metavar=metavar, help=f"{meaning}; repeatable")
+
+
+def _add_properties(command: argparse.ArgumentParser, flag: str, subject: str) -> None:
+    """Options come from a file, which keeps passwords out of the process list."""
+    command.add_argument(flag, type=_properties, metavar="FILE", help=f"KEY=VALUE lines with the options of {subject}")
+
+
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--app-id", required=True, help="names the progress and state to resume from")
+    command.add_argument("--interval", help='such as "10 seconds"; without it, stop when the input is used up')
+
+
+def _add_result_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", metavar="FOLDER", help="write the whole result here as Parquet")
+    command.add_argument("--rows", type=int, default=20, help="rows to print if there is no --output")

@@ -13,9 +13,7 @@ from quotebars.functions.text import matches
 MICROS = 1_000_000
 DAY_SECONDS = 86_400
 
-_DATE_AND_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d{1,9})?"
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)"
 _ZONELESS_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -61,11 +59,10 @@ def format_instant(time: Column | str) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """An ISO instant with seconds and `Z` or an offset, cut to microseconds; null for anything else."""
-    return F.when(matches(text, _DATE_AND_MINUTE + _SECONDS + _ZONE), text.try_cast("timestamp"))
+    return F.when(matches(text, _ISO_INSTANT), text.try_cast("timestamp"))
 
 
 def parse_utc(date: Column, time: Column) -> Column:
     """A real `YYYY-MM-DD` and `HH:MM[:SS[.fffffffff]]` read as UTC; null for anything else."""
-    text = F.concat(date, F.lit("T"), time)
-    zoneless = F.when(matches(text, f"{_DATE_AND_MINUTE}(?:{_SECONDS})?"), text.try_cast("timestamp_ntz"))
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_ZONELESS_EPOCH), zoneless))
+    text = F.concat(date, F.lit("T"), time, F.when(F.octet_length(time) == 5, ":00Z").otherwise("Z"))
+    return parse_instant(text)

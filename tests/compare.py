@@ -18,7 +18,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

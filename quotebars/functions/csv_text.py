@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?:[^",\r\n]++|\r(?!\n|\z))*+)'
-_ROW = rf"(?!\r?\z){_CELL}(?:,{_CELL})*+"
+_ROW_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
+_ROW = rf"{_ROW_WITHOUT_QUOTES}|(?!\r?\z){_CELL}(?:,{_CELL})*+"
 _BREAK = r"(?:\r?\n)"
 
 
@@ -24,9 +25,9 @@ def cells(row: Column) -> Column:
     return F.when(row.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(row, ","))
 
 
-def cell_named(header: Column, row: Column, name: str) -> Column:
-    """The cell of `row` under the last `header` cell that equals `name`; null if there is none."""
-    from_end = F.array_position(F.reverse(header), name).cast("int")
+def cell_named(reversed_header: Column, row: Column, name: str) -> Column:
+    """The cell of `row` under the last header cell that equals `name`; null if there is none."""
+    from_end = F.array_position(reversed_header, name).cast("int")
     return F.get(row, F.size(row) - from_end)
 
 

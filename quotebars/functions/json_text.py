@@ -24,8 +24,13 @@ _UP_TO_A_NUMBER = rf'(?:[^":]++|"{_STRING_BODY}"|:(?!{_SPACE}-?\d))*+:{_SPACE}'
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
-    """The object at the start of `text` as `schema` plus `FLAW`; null if no object starts there."""
-    return F.from_json(F.when(text.rlike(rf"\A{_SPACE}\{{"), text), record(schema, **{FLAW: TEXT}), _STRICT)
+    """The object at the start of `text` as `schema` plus `FLAW`. Text after the object is ignored."""
+    return F.from_json(text, record(schema, **{FLAW: TEXT}), _STRICT)
+
+
+def starts_with_object(text: Column) -> Column:
+    """True if the first JSON value of `text` opens like an object."""
+    return text.startswith("{") | text.rlike(rf"\A{_SPACE}\{{")
 
 
 def starts_with_null(text: Column) -> Column:
@@ -33,9 +38,19 @@ def starts_with_null(text: Column) -> Column:
     return text.rlike(rf"\A{_SPACE}null(?!\p{{javaJavaIdentifierPart}})")
 
 
-def may_not_be_strings(*values: Column) -> Column:
-    """True if any of these parsed text fields could have been a number, boolean, array or object."""
-    return F.concat_ws("\n", *values).rlike(r'(?md)^(?:[\[{"]|(?:true|false|-?\d++(?:\.[\dE-]++)?)$)')
+def ends_with_its_object(text: Column) -> Column:
+    """For a text that starts with a well-formed object, whether nothing but white space follows it."""
+
+    def length_in_array(suffix: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(suffix)))
+
+    one_value = length_in_array("]").eqNullSafe(1) & length_in_array(",0]").eqNullSafe(2)
+    return (F.instr(text, "}") == F.length(text)) | one_value
+
+
+def may_not_be_string(value: Column) -> Column:
+    """True if a parsed text field could have been a number, boolean, array or object."""
+    return value.rlike(r'\A(?:[\[{"]|(?:true|false|-?\d++(?:\.[\dE-]++)?)\z)')
 
 
 def parse_tokens(text: Column, names: Sequence[str]) -> Column:

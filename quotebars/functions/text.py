@@ -8,7 +8,9 @@ _LIST_ITEM = r"[^,\p{IsWhite_Space}](?:[^,]*[^,\p{IsWhite_Space}])?"
 
 def is_blank(text: Column) -> Column:
     """True for null and for nothing but white space. A no-break space is not white space."""
-    return text.isNull() | ~text.rlike(r"\P{javaWhitespace}")
+    # No white space lies in this range, so for nearly all text the first character settles it.
+    starts_visibly = text.between("!", "\u167f")
+    return text.isNull() | ~(starts_visibly | text.rlike(r"\P{javaWhitespace}"))
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -56,27 +56,25 @@ def publish_lines(
 
 
 def republish_bars(bars: DataFrame, topic: Topic) -> None:
-    """Publish every stored bar again, repeats included, to refill a topic or feed a new consumer."""
+    """Publish every stored bar again, repeats included, to refill a topic or feed a new consumer.
+
+    The messages are in no particular order; `ingest_ts` tells the versions of a bar apart.
+    """
     topic.publish(bar_messages(bars.withColumn("seq", F.monotonically_increasing_id())))
 
 
-def recover_dead_letters(dead_letters: DataFrame, topic: Topic, remaining: str) -> None:
+def recover_dead_letters(dead_letters: DataFrame, topic: Topic, remaining: str, after_seq: int = 0) -> None:
     """Publish the dead letters that pass once all before their first `{` is cut; write the rest to `remaining`.
 
     That repairs log prefixes, byte-order marks and wrapping brackets. Identical rows count once. A
-    recovered message is sent with its time of refusal, which also gives its order.
+    recovered message is sent with its time of refusal, and numbered in that order from `after_seq` on.
     """
     brace = F.instr("raw", "{")
-    repaired = dead_letters.select(*DEAD_LETTER.names).distinct().select(
-        F.struct(*DEAD_LETTER.names).alias("letter"), F.when(brace > 0, F.substr("raw", brace)).alias("raw")
-    )
+    letters = dead_letters.select(*DEAD_LETTER.names).distinct()
+    repaired = letters.select(F.struct("*").alias("letter"), F.when(brace > 0, F.substr("raw", brace)).alias("raw"))
     checked = land(validate_quotes(decode_quotes(repaired)).select("letter", "raw", "error"), "repairs")
     recovered, still_dead = split_valid(checked)
-    # Letters refused in the same microsecond are told apart by their text.
-    seq = F.unix_micros("letter.ingest_ts") * 1_000 + F.pmod(F.xxhash64("letter"), F.lit(1_000))
-    topic.publish(
-        recovered.select(
-            seq.alias("seq"), F.lit("").alias("msg_key"), "raw", F.col("letter.ingest_ts").alias("record_ts")
-        )
-    )
+    messages = recovered.select(F.col("letter.ingest_ts").alias("record_ts"), "raw", F.lit("").alias("msg_key"))
+    seq = F.monotonically_increasing_id() + after_seq + 1
+    topic.publish(messages.orderBy("record_ts", "raw").withColumn("seq", seq))
     dead_letter_table(dead_letters.sparkSession, remaining).append(still_dead.select("letter.*"))

@@ -1,8 +1,6 @@
 """Tiers of symbols that are alike in volatility and traded volume."""
 
-from itertools import count
-
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +11,7 @@ from quotebars.operators.market import MIN_RETURNS
 from quotebars.session import checkpoint
 
 _TRAITS = ("volatility", "log_volume")
+_MAX_STARTS = 8
 
 
 def symbol_traits(daily: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
@@ -45,11 +44,22 @@ def assign_tiers(traits: DataFrame, tiers: int = 4) -> DataFrame:
         return traits.withColumn("cluster", F.lit(0))
 
     points = traits.withColumn("features", array_to_vector(F.array(*standardised)))
-    # An unlucky start can leave a cluster empty; another seed and more start candidates mend that.
-    for attempt in count():
-        model = KMeans(k=tiers, maxIter=200, tol=1e-3, initSteps=2 + attempt, seed=attempt).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == tiers:
-            break
+    model = _fit_clusters(points, tiers)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*traits.columns, F.get(numbers, "prediction").alias("cluster"))
+
+
+def _fit_clusters(points: DataFrame, clusters: int) -> KMeansModel:
+    """K-means, started anew while it leaves a cluster empty or more than half of the variance unexplained."""
+
+    def shortfall(model: KMeansModel) -> tuple[int, float]:
+        sizes = model.summary.clusterSizes
+        return clusters - sum(size > 0 for size in sizes), model.summary.trainingCost / sum(sizes) / len(_TRAITS)
+
+    models = []
+    for start in range(_MAX_STARTS):
+        models.append(KMeans(k=clusters, maxIter=200, tol=1e-3, initSteps=2 + start, seed=start).fit(points))
+        if shortfall(models[-1]) <= (0, 0.5):
+            break
+    return min(models, key=shortfall)

@@ -1,5 +1,6 @@
 """Reports on what was refused, lost, repeated or spoiled on the way to the serving tables."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -9,10 +10,14 @@ from pyspark.sql import functions as F
 from quotebars.functions.numbers import is_finite, volume_total
 from quotebars.functions.text import digest
 from quotebars.functions.times import utc_date
+from quotebars.operators.bars import in_windows
 from quotebars.operators.dashboard import latest_day
 from quotebars.operators.feed import watched_symbols
+from quotebars.operators.lateness import is_closed, is_late, with_closing
+from quotebars.operators.quotes import split_valid
 from quotebars.operators.skew import Slices
 from quotebars.schemas import PRICES
+from quotebars.settings import GRAINS, Grain
 
 
 def refusal_reasons(dead_letters: DataFrame) -> DataFrame:
@@ -29,6 +34,24 @@ def refusal_reasons(dead_letters: DataFrame) -> DataFrame:
     return reasons.select("day", "reason", "letters", "payloads", share.alias("share"), "first_seen", "last_seen")
 
 
+def message_fates(checked: DataFrame, grains: Sequence[Grain] = GRAINS) -> DataFrame:
+    """Per UTC day of sending and grain, what an aggregator with one clock does with the messages.
+
+    Each of the `messages` from `check_messages` is `refused`, `late`, `withheld` in a window that is still
+    open, or `emitted` in a bar. `checked` is read several times.
+    """
+    quotes, rejects = split_valid(checked.select("seq", "record_ts", "error"))
+    fate = F.when(is_late(), "late").when(is_closed(), "emitted").otherwise("withheld")
+    judged = with_closing(quotes, grains).select("record_ts", "window_label", fate.alias("fate"))
+    refused = in_windows(rejects, grains).select("record_ts", "window_label", F.lit("refused"))
+    counts = [F.count_if(F.col("fate") == name).alias(name) for name in ("refused", "late", "withheld", "emitted")]
+    return (
+        judged.union(refused)
+        .groupBy(utc_date("record_ts").alias("day"), "window_label")
+        .agg(F.count("*").alias("messages"), *counts)
+    )
+
+
 def offset_gaps(records: DataFrame) -> DataFrame:
     """Per topic partition, its range of offsets, its redeliveries and its gaps.
 

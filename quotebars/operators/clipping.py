@@ -16,7 +16,7 @@ from quotebars.functions.numbers import is_finite, varies
 from quotebars.functions.times import utc_date
 from quotebars.operators.skew import join_lookup
 from quotebars.schemas import DATE, DOUBLE, INT, TEXT, record
-from quotebars.session import checkpoint, ship_with_tasks
+from quotebars.session import checkpoint, land, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -44,7 +44,7 @@ def clipped_quotes(quotes: DataFrame, deviations: float = 4.0, task_limit: int =
             _clip_across_tasks(join_lookup(counts, large, _GROUP, "left_semi"), deviations),
             _clip_in_tasks(join_lookup(counts, large, _GROUP, "left_anti"), deviations),
         )
-    return join_lookup(closes, removed, [*_GROUP, "close"]).select("seq", *_REMOVED.names)
+    return join_lookup(closes, land(removed, "clipped"), [*_GROUP, "close"]).select("seq", *_REMOVED.names)
 
 
 def _clip_across_tasks(counts: DataFrame, deviations: float) -> Iterator[DataFrame]:

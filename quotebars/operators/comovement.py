@@ -54,7 +54,8 @@ def watched_correlations(watchlists: DataFrame, returns: DataFrame, min_days: in
     )
     pairs = watched_pairs(join_lookup(watched_symbols(watchlists), series.select("symbol"), ["symbol"]))
     for side in "ab":
-        pairs = join_lookup(pairs, series.toDF(f"symbol_{side}", f"first_{side}", f"returns_{side}"), [f"symbol_{side}"])
+        own_series = series.toDF(f"symbol_{side}", f"first_{side}", f"returns_{side}")
+        pairs = join_lookup(pairs, own_series, [f"symbol_{side}"])
 
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotebars.functions import csv_text
-from quotebars.functions.numbers import is_finite, parse_decimal, parse_integer
+from quotebars.functions.numbers import finite_or_null, parse_decimal, parse_integer
 from quotebars.functions.text import fill_template, split_list
 from quotebars.functions.times import floor_time, format_instant, utc_date
 from quotebars.operators.columns import with_columns_once
@@ -61,7 +61,8 @@ def extract_feed_fields(responses: DataFrame) -> DataFrame:
     fields = [csv_text.cell_named(header, row, title).alias(name) for name, title in HEADER_NAMES.items()]
     split = (
         responses.withColumn("_rows", csv_text.first_rows(F.when(is_answered(), F.col("body"))))
-        .withColumns({"_header": csv_text.cells(F.get("_rows", 0)), "_row": csv_text.cells(F.get("_rows", 1))})
+        .withColumn("_header", F.reverse(csv_text.cells(F.get("_rows", 0))))
+        .withColumn("_row", csv_text.cells(F.get("_rows", 1)))
         .drop("_rows")
     )
     even = F.array_size(header) == F.array_size(row)
@@ -81,10 +82,14 @@ def type_feed_fields(extracted: DataFrame) -> DataFrame:
         .when(~is_answered(), "bad_status")
         .when(fields.isNull(), "bad_body")
     )
-    for name in PRICES:
-        outcome = outcome.when(F.col(name).isNull() | ~is_finite(F.col(name)), f"bad_{name}")
-    outcome = outcome.when(F.col("volume").isNull(), "bad_volume").otherwise("ok")
-    return with_columns_once(extracted, typed).withColumn("outcome", outcome).drop("fields")
+    for name in (*PRICES, "volume"):
+        outcome = outcome.when(F.col(name).isNull(), f"bad_{name}")
+    return (
+        with_columns_once(extracted, typed)
+        .withColumns({name: finite_or_null(F.col(name)) for name in PRICES})
+        .withColumn("outcome", outcome.otherwise("ok"))
+        .drop("fields")
+    )
 
 
 def check_responses(responses: DataFrame) -> DataFrame:

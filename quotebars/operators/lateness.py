@@ -1,87 +1,123 @@
-"""Grace periods judged quote by quote, for batches.
+"""Grace periods judged quote by quote.
 
 A quote is late if its window had closed when it arrived: if window end plus grace is at or before the
 *stream time*, the greatest send time among earlier quotes. A streaming watermark only approximates that
-rule, since it moves between deliveries. These operators apply it exactly.
+rule, since it moves between deliveries. These operators apply it exactly, with one clock for each value
+of the `scope` columns.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotebars.functions.numbers import volume_total
-from quotebars.functions.times import add_seconds
-from quotebars.operators.bars import WINDOW_KEY, fold_bars, in_windows
-from quotebars.operators.skew import Slices
+from quotebars.functions.times import add_seconds, floor_time
+from quotebars.operators.bars import fold_bars, in_windows
+from quotebars.operators.skew import Slices, join_lookup
 from quotebars.schemas import BAR
+from quotebars.session import checkpoint, land
 from quotebars.settings import GRAINS, Grain
 
 GRACE_CHOICES = (0, 15, 60, 300, 900, 3_600)
 
 
-def with_stream_time(quotes: DataFrame, scope: Sequence[str] = (), log: DataFrame | None = None) -> DataFrame:
-    """Add `stream_time`, with one clock for each value of `scope`; null for a clock's first quote.
+def closing_arrivals(quotes: DataFrame, grains: Sequence[Grain], scope: Sequence[str] = ()) -> DataFrame:
+    """For each moment at which a window `closes_at`, the `seq` that it is `closed_by`; null if none yet.
 
-    `log` is the unfiltered table behind `quotes`, if there is one. Sampling it instead saves work.
+    That is the first quote to arrive with a send time at or after the moment. So lateness needs no sort
+    of the quotes, only this table of about one row per clock and minute. It is written out, which tells
+    Spark its size: a small one is broadcast, and the quotes then cross no shuffle at all.
     """
-    slices = Slices.of(quotes if log is None else log, F.col("seq"))
-    return slices.with_earlier(quotes, "stream_time", F.max, F.col("record_ts"), scope)
+    step = math.gcd(*[span for grain in grains for span in (grain.seconds, grain.grace_seconds)])
+    by_step = quotes.groupBy(*scope, floor_time("record_ts", step).alias("time"))
+    steps = checkpoint(by_step.agg(F.min("seq").alias("seq")))
+    closings = in_windows(steps, grains, "time").select(*scope, F.col("closes_at").alias("time")).distinct()
+    # Backwards in time, and at the same moment quotes before closings.
+    backwards = Slices.of(steps, -F.unix_seconds("time"), F.col("seq").isNull())
+    moments = steps.unionByName(closings, allowMissingColumns=True)
+    found = backwards.with_earlier(moments, "closed_by", F.min, F.col("seq"), scope).where(F.col("seq").isNull())
+    return land(found.select(*scope, F.col("time").alias("closes_at"), "closed_by"), "closings")
 
 
-def is_late() -> Column:
-    """For a quote that has a `stream_time` and a window, whether the window had closed."""
-    return F.coalesce(F.col("closes_at") <= F.col("stream_time"), F.lit(False))
+def with_closing(quotes: DataFrame, grains: Sequence[Grain] = GRAINS, scope: Sequence[str] = ()) -> DataFrame:
+    """Each quote once per grain, with its window and the `seq` that the window is `closed_by`."""
+    return join_lookup(in_windows(quotes, grains), closing_arrivals(quotes, grains, scope), [*scope, "closes_at"])
+
 
+def is_closed() -> Column:
+    """For a row of `with_closing`, whether its window has closed by the end of the quotes."""
+    return F.col("closed_by").isNotNull()
 
-def late_quotes(timed: DataFrame, grains: Sequence[Grain] = GRAINS) -> DataFrame:
-    """One row for each quote of `with_stream_time` and each grain that drops it."""
-    return in_windows(timed, grains).where(is_late())
+
+def is_late() -> Column:
+    """For a row of `with_closing`, whether its window had closed when the quote arrived."""
+    return is_closed() & (F.col("closed_by") < F.col("seq"))
 
 
-def drop_late(timed: DataFrame, grains: Sequence[Grain] = GRAINS) -> DataFrame:
-    """One row for each quote of `with_stream_time` and each grain that keeps it."""
-    return in_windows(timed, grains).where(~is_late())
+def drop_late(quotes: DataFrame, grains: Sequence[Grain] = GRAINS, scope: Sequence[str] = ()) -> DataFrame:
+    """The rows of `with_closing` that arrived in time."""
+    return with_closing(quotes, grains, scope).where(~is_late())
 
 
 def closed_bars(quotes: DataFrame, grains: Sequence[Grain] = GRAINS) -> DataFrame:
     """The bars that an aggregator with one clock would have emitted: no late quotes, no open windows."""
-    bars = fold_bars(drop_late(with_stream_time(quotes), grains), grains, (*WINDOW_KEY, "closes_at"))
-    final_time = quotes.agg(F.max("record_ts")).scalar()
-    return bars.where(F.col("closes_at") <= final_time).select(*BAR.names)
+    return fold_bars(drop_late(quotes, grains).where(is_closed()), grains).select(*BAR.names)
+
+
+def late_quotes(
+    quotes: DataFrame, grains: Sequence[Grain] = GRAINS, scope: Sequence[str] = (), log: DataFrame | None = None
+) -> DataFrame:
+    """One row for each quote and grain that drops it, with the `stream_time` at its arrival.
+
+    The exact stream time does take a scan in arrival order. `log` is the unfiltered table behind
+    `quotes`, if there is one; it is cheaper to sample.
+    """
+    slices = Slices.of(quotes if log is None else log, F.col("seq"))
+    timed = slices.with_earlier(quotes, "stream_time", F.max, F.col("record_ts"), scope)
+    return in_windows(timed, grains).where(F.col("closes_at") <= F.col("stream_time"))
 
 
 def grace_costs(
-    timed: DataFrame, total: Column, graces: Sequence[int] = GRACE_CHOICES, grains: Sequence[Grain] = GRAINS
+    quotes: DataFrame,
+    graces: Sequence[int] = GRACE_CHOICES,
+    grains: Sequence[Grain] = GRAINS,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
-    """For every grain and candidate grace, the quotes, volume and bars that it would lose.
+    """For every grain and candidate grace in seconds, the quotes, volume and bars that it would lose.
 
-    `timed` comes from `with_stream_time`, and `total` is its number of rows. Only quotes that arrived
-    after their window's end are tried against the candidates.
+    Only the quotes that the shortest grace drops are tried against the others.
     """
-    case = ("window_label", "grace_seconds")
-    candidates = F.explode(F.lit(sorted(set(graces))))
+    graces, case, key = sorted(set(graces)), ("window_label", "grace_seconds"), [*scope, "closes_at"]
+    variants = [replace(grain, grace_seconds=grace) for grace in graces for grain in grains]
+    closings = closing_arrivals(quotes, variants, scope)
+    suspects = (
+        join_lookup(in_windows(quotes, variants[: len(grains)]), closings, key)
+        .where(is_late())
+        .withColumn("grace_seconds", F.explode(F.lit(graces)))
+        .withColumn("closes_at", add_seconds("window_end", F.col("grace_seconds")))
+        .drop("closed_by")
+    )
     losses = (
-        in_windows(timed, grains)
-        .where(F.col("window_end") <= F.col("stream_time"))
-        .withColumn("grace_seconds", candidates)
-        .where(add_seconds("window_end", F.col("grace_seconds")) <= F.col("stream_time"))
+        join_lookup(suspects, closings, key)
+        .where(is_late())
         .groupBy(*case, "symbol", "window_start")
         .agg(F.count("*").alias("dropped"), volume_total("volume").alias("volume"))
     )
-    labels = F.explode(F.lit([grain.label for grain in grains]))
-    no_losses = (
-        timed.sparkSession.range(1, numPartitions=1)
-        .select(labels.alias("window_label"), F.lit(0).alias("dropped"), F.lit(0).alias("volume"))
-        .withColumn("grace_seconds", candidates)
+    every_case = (
+        quotes.agg(F.count("*").alias("quotes"), F.lit(0).alias("dropped"), F.lit(0).alias("volume"))
+        .withColumn("window_label", F.explode(F.lit([grain.label for grain in grains])))
+        .withColumn("grace_seconds", F.explode(F.lit(graces)))
     )
     return (
-        losses.unionByName(no_losses, allowMissingColumns=True)
+        losses.unionByName(every_case, allowMissingColumns=True)
         .groupBy(*case)
         .agg(
+            F.max("quotes").alias("quotes"),
             F.sum("dropped").alias("dropped"),
             volume_total("volume").alias("dropped_volume"),
             F.count("symbol").alias("bars_affected"),
         )
-        .select(*case, total.alias("quotes"), "dropped", "dropped_volume", "bars_affected")
     )

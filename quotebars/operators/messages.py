@@ -26,24 +26,26 @@ DEAD_LETTERS = RecordKind(DEAD_LETTER, required=("error",))
 
 def bar_messages(bars: DataFrame) -> DataFrame:
     """Stamped bars that have a `seq` as messages keyed by symbol."""
-    return bars.select(
-        "seq", F.col("symbol").alias("msg_key"), encode(STORED_BAR).alias("raw"), F.current_timestamp().alias("record_ts")
-    )
+    return _as_messages(bars, "symbol", STORED_BAR)
 
 
 def dead_letter_messages(rejects: DataFrame) -> DataFrame:
     """Stamped rejects as messages under their original key and `seq`."""
-    return rejects.select("seq", "msg_key", encode(DEAD_LETTER).alias("raw"), F.current_timestamp().alias("record_ts"))
+    return _as_messages(rejects, "msg_key", DEAD_LETTER)
 
 
 def check_records(records: DataFrame, kind: RecordKind) -> DataFrame:
     """Add the typed fields of each binary record, and the `flaw` that keeps it from being loaded, if any."""
     text = F.col("msg_value").cast("string")
     flaw = (
-        F.when(text.isNull(), "no_value")
+        F.when(F.col("well_formed"), F.when(reduce(or_, map(F.isnull, kind.required)), "missing_field"))
+        .when(text.isNull(), "no_value")
         .when(~F.is_valid_utf8(text), "not_utf8")
-        .when(~F.col("well_formed"), "not_a_json_object")
-        .when(reduce(or_, map(F.isnull, kind.required)), "missing_field")
+        .otherwise("not_a_json_object")
     )
     decoded = decode_records(records, F.try_validate_utf8(text), kind.schema)
     return decoded.withColumn("flaw", flaw).drop("well_formed")
+
+
+def _as_messages(rows: DataFrame, key: str, schema: StructType) -> DataFrame:
+    return rows.select("seq", key, encode(schema), F.current_timestamp()).toDF("seq", "msg_key", "raw", "record_ts")

@@ -1,6 +1,6 @@
 """JSON payloads to typed columns and back. No payload can fail a job."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -52,45 +52,48 @@ def decode_quotes(messages: DataFrame) -> DataFrame:
 def decode_records(rows: DataFrame, payload: Column, schema: StructType) -> DataFrame:
     """Add the columns of `schema` from payloads written by `encode`, and whether each is `well_formed`.
 
-    Nothing is coerced: a field that is absent or of the wrong kind is null, and the others are kept.
+    A payload must be one object and no more. Nothing is coerced: a field that is absent or of the wrong
+    kind is null, and the others are kept.
     """
     wire = record(**{field.name: TEXT if field.dataType == INSTANT else field.dataType for field in schema})
-    well_formed = F.col("_object.well_formed")
+    whole = F.col("_object.well_formed") & json_text.ends_with_its_object(F.col("_text"))
+    parsed = _read_object(rows.withColumn("_text", payload), F.col("_text"), wire, _EXACT)
+    well_formed = F.col("well_formed")
     columns = {"well_formed": well_formed}
     for field in schema:
         value = F.col(f"_object.{field.name}")
         columns[field.name] = F.when(well_formed, parse_instant(value) if field.dataType == INSTANT else value)
-    return with_columns_once(_read_object(rows, payload, wire, _EXACT), columns).drop("_object")
+    return with_columns_once(parsed.withColumn("well_formed", whole), columns).drop("_text", "_object")
 
 
-def _read_object(rows: DataFrame, payload: Column, schema: StructType, readers: Readers) -> DataFrame:
+def _read_object(rows: DataFrame, text: Column, schema: StructType, readers: Readers) -> DataFrame:
     """Add `_object`: the fields of `schema`, `well_formed`, and whether any value was a `misfit`.
 
     A regular payload is parsed once, straight into its types. Only the few that this parse stumbles
     over, or may have misread, are parsed again as tokens and put through `readers`.
     """
-    typed, tokens = F.col("_typed"), F.col("_tokens")
-    names = schema.fieldNames()
+    typed, names = F.col("_typed"), schema.names
     texts = [typed[field.name] for field in schema if field.dataType == TEXT]
-    irregular = typed[FLAW].isNotNull() | json_text.may_not_be_strings(*texts)
-
-    found = {name: json_text.token(tokens, name) for name in names}
-    values = {field.name: readers[field.dataType](found[field.name]) for field in schema}
-    from_tokens = F.struct(
-        tokens[FLAW].isNull().alias("well_formed"),
-        reduce(or_, [found[name].isNotNull() & values[name].isNull() for name in names]).alias("misfit"),
-        *[values[name].alias(name) for name in names],
-    )
-    from_types = F.struct(
-        typed.isNotNull().alias("well_formed"),
-        F.lit(False).alias("misfit"),
-        *[typed[name].alias(name) for name in names],
-    )
+
+    def as_object(well_formed: Column, misfit: Column, values: Sequence[Column]) -> Column:
+        fields = [value.alias(name) for name, value in zip(names, values, strict=True)]
+        return F.struct(well_formed.alias("well_formed"), misfit.alias("misfit"), *fields)
+
+    def from_tokens(tokens: Column) -> Column:
+        found = [json_text.token(tokens, name) for name in names]
+        values = [readers[field.dataType](token) for field, token in zip(schema, found, strict=True)]
+        misfits = [token.isNotNull() & value.isNull() for token, value in zip(found, values, strict=True)]
+        return as_object(tokens[FLAW].isNull(), reduce(or_, misfits), values)
+
+    regular = as_object(typed.isNotNull(), F.lit(False), [typed[name] for name in names])
+    irregular = reduce(or_, map(json_text.may_not_be_string, texts), typed[FLAW].isNotNull())
+    # Inside a lambda the rare path is interpreted. Compiled, it would make the generated method for
+    # every row too long for the JVM to optimise.
+    reread = F.transform(F.array(json_text.parse_tokens(text, names)), from_tokens)[0]
     return (
-        rows.withColumn("_typed", json_text.parse_object(payload, schema))
-        .withColumn("_tokens", json_text.parse_tokens(F.when(irregular, payload), names))
-        .withColumn("_object", F.when(tokens.isNull(), from_types).otherwise(from_tokens))
-        .drop("_typed", "_tokens")
+        rows.withColumn("_typed", json_text.parse_object(F.when(json_text.starts_with_object(text), text), schema))
+        .withColumn("_object", F.when(irregular, reread).otherwise(regular))
+        .drop("_typed")
     )
 
 

@@ -55,11 +55,13 @@ def with_event_time(quotes: DataFrame, now: datetime | None = None) -> DataFrame
     own, stated = F.col("_own_ms"), F.col("_stated_ms")
     known = stated != 0
     origin = F.when(known & own.isNotNull(), "quote").when(known, "fetched_at").otherwise("now")
-    event_time = F.when(known, stated).otherwise(F.unix_millis(instant(now)))
+    # Inside an array, `now` is data to the generated code. A plain constant would be part of that code,
+    # and a stream would compile and warm it up again for every delivery.
+    fallback = F.get(F.array(F.unix_millis(instant(now))), F.when(known, None).otherwise(0))
     return (
         quotes.withColumn("_own_ms", F.unix_millis(parse_utc(F.col("date"), F.col("time"))))
         .withColumn("_stated_ms", F.coalesce(own, F.unix_millis(parse_instant(F.col("fetched_at")))))
-        .withColumns({"event_time_ms": event_time, "time_origin": origin})
+        .withColumns({"event_time_ms": F.coalesce(fallback, stated), "time_origin": origin})
         .drop("_own_ms", "_stated_ms")
     )
 

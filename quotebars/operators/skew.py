@@ -62,15 +62,15 @@ class Slices:
         cuts = sorted({sample[len(sample) * step // count] for step in range(1, count)}) if sample else []
         return cls(named, array_literal([cut.asDict() for cut in cuts], positions.schema), len(cuts) + 1)
 
-    def index(self) -> Column:
-        """The number of a row's slice, found by binary search among the cuts."""
-        position = F.struct(*[part.alias(name) for name, part in self.order.items()])
-        steps = F.lit([2**power for power in reversed(range(self.count.bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self.cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
+    def with_index(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of each row's slice, by a binary search whose steps compile to straight code."""
+        position = F.struct(*[part.alias(field) for field, part in self.order.items()])
+        rows, passed = rows.withColumns({"_position": position, name: F.lit(0)}), F.col(name)
+        for power in reversed(range((self.count - 1).bit_length())):
+            further = passed + 2**power
+            beyond_cut = F.get(self.cuts, further - 1) <= F.col("_position")
+            rows = rows.withColumn(name, F.when(beyond_cut, further).otherwise(passed))
+        return rows.drop("_position")
 
     def with_earlier(
         self, rows: DataFrame, name: str, combine: Aggregate, value: Column, keys: Sequence[str] = ()
@@ -99,7 +99,7 @@ class Slices:
         accumulate: Aggregate,
     ) -> DataFrame:
         carried = F.col("_value")
-        sliced = rows.withColumns({**self.order, "_slice": self.index(), "_value": value})
+        sliced = self.with_index(rows, "_slice").withColumns({**self.order, "_value": value})
         seeds = (
             sliced.groupBy(*keys, "_slice")
             .agg(summarize(carried).alias("_value"))

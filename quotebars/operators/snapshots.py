@@ -12,6 +12,7 @@ from quotebars.functions.numbers import is_price, percent_change
 from quotebars.functions.times import add_seconds, floor_time, utc_date
 from quotebars.operators.skew import Slices, join_lookup
 from quotebars.schemas import PRICES
+from quotebars.session import land
 from quotebars.settings import MINUTE
 
 SERIES_KEY = ("symbol", "source")
@@ -84,7 +85,7 @@ def with_previous_close(quotes: DataFrame, priced_daily: DataFrame) -> DataFrame
     """Add the symbol's last daily close before the quote's UTC day, its day, and the move since then.
 
     The as-of search runs on one row per symbol and day. Quotes only take part in an equi-join with its
-    answer.
+    answer, which is written out so that Spark knows whether it is small enough to broadcast.
     """
     dated = quotes.withColumn("day", utc_date("record_ts"))
     closes = priced_daily.select("symbol", utc_date("window_start").alias("day"), "close")
@@ -102,7 +103,7 @@ def with_previous_close(quotes: DataFrame, priced_daily: DataFrame) -> DataFrame
         .drop("close")
     )
     return (
-        join_lookup(dated, lookup, ["symbol", "day"], "left")
+        join_lookup(dated, land(lookup, "previous_closes"), ["symbol", "day"], "left")
         .withColumn("pct_change", percent_change(F.col("previous_close"), F.col("close")))
         .drop("day")
     )

@@ -28,8 +28,9 @@ def priced_bars(stored: DataFrame) -> DataFrame:
 
 def compact_bars(stored: DataFrame) -> DataFrame:
     """The current bars, with how many `copies` and distinct `versions` of each were stored."""
-    counts = [F.count("*").alias("copies"), F.count_distinct("ingest_ts").alias("versions")]
-    return stored.groupBy(*BAR_KEY).agg(*_newest_values(), *counts)
+    versions = stored.groupBy(*STORED_BAR.names).agg(F.count("*").alias("copies"))
+    counts = [F.sum("copies").alias("copies"), F.count("*").alias("versions")]
+    return versions.groupBy(*BAR_KEY).agg(*_newest_values(), *counts)
 
 
 def replace_bars(current: DataFrame, rebuilt: DataFrame) -> DataFrame:

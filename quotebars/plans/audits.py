@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotebars.operators import audits
+from quotebars.operators.quotes import check_messages
 from quotebars.plans.inputs import current
+from quotebars.session import land
 from quotebars.sources.dataset import read_table
 
 
@@ -12,6 +14,12 @@ def dead_letter_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.refusal_reasons(read_table(spark, data_dir, "dead_letters"))
 
 
+def message_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each day's messages end up: as dead letters, dropped as late, in open windows or in bars."""
+    checked = check_messages(read_table(spark, data_dir, "quote_messages"))
+    return audits.message_fates(land(checked.select("seq", "record_ts", "error"), "checked"))
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lost and redelivered records of every topic partition."""
     return audits.offset_gaps(read_table(spark, data_dir, "topic_records"))

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotebars.jobs.aggregation import BarStore, replay_messages
 from quotebars.operators import bars, lateness, resample, snapshots
@@ -48,15 +47,14 @@ def closed_bars_replay(spark: SparkSession, data_dir: str, now: datetime = AS_OF
 
 def late_quote_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that each grain's grace period drops, with a clock for each topic partition."""
-    return lateness.late_quotes(_timed_ticks(spark, data_dir)).select(
-        "seq", "window_label", "topic_partition", "symbol", "record_ts", "window_start", "stream_time"
-    )
+    log = read_table(spark, data_dir, "quote_ticks")
+    late = lateness.late_quotes(clean_ticks(spark, data_dir), scope=["topic_partition"], log=log)
+    return late.select("seq", "window_label", "topic_partition", "symbol", "record_ts", "window_start", "stream_time")
 
 
 def grace_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of six grace periods would cost in dropped quotes, volume and bars."""
-    total = clean_ticks(spark, data_dir).agg(F.count("*")).scalar()
-    return lateness.grace_costs(_timed_ticks(spark, data_dir), total)
+    return lateness.grace_costs(clean_ticks(spark, data_dir), scope=["topic_partition"])
 
 
 def bar_resample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +70,3 @@ def calendar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken minute series for each symbol and day, with the last close carried through gaps."""
     return resample.fill_gaps(current(spark, data_dir, "minute_bars"))
-
-
-def _timed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = read_table(spark, data_dir, "quote_ticks")
-    return lateness.with_stream_time(clean_ticks(spark, data_dir), ["topic_partition"], log)

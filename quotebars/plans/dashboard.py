@@ -37,6 +37,21 @@ def symbol_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.list_symbols(read_table(spark, data_dir, "minute_bars"))
 
 
+def latest_day_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute bars behind the boards: those of the last day on which any symbol has one."""
+    return dashboard.on_latest_day(read_table(spark, data_dir, "minute_bars"))
+
+
+def volume_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-volume measure for every symbol and day of the minute table."""
+    return dashboard.volume_by_symbol(read_table(spark, data_dir, "minute_bars"))
+
+
+def change_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-mover measure for every symbol and day of the minute table."""
+    return dashboard.change_by_symbol(read_table(spark, data_dir, "minute_bars"))
+
+
 def daily_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-volume and top-mover boards of every day in the daily table."""
     return dashboard.daily_leaderboards(current(spark, data_dir, "daily_bars"))

@@ -41,6 +41,11 @@ def feed_to_top_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_volumes(warehouse.routes[MINUTE_TOPIC].table.read_latest_day())
 
 
+def feed_response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed response with the cells that could be read from it and its outcome, to see why one was skipped."""
+    return feed.check_responses(read_table(spark, data_dir, "feed_responses"))
+
+
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each symbol's requests ended, per day, including the skips that never become dead letters."""
     return feed.outcome_shares(read_table(spark, data_dir, "feed_responses"))

@@ -3,5 +3,6 @@ WITH messages AS (
     FROM (SELECT DISTINCT * FROM dead_letters WHERE contains(raw, '{'))
 ),
 decoded AS MATERIALIZED ({{steps/decode}})
-SELECT refused_at, raw AS repaired, symbol, date, time, open, high, low, close, volume, source, fetched_at, event_time_ms
+SELECT refused_at, raw AS repaired,
+    symbol, date, time, open, high, low, close, volume, source, fetched_at, event_time_ms
 FROM ({{steps/clean}})

@@ -1,6 +1,6 @@
 WITH lines AS (
     SELECT *, regexp_extract(
-        regexp_replace(replace(body, e'\r\n', e'\n'), '\r$', ''),
+        regexp_replace(replace(if(status BETWEEN 200 AND 299, body, NULL), e'\r\n', e'\n'), '\r$', ''),
         replace('^\n*(CELL(?:,CELL)*)\n+(CELL(?:,CELL)*)(?:\n|$)', 'CELL', '(?:"(?:[^"]|"")*"|[^",\n]*)'),
         ['header', 'first_row']
     ) AS line
@@ -12,7 +12,7 @@ split AS (
         lambda cell: if(cell LIKE '"%', replace(cell[2:-2], '""', '"'), cell)
     ))) AS cells,
     list_transform(['Open', 'High', 'Low', 'Close', 'Volume', 'Date', 'Time'],
-        lambda name: cells[2][list_position(cells[1], name)]) AS found,
+        lambda name: if(len(cells[1]) = len(cells[2]), cells[2][list_position(cells[1], name)], NULL)) AS found,
     list_transform(found[1:4], lambda cell: CASE
         WHEN regexp_full_match(cell, {{steps/decimal}}) AND isfinite(TRY_CAST(cell AS DOUBLE))
         THEN TRY_CAST(cell AS DOUBLE)

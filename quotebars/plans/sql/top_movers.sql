@@ -1,9 +1,5 @@
-SELECT symbol, {{steps/pct_change}} AS pct_change
-FROM (
-    SELECT symbol, first(open ORDER BY window_start, ingest_ts DESC) AS first_open,
-        last(close ORDER BY window_start, ingest_ts) AS last_close
-    FROM ({{latest_day_bars}})
-    GROUP BY symbol
-)
+SELECT symbol, pct_change
+FROM ({{change_by_symbol}})
+QUALIFY day = max(day) OVER ()
 ORDER BY pct_change DESC NULLS LAST, symbol
 LIMIT 10

@@ -44,17 +44,19 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the three serving tables after the loader has read the topic records."""
-    app = StreamApp(spark, new_run_id("loader"))
-    warehouse = loader.open_warehouse(spark, app.path("tables"))
-    await_all(loader.start_loader(app, stream_table(spark, data_dir, "topic_records"), warehouse))
     tables = [
         route.table.read().withColumn("target_table", F.lit(TOPIC_TABLES[topic]))
-        for topic, route in warehouse.routes.items()
+        for topic, route in _load(spark, data_dir).routes.items()
     ]
     loaded = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
     return loaded.select("target_table", "topic_partition", "topic_offset", *BAR.names, *DEAD_LETTER.names)
 
 
+def stream_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic records that the loader sets aside, and why."""
+    return _load(spark, data_dir).quarantine.read().drop("msg_key", "msg_value")
+
+
 def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day's boards as kept current from the minute-bar topic."""
     app = StreamApp(spark, new_run_id("boards"))
@@ -104,3 +106,10 @@ def stream_quote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     app = StreamApp(spark, new_run_id("sessions"))
     await_all(sessions.start_sessions(app, clean_tick_stream(spark, data_dir), app.path("sessions")))
     return spark.read.schema(sessions.SESSION).parquet(app.path("sessions"))
+
+
+def _load(spark: SparkSession, data_dir: str) -> loader.Warehouse:
+    app = StreamApp(spark, new_run_id("loader"))
+    warehouse = loader.open_warehouse(spark, app.path("tables"))
+    await_all(loader.start_loader(app, stream_table(spark, data_dir, "topic_records"), warehouse))
+    return warehouse

@@ -59,7 +59,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def land(rows: DataFrame, name: str) -> DataFrame:
-    """Like `checkpoint`, as Parquet: for large results of which each reader needs only some columns."""
+    """Like `checkpoint`, as Parquet: readers skip the columns they do not need, and Spark knows the size."""
     path = new_folder(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

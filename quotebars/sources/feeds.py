@@ -89,9 +89,8 @@ class RecordedFeed:
     responses: DataFrame
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        # Finding the ids first keeps the bodies of all older responses out of the aggregation.
-        newest = self.responses.groupBy("symbol").agg(F.max("response_id").alias("response_id"))
-        answers = self.responses.join(newest, "response_id", "left_semi").select("symbol", *ANSWER_COLUMNS)
+        newest = F.max_by(F.struct(*ANSWER_COLUMNS), "response_id").alias("answer")
+        answers = self.responses.groupBy("symbol").agg(newest).select("symbol", "answer.*")
         return join_lookup(requests, answers, ["symbol"], "left").select(*requests.columns, *ANSWER_COLUMNS)
 
 

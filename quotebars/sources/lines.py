@@ -1,6 +1,6 @@
 """A folder of UTF-8 text files with one message per line."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotebars.operators.skew import Slices, join_lookup
@@ -55,15 +55,23 @@ def read_lines(spark: SparkSession, folder: str, deliveries: DataFrame | None =
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    # For a file that holds a byte-order mark and nothing else, the text reader gives no line at all.
+    mark = _BYTE_ORDER_MARK.encode()
+    files = spark.read.format("binaryFile").load(folder)
+    only_marks = files.where((F.col("length") == len(mark)) & (F.col("content") == mark))
+    return _located(spark.read.text(folder, lineSep="\n"), F.col("value")).union(_located(only_marks, F.lit("")))
+
+
+def _located(scanned: DataFrame, line: Column) -> DataFrame:
     escaped_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return spark.read.text(folder, lineSep="\n").select(
+    return scanned.select(
         F.url_decode(escaped_name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_modification_time").alias("record_ts"),
         F.monotonically_increasing_id().alias("row"),
-        F.octet_length("value").alias("length"),
-        F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("text"),
+        F.octet_length(line).alias("length"),
+        F.regexp_replace(F.make_valid_utf8(line), r"\r\z", "").alias("text"),
     )
 
 

@@ -54,6 +54,7 @@ class VersionedTable:
         self.schema = schema
         self._part = (F.lit("all") if part is None else part.cast("string")).alias("part")
         self._manifests = Folder(spark, f"{path}/manifests")
+        self._newest = _Manifest()
 
     def parts(self) -> list[str]:
         """The parts that have rows, sorted as text."""
@@ -92,8 +93,27 @@ class VersionedTable:
             raise ValueError(f"rows fall into parts that were not to be replaced: {strays}")
         applied = before.applied if batch is None else {**before.applied, batch.series: batch.number}
         after = _Manifest(before.version + 1, {**kept, **written}, applied)
-        self._manifests.add_text(f"{after.version:012d}.json", json.dumps(asdict(after)))
+        self._manifests.add_text(_manifest_name(after.version), json.dumps(asdict(after)))
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that the table no longer reads. Retention may remove them once old readers are done."""
+        current = self._current()
+        in_use = {path.split("/")[1] for path in current.folders.values()}
+        names = Folder(self.spark, f"{self.path}/data").names()
+        settled = [name for name in names if int(name.partition("-")[0]) <= current.version]
+        return [f"{self.path}/data/{name}" for name in settled if name not in in_use]
 
     def _current(self) -> _Manifest:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return _Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else _Manifest()
+        """The newest manifest. A stream adds one per delivery, so only the first call lists them all."""
+        known = self._newest.version
+        names = [] if known else [name for name in self._manifests.names() if name.endswith(".json")]
+        version = int(names[-1].removesuffix(".json")) if names else known
+        while self._manifests.has(_manifest_name(version + 1)):
+            version += 1
+        if version > known:
+            self._newest = _Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
+        return self._newest
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"

@@ -1,7 +1,7 @@
-"""Streams that judge each quote by those before it. Deliveries must come in `seq` order.
+"""Streams that compare each quote with those before it. Deliveries must come in `seq` order.
 
 Keyed streaming state would send all of a busy partition or symbol through one task. These jobs run the
-sliced batch operators on each delivery instead, and keep their small state in a table. They write their
+batch operators on each delivery instead, and keep their small state in a table. They write their
 output first, in a way that can be repeated, and their state last; so a stop anywhere is safe.
 """
 
@@ -11,11 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotebars.functions.numbers import is_price
 from quotebars.operators.bars import WINDOW_KEY, as_partial_bars, merge_partial_bars
-from quotebars.operators.lateness import drop_late, with_stream_time
-from quotebars.operators.skew import join_lookup
+from quotebars.operators.lateness import drop_late, is_closed
 from quotebars.operators.snapshots import SERIES_KEY, price_jumps
 from quotebars.schemas import BAR, DOUBLE, INSTANT, INT, LONG, PARTIAL_BAR, TEXT, record
-from quotebars.session import cached
+from quotebars.session import cached, checkpoint
 from quotebars.settings import MINUTE, Grain
 from quotebars.sources.tables import DayTable
 from quotebars.sources.versioned import Batch, VersionedTable
@@ -23,7 +22,7 @@ from quotebars.streaming.app import StreamApp
 
 PARTITION_BAR = record(record(topic_partition=INT), BAR)
 
-_OPEN_BAR = record(PARTIAL_BAR, topic_partition=INT, closes_at=INSTANT)
+_OPEN_BAR = record(PARTIAL_BAR, topic_partition=INT)
 _LAST_CLOSE = record(seq=LONG, symbol=TEXT, source=TEXT, record_ts=INSTANT, close=DOUBLE)
 
 ALERT = record(_LAST_CLOSE, previous_seq=LONG, previous_close=DOUBLE, jump=DOUBLE)
@@ -49,21 +48,16 @@ def start_strict_bars(app: StreamApp, quotes: DataFrame, target: str, grain: Gra
     state = VersionedTable(app.spark, app.path("open_bars"), _OPEN_BAR)
     scope = ["topic_partition"]
 
-    def with_clock(rows: DataFrame, bars: DataFrame) -> DataFrame:
-        return join_lookup(rows, bars.groupBy(*scope).agg(F.max("latest_ts").alias("clock")), scope, "left")
-
     def advance(delivery: DataFrame, batch: Batch) -> None:
         if state.has_applied(batch):
             return
-        open_bars = state.read()
         with cached(delivery):
-            timed = with_clock(with_stream_time(delivery, scope), open_bars)
-            kept = drop_late(timed.withColumn("stream_time", F.greatest("stream_time", "clock")), [grain])
-            parts = as_partial_bars(kept).select(*_OPEN_BAR.names).unionByName(open_bars)
-            with cached(merge_partial_bars(parts, [*WINDOW_KEY, *scope, "closes_at"])) as bars:
-                judged, closed = with_clock(bars, bars), F.col("closes_at") <= F.col("clock")
-                output.append_new(judged.where(closed), ["symbol", "window_start", *scope])
-                state.replace(judged.where(~closed), batch=batch)
+            earlier = state.read().withColumns({"seq": F.col("first_seq"), "record_ts": F.col("latest_ts")})
+            parts = as_partial_bars(delivery).unionByName(earlier, allowMissingColumns=True)
+            in_time = drop_late(parts, [grain], scope)
+            bars = checkpoint(merge_partial_bars(in_time, [*WINDOW_KEY, *scope, "closed_by"]))
+        output.append_new(bars.where(is_closed()), ["symbol", "window_start", *scope])
+        state.replace(bars.where(~is_closed()), batch=batch)
 
     return app.for_each_delivery("strict_bars", quotes.drop("date", "time", "fetched_at", "time_origin"), advance)
 

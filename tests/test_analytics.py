@@ -7,7 +7,6 @@ from datetime import date, timedelta
 from itertools import combinations, pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
 from quotebars.operators import audits, comovement, indicators, market, sketches
 from quotebars.operators.clipping import clipped_quotes
@@ -24,7 +23,8 @@ def test_averages_match_the_recurrence_across_blocks_gaps_and_wild_prices(spark,
     for step in range(6_000):
         start += timedelta(minutes=1 if step < 4_000 else dice.choice([1, 1, 700, 5_000]))
         close = 1e300 if step == 900 else dice.uniform(50, 150)
-        averages = [old + 2 / (span + 1) * (close - old) for old, span in zip(averages or [close] * 2, spans, strict=True)]
+        averages = averages or [close] * len(spans)
+        averages = [old + 2 / (span + 1) * (close - old) for old, span in zip(averages, spans, strict=True)]
         bars.append(bar("A", start, close))
         expected.append(("A", start, close, *averages))
     actual = indicators.close_emas(bars_of(spark, [*bars, bar("B", start, 7)]), spans)
@@ -44,7 +44,8 @@ def test_relative_strength_at_its_extremes(spark):
 
 
 def test_the_earliest_of_equal_drawdowns_is_reported(spark):
-    rows = daily_series("A", [4, 8, 8, 4, 7, 8, 16, 8]) + daily_series("RISES", [1, 1, 2]) + daily_series("SINKS", [4, 1])
+    rows = daily_series("A", [4, 8, 8, 4, 7, 8, 16, 8])
+    rows += daily_series("RISES", [1, 1, 2]) + daily_series("SINKS", [4, 1])
     assert sorted(rows_of(indicators.drawdowns(bars_of(spark, rows)))) == [
         ("A", 0.5, date(2024, 1, 2), date(2024, 1, 4), date(2024, 1, 6)),
         ("RISES", 0.0, None, None, None),
@@ -56,7 +57,7 @@ def test_the_earliest_of_equal_drawdowns_is_reported(spark):
 def test_the_median_is_exact_however_coarse_the_sketch(spark, accuracy):
     dice = random.Random(accuracy)
     sizes = {date(2024, 1, day): size for day, size in enumerate([1, 2, 3, 10, 101, 5_000, 20_001], 1)}
-    moves = {day: [dice.choice([0.5, dice.gauss(0, 1), dice.gauss(0, 1)]) for _ in range(n)] for day, n in sizes.items()}
+    moves = {day: [dice.choice([0.5, *[dice.gauss(0, 1)] * 2]) for _ in range(n)] for day, n in sizes.items()}
     rows = [{"day": day, "daily_return": move} for day, values in moves.items() for move in values]
     returns = frame(spark, "day date, daily_return double, close double, previous_close double", rows).repartition(5)
     medians = rows_of(market.breadth(returns, accuracy), "day", "median_return")
@@ -67,7 +68,8 @@ def test_long_watchlists_give_each_pair_once(spark):
     lists = {1: [f"S{n}" for n in range(11)], 2: ["S1", "S2", "É"], 3: ["S2", "É", "S1"], 4: ["ALONE"]}
     rows = [{"watchlist_id": key, "symbol": symbol} for key, symbols in lists.items() for symbol in symbols]
     pairs = comovement.watched_pairs(frame(spark, "watchlist_id bigint, symbol string", rows), tile=3)
-    assert sorted(rows_of(pairs)) == sorted({pair for names in lists.values() for pair in combinations(sorted(names), 2)})
+    expected = {pair for names in lists.values() for pair in combinations(sorted(names), 2)}
+    assert sorted(rows_of(pairs)) == sorted(expected)
 
 
 def test_components_span_long_chains_hubs_and_cycles(spark):
@@ -85,7 +87,8 @@ def test_offset_gaps_within_and_between_words(spark):
     offsets = [-65, -64, -1, 0, 0, 2, 62, 63, 64, 127, 130, 2**62]
     records = frame(spark, TOPIC_RECORD, [topic_record(offset, None) for offset in offsets])
     gaps = [later - earlier - 1 for earlier, later in pairwise(offsets) if later > earlier + 1]
-    assert rows_of(audits.offset_gaps(records)) == [("eod-agg-1m", 0, -65, 2**62, 11, 1, len(gaps), sum(gaps), max(gaps))]
+    (audit,) = rows_of(audits.offset_gaps(records))
+    assert audit == ("eod-agg-1m", 0, -65, 2**62, 11, 1, len(gaps), sum(gaps), max(gaps))
 
 
 def plain_clipping(closes):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotebars.operators.bars import build_bars, daily_bars, minute_bars
-from quotebars.operators.lateness import closed_bars, late_quotes, with_stream_time
+from quotebars.operators.lateness import closed_bars, is_late, late_quotes, with_closing
 from quotebars.operators.resample import fill_gaps, resample_days
 from quotebars.operators.snapshots import drop_repeated_snapshots, source_divergence
 from quotebars.plans.inputs import clean_ticks
@@ -60,7 +60,7 @@ def test_partitioning_changes_no_bar_and_grains_add_up(spark, data_dir):
 
 def test_a_window_closes_exactly_at_end_plus_grace(spark):
     quotes = quotes_of(spark, GRACE_TICKS)
-    assert sorted(rows_of(late_quotes(with_stream_time(quotes)), "seq", "window_label")) == [(6, "1m"), (7, "1m")]
+    assert sorted(rows_of(late_quotes(quotes), "seq", "window_label")) == [(6, "1m"), (7, "1m")]
     assert sorted(rows_of(closed_bars(quotes), "window_start", "open", "close", "count")) == [
         (at("10:00:00"), 1.0, 4.0, 3),
         (at("10:01:00"), 3.0, 3.0, 1),
@@ -69,9 +69,18 @@ def test_a_window_closes_exactly_at_end_plus_grace(spark):
 
 
 def test_each_partition_has_its_own_clock_and_rejects_move_none(spark):
-    ticks = [tick(1, "11:00:00", topic_partition=1), tick(2, "12:00:00", volume=-1), tick(3), tick(4, topic_partition=1)]
-    timed = with_stream_time(quotes_of(spark, ticks), ["topic_partition"])
-    assert rows_of(late_quotes(timed, [MINUTE]), "seq", "stream_time") == [(4, at("11:00:00"))]
+    ticks = [tick(1, "11:00:00", topic_partition=1), tick(2, "12:00:00", volume=-1)]
+    ticks += [tick(3), tick(4, topic_partition=1)]
+    late = late_quotes(quotes_of(spark, ticks), [MINUTE], ["topic_partition"])
+    assert rows_of(late, "seq", "stream_time") == [(4, at("11:00:00"))]
+
+
+@pytest.mark.parametrize("scope", [[], ["topic_partition"]])
+def test_closing_arrivals_and_stream_time_agree_on_what_is_late(spark, data_dir, scope):
+    quotes, grains = clean_ticks(spark, data_dir), [Grain("45s", 45, 7), Grain("1h", 3_600)]
+    by_scan = rows_of(late_quotes(quotes, grains, scope), "seq", "window_label")
+    by_lookup = rows_of(with_closing(quotes, grains, scope).where(is_late()), "seq", "window_label")
+    assert by_scan and sorted(by_scan) == sorted(by_lookup)
 
 
 def test_a_snapshot_that_returns_after_another_is_kept(spark):

@@ -53,9 +53,9 @@ def test_a_move_uses_the_newest_version_and_rounds_halves_to_even(spark):
 
 def test_leaderboard_ranks_match_a_full_sort(spark):
     dice = random.Random(3)
-    days = [date(2024, 1, 1), date(2024, 1, 2)]
+    days, moves = [date(2024, 1, 1), date(2024, 1, 2)], [1.5, 0.0, -2.0, None]
     totals = [
-        {"day": day, "symbol": f"S{n}", "total_volume": dice.randrange(9), "pct_change": dice.choice([None, 0.0, 1.5, -2.0])}
+        {"day": day, "symbol": f"S{n}", "total_volume": dice.randrange(9), "pct_change": dice.choice(moves)}
         for day, symbols in zip(days, (2, 80), strict=True)
         for n in range(symbols)
     ]
@@ -63,7 +63,7 @@ def test_leaderboard_ranks_match_a_full_sort(spark):
     for day in days:
         rows = [row for row in totals if row["day"] == day]
         by_volume = sorted(rows, key=lambda row: (-row["total_volume"], row["symbol"]))
-        by_move = sorted(rows, key=lambda row: (INF if row["pct_change"] is None else -row["pct_change"], row["symbol"]))
+        by_move = sorted(rows, key=lambda row: (moves.index(row["pct_change"]), row["symbol"]))
         ranked = [(*row.values(), by_volume.index(row) + 1, by_move.index(row) + 1) for row in rows]
         expected += [row for row in ranked if min(row[-2:]) <= 3]
     table = frame(spark, "day date, symbol string, total_volume bigint, pct_change double", totals)

@@ -164,7 +164,8 @@ class EndlessPage(Page):
 
 def test_http_get_escapes_the_address_and_passes_the_timeout(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Page(f"{url} {timeout}".encode()))
-    assert http_get("https://feed.invalid/?s=^É A&f=%2C", 10) == (200, b"https://feed.invalid/?s=%5E%C3%89%20A&f=%2C 10")
+    answer = http_get("https://feed.invalid/?s=^É A&f=%2C", 10)
+    assert answer == (200, b"https://feed.invalid/?s=%5E%C3%89%20A&f=%2C 10")
 
 
 def test_http_get_returns_an_error_status_as_an_answer(monkeypatch):

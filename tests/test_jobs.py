@@ -60,7 +60,8 @@ def test_an_upsert_survives_interruption_and_rewrites_only_its_days(spark, tmp_p
     interrupted(lambda: maintenance.upsert_bars(rebuilt, table))
     assert sorted(rows_of(table.read(), "close")) == [(50,), (60,), (70,)]
     maintenance.upsert_bars(rebuilt, table)
-    assert sorted(rows_of(table.read(), "close", "action")) == [(1, "replaced"), (2, "inserted"), (50, "kept"), (70, "kept")]
+    actions = sorted(rows_of(table.read(), "close", "action"))
+    assert actions == [(1, "replaced"), (2, "inserted"), (50, "kept"), (70, "kept")]
     maintenance.copy_bars(bars_of(spark, stored), table)
     maintenance.upsert_bars(rebuilt, table)
     assert sorted(rows_of(table.read(), "close", "count")) == [(1, 1), (2, 1), (50, 1), (70, 1)]
@@ -93,8 +94,8 @@ def test_compacting_again_changes_no_bar_and_never_adds_to_a_table(spark, tmp_pa
 
 def test_valid_and_rejected_quotes_go_to_separate_folders(spark, tmp_path):
     maintenance.sort_out_quotes(frame(spark, TICK, [tick(1), tick(2, symbol=None)]), f"{tmp_path}/out")
-    sides = [rows_of(spark.read.parquet(f"{tmp_path}/out/side={side}"), "seq", "error") for side in ("valid", "rejected")]
-    assert sides == [[(1, None)], [(2, "missing_symbol")]]
+    sides = [spark.read.parquet(f"{tmp_path}/out/side={side}") for side in ("valid", "rejected")]
+    assert [rows_of(side, "seq", "error") for side in sides] == [[(1, None)], [(2, "missing_symbol")]]
 
 
 def test_republished_bars_are_plain_json_keyed_by_symbol(spark, tmp_path):
@@ -128,7 +129,10 @@ def test_the_whole_system_carries_open_bars_from_call_to_call(spark, app, tmp_pa
         body = f"Date,Time,Open,High,Low,Close,Volume\n2024-01-02,{sent},1,1,1,1,{volume}"
         return response(number, body, fetched_at=at(sent))
 
-    calls = [[answer(1, "10:00:10", 5), answer(2, "10:00:20", -1)], [answer(3, "10:00:30", 7), answer(4, "10:02:00", 9)]]
+    calls = [
+        [answer(1, "10:00:10", 5), answer(2, "10:00:20", -1)],
+        [answer(3, "10:00:30", 7), answer(4, "10:02:00", 9)],
+    ]
     for responses in calls:
         warehouse = responses_to_tables(frame(spark, FEED_RESPONSE, responses), app.app_id, str(tmp_path))
     assert rows_of(warehouse.routes[MINUTE_TOPIC].table.read(), "symbol", "volume_sum") == [("A.US", 12)]

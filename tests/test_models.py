@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -82,7 +83,8 @@ def test_the_peer_search_adapts_to_the_market(spark, market):
 
 
 def test_a_lone_profile_is_its_own_factor_and_has_no_peers(spark):
-    rows = daily_series("A", [1, 2] * 6) + daily_series("DOUBLES", [2**n for n in range(12)]) + daily_series("NEW", [1, 2, 1])
+    rows = daily_series("A", [1, 2] * 6) + daily_series("DOUBLES", [2**n for n in range(12)])
+    rows += daily_series("NEW", [1, 2, 1])
     lone = profiles.return_profiles(daily_returns(bars_of(spark, rows)))
     assert_same_rows(rows_of(profiles.factor_loadings(lone)), [("A", 11, 1.0, 1.0)])
     assert peers.nearest_peers(lone).isEmpty()
@@ -146,8 +148,9 @@ def test_forecasts_see_neither_their_own_day_nor_the_partitioning(spark, data_di
     day = sorted(set(rows_of(honest, "day")))[3][0]
     changed = F.unix_seconds("window_start") >= F.unix_date(F.lit(day)).cast("bigint") * 86_400
     factor = F.when(changed, 9).otherwise(1)
-    tampered = forecast(stored.withColumns({name: F.col(name) * factor for name in ("close", "volume_sum")}).repartition(5))
-    early = [sorted(rows_of(rows.where(F.col("day") <= day), "symbol", "day", rows.columns[-1])) for rows in (honest, tampered)]
+    altered = stored.withColumns({name: F.col(name) * factor for name in ("close", "volume_sum")})
+    tampered, columns = forecast(altered.repartition(5)), ("symbol", "day", honest.columns[-1])
+    early = [sorted(rows_of(rows.where(F.col("day") <= day), *columns)) for rows in (honest, tampered)]
     assert early[0] == early[1]
 
 
@@ -174,7 +177,8 @@ def test_the_volatility_fit_finds_known_parameters_and_beats_a_grid(spark):
     for noise in random.normal(size=6_000):
         clustered.append(noise * math.sqrt(variance))
         variance = 5e-6 + 0.15 * clustered[-1] ** 2 + 0.8 * variance
-    series = {"LONG": np.array(clustered), "SHORT": np.array(clustered[:90]), "FLAT": np.zeros(50), "NEW": np.arange(5) / 99}
+    series = {"LONG": np.array(clustered), "SHORT": np.array(clustered[:90])}
+    series |= {"FLAT": np.zeros(50), "NEW": np.arange(5) / 99}
     rows = [
         {"symbol": symbol, "day": at("00:00:00", day).date(), "daily_return": move}
         for symbol, moves in series.items()
@@ -186,7 +190,8 @@ def test_the_volatility_fit_finds_known_parameters_and_beats_a_grid(spark):
     assert (fits["LONG"].alpha, fits["LONG"].beta) == pytest.approx((0.15, 0.8), abs=0.03)
     grid = [(alpha / 20, beta / 20) for alpha in range(10) for beta in range(20 - alpha)]
     for symbol, fit in fits.items():
-        assert (fit.log_likelihood, fit.next_volatility) == pytest.approx(plain_garch(series[symbol], fit.alpha, fit.beta))
+        expected = plain_garch(series[symbol], fit.alpha, fit.beta)
+        assert (fit.log_likelihood, fit.next_volatility) == pytest.approx(expected)
         assert fit.log_likelihood >= max(plain_garch(series[symbol], *point)[0] for point in grid)
         assert fit.value_at_risk == pytest.approx(2.3263 * fit.next_volatility - fit.mean_return, rel=1e-4)
 
@@ -199,7 +204,7 @@ def test_a_bar_is_unusual_only_for_its_own_time_of_day(spark):
         measures = {"high": 100 + random.uniform(0.1, 0.2), "volume_sum": volume, **fields}
         return bar("A", at(time, day) + timedelta(minutes=minute), 100, **measures)
 
-    history = [usual(time, day, minute) for time in ("09:00:00", "13:00:00") for day in range(9) for minute in range(30)]
+    history = [usual(*moment) for moment in product(("09:00:00", "13:00:00"), range(9), range(30))]
     planted = [
         usual("13:00:00", 10, 0, volume_sum=100_000),
         usual("13:00:00", 10, 1, high=130.0),
@@ -208,7 +213,6 @@ def test_a_bar_is_unusual_only_for_its_own_time_of_day(spark):
     ]
     bars = bars_of(spark, history + planted)
     scores = anomalies.score_bars(bars.union(bars_of(spark, [bar("NEW", "10:00:00")])), anomalies.learn_habits(bars))
-    assert sorted(rows_of(scores.where("unusual"), "window_start", "reason")) == [
-        (row["window_start"], reason) for row, reason in zip(planted, ("volume", "range", "count", "prices"), strict=True)
-    ]
+    expected = zip([row["window_start"] for row in planted], ("volume", "range", "count", "prices"), strict=True)
+    assert sorted(rows_of(scores.where("unusual"), "window_start", "reason")) == list(expected)
     assert rows_of(scores.where("score IS NULL"), "symbol", "reason") == [("NEW", None)]

@@ -186,3 +186,10 @@ def test_a_record_keeps_the_fields_that_fit(spark):
         (True, "A", None, None, INF, None, 2.0, None, at("10:00:00.123456"), None),
         (False, *[None] * 9),
     ]
+
+
+def test_a_record_is_one_object_and_no_more(spark):
+    endings = {"": True, " \r\n": True, " (1/5)": False, "}": False, ",0": False, "] x": False, ",0] x": False}
+    cases = {start + end: whole for start in ('{"error":"é"}', '{"error":"}"}') for end, whole in endings.items()}
+    rows = decode_records(frame(spark, "text string", [{"text": text} for text in cases]), F.col("text"), DEAD_LETTER)
+    assert dict(rows_of(rows, "text", "well_formed")) == cases

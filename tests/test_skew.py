@@ -41,7 +41,7 @@ def test_slices_are_even_when_positions_cluster_or_tie(spark):
     number = F.col("id")
     rows = spark.range(60_000).withColumn("time", F.when(number < 30_000, 5).otherwise(number * number * number))
     slices = Slices.of(rows, F.col("time"), number, count=30)
-    sizes = [size for _, size in rows.groupBy(slices.index()).count().collect()]
+    sizes = [size for _, size in slices.with_index(rows, "slice").groupBy("slice").count().collect()]
     assert len(sizes) == 30
     assert max(sizes) < 2 * 2_000
 

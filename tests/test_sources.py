@@ -71,7 +71,10 @@ def test_a_delivery_list_sets_order_and_time_and_must_be_complete(spark, tmp_pat
     for name in "ab":
         (tmp_path / name).write_text(name)
     lines = read_lines(spark, str(tmp_path), frame(spark, LINE_FILE, listed))
-    assert sorted(rows_of(lines, "seq", "raw", "record_ts")) == [(1, "b", at("09:00:00")), (2, "a", at("08:00:00.000001"))]
+    assert sorted(rows_of(lines, "seq", "raw", "record_ts")) == [
+        (1, "b", at("09:00:00")),
+        (2, "a", at("08:00:00.000001")),
+    ]
     with pytest.raises(PySparkException, match="do not list b"):
         read_lines(spark, str(tmp_path), frame(spark, LINE_FILE, listed[:1])).collect()
 
@@ -169,6 +172,7 @@ def test_replacing_a_part_leaves_other_parts_and_earlier_readers_alone(spark, ve
     assert versioned.read(["2024-01-01"]).inputFiles() == untouched
     versioned.replace(bars_of(spark, []), ["2024-01-01"])
     assert versioned.parts() == ["2024-01-02"]
+    assert [path.rpartition("/")[2][0] for path in versioned.unused_folders()] == ["1", "3"]
 
 
 def test_a_batch_is_applied_once(spark, versioned):

@@ -92,7 +92,8 @@ class Aggregator:
         await_all(*self.start())
 
     def payloads(self, topic):
-        return [(key, json.loads(raw)) for _, key, raw in sorted(rows_of(topic.read(self.app.spark), "seq", "msg_key", "raw"))]
+        messages = sorted(rows_of(topic.read(self.app.spark), "seq", "msg_key", "raw"))
+        return [(key, json.loads(raw)) for _, key, raw in messages]
 
     def bars(self, topic):
         return sorted((bar["window_start"], bar["open"], bar["close"], bar["count"]) for _, bar in self.payloads(topic))
@@ -158,7 +159,8 @@ def test_the_loader_routes_quarantines_and_ignores_replays(spark, app, tmp_path)
 
     loaded = warehouse.routes["bars"].table.read()
     assert sorted(rows_of(loaded, "topic_offset", "symbol")) == [(1, "C"), (5, "A"), (5, "B"), (12, "A")]
-    assert rows_of(warehouse.routes["refused"].table.read(), "raw", "error", "ingest_ts") == [(None, "parse_error", None)]
+    letters = warehouse.routes["refused"].table.read()
+    assert rows_of(letters, "raw", "error", "ingest_ts") == [(None, "parse_error", None)]
     assert sorted(rows_of(warehouse.quarantine.read(), "topic_offset", "flaw")) == [
         (7, "missing_field"),
         (8, "not_utf8"),

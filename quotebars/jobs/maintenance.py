@@ -31,8 +31,9 @@ def maintained_table(spark: SparkSession, path: str, grain: Grain) -> VersionedT
 
 
 def copy_bars(stored: DataFrame, table: VersionedTable) -> None:
-    """Start a maintained table from the current bars of `stored`. Calling this again changes nothing."""
-    table.replace(current_bars(stored).withColumn("action", F.lit("kept")), batch=Batch("initial copy"))
+    """Start a maintained table from the current bars of `stored`. A table that has bars is left alone."""
+    if not table.parts():
+        table.replace(current_bars(stored).withColumn("action", F.lit("kept")))
 
 
 def upsert_bars(rebuilt: DataFrame, table: VersionedTable, now: datetime | None = None) -> None:

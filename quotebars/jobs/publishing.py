@@ -1,4 +1,10 @@
-"""Producers: feed responses, text lines, stored bars and recovered dead letters as messages."""
+"""Producers: feed responses, text lines, stored bars and recovered dead letters as messages.
+
+Where messages bring no order of their own, they are numbered on from `after_seq`. That is by default the
+clock in nanoseconds, so that a later run's messages follow those of an earlier one.
+"""
+
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +13,7 @@ from quotebars.operators.feed import check_responses, quote_messages
 from quotebars.operators.messages import bar_messages
 from quotebars.operators.payloads import decode_quotes
 from quotebars.operators.quotes import split_valid, validate_quotes
+from quotebars.operators.skew import Slices
 from quotebars.schemas import DEAD_LETTER, INSTANT, INT, LONG, MESSAGE, TEXT, record
 from quotebars.session import land
 from quotebars.sources.lines import read_lines
@@ -44,15 +51,12 @@ def publish_lines(
     folder: str,
     topic: Topic,
     key: str = "",
-    after_seq: int = 0,
+    after_seq: int | None = None,
     deliveries: DataFrame | None = None,
 ) -> None:
-    """Publish every non-empty line of the files in `folder` under `key`; see `read_lines` for their order.
-
-    To add to a topic that has messages, pass its greatest `seq` as `after_seq`.
-    """
+    """Publish every non-empty line of the files in `folder` under `key`; see `read_lines` for their order."""
     lines = read_lines(spark, folder, deliveries)
-    topic.publish(lines.withColumns({"seq": F.col("seq") + after_seq, "msg_key": F.lit(key)}))
+    topic.publish(lines.withColumns({"seq": F.col("seq") + _or_clock(after_seq), "msg_key": F.lit(key)}))
 
 
 def republish_bars(bars: DataFrame, topic: Topic) -> None:
@@ -63,18 +67,30 @@ def republish_bars(bars: DataFrame, topic: Topic) -> None:
     topic.publish(bar_messages(bars.withColumn("seq", F.monotonically_increasing_id())))
 
 
-def recover_dead_letters(dead_letters: DataFrame, topic: Topic, remaining: str, after_seq: int = 0) -> None:
+def recover_dead_letters(dead_letters: DataFrame, topic: Topic, remaining: str, after_seq: int | None = None) -> None:
     """Publish the dead letters that pass once all before their first `{` is cut; write the rest to `remaining`.
 
     That repairs log prefixes, byte-order marks and wrapping brackets. Identical rows count once. A
-    recovered message is sent with its time of refusal, and numbered in that order from `after_seq` on.
+    recovered message is sent with its time of refusal, and numbered in that order.
     """
     brace = F.instr("raw", "{")
     letters = dead_letters.select(*DEAD_LETTER.names).distinct()
     repaired = letters.select(F.struct("*").alias("letter"), F.when(brace > 0, F.substr("raw", brace)).alias("raw"))
-    checked = land(validate_quotes(decode_quotes(repaired)).select("letter", "raw", "error"), "repairs")
-    recovered, still_dead = split_valid(checked)
-    messages = recovered.select(F.col("letter.ingest_ts").alias("record_ts"), "raw", F.lit("").alias("msg_key"))
-    seq = F.monotonically_increasing_id() + after_seq + 1
-    topic.publish(messages.orderBy("record_ts", "raw").withColumn("seq", seq))
+    judged = validate_quotes(decode_quotes(repaired)).withColumn("row", F.monotonically_increasing_id())
+    recovered, still_dead = split_valid(land(judged.select("letter", "raw", "error", "row"), "repairs"))
+
+    refused_at = F.col("letter.ingest_ts")
+    by_refusal = Slices.of(recovered, F.unix_micros(refused_at), F.col("row"))
+    topic.publish(
+        by_refusal.with_earlier(recovered, "earlier", F.sum, F.lit(1)).select(
+            (F.coalesce("earlier", F.lit(0)) + 1 + _or_clock(after_seq)).alias("seq"),
+            F.lit("").alias("msg_key"),
+            "raw",
+            refused_at.alias("record_ts"),
+        )
+    )
     dead_letter_table(dead_letters.sparkSession, remaining).append(still_dead.select("letter.*"))
+
+
+def _or_clock(after_seq: int | None) -> int:
+    return time.time_ns() if after_seq is None else after_seq

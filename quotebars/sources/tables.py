@@ -3,12 +3,14 @@
 import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotebars.functions.times import utc_date
+from quotebars.functions.times import DAY_SECONDS, add_seconds, midnight, utc_date
 from quotebars.schemas import DATE, record
 from quotebars.sources.folders import Folder
 
@@ -116,7 +118,12 @@ class JdbcTable(AppendTable):
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         rows = self.spark.read.format("jdbc").options(**self._options).load()
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        return typed if days is None else typed.where(self._day().cast("string").isin(list(days)))
+        if days is None:
+            return typed
+        # Plain ranges, because the database can apply those itself.
+        time, starts = F.col(self.time), [midnight(F.lit(day).cast("date")) for day in days]
+        on_days = [(time >= start) & (time < add_seconds(start, DAY_SECONDS)) for start in starts]
+        return typed.where(reduce(or_, on_days, F.lit(False)))
 
     def append(self, rows: DataFrame) -> None:
         rows.select(*self.schema.names).write.format("jdbc").options(**self._options).mode("append").save()

@@ -6,11 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotebars.session import app_folder
+from quotebars.session import app_folder, configured
 from quotebars.sources.versioned import Batch
 
 _WATCH_SECONDS = 1
 
+# Spark's default store keeps all state on the heap, where a backlog of open windows would not fit.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamApp:
@@ -29,10 +37,12 @@ class StreamApp:
         return f"{app_folder(self.spark, self.app_id)}/{name}"
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start or resume the query called `name`."""
+        """Start or resume the query called `name`. Its state is in RocksDB unless the session says otherwise."""
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
         named = writer.queryName(f"{self.app_id}/{name}").trigger(**trigger)
-        return named.option("checkpointLocation", self.path(f"progress/{name}")).start()
+        defaults = {key: value for key, value in _STATE_ON_DISK.items() if self.spark.conf.get(key, None) is None}
+        with configured(self.spark, defaults):
+            return named.option("checkpointLocation", self.path(f"progress/{name}")).start()
 
     def for_each_delivery(
         self, name: str, stream: DataFrame, handle: Callable[[DataFrame, Batch], None]

@@ -13,7 +13,7 @@ from quotebars.functions.numbers import is_price
 from quotebars.operators.bars import WINDOW_KEY, as_partial_bars, merge_partial_bars
 from quotebars.operators.lateness import drop_late, is_closed
 from quotebars.operators.snapshots import SERIES_KEY, price_jumps
-from quotebars.schemas import BAR, DOUBLE, INSTANT, INT, LONG, PARTIAL_BAR, TEXT, record
+from quotebars.schemas import BAR, DOUBLE, INSTANT, INT, LONG, PARTIAL_BAR, PRICES, TEXT, record
 from quotebars.session import cached, checkpoint
 from quotebars.settings import MINUTE, Grain
 from quotebars.sources.tables import DayTable
@@ -59,7 +59,8 @@ def start_strict_bars(app: StreamApp, quotes: DataFrame, target: str, grain: Gra
         output.append_new(bars.where(is_closed()), ["symbol", "window_start", *scope])
         state.replace(bars.where(~is_closed()), batch=batch)
 
-    return app.for_each_delivery("strict_bars", quotes.drop("date", "time", "fetched_at", "time_origin"), advance)
+    needed = quotes.select("seq", *scope, "record_ts", *SERIES_KEY, *PRICES, "volume", "event_time_ms")
+    return app.for_each_delivery("strict_bars", needed, advance)
 
 
 def start_jump_alerts(app: StreamApp, quotes: DataFrame, target: str, threshold: float = 0.05) -> StreamingQuery:

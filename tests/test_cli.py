@@ -3,9 +3,12 @@
 import pytest
 
 from quotebars.cli import build_parser, main
+from quotebars.schemas import BAR
 from quotebars.session import new_run_id
-from tests.builders import message, tick
+from quotebars.sources.stored import read_stored
+from tests.builders import day_bar, message, tick
 from tests.compare import rows_of
+from tests.odd_data import write_tables
 
 
 def run(*arguments):
@@ -41,6 +44,25 @@ def test_a_backfill_can_be_queried(spark, files, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "value") == [(3.0,)]
 
 
+def test_a_second_publishing_run_follows_the_first(spark, files, tmp_path):
+    run("publish-lines", files, tmp_path / "quotes")
+    run("publish-lines", files, tmp_path / "quotes")
+    seqs, lines = zip(*sorted(rows_of(spark.read.parquet(f"{tmp_path}/quotes"), "seq", "line_number")), strict=True)
+    assert (len(set(seqs)), lines) == (8, (1, 2, 3, 4) * 2)
+
+    run("filter-resends", tmp_path / "quotes", tmp_path / "cleaned", "--app-id", new_run_id("filter"))
+    run("follow", tmp_path / "cleaned", tmp_path / "live", "--keep", "live-bars", "--app-id", new_run_id("follow"))
+    assert sorted(rows_of(read_stored(spark, f"{tmp_path}/live", BAR), "symbol", "count")) == [("B", 1), ("O'A", 2)]
+
+
+def test_quotes_are_merged_into_a_copy_once(spark, tmp_path):
+    folder = write_tables(tmp_path, {"daily_bars": [day_bar("A", 2)], "quote_ticks": [tick(7)]})
+    options = ["--grain", "1d", "--batch", "monday", "--start-from", f"{folder}/daily_bars.parquet"]
+    for _ in range(2):
+        run("merge", f"{folder}/quote_ticks.parquet", f"{folder}/merged", *options)
+    assert rows_of(read_stored(spark, f"{folder}/merged", BAR), "open", "close", "count") == [(1, 7, 2)]
+
+
 def test_a_named_query_prints_its_rows(spark, data_dir, capsys):
     run("query", "symbol_list", data_dir, "--rows", "1000")
     assert "ZORVA.XA" in capsys.readouterr().out
@@ -51,6 +73,7 @@ def test_a_named_query_prints_its_rows(spark, data_dir, capsys):
     [
         (["panel", "symbols", "no/such/table"], "no table at"),
         (["load", "target", "unknown", "--app-id", "none"], "no table for unknown"),
+        (["poll", "topic", "target", "--symbols", "A"], "needs --url-template"),
         (["query", "no_such_query", "folder"], "invalid choice"),
         (["compact", "a", "b", "--conf", "no-value"], "KEY=VALUE"),
     ],

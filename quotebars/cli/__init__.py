@@ -6,6 +6,7 @@ A topic is a folder or `kafka://host:port/name`. A table is a Parquet file or a
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from quotebars.cli import batches, producers, reports, streams
@@ -28,6 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(f"quotebars {args.run.__name__}", dict(args.conf))
     try:
+        if "app_id" in args and not spark.conf.get("spark.checkpoint.dir", None):
+            raise ValueError("a stream needs --conf spark.checkpoint.dir=FOLDER to keep its progress in")
         args.run(spark, args)
-    except (ValueError, FileExistsError, FileNotFoundError) as mistake:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as mistake:
         parser.exit(2, f"{parser.prog}: error: {mistake}\n")

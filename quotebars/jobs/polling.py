@@ -1,6 +1,5 @@
 """The poller: ask a feed for every watched symbol, land the answers and publish the quotes."""
 
-import logging
 import time
 from collections.abc import Iterable, Iterator
 
@@ -14,8 +13,6 @@ from quotebars.sources.feeds import Feed
 from quotebars.sources.tables import appender
 from quotebars.sources.topics import Topic
 
-logger = logging.getLogger(__name__)
-
 
 def accept_watchlists(watchlists: DataFrame, target: str) -> DataFrame:
     """The watchlists that can be polled. The others are reported in `target/refused_watchlists`."""
@@ -47,8 +44,7 @@ def poll_feed(
     interval = F.col("poll_interval_ms")
     (shortest,) = accepted.agg(F.min(interval)).first()
     if shortest is None:
-        logger.warning("no watchlist can be polled; see %s/refused_watchlists", target)
-        return
+        raise ValueError(f"no watchlist can be polled; see {target}/refused_watchlists")
     previous = -1
     for elapsed in clock_ticks(shortest) if ticks is None else ticks:
         due = accepted.where(F.floor(elapsed / interval) > F.floor(previous / interval))

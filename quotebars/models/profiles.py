@@ -4,6 +4,9 @@ A symbol's profile has one entry per day on which any symbol has a return: its o
 or 0, scaled to length 1. The dot product of two profiles is close to their correlation.
 """
 
+import threading
+
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
@@ -16,6 +19,9 @@ from quotebars.operators.market import MIN_RETURNS
 from quotebars.schemas import DOUBLE, INT
 from quotebars.session import checkpoint
 
+# The iterative solver keeps its state in static fields, so two threads must not be in it at once.
+_SOLVER_LOCK = threading.Lock()
+
 
 def return_profiles(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """`symbol`, its number of `returns` and its `profile`, for symbols with enough returns, not all equal."""
@@ -44,16 +50,14 @@ def return_profiles(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataF
     )
 
 
-def factor_loadings(profiles: DataFrame) -> DataFrame:
+def factor_loadings(profiles: DataFrame, matrix_days: int = 3_000) -> DataFrame:
     """Each symbol's `loading` on the strongest common movement, and the share of all movement it explains.
 
-    The factor is the first right singular vector of the profiles. Its sign makes the loadings sum to at
-    least 0. Only matrices and vectors over days leave the executors.
+    The factor is the first right singular vector of the profiles, signed so that the loadings sum to at
+    least 0. Up to `matrix_days`, it comes from a day-by-day matrix that one pass adds up. Longer
+    histories use an iterative solver, for which only vectors over days leave the executors.
     """
-    factor = []
-    if not profiles.isEmpty():
-        rows = MLUtils.convertVectorColumnsFromML(profiles.select(array_to_vector(F.col("profile")).alias("row")))
-        factor = RowMatrix(rows).computeSVD(1).V.toArray()[:, 0].tolist()
+    factor = [] if profiles.isEmpty() else _strongest_direction(profiles, matrix_days)
     loading = F.col("loading")
     loadings = checkpoint(
         profiles.select("symbol", "returns", _dot(F.col("profile"), array_literal(factor, DOUBLE)).alias("loading"))
@@ -63,5 +67,15 @@ def factor_loadings(profiles: DataFrame) -> DataFrame:
     return loadings.withColumns({"loading": signed, "explained_share": F.lit(share).cast("double")})
 
 
+def _strongest_direction(profiles: DataFrame, matrix_days: int) -> list[float]:
+    vectors = profiles.select(array_to_vector(F.col("profile")).alias("vector"))
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors))
+    if matrix.numCols() <= matrix_days:
+        return np.linalg.eigh(matrix.computeGramianMatrix().toArray()).eigenvectors[:, -1].tolist()
+    # Asking for a few directions lets the solver converge even if the strongest barely stands out.
+    with _SOLVER_LOCK:
+        return matrix.computeSVD(5).V.toArray()[:, 0].tolist()
+
+
 def _dot(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)

@@ -19,7 +19,8 @@ def final_bars(quotes: DataFrame, grain: Grain, clock: Clock = "record") -> Data
     """A stream of clean quotes as a stream of bars, each emitted once when its grace has run out.
 
     The watermark moves between deliveries, so a quote is late only if an earlier delivery closed its
-    window. A bar's `seq` is that of its last quote.
+    window. Bars that were due when the job was killed come with the next delivery. A bar's `seq` is that
+    of its last quote.
     """
     parts = as_partial_bars(quotes.withColumn("clock", clock_time(clock)))
     windowed = parts.withWatermark("clock", f"{grain.grace_seconds} seconds").withColumn(
@@ -38,7 +39,7 @@ def final_bars(quotes: DataFrame, grain: Grain, clock: Clock = "record") -> Data
 def start_dead_letters(app: StreamApp, checked: DataFrame, topic: Topic) -> StreamingQuery:
     """Send the rejects of a `check_messages` stream to `topic`, with their payload and reason."""
     _, rejects = split_valid(checked)
-    return app.start("dead_letters", topic.writer(dead_letter_messages(stamp(rejects))))
+    return app.publish("dead_letters", dead_letter_messages(stamp(rejects)), topic)
 
 
 def start_aggregator(
@@ -56,7 +57,7 @@ def start_aggregator(
     shared watermark, a quote too late for its minute would be lost to its day as well.
     """
     checked = check_messages(messages, now)
-    checking = app.start("check", checked.writeStream.format("parquet").option("path", app.path("checked")))
+    checking = app.write_parquet("check", checked, app.path("checked"))
     queries = [checking]
     try:
         if app.interval is None:
@@ -65,7 +66,7 @@ def start_aggregator(
         quotes, _ = split_valid(stored)
         for grain, topic in bar_topics.items():
             bars = bar_messages(stamp(final_bars(quotes, grain, clock)))
-            queries.append(app.start(f"bars_{grain.label}", topic.writer(bars)))
+            queries.append(app.publish(f"bars_{grain.label}", bars, topic))
         queries.append(start_dead_letters(app, stored, dead_letter_topic))
     except BaseException:
         for query in queries:

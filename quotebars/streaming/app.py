@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotebars.session import app_folder, configured
+from quotebars.sources.folders import Folder
+from quotebars.sources.topics import FolderTopic, Topic
 from quotebars.sources.versioned import Batch
 
 _WATCH_SECONDS = 1
@@ -25,7 +27,8 @@ class StreamApp:
     """Queries that keep their progress and state in the shared folder, under `app_id`.
 
     With an `interval` such as `"10 seconds"` they run until stopped. Without one they work through the
-    input that is there and then end, which suits a scheduled run.
+    input that is there and then end, which suits a scheduled run. State is in RocksDB unless the session
+    names another store.
     """
 
     spark: SparkSession
@@ -36,20 +39,34 @@ class StreamApp:
         """A folder that belongs to this application."""
         return f"{app_folder(self.spark, self.app_id)}/{name}"
 
-    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start or resume the query called `name`. Its state is in RocksDB unless the session says otherwise."""
-        trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        named = writer.queryName(f"{self.app_id}/{name}").trigger(**trigger)
-        defaults = {key: value for key, value in _STATE_ON_DISK.items() if self.spark.conf.get(key, None) is None}
-        with configured(self.spark, defaults):
-            return named.option("checkpointLocation", self.path(f"progress/{name}")).start()
+    def publish(self, name: str, messages: DataFrame, topic: Topic) -> StreamingQuery:
+        """Start or resume the query called `name`, which appends a stream of messages to `topic`."""
+        return self._start(name, topic.writer(messages), topic.path if isinstance(topic, FolderTopic) else None)
+
+    def write_parquet(self, name: str, rows: DataFrame, folder: str) -> StreamingQuery:
+        """Start or resume the query called `name`, which appends a stream to `folder` exactly once."""
+        return self._start(name, rows.writeStream.format("parquet").option("path", folder), folder)
 
     def for_each_delivery(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, Batch], None]
+        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, Batch], None], owned: str | None = None
     ) -> StreamingQuery:
-        """Call `handle` with each delivery and its name. After a failure the last one is handed over again."""
+        """Call `handle` with each delivery and its name. After a failure the last one is handed over again.
+
+        `owned` is an output folder that remembers those names, and so belongs to this query alone.
+        """
         series = f"{self.app_id}/{name}"
-        return self.start(name, stream.writeStream.foreachBatch(lambda rows, n: handle(rows, Batch(series, n))))
+        return self._start(name, stream.writeStream.foreachBatch(lambda rows, n: handle(rows, Batch(series, n))), owned)
+
+    def _start(self, name: str, writer: DataStreamWriter, owned: str | None) -> StreamingQuery:
+        progress = self.path(f"progress/{name}")
+        # A fresh query numbers its deliveries from 0, and a used folder would silently skip them as repeats.
+        if owned and not Folder(self.spark, progress).exists() and Folder(self.spark, owned).names():
+            raise FileExistsError(f"{owned} was not written by the application {self.app_id!r}; choose a new folder")
+        trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
+        named = writer.queryName(f"{self.app_id}/{name}").trigger(**trigger)
+        defaults = {key: value for key, value in _STATE_ON_DISK.items() if self.spark.conf.get(key, None) is None}
+        with configured(self.spark, defaults):
+            return named.option("checkpointLocation", progress).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -66,7 +66,7 @@ def start_boards(
         .withColumn("day", utc_date("window_start"))
         .select(*_POSITION.names, "day", "symbol", "window_start", "open", "close", "volume_sum")
     )
-    return app.for_each_delivery("boards", bars, refresh)
+    return app.for_each_delivery("boards", bars, refresh, owned=target)
 
 
 def _as_totals(bars: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def start_live_bars(app: StreamApp, quotes: DataFrame, target: str) -> Streaming
             still_open = add_seconds("window_end", DAY.grace_seconds) > parts.agg(F.max("latest_ts")).scalar()
             table.replace(merge_partial_bars(parts).withColumn("provisional", still_open), days, batch)
 
-    return app.for_each_delivery("live_bars", quotes, upsert)
+    return app.for_each_delivery("live_bars", quotes, upsert, owned=target)
 
 
 def start_latest_quotes(app: StreamApp, quotes: DataFrame, target: str) -> StreamingQuery:
@@ -63,4 +63,4 @@ def start_latest_quotes(app: StreamApp, quotes: DataFrame, target: str) -> Strea
         candidates = delivery.unionByName(table.read())
         table.replace(candidates.groupBy("symbol").agg(newest).select("quote.*"), batch=batch)
 
-    return app.for_each_delivery("latest_quotes", quotes.select(*LATEST_QUOTE.names), upsert)
+    return app.for_each_delivery("latest_quotes", quotes.select(*LATEST_QUOTE.names), upsert, owned=target)

@@ -27,4 +27,4 @@ def without_resends(messages: DataFrame, horizon: str = "1 day", spread: int = 6
 
 def start_resend_filter(app: StreamApp, messages: DataFrame, topic: Topic, horizon: str = "1 day") -> StreamingQuery:
     """Append each distinct message once to `topic`."""
-    return app.start("resends", topic.writer(without_resends(messages, horizon)))
+    return app.publish("resends", without_resends(messages, horizon), topic)

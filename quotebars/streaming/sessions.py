@@ -33,6 +33,5 @@ def start_sessions(
     app: StreamApp, quotes: DataFrame, target: str, gap_seconds: int = 120, grace_seconds: int = 60
 ) -> StreamingQuery:
     """Append the finished sessions of a stream of clean quotes to the Parquet folder `target`."""
-    writer = finished_sessions(quotes, gap_seconds, grace_seconds).writeStream.format("parquet")
     with configured(app.spark, _MERGE_BEFORE_SHUFFLE):
-        return app.start("sessions", writer.option("path", target))
+        return app.write_parquet("sessions", finished_sessions(quotes, gap_seconds, grace_seconds), target)

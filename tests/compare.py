@@ -35,11 +35,16 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str, ordered: bool = False) -> int:
-    """Assert equal column names, types and rows, and return the number of rows."""
-    actual, expected = frame.toArrow(), run_sql(statement, data_dir)
+def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = False) -> None:
+    """Assert equal column names, types and rows."""
     assert _columns(actual) == _columns(expected), f"got {_columns(actual)}, wanted {_columns(expected)}"
     assert_same_rows(_tuples(actual), _tuples(expected), ordered)
+
+
+def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> int:
+    """Assert that `frame` is the statement's result, and return the number of rows."""
+    actual = frame.toArrow()
+    assert_same_table(actual, run_sql(statement, data_dir))
     return len(actual)
 
 

@@ -65,6 +65,14 @@ def test_the_market_factor_is_the_first_singular_vector(spark, folder):
     assert_same_rows(rows_of(models.market_factor(spark, folder)), expected)
 
 
+@pytest.mark.parametrize("matrix_days", [0, 3_000])
+def test_both_solvers_find_the_factor_of_pure_noise(spark, matrix_days):
+    table, symbols, vectors = as_profiles(spark, np.random.default_rng(3).normal(size=(150, 110)))
+    loadings = vectors @ np.linalg.svd(vectors)[2][0]
+    found = dict(rows_of(profiles.factor_loadings(table.coalesce(2), matrix_days), "symbol", "loading"))
+    assert [found[symbol] for symbol in symbols] == pytest.approx(loadings * np.sign(loadings.sum()), abs=1e-8)
+
+
 def test_similar_symbols_are_nearly_all_true_neighbours(spark, folder):
     symbols, vectors, _ = plain_profiles(folder)
     assert recall_of(models.approx_similar_symbols(spark, folder), symbols, vectors) >= 0.9

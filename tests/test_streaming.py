@@ -134,6 +134,15 @@ def test_the_aggregator_can_run_continuously(app, tmp_path):
     assert job.bars(job.minute) == [("2024-01-02T10:00:00Z", 1, 1, 1)]
 
 
+def test_a_new_application_refuses_the_outputs_of_another(spark, app, tmp_path):
+    job = Aggregator(app, tmp_path)
+    job.run(message(tick(1)))
+    job.app = StreamApp(spark, f"{app.app_id}-other")
+    with pytest.raises(FileExistsError, match="was not written by the application"):
+        job.run(message(tick(2)))
+    assert not spark.streams.active
+
+
 def test_the_loader_routes_quarantines_and_ignores_replays(spark, app, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", TOPIC_RECORD)
     routes = {"bars": "minutes", "more-bars": "minutes", "refused": "letters"}

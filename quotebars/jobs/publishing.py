@@ -15,7 +15,7 @@ from quotebars.operators.payloads import decode_quotes
 from quotebars.operators.quotes import split_valid, validate_quotes
 from quotebars.operators.skew import Slices
 from quotebars.schemas import DEAD_LETTER, INSTANT, INT, LONG, MESSAGE, TEXT, record
-from quotebars.session import land
+from quotebars.session import cached, land
 from quotebars.sources.lines import read_lines
 from quotebars.sources.tables import DayTable
 from quotebars.sources.topics import Topic
@@ -41,9 +41,9 @@ def publish_responses(responses: DataFrame, topic: Topic, skipped: str, watchlis
 
     Skipped responses are not dead letters: they never became messages. `watchlists` gives the keys.
     """
-    checked = land(check_responses(responses), "responses")
-    topic.publish(quote_messages(checked, watchlists))
-    skipped_response_table(responses.sparkSession, skipped).append(checked.where(F.col("outcome") != "ok"))
+    with cached(check_responses(responses)) as checked:
+        topic.publish(quote_messages(checked, watchlists))
+        skipped_response_table(responses.sparkSession, skipped).append(checked.where(F.col("outcome") != "ok"))
 
 
 def publish_lines(

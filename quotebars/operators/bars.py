@@ -19,6 +19,7 @@ from quotebars.settings import DAY, GRAINS, MINUTE, Grain
 
 Clock = Literal["record", "quote"]
 
+WINDOW_COLUMNS = ("window_start", "window_end", "window_label", "closes_at")
 WINDOW_KEY = ("symbol", "window_start", "window_end", "window_label")
 
 
@@ -36,21 +37,21 @@ def clock_time(clock: Clock) -> Column:
     raise ValueError(f"clock must be 'record' or 'quote', got {clock!r}")
 
 
-def in_windows(rows: DataFrame, grains: Sequence[Grain], time: Column | str = "record_ts") -> DataFrame:
-    """Each row once per grain, with the window that holds `time` and the moment it `closes_at`."""
-    windows = []
-    for grain in grains:
-        start = floor_time("_time", grain.seconds)
-        windows.append(
-            F.struct(
-                start.alias("window_start"),
-                add_seconds(start, grain.seconds).alias("window_end"),
-                F.lit(grain.label).alias("window_label"),
-                add_seconds(start, grain.seconds + grain.grace_seconds).alias("closes_at"),
-            )
-        )
-    timed = rows.withColumn("_time", F.col(time) if isinstance(time, str) else time)
-    return timed.drop(*WINDOW_KEY[1:]).select("*", F.inline(F.array(*windows))).drop("_time")
+def window_of(time: str, grain: Grain) -> Column:
+    """The `WINDOW_COLUMNS` of the window that holds the column `time`. It `closes_at` its end plus grace."""
+    start = floor_time(time, grain.seconds)
+    return F.struct(
+        start.alias("window_start"),
+        add_seconds(start, grain.seconds).alias("window_end"),
+        F.lit(grain.label).alias("window_label"),
+        add_seconds(start, grain.seconds + grain.grace_seconds).alias("closes_at"),
+    )
+
+
+def in_windows(rows: DataFrame, grains: Sequence[Grain], time: str = "record_ts") -> DataFrame:
+    """Each row once per grain, with the columns of `window_of`."""
+    windows = F.array(*[window_of(time, grain) for grain in grains])
+    return rows.drop(*WINDOW_COLUMNS).select("*", F.inline(windows))
 
 
 def as_partial_bars(quotes: DataFrame) -> DataFrame:
@@ -109,7 +110,8 @@ def fold_bars(windowed: DataFrame, grains: Sequence[Grain], keys: Sequence[str]
 
 def build_bars(quotes: DataFrame, grains: Sequence[Grain] = GRAINS, clock: Clock = "record") -> DataFrame:
     """One bar per symbol and non-empty window of each grain, in one scan. Nothing is late or withheld."""
-    return fold_bars(in_windows(quotes, grains, clock_time(clock)), grains).select(*BAR.names)
+    windowed = in_windows(quotes.withColumn("clock", clock_time(clock)), grains, "clock")
+    return fold_bars(windowed, grains).select(*BAR.names)
 
 
 def minute_bars(quotes: DataFrame, clock: Clock = "record") -> DataFrame:

@@ -4,82 +4,25 @@ A symbol has at most one such bar per window, so the calendar bounds every group
 enough for one window per symbol. Minute series are cut into blocks of about a day.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotebars.functions.numbers import LONG_MAX
 from quotebars.functions.times import add_seconds, period_number, utc_date
+from quotebars.operators.smoothing import ExponentialAverage, with_exponential_averages
 from quotebars.settings import DAY, MINUTE
 
-# Within a block, weights shrink to no less than this, which leaves a double ample room for the values.
-_LEAST_BLOCK_WEIGHT = 1e-100
-_LONGEST_BLOCK = 10_000
-# The natural logarithm of the ratio between the greatest and the least positive double.
-_DOUBLE_LOG_RANGE = 1_455
-
-
-def with_exponential_averages(
-    rows: DataFrame, slot: Column, averages: Mapping[str, tuple[str, float]]
-) -> DataFrame:
-    """Add, for each `name: (column, weight)`, the symbol's exponential moving average of `column`.
-
-    The first average is the first value; each later row moves it by `weight` towards its own value.
-    `slot` is an integer that orders a symbol's rows and differs between them.
-
-    The recurrence is linear, so a block of slots can be averaged as if nothing preceded it, by a running
-    weighted sum. What did precede it is then added from the blocks' last values, suitably faded.
-    """
-    keeps = {name: 1 - weight for name, (_, weight) in averages.items()}
-    if not all(0 < keep < 1 for keep in keeps.values()):
-        raise ValueError("every weight must lie strictly between 0 and 1")
-    block_length = min(_LONGEST_BLOCK, int(math.log(_LEAST_BLOCK_WEIGHT, min(keeps.values()))))
-    # A value this many steps back has faded to exactly 0 in double precision.
-    memory = math.ceil(_DOUBLE_LOG_RANGE / -math.log(max(keeps.values())))
-
-    step, before = F.col("_step"), F.col("_before")
-    in_block = Window.partitionBy("symbol", "_block").orderBy("_slot").rowsBetween(Window.unboundedPreceding, 0)
-    history = Window.partitionBy("symbol").orderBy("_block")
-    remembered = Window.partitionBy("symbol").orderBy(before).rangeBetween(-memory - block_length, -1)
-
-    local, summaries, carried, final = {}, [], [], {}
-    for name, (column, weight) in averages.items():
-        keep = F.lit(keeps[name])
-        scale = F.pow(keep, block_length - step)
-        local[name] = F.sum(F.col(column) * weight * scale).over(in_block) / scale
-        summaries += [F.min_by(column, step).alias(f"_first_{name}"), F.max_by(name, step).alias(name)]
-        ends = F.collect_list(F.struct(F.col(name).alias("value"), (before + F.col("_steps")).alias("step")))
-        start = F.first(f"_first_{name}").over(history) * F.pow(keep, before)
-        carried.append(_faded_sum(ends.over(remembered), start, keep, before).alias(f"_carry_{name}"))
-        averaged = F.col(name) + F.col(f"_carry_{name}") * F.pow(keep, step)
-        final[name] = F.when(before + step == 1, F.col(column)).otherwise(averaged)
-
-    blocks = (
-        rows.withColumns({"_slot": slot, "_block": F.floor(slot / block_length)})
-        .withColumn("_step", F.row_number().over(in_block))
-        .withColumns(local)
-    )
-    carries = (
-        blocks.groupBy("symbol", "_block")
-        .agg(F.max(step).alias("_steps"), *summaries)
-        .withColumn("_before", F.sum("_steps").over(history) - F.col("_steps"))
-        .select("symbol", "_block", before, *carried)
-    )
-    return blocks.join(carries, ["symbol", "_block"]).withColumns(final).select(*rows.columns, *averages)
-
-
-def _faded_sum(ends: Column, start: Column, keep: Column, step: Column) -> Column:
-    return F.aggregate(ends, start, lambda total, end: total + end["value"] * F.pow(keep, step - end["step"]))
-
 
 def close_emas(minute: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
     """`ema_<span>` of the close for each span. Every bar is one step, whatever the gap before it."""
-    return with_exponential_averages(
-        minute.select("symbol", "window_start", "close"),
-        period_number("window_start", MINUTE.seconds),
-        {f"ema_{span}": ("close", 2 / (span + 1)) for span in spans},
+    closes = minute.select("symbol", period_number("window_start", MINUTE.seconds).alias("minute"), "close")
+    averages = [ExponentialAverage(f"ema_{span}", "close", 2 / (span + 1)) for span in spans]
+    return (
+        with_exponential_averages(closes, "minute", averages)
+        .withColumn("minute", F.timestamp_seconds(F.col("minute") * MINUTE.seconds))
+        .withColumnRenamed("minute", "window_start")
     )
 
 
@@ -164,24 +107,22 @@ def relative_strength(daily: DataFrame, length: int = 14) -> DataFrame:
     Smoothing starts from the plain mean of the first `length` changes; earlier rows are null.
     """
     history = Window.partitionBy("symbol").orderBy("day")
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     change, changes = F.col("close") - F.col("previous_close"), F.col("changes")
     moves = {"gain": F.greatest(change, F.lit(0.0)), "loss": F.greatest(F.lit(0.0), -change)}
+    # All early rows get the plain mean as their value, so the average is still that mean after them.
+    early = changes <= length
     seeded = {
-        name: F.when(changes == length, F.sum(move).over(history) / length).when(changes > length, move)
+        name: F.when(early, F.sum(F.when(early, move)).over(whole) / length).otherwise(move)
         for name, move in moves.items()
     }
-    inputs = (
-        with_daily_returns(daily)
-        .withColumn("changes", F.row_number().over(history) - 1)
-        .withColumns(seeded)
-        .select("symbol", "day", "changes", *moves)
-    )
-    smoothed = with_exponential_averages(
-        inputs.where(changes >= length), changes, {f"avg_{name}": (name, 1 / length) for name in moves}
-    )
+    inputs = with_daily_returns(daily).withColumn("changes", F.row_number().over(history) - 1).withColumns(seeded)
+    averages = [ExponentialAverage(f"avg_{name}", name, 1 / length) for name in moves]
     rsi = F.try_divide("avg_gain", F.col("avg_gain") + F.col("avg_loss")) * 100
-    return smoothed.unionByName(inputs.where(changes < length), allowMissingColumns=True).select(
-        "symbol", "day", "avg_gain", "avg_loss", rsi.alias("rsi")
+    return (
+        with_exponential_averages(inputs, "changes", averages)
+        .withColumns({average.name: F.when(changes >= length, F.col(average.name)) for average in averages})
+        .select("symbol", "day", "avg_gain", "avg_loss", rsi.alias("rsi"))
     )
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotebars.functions.numbers import volume_total
-from quotebars.functions.times import add_seconds, floor_time
-from quotebars.operators.bars import fold_bars, in_windows
+from quotebars.functions.times import floor_time
+from quotebars.operators.bars import WINDOW_COLUMNS, fold_bars, in_windows, window_of
 from quotebars.operators.skew import Slices, join_lookup
 from quotebars.schemas import BAR
 from quotebars.session import checkpoint, land
@@ -24,27 +24,38 @@ from quotebars.settings import GRAINS, Grain
 GRACE_CHOICES = (0, 15, 60, 300, 900, 3_600)
 
 
-def closing_arrivals(quotes: DataFrame, grains: Sequence[Grain], scope: Sequence[str] = ()) -> DataFrame:
-    """For each moment at which a window `closes_at`, the `seq` that it is `closed_by`; null if none yet.
+def with_closing_arrivals(quotes: DataFrame, grains: Sequence[Grain], scope: Sequence[str] = ()) -> DataFrame:
+    """Add `closings`: for each grain in turn, the `seq` that closed the quote's window, or null if none has.
 
-    That is the first quote to arrive with a send time at or after the moment. So lateness needs no sort
-    of the quotes, only this table of about one row per clock and minute. It is written out, which tells
-    Spark its size: a small one is broadcast, and the quotes then cross no shuffle at all.
+    That is the first quote to arrive with a send time at or after window end plus grace. So lateness
+    needs no sort of the quotes, only a lookup with about one row per clock and minute. The lookup is
+    written out, which tells Spark its size: a small one is broadcast, and no quote is shuffled at all.
     """
-    step = math.gcd(*[span for grain in grains for span in (grain.seconds, grain.grace_seconds)])
-    by_step = quotes.groupBy(*scope, floor_time("record_ts", step).alias("time"))
-    steps = checkpoint(by_step.agg(F.min("seq").alias("seq")))
-    closings = in_windows(steps, grains, "time").select(*scope, F.col("closes_at").alias("time")).distinct()
-    # Backwards in time, and at the same moment quotes before closings.
-    backwards = Slices.of(steps, -F.unix_seconds("time"), F.col("seq").isNull())
-    moments = steps.unionByName(closings, allowMissingColumns=True)
-    found = backwards.with_earlier(moments, "closed_by", F.min, F.col("seq"), scope).where(F.col("seq").isNull())
-    return land(found.select(*scope, F.col("time").alias("closes_at"), "closed_by"), "closings")
+    step_seconds = math.gcd(*[span for grain in grains for span in (grain.seconds, grain.grace_seconds)])
+    key, seq = [*scope, "step"], F.col("seq")
+    stepped = quotes.withColumn("step", floor_time("record_ts", step_seconds))
+    arrivals = checkpoint(stepped.groupBy(*key).agg(F.min(seq).alias("seq")).withColumn("time", F.col("step")))
+
+    closing_times = F.array(*[window_of("step", grain)["closes_at"] for grain in grains])
+    questions = arrivals.select(*key, F.posexplode(closing_times).alias("grain", "time"))
+    # Going back in time, the least seq so far answers each question. At equal times arrivals go first.
+    backwards = Slices.of(arrivals, -F.unix_seconds("time"), seq.isNull())
+    moments = arrivals.unionByName(questions, allowMissingColumns=True)
+    answers = backwards.with_earlier(moments, "closed_by", F.min, seq, scope)
+
+    by_grain = [F.min(F.when(F.col("grain") == index, F.col("closed_by"))) for index in range(len(grains))]
+    lookup = land(answers.groupBy(*key).agg(F.array(*by_grain).alias("closings")), "closings")
+    return join_lookup(stepped, lookup, key).drop("step")
 
 
 def with_closing(quotes: DataFrame, grains: Sequence[Grain] = GRAINS, scope: Sequence[str] = ()) -> DataFrame:
     """Each quote once per grain, with its window and the `seq` that the window is `closed_by`."""
-    return join_lookup(in_windows(quotes, grains), closing_arrivals(quotes, grains, scope), [*scope, "closes_at"])
+    windows = [
+        window_of("record_ts", grain).withField("closed_by", F.get("closings", index))
+        for index, grain in enumerate(grains)
+    ]
+    kept = [name for name in quotes.columns if name not in WINDOW_COLUMNS]
+    return with_closing_arrivals(quotes, grains, scope).select(*kept, F.inline(F.array(*windows)))
 
 
 def is_closed() -> Column:
@@ -86,22 +97,19 @@ def grace_costs(
     grains: Sequence[Grain] = GRAINS,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """For every grain and candidate grace in seconds, the quotes, volume and bars that it would lose.
-
-    Only the quotes that the shortest grace drops are tried against the others.
-    """
-    graces, case, key = sorted(set(graces)), ("window_label", "grace_seconds"), [*scope, "closes_at"]
-    variants = [replace(grain, grace_seconds=grace) for grace in graces for grain in grains]
-    closings = closing_arrivals(quotes, variants, scope)
-    suspects = (
-        join_lookup(in_windows(quotes, variants[: len(grains)]), closings, key)
-        .where(is_late())
-        .withColumn("grace_seconds", F.explode(F.lit(graces)))
-        .withColumn("closes_at", add_seconds("window_end", F.col("grace_seconds")))
-        .drop("closed_by")
-    )
+    """For every grain and candidate grace in seconds, the quotes, volume and bars that it would lose."""
+    graces, case, seq = sorted(set(graces)), ("window_label", "grace_seconds"), F.col("seq")
+    variants = [replace(grain, grace_seconds=grace) for grain in grains for grace in graces]
+    trials = [
+        window_of("record_ts", variant)
+        .withField("grace_seconds", F.lit(variant.grace_seconds))
+        .withField("closed_by", F.get("closings", index))
+        for index, variant in enumerate(variants)
+    ]
     losses = (
-        join_lookup(suspects, closings, key)
+        with_closing_arrivals(quotes, variants, scope)
+        .where(F.array_min("closings") < seq)
+        .select(seq, "symbol", "volume", F.inline(F.array(*trials)))
         .where(is_late())
         .groupBy(*case, "symbol", "window_start")
         .agg(F.count("*").alias("dropped"), volume_total("volume").alias("volume"))

@@ -1,5 +1,10 @@
-"""Coarser and denser series from bars without repeats."""
+"""Coarser and denser series from bars without repeats.
 
+A roll-up first gathers the bars by a span that no window crosses, and whose size the calendar bounds.
+Each bar is then shuffled once, not once per grain.
+"""
+
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,15 +20,17 @@ INTRADAY_GRAINS = (Grain("5m", 300), Grain("15m", 900), HOUR)
 
 def resample_minutes(bars: DataFrame, grains: Sequence[Grain] = INTRADAY_GRAINS) -> DataFrame:
     """Minute bars rolled up to each grain, with the number of `minutes` that had a bar."""
-    return _roll_up(in_windows(bars.withColumnRenamed("window_start", "part"), grains, "part"), "minutes")
+    span = period_number("part", math.lcm(*[grain.seconds for grain in grains]))
+    parts = _as_parts(bars).withColumn("span", span).repartition("symbol", "span")
+    return _roll_up(in_windows(parts, grains, "part"), (*WINDOW_KEY, "span"), "minutes").drop("span")
 
 
 def resample_days(bars: DataFrame) -> DataFrame:
     """Daily bars rolled up to weeks from Monday (`1w`) and months (`1mo`), with the number of `days`."""
     week, month = F.trunc(utc_date("part"), "week"), F.trunc(utc_date("part"), "month")
     periods = F.array(_period("1w", week, F.date_add(week, 7)), _period("1mo", month, F.add_months(month, 1)))
-    parts = bars.withColumnRenamed("window_start", "part").drop("window_end", "window_label")
-    return _roll_up(parts.select("*", F.inline(periods)), "days")
+    parts = _as_parts(bars).repartition("symbol")
+    return _roll_up(parts.select("*", F.inline(periods)), WINDOW_KEY, "days")
 
 
 def fill_gaps(bars: DataFrame) -> DataFrame:
@@ -59,6 +66,10 @@ def _period(label: str, first_day: Column, next_first_day: Column) -> Column:
     )
 
 
-def _roll_up(parts: DataFrame, count_name: str) -> DataFrame:
+def _as_parts(bars: DataFrame) -> DataFrame:
+    return bars.withColumnRenamed("window_start", "part").drop("window_end", "window_label")
+
+
+def _roll_up(parts: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
     measures = [value.alias(name) for name, value in merged_measures("part", "part").items()]
-    return parts.groupBy(*WINDOW_KEY).agg(*measures, F.count("*").alias(count_name))
+    return parts.groupBy(*keys).agg(*measures, F.count("*").alias(count_name))

@@ -48,8 +48,8 @@ class Slices:
     def of(cls, rows: DataFrame, *order: Column, count: int | None = None) -> Self:
         """Cut by a sample of `rows`, whose size is bounded through `MAX_SLICES`.
 
-        `order` holds non-null integers, booleans or text, and tells apart any two rows of a key. `rows`
-        only steers the cuts, so pass the cheapest table with the same spread, such as the raw log.
+        `order` holds non-null integers, booleans or text; rows that tie in it share a slice and come in
+        any order. `rows` only steers the cuts, so pass the cheapest table with the same spread.
         """
         named = {f"_order{index}": part for index, part in enumerate(order)}
         positions = rows.withColumns(named).select(*named)

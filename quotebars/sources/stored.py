@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotebars.sources.folders import Folder
+from quotebars.sources.tables import stored_days
 from quotebars.sources.versioned import VersionedTable
 
 
@@ -18,6 +19,6 @@ def read_stored(spark: SparkSession, path: str, schema: StructType, latest_only:
     if folder.has("manifests"):
         table = VersionedTable(spark, path, schema)
         return table.read(table.parts()[-1:] if latest_only else None)
-    if latest_only and (days := [name for name in folder.names() if name.startswith("day=")]):
-        path = f"{path}/{days[-1]}"
+    if latest_only and (days := stored_days(folder)):
+        path = f"{path}/day={days[-1]}"
     return spark.read.schema(schema).parquet(path).select(*schema.names)

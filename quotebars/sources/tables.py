@@ -20,6 +20,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def oldest_first(days: Iterable[str]) -> list[str]:
+    """Dates as Spark writes them, in order. It puts a `+` before years beyond 9999."""
+    return sorted(days, key=lambda day: (day.startswith("+"), day))
+
+
+def stored_days(folder: Folder) -> list[str]:
+    """The days for which `folder` has a `day=` subfolder, oldest first."""
+    return oldest_first(name.removeprefix("day=") for name in folder.names() if name.startswith("day="))
+
+
 def appender(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds files to a folder.
 
@@ -83,8 +93,7 @@ class DayTable(AppendTable):
 
     def days(self) -> list[str]:
         """The days that have rows, oldest first. This reads no data."""
-        names = Folder(self.spark, self.path).names()
-        return [name.removeprefix("day=") for name in names if name.startswith("day=")]
+        return stored_days(Folder(self.spark, self.path))
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         folder = Folder(self.spark, self.path)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from quotebars.functions.times import utc_date
 from quotebars.sources.folders import Folder
-from quotebars.sources.tables import laid_out, no_rows
+from quotebars.sources.tables import laid_out, no_rows, oldest_first
 
 
 class Batch(NamedTuple):
@@ -46,7 +46,7 @@ def by_month(time: str) -> Column:
 
 
 class VersionedTable:
-    """A table cut into parts by `part`, a non-null date or integer. It takes one writer at a time."""
+    """A table cut into parts by `part`, a non-null date, or kept as one. It takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, part: Column | None = None) -> None:
         self.spark = spark
@@ -57,8 +57,8 @@ class VersionedTable:
         self._newest = _Manifest()
 
     def parts(self) -> list[str]:
-        """The parts that have rows, sorted as text."""
-        return sorted(self._current().folders)
+        """The parts that have rows, oldest first."""
+        return oldest_first(self._current().folders)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that `rows` belong to."""

@@ -263,3 +263,15 @@ def test_sessions_join_at_exactly_the_gap_and_resume_after_a_stop(spark, app, tm
         await_all(start_sessions(app, clean_quotes(inbox.stream(), NOW), target))
         finished.append(rows_of(spark.read.parquet(target)))
     assert finished == [[], [], [("A", at("10:00:00"), at("10:04:00"), 3, 3)]]
+
+
+def test_bars_from_the_ends_of_time_stop_no_stream(spark, app, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", TOPIC_RECORD)
+    starts = ["0000-01-01T00:00:00+18:00", "1582-10-10T00:00:00Z", "2024-01-02T10:00:00Z", "9999-12-31T23:59:00-18:00"]
+    inbox.deliver([topic_record(n, {"symbol": f"S{n}", "window_start": start}) for n, start in enumerate(starts)])
+    warehouse = open_warehouse(spark, f"{tmp_path}/tables")
+    await_all(start_loader(app, inbox.stream(), warehouse), boards.start_boards(app, inbox.stream(), f"{tmp_path}/top"))
+    table = warehouse.routes["eod-agg-1m"].table
+    assert table.read().count() == 4
+    assert rows_of(table.read_latest_day(), "symbol") == [("S3",)]
+    assert rows_of(boards.board_table(spark, f"{tmp_path}/top").read(), "symbol") == [("S3",)]

@@ -67,10 +67,11 @@ def score_bars(bars: DataFrame, habits: DataFrame, threshold: float = 4.0) -> Da
 
 
 def _measured(bars: DataFrame) -> DataFrame:
+    slot = F.pmod(period_number("window_start", SLOT_SECONDS), F.lit(DAY.seconds // SLOT_SECONDS))
     return bars.select(
         "symbol",
         "window_start",
-        F.pmod(period_number("window_start", SLOT_SECONDS), F.lit(DAY.seconds // SLOT_SECONDS)).alias("slot"),
+        slot.alias("slot"),
         F.log1p(_range_in_basis_points()).alias("range"),
         F.log1p("volume_sum").alias("volume"),
         F.log("count").alias("count"),

@@ -11,11 +11,9 @@ from quotebars.settings import BOARD_SIZE, DAY, HOUR, Grain
 
 def series(bars: DataFrame, symbol: str, measure: str) -> DataFrame:
     """One symbol's `measure` over its whole history, oldest first. `symbol` is a value, never SQL text."""
-    return (
-        bars.where(F.col("symbol") == F.lit(symbol))
-        .select(F.col("window_start").alias("time"), F.col(measure).alias("value"))
-        .orderBy("time")
-    )
+    points = bars.where(F.col("symbol") == F.lit(symbol)).select("window_start", measure).toDF("time", "value")
+    # The second key lets the sort spread a window that was stored very often over many tasks.
+    return points.orderBy("time", F.spark_partition_id())
 
 
 def list_symbols(bars: DataFrame) -> DataFrame:

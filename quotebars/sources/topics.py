@@ -89,13 +89,13 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return messages_from_kafka(spark.read.format("kafka").options(**self.read_options()).load())
+        return messages_from_kafka(spark.read.format("kafka").options(**self.read_options(spark)).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return messages_from_kafka(spark.readStream.format("kafka").options(**self.read_options()).load())
+        return messages_from_kafka(spark.readStream.format("kafka").options(**self.read_options(spark)).load())
 
     def stream_records(self, spark: SparkSession) -> DataFrame:
-        return records_from_kafka(spark.readStream.format("kafka").options(**self.read_options()).load())
+        return records_from_kafka(spark.readStream.format("kafka").options(**self.read_options(spark)).load())
 
     def publish(self, messages: DataFrame) -> None:
         messages_to_kafka(messages).write.format("kafka").options(**self.write_options()).save()
@@ -103,10 +103,16 @@ class KafkaTopic:
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages_to_kafka(messages).writeStream.format("kafka").options(**self.write_options())
 
-    def read_options(self) -> dict[str, str]:
-        """The connector's options for reading the topic from its start."""
-        own = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
-        return {"kafka.bootstrap.servers": self.brokers, **own, **self.options}
+    def read_options(self, spark: SparkSession) -> dict[str, str]:
+        """The connector's options for reading from the start, with a busy partition split over several tasks."""
+        return {
+            "kafka.bootstrap.servers": self.brokers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "includeHeaders": "true",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **self.options,
+        }
 
     def write_options(self) -> dict[str, str]:
         """The connector's options for writing to the topic."""

@@ -13,6 +13,7 @@ from quotebars.operators.quotes import check_messages, split_valid
 from quotebars.settings import Grain
 from quotebars.sources.topics import Topic
 from quotebars.streaming.app import StreamApp, await_all
+from quotebars.streaming.clock import clock_window, real_time, with_clock
 
 
 def final_bars(quotes: DataFrame, grain: Grain, clock: Clock = "record") -> DataFrame:
@@ -22,14 +23,12 @@ def final_bars(quotes: DataFrame, grain: Grain, clock: Clock = "record") -> Data
     window. Bars that were due when the job was killed come with the next delivery. A bar's `seq` is that
     of its last quote.
     """
-    parts = as_partial_bars(quotes.withColumn("clock", clock_time(clock)))
-    windowed = parts.withWatermark("clock", f"{grain.grace_seconds} seconds").withColumn(
-        "window", F.window("clock", f"{grain.seconds} seconds")
-    )
+    parts = with_clock(as_partial_bars(quotes), clock_time(clock), f"{grain.grace_seconds} seconds")
+    windowed = parts.withColumn("window", clock_window(grain.seconds))
     return merge_partial_bars(windowed, ["symbol", "window"]).withColumns(
         {
-            "window_start": F.col("window.start"),
-            "window_end": F.col("window.end"),
+            "window_start": real_time("window.start"),
+            "window_end": real_time("window.end"),
             "window_label": F.lit(grain.label),
             "seq": F.col("last_seq"),
         }

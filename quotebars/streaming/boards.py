@@ -43,12 +43,14 @@ def start_boards(
 
     def add_to_totals(bars: DataFrame, batch: Batch) -> None:
         stored = totals.read()
-        (day,) = bars.select("day").union(stored.select("day")).agg(F.max("day").cast("string")).first()
-        if day is None:
+        dated = bars.select("day", "record_ts").unionByName(stored.select("day"), allowMissingColumns=True)
+        day, first_sent = dated.agg(F.max("day").cast("string"), F.unix_micros(F.min("record_ts"))).first()
+        if first_sent is None:
             return
         on_day = F.col("day").cast("string") == day
+        recent = counted.read([day]).where(F.col("record_ts") >= F.timestamp_micros(F.lit(first_sent)))
         # Offsets noted by an earlier try at this same delivery never reached the totals.
-        known = counted.read([day]).where(F.col("delivery") < batch.number)
+        known = recent.where(F.col("delivery") < batch.number)
         fresh = bars.where(on_day).distinct().join(known, _POSITION.names, "left_anti")
         counted.append(fresh.withColumn("delivery", F.lit(batch.number).cast("bigint")))
         totals.replace(_add_up(_as_totals(fresh).unionByName(stored.where(on_day))), batch=batch)

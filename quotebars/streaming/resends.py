@@ -8,6 +8,7 @@ from quotebars.functions.json_text import to_object
 from quotebars.functions.text import digest
 from quotebars.sources.topics import Topic
 from quotebars.streaming.app import StreamApp
+from quotebars.streaming.clock import with_clock
 
 
 def without_resends(messages: DataFrame, horizon: str = "1 day", spread: int = 64) -> DataFrame:
@@ -17,8 +18,8 @@ def without_resends(messages: DataFrame, horizon: str = "1 day", spread: int = 6
     dropped. Copies are first thinned out in `spread` separate places, so a sender stuck in a retry loop
     cannot swamp one task. A `spread` of 1 saves that step.
     """
-    identity = ["content", "record_ts"]
-    marked = messages.withColumn("content", digest(to_object("msg_key", "raw"))).withWatermark("record_ts", horizon)
+    identity = ["content", "clock"]
+    marked = with_clock(messages, "record_ts", horizon).withColumn("content", digest(to_object("msg_key", "raw")))
     if spread > 1:
         salt = F.pmod(F.xxhash64("seq"), F.lit(spread))
         marked = marked.withColumn("salt", salt).dropDuplicates([*identity, "salt"])

@@ -9,6 +9,7 @@ from quotebars.functions.times import add_seconds
 from quotebars.schemas import INSTANT, LONG, TEXT, record
 from quotebars.session import configured
 from quotebars.streaming.app import StreamApp
+from quotebars.streaming.clock import real_time, with_clock
 
 SESSION = record(symbol=TEXT, started_at=INSTANT, ended_at=INSTANT, quotes=LONG, volume_sum=LONG)
 
@@ -18,13 +19,15 @@ _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 
 def finished_sessions(quotes: DataFrame, gap_seconds: int = 120, grace_seconds: int = 60) -> DataFrame:
     """A symbol's runs of quotes at most `gap_seconds` apart, each emitted once the gap and grace have passed."""
+    bounds = {
+        "started_at": real_time("session_window.start"),
+        "ended_at": add_seconds(real_time("session_window.end"), -gap_seconds),
+    }
     return (
-        quotes.withWatermark("record_ts", f"{grace_seconds} seconds")
-        .groupBy("symbol", F.session_window("record_ts", f"{gap_seconds} seconds"))
+        with_clock(quotes, "record_ts", f"{grace_seconds} seconds")
+        .groupBy("symbol", F.session_window("clock", f"{gap_seconds} seconds"))
         .agg(F.count("*").alias("quotes"), volume_total("volume").alias("volume_sum"))
-        .withColumns(
-            {"started_at": F.col("session_window.start"), "ended_at": add_seconds("session_window.end", -gap_seconds)}
-        )
+        .withColumns(bounds)
         .select(*SESSION.names)
     )
 

@@ -1,7 +1,7 @@
 """A made-up data folder that is deliberately awkward and partly corrupted.
 
 One symbol and one partition hold a third of the rows. Ids are negative or huge, times tie and sit on
-window bounds to the microsecond, bars reach back before 1970, and rows repeat.
+window bounds to the microsecond, bars and send times reach back before 1970, and rows repeat.
 """
 
 import random
@@ -82,7 +82,7 @@ def _send_times(dice: random.Random, count: int) -> list[datetime]:
         clock += timedelta(seconds=dice.choices([0, 5, 15, 120, 180], [10, 10, 5, 0.4, 0.2])[0])
         lag = timedelta(seconds=dice.choices([0, 60, 120, 900, 7200], [40, 2, 2, 1, 1])[0])
         times.append(clock - lag + timedelta(microseconds=dice.choice([0, 0, 0, 1, -1])))
-    return times
+    return [EPOCH - timedelta(hours=1), EPOCH, *times]
 
 
 def _ticks(dice: random.Random) -> list[dict]:

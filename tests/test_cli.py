@@ -6,6 +6,7 @@ from quotebars.cli import build_parser, main
 from quotebars.schemas import BAR
 from quotebars.session import new_run_id
 from quotebars.sources.stored import read_stored
+from quotebars.streaming.boards import BOARD
 from tests.builders import day_bar, message, tick
 from tests.compare import rows_of
 from tests.odd_data import write_tables
@@ -55,12 +56,37 @@ def test_a_second_publishing_run_follows_the_first(spark, files, tmp_path):
     assert sorted(rows_of(read_stored(spark, f"{tmp_path}/live", BAR), "symbol", "count")) == [("B", 1), ("O'A", 2)]
 
 
-def test_quotes_are_merged_into_a_copy_once(spark, tmp_path):
+def test_quotes_are_merged_once_or_replace_the_bar(spark, tmp_path):
     folder = write_tables(tmp_path, {"daily_bars": [day_bar("A", 2)], "quote_ticks": [tick(7)]})
     options = ["--grain", "1d", "--batch", "monday", "--start-from", f"{folder}/daily_bars.parquet"]
     for _ in range(2):
         run("merge", f"{folder}/quote_ticks.parquet", f"{folder}/merged", *options)
     assert rows_of(read_stored(spark, f"{folder}/merged", BAR), "open", "close", "count") == [(1, 7, 2)]
+    run("upsert", f"{folder}/quote_ticks.parquet", f"{folder}/merged", "--grain", "1d")
+    assert rows_of(read_stored(spark, f"{folder}/merged", BAR), "open", "close", "count") == [(7, 7, 1)]
+
+
+def test_a_poll_records_requests_that_got_no_answer(spark, tmp_path):
+    # The address has no HTTP scheme, so it is refused before any connection is tried.
+    run("poll", tmp_path / "quotes", tmp_path / "polled", "--symbols", "a, b", "--url-template", "none:%s", "--once")
+    skipped = spark.read.parquet(f"{tmp_path}/polled/skipped")
+    assert sorted(rows_of(skipped, "symbol", "outcome")) == [("a", "no_response"), ("b", "no_response")]
+
+
+def test_stream_replay_and_boards_agree_on_the_same_responses(spark, data_root, tmp_path):
+    run("run-all", f"{data_root}/sf0.001/feed_responses.parquet", tmp_path, "--app-id", new_run_id("all"))
+    run("keep-boards", tmp_path / "topics/eod-agg-1m", tmp_path / "boards", "--app-id", new_run_id("boards"))
+    run("panel", "top-volumes", tmp_path / "tables/eod_agg_1m", "--output", tmp_path / "panel")
+    boards = read_stored(spark, f"{tmp_path}/boards", BOARD).where("volume_rank <= 10")
+    panel = spark.read.parquet(f"{tmp_path}/panel")
+    assert sorted(rows_of(boards, "symbol", "total_volume")) == sorted(rows_of(panel, "symbol", "total_volume")) != []
+
+    run("replay", tmp_path / "topics/quotes", tmp_path / "replayed")
+    replayed, streamed = (
+        set(rows_of(read_stored(spark, f"{tmp_path}/{name}", BAR), "symbol", "window_start"))
+        for name in ("replayed/bars_1m", "tables/eod_agg_1m")
+    )
+    assert replayed and replayed <= streamed
 
 
 def test_a_named_query_prints_its_rows(spark, data_dir, capsys):

@@ -3,6 +3,7 @@
 import json
 import random
 import re
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -168,6 +169,13 @@ def test_bars_survive_encoding_exactly(spark):
     assert rows_of(decoded, *STORED_BAR.names) == rows_of(stored)
 
 
+def test_instants_are_encoded_in_utc_across_daylight_saving(spark):
+    moments = [at("00:00:00", day) + timedelta(minutes=20 * step) for day in (97, 272) for step in range(150)]
+    letters = frame(spark, DEAD_LETTER, [{"ingest_ts": moment} for moment in moments])
+    texts = [json.loads(text)["ingest_ts"] for (text,) in rows_of(letters.select(encode(DEAD_LETTER)))]
+    assert texts == [moment.strftime("%Y-%m-%dT%H:%M:%SZ") for moment in moments]
+
+
 def test_encoding_leaves_out_nulls_and_needless_decimals(spark):
     letters = frame(spark, DEAD_LETTER, [{"error": "empty_payload", "ingest_ts": at("10:00:00")}])
     assert letters.select(encode(DEAD_LETTER)).first()[0] == (

@@ -1,10 +1,12 @@
 """Sliced scans and lookups: exact, and spread out when one key dominates."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from quotebars.operators.dashboard import series
 from quotebars.operators.skew import Slices, join_lookup
 from quotebars.session import configured
 from tests.builders import frame
@@ -62,6 +64,14 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark):
         assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_series_spreads_the_copies_of_one_window(spark):
+    copy = ("'A' AS symbol", "timestamp_seconds(60) AS window_start", "1d AS close")
+    bars = spark.range(0, 8_000, 1, 8).selectExpr(*copy)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = Counter(rows_of(series(bars, "A", "close").select(F.spark_partition_id())))
+    assert max(tasks.values()) <= 2_000
+
+
 def test_a_left_lookup_keeps_unmatched_and_null_keys(spark):
     rows = frame(spark, "key string", [{"key": "a"}, {"key": "b"}, {}])
     lookup = frame(spark, "key string, value int", [{"key": "a", "value": 1}, {"value": 2}])

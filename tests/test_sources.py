@@ -3,9 +3,11 @@
 import gzip
 import os
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from quotebars.jobs.maintenance import archive_records, read_archive
@@ -17,7 +19,7 @@ from quotebars.sources.dataset import read_table
 from quotebars.sources.folders import Folder
 from quotebars.sources.lines import read_lines
 from quotebars.sources.stored import read_stored
-from quotebars.sources.tables import DayTable
+from quotebars.sources.tables import DayTable, JdbcTable
 from quotebars.sources.versioned import Batch, VersionedTable, by_day
 from tests.builders import at, bar, bars_of, frame, message, tick, topic_record
 from tests.compare import assert_same_rows, rows_of
@@ -115,11 +117,11 @@ def test_kafka_rows_carry_seq_in_a_header_or_fall_back_to_offsets(spark):
     assert rows_of(topics.records_from_kafka(rows))[0] == ("t", 3, 1, at("10:00:00"), b"key", "é".encode())
 
 
-def test_an_address_names_a_kafka_topic_or_a_folder():
+def test_an_address_names_a_kafka_topic_or_a_folder(spark):
     kafka = topics.open_topic("kafka://a.invalid:9092,b.invalid:9092/quotes", {"kafka.client.id": "me"})
     shared = {"kafka.bootstrap.servers": "a.invalid:9092,b.invalid:9092", "kafka.client.id": "me"}
     assert kafka.write_options() == {**shared, "topic": "quotes"}
-    assert kafka.read_options().items() >= {**shared, "subscribe": "quotes"}.items()
+    assert kafka.read_options(spark).items() >= {**shared, "subscribe": "quotes"}.items()
     assert topics.open_topic("/topics/quotes/").name == "quotes"
     with pytest.raises(ValueError, match="kafka://brokers/topic"):
         topics.open_topic("kafka://a.invalid:9092")
@@ -150,6 +152,17 @@ def test_a_day_table_reads_single_days_and_adds_only_new_keys(spark, tmp_path):
     assert symbols(read_stored(spark, table.path, STORED_BAR, latest_only=True)) == "BC"
 
 
+def test_a_database_table_appends_only_rows_that_it_lacks(spark, monkeypatch):
+    # No database runs here; stand-ins take the place of Spark's JDBC reader and writer.
+    saved = []
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader: two_days(spark))
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: saved.append(symbols(writer._df)))
+    table = JdbcTable(spark, "bars", STORED_BAR, "window_start", {"url": "jdbc:none://db.invalid"})
+    assert [symbols(table.read(days)) for days in (None, ["2024-01-02"], [])] == ["AB", "B", ""]
+    table.append_new(two_days(spark).union(bars_of(spark, [bar("C", "10:00:00")])), ["symbol", "window_start"])
+    assert saved == ["C"]
+
+
 def test_an_append_does_not_commit_what_a_crashed_job_left(spark, tmp_path):
     leftover = tmp_path / "_temporary/0/task_202401020000_0001_m_000000/day=2024-01-02"
     bars_of(spark, [bar("X", "10:00:00")]).write.parquet(str(leftover))
@@ -198,6 +211,12 @@ def test_a_small_file_is_never_replaced(spark, tmp_path):
     assert folder.read_text("note") == "é"
 
 
+def test_a_cluster_must_name_its_checkpoint_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}), "job")
+
+
 def test_run_folders_lie_in_the_sessions_checkpoint_folder(spark, tmp_path):
     with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with configured(spark, {"spark.checkpoint.dir": f"{tmp_path}/"}):

@@ -3,25 +3,27 @@
 import json
 import random
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotebars.operators.bars import build_bars
 from quotebars.operators.payloads import decode_quotes
 from quotebars.operators.quotes import clean_quotes
 from quotebars.plans.sql import load_sql
 from quotebars.schemas import BAR, MESSAGE, TICK, TOPIC_RECORD
-from quotebars.settings import DAY, MINUTE
+from quotebars.settings import DAY, MINUTE, Grain
 from quotebars.sources.tables import DayTable
 from quotebars.sources.topics import FolderTopic
 from quotebars.sources.versioned import VersionedTable
 from quotebars.streaming import boards, live_tables, ordered
-from quotebars.streaming.aggregator import start_aggregator
+from quotebars.streaming.aggregator import final_bars, start_aggregator
 from quotebars.streaming.app import StreamApp, await_all
 from quotebars.streaming.loader import open_warehouse, start_loader
 from quotebars.streaming.resends import start_resend_filter
 from quotebars.streaming.sessions import start_sessions
-from tests.builders import NOW, at, bar, frame, message, tick, topic_record
+from tests.builders import EPOCH, NOW, at, bar, frame, message, quotes_of, tick, topic_record
 from tests.compare import assert_matches_sql, rows_of
 from tests.odd_data import odd_tables, write_tables
 
@@ -134,6 +136,16 @@ def test_the_aggregator_can_run_continuously(app, tmp_path):
     assert job.bars(job.minute) == [("2024-01-02T10:00:00Z", 1, 1, 1)]
 
 
+def test_streamed_windows_of_any_length_are_aligned_like_batch_windows(spark, app, tmp_path):
+    grain, inbox = Grain("11m", 660), Inbox(spark, tmp_path / "in", TICK)
+    ticks = [tick(1, EPOCH - timedelta(seconds=1)), tick(2, EPOCH), tick(3, "10:00:00")]
+    inbox.deliver([*ticks, tick(4, "12:00:00")])
+    bars = final_bars(clean_quotes(inbox.stream(), NOW), grain).select(*BAR.names)
+    await_all(app.write_parquet("bars", bars, f"{tmp_path}/out"))
+    streamed = rows_of(spark.read.parquet(f"{tmp_path}/out"))
+    assert sorted(streamed) == sorted(rows_of(build_bars(quotes_of(spark, ticks), [grain])))
+
+
 def test_a_new_application_refuses_the_outputs_of_another(spark, app, tmp_path):
     job = Aggregator(app, tmp_path)
     job.run(message(tick(1)))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quotebars.cli.options import Commands, add_options_file
 from quotebars.operators import dashboard
 from quotebars.plans.catalog import QUERIES
-from quotebars.schemas import STORED_BAR
+from quotebars.schemas import STORED_BAR, record
 from quotebars.sources.stored import read_stored
 from quotebars.sources.tables import JdbcTable
+from quotebars.sources.versioned import VersionedTable
 
 _SERIES = {"close": "close", "volume": "volume_sum"}
 _BOARDS = {"top-volumes": dashboard.top_volumes, "top-movers": dashboard.top_movers}
@@ -34,6 +35,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.data_dir), args)
 
 
+def unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a versioned table no longer reads, for a retention job."""
+    for folder in VersionedTable(spark, args.table, record()).unused_folders():
+        print(folder)
+
+
 def add_commands(commands: Commands) -> None:
     """Declare this module's commands."""
     panels = commands.add(panel)
@@ -46,6 +53,8 @@ def add_commands(commands: Commands) -> None:
     queries.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     queries.add_argument("data_dir")
 
+    commands.add(unused_folders, "table")
+
     for command in (panels, queries):
         command.add_argument("--output", metavar="FOLDER", help="write the whole result here as Parquet")
         command.add_argument("--rows", type=int, default=20, help="rows to print if there is no --output")

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 
 def array_literal(values: Sequence, element: DataType) -> Column:
-    """A constant array as one expression, however long it is. Dictionaries become structs."""
+    """A constant array as one expression, where `F.lit` would make one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element))
 
 

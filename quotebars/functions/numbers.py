@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotebars.functions.text import matches
 
+LONG_MIN = -(2**63)
 LONG_MAX = 2**63 - 1
 
 _INTEGER = r"[+-]?\d++"

@@ -23,6 +23,7 @@ from quotebars.sources.topics import Topic
 SKIPPED_RESPONSE = record(
     response_id=LONG, watchlist_id=LONG, symbol=TEXT, fetched_at=INSTANT, status=INT, outcome=TEXT
 )
+# What a folder topic holds after `publish_lines`.
 LINE_MESSAGE = record(MESSAGE, file_name=TEXT, line_number=LONG)
 
 

@@ -5,11 +5,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotebars.functions.arrays import array_literal
-
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 20
@@ -58,9 +58,12 @@ class Slices:
             tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             count = min(MAX_SLICES, max(4 * tasks, math.ceil(total / ROWS_PER_SLICE)))
         share = min(1.0, count * SAMPLES_PER_SLICE / max(total, 1))
-        sample = sorted(positions.sample(fraction=share, seed=0).collect())
-        cuts = sorted({sample[len(sample) * step // count] for step in range(1, count)}) if sample else []
-        return cls(named, array_literal([cut.asDict() for cut in cuts], positions.schema), len(cuts) + 1)
+        sample = positions.sample(fraction=share, seed=0).toArrow().sort_by([(name, "ascending") for name in named])
+        count = max(1, min(count, len(sample)))
+        cuts = sample.take(np.arange(1, count) * len(sample) // count)
+        # As a subquery the cuts reach the tasks in one compact block and stay out of the plan's text.
+        holder = pa.table({"cuts": pa.array([cuts.to_pylist()], pa.list_(pa.struct(cuts.schema)))})
+        return cls(named, rows.sparkSession.createDataFrame(holder).scalar(), count)
 
     def with_index(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of each row's slice, by a binary search whose steps compile to straight code."""

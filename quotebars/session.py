@@ -17,6 +17,8 @@ def build_session(app_name: str = "quotebars", overrides: Mapping[str, str] | No
         "spark.ui.enabled": "false",
         # Unlike the default encoding, this one has statistics, so time filters skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # A long-running job would otherwise keep every checkpoint that it ever took.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         **(overrides or {}),
     }
     spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotebars.functions.numbers import is_price
+from quotebars.functions.numbers import LONG_MIN, is_price
 from quotebars.operators.bars import WINDOW_KEY, as_partial_bars, merge_partial_bars
 from quotebars.operators.lateness import drop_late, is_closed
 from quotebars.operators.snapshots import SERIES_KEY, price_jumps
@@ -52,7 +52,8 @@ def start_strict_bars(app: StreamApp, quotes: DataFrame, target: str, grain: Gra
         if state.has_applied(batch):
             return
         with cached(delivery):
-            earlier = state.read().withColumns({"seq": F.col("first_seq"), "record_ts": F.col("latest_ts")})
+            # Each open bar takes part as one quote that arrived before the whole delivery.
+            earlier = state.read().withColumns({"seq": F.lit(LONG_MIN), "record_ts": F.col("latest_ts")})
             parts = as_partial_bars(delivery).unionByName(earlier, allowMissingColumns=True)
             in_time = drop_late(parts, [grain], scope)
             bars = checkpoint(merge_partial_bars(in_time, [*WINDOW_KEY, *scope, "closed_by"]))

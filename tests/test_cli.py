@@ -39,8 +39,12 @@ def test_lines_reach_the_panels_and_dead_letters_come_back(spark, files, tmp_pat
     assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("recovered", "again")] == [1, 1]
 
 
-def test_a_backfill_can_be_queried(spark, files, tmp_path):
-    run("backfill", files, tmp_path / "tables", "--now", "2024-02-01T00:00:00Z")
+def test_a_repeated_backfill_can_be_queried_and_tidied(spark, files, tmp_path, capsys):
+    for _ in range(2):
+        run("backfill", files, tmp_path / "tables", "--now", "2024-02-01T00:00:00Z")
+    run("unused-folders", tmp_path / "tables/bars_1m")
+    (unused,) = capsys.readouterr().out.split()
+    assert unused.startswith(f"{tmp_path}/tables/bars_1m/data/1-")
     run("panel", "close", tmp_path / "tables/bars_1m", "--symbol", "O'A", "--output", tmp_path / "result")
     assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "value") == [(3.0,)]
 

@@ -10,9 +10,11 @@ from quotebars.operators.lateness import closed_bars
 from quotebars.operators.messages import BARS, check_records
 from quotebars.operators.quotes import check_messages, split_valid
 from quotebars.plans.catalog import QUERIES
-from quotebars.plans.inputs import clean_ticks
+from quotebars.plans.inputs import clean_tick_stream, clean_ticks
 from quotebars.settings import MINUTE
 from quotebars.sources.dataset import read_table
+from quotebars.streaming.app import await_all
+from quotebars.streaming.sessions import start_sessions
 
 SHUFFLES = {
     "message_decode": 0,
@@ -89,3 +91,11 @@ def test_panels_push_their_filters_down_and_read_few_columns(spark, data_dir, ca
 def test_settling_versions_reads_only_the_columns_in_use(spark, data_dir, capsys):
     plan = explain(QUERIES["max_drawdown"](spark, data_dir), capsys)
     assert "ReadSchema: struct<symbol:string,window_start:timestamp,close:double,ingest_ts:timestamp>" in plan
+
+
+def test_sessions_are_merged_before_the_shuffle(spark, app, data_dir, tmp_path, capsys):
+    query = start_sessions(app, clean_tick_stream(spark, data_dir), f"{tmp_path}/sessions")
+    await_all(query)
+    query.explain()
+    _, _, below_the_shuffle = capsys.readouterr().out.partition("Exchange")
+    assert "MergingSessions" in below_the_shuffle

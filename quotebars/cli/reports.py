@@ -1,6 +1,6 @@
 """Commands that answer a question."""
 
-from argparse import Namespace
+from argparse import Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +50,9 @@ def add_commands(commands: Commands) -> None:
     add_options_file(panels, "--jdbc-options", "the database that holds the table")
 
     queries = commands.add(query)
-    queries.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    queries.formatter_class = RawDescriptionHelpFormatter
+    queries.epilog = "queries:\n" + "\n".join(f"  {name}: {function.__doc__}" for name, function in QUERIES.items())
+    queries.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of the queries below")
     queries.add_argument("data_dir")
 
     commands.add(unused_folders, "table")

@@ -44,8 +44,9 @@ def ends_with_its_object(text: Column) -> Column:
     def length_in_array(suffix: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(suffix)))
 
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     one_value = length_in_array("]").eqNullSafe(1) & length_in_array(",0]").eqNullSafe(2)
-    return (F.instr(text, "}") == F.length(text)) | one_value
+    return ends_at_first_brace | one_value
 
 
 def may_not_be_string(value: Column) -> Column:

@@ -1,31 +1,40 @@
 """Removing the copies that sender retries put into the message stream."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotebars.functions.json_text import to_object
 from quotebars.functions.text import digest
+from quotebars.session import ship_with_tasks
 from quotebars.sources.topics import Topic
 from quotebars.streaming.app import StreamApp
 from quotebars.streaming.clock import with_clock
 
+ship_with_tasks(__name__)
+
 
-def without_resends(messages: DataFrame, horizon: str = "1 day", spread: int = 64) -> DataFrame:
+def without_resends(messages: DataFrame, horizon: str = "1 day") -> DataFrame:
     """One message of each set that agrees in `msg_key`, `raw` and `record_ts`.
 
     Messages are remembered by a digest, for `horizon` of send time; one that arrives later than that is
-    dropped. Copies are first thinned out in `spread` separate places, so a sender stuck in a retry loop
-    cannot swamp one task. A `spread` of 1 saves that step.
+    dropped. Streaming deduplication has no step before its shuffle, so each task first thins out its own
+    copies. A sender stuck in a retry loop then cannot swamp the one task that remembers its message.
     """
-    identity = ["content", "clock"]
-    marked = with_clock(messages, "record_ts", horizon).withColumn("content", digest(to_object("msg_key", "raw")))
-    if spread > 1:
-        salt = F.pmod(F.xxhash64("seq"), F.lit(spread))
-        marked = marked.withColumn("salt", salt).dropDuplicates([*identity, "salt"])
-    return marked.dropDuplicates(identity).select(*messages.columns)
+    marked = messages.withColumn("content", digest(to_object("msg_key", "raw", F.unix_micros("record_ts"))))
+    thinned = marked.mapInArrow(_first_of_each_content, marked.schema)
+    return with_clock(thinned, "record_ts", horizon).dropDuplicates(["content", "clock"]).select(*messages.columns)
 
 
 def start_resend_filter(app: StreamApp, messages: DataFrame, topic: Topic, horizon: str = "1 day") -> StreamingQuery:
     """Append each distinct message once to `topic`."""
     return app.publish("resends", without_resends(messages, horizon), topic)
+
+
+def _first_of_each_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch["content"]), batch["content"]))

@@ -253,13 +253,17 @@ def test_resends_are_recognised_across_a_stop_and_forgotten_after_the_horizon(sp
     contents = [(None, None), ("", None), (None, ""), ("a", "b"), ("ab", ""), ("A", "b")]
     originals = [{"msg_key": key, "raw": raw, "record_ts": at("10:00:00")} for key, raw in contents]
     later = {**originals[3], "record_ts": at("12:00:00")}
+    copies_that_reached_the_state = []
     for delivery in (originals * 40, [*originals, later]):
         inbox.deliver([{**row, "seq": seq} for seq, row in enumerate(delivery)])
         query = start_resend_filter(app, inbox.stream(), topic, horizon="1 hour")
         await_all(query)
+        (state,) = query.recentProgress[0].stateOperators
+        copies_that_reached_the_state.append(state.customMetrics["numDroppedDuplicateRows"])
     kept = rows_of(topic.read(spark), "msg_key", "raw")
     assert sorted(kept, key=repr) == sorted([*contents, ("a", "b")], key=repr)
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
+    assert copies_that_reached_the_state == [0, len(originals)]
 
 
 def test_sessions_join_at_exactly_the_gap_and_resume_after_a_stop(spark, app, tmp_path):

@@ -1,15 +1,21 @@
-"""Traffic statistics from mergeable sketches of fixed size. No quote crosses a shuffle."""
+"""Traffic statistics from mergeable sketches of fixed size. No quote crosses a shuffle.
+
+Every task makes its own sketches. They are merged in two steps, first within bundles of tasks, so that a
+day which spans a hundred thousand tasks is not merged in one place.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotebars.functions.times import floor_time, utc_date
 from quotebars.operators.bars import in_windows
 from quotebars.settings import DAY, HOUR, Grain
 
+TASKS_PER_BUNDLE = 256
+
 
 def active_symbols(quotes: DataFrame, grains: Sequence[Grain] = (HOUR, DAY), log_entries: int = 14) -> DataFrame:
     """Per window, the exact number of quotes and estimates of distinct symbols and snapshots.
@@ -19,7 +25,7 @@ def active_symbols(quotes: DataFrame, grains: Sequence[Grain] = (HOUR, DAY), log
     """
     counted = {"symbols": F.col("symbol"), "snapshots": F.xxhash64("symbol", "event_time_ms")}
     step = math.gcd(*[grain.seconds for grain in grains])
-    sketches = quotes.groupBy(floor_time("record_ts", step).alias("part")).agg(
+    sketches = _per_bundle(quotes, floor_time("record_ts", step).alias("part")).agg(
         F.count("*").alias("quotes"),
         *[F.theta_sketch_agg(value, log_entries).alias(name) for name, value in counted.items()],
     )
@@ -33,29 +39,26 @@ def active_symbols(quotes: DataFrame, grains: Sequence[Grain] = (HOUR, DAY), log
     )
 
 
-def lag_quantiles(quotes: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2_000) -> DataFrame:
+def lag_quantiles(quotes: DataFrame, percents: Sequence[int] = (50, 90, 99), size: int = 8_000) -> DataFrame:
     """Per source and UTC day, how far the quotes' own time lags their send time, in milliseconds.
 
-    The rank of each quantile is off by at most `1 / accuracy` of the group. The extremes are exact.
+    A KLL sketch is exact up to `size` values. Beyond that, each quantile is a real lag whose rank is off
+    by about `3 / size` of the group at most, and can differ from run to run. The extremes are exact.
     """
     lag = F.unix_millis("record_ts") - F.col("event_time_ms")
-    return (
-        quotes.where(F.col("time_origin") == "quote")
-        .groupBy("source", utc_date("record_ts").alias("day"))
-        .agg(
-            F.count("*").alias("quotes"),
-            F.min(lag).alias("min_ms"),
-            F.percentile_approx(lag, [percent / 100 for percent in percents], accuracy).alias("quantiles"),
-            F.max(lag).alias("max_ms"),
-        )
-        .select(
-            "source",
-            "day",
-            "quotes",
-            "min_ms",
-            *[F.col("quantiles")[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)],
-            "max_ms",
-        )
+    dated = quotes.where(F.col("time_origin") == "quote")
+    sketches = _per_bundle(dated, "source", utc_date("record_ts").alias("day")).agg(
+        F.count("*").alias("quotes"),
+        F.min(lag).alias("min_ms"),
+        F.max(lag).alias("max_ms"),
+        F.kll_sketch_agg_bigint(lag, size).alias("sketch"),
+    )
+    merged = F.kll_merge_agg_bigint("sketch", size)
+    return sketches.groupBy("source", "day").agg(
+        F.sum("quotes").alias("quotes"),
+        F.min("min_ms").alias("min_ms"),
+        *[F.kll_sketch_get_quantile_bigint(merged, F.lit(p / 100)).alias(f"p{p}_ms") for p in percents],
+        F.max("max_ms").alias("max_ms"),
     )
 
 
@@ -65,11 +68,19 @@ def heavy_symbols(quotes: DataFrame, share: float = 0.01, error: float = 0.001)
     A frequent-items sketch with m counters is off by less than 3.5 / m of its input. It is sized for half
     of `error`, and the cut lies midway.
     """
-    cut = share - error / 2
-    top = F.call_function("approx_top_k", F.col("symbol"), F.lit(math.ceil(2 / cut)), F.lit(math.ceil(7 / error)))
+    cut, counters = share - error / 2, F.lit(math.ceil(7 / error))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("symbol"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", F.col("merged"), F.lit(math.ceil(2 / cut)))
     return (
-        quotes.groupBy(utc_date("record_ts").alias("day"))
-        .agg(top.alias("top"), F.count("*").alias("day_quotes"))
-        .select("day", F.inline("top").alias("symbol", "quotes"), "day_quotes")
+        _per_bundle(quotes, utc_date("record_ts").alias("day"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("day_quotes"))
+        .groupBy("day")
+        .agg(merged.alias("merged"), F.sum("day_quotes").alias("day_quotes"))
+        .select("day", F.inline(top).alias("symbol", "quotes"), "day_quotes")
         .where(F.col("quotes") >= F.col("day_quotes") * cut)
     )
+
+
+def _per_bundle(quotes: DataFrame, *keys: Column | str) -> GroupedData:
+    return quotes.withColumn("bundle", F.floor(F.spark_partition_id() / TASKS_PER_BUNDLE)).groupBy(*keys, "bundle")

@@ -125,7 +125,7 @@ def test_clipping_is_the_same_inside_and_across_tasks(spark, task_limit):
 
 @pytest.fixture(scope="module", params=["sample", "many symbols"])
 def traffic(request, spark, data_dir):
-    """Clean quotes, and the same as Python rows. The made-up ones overflow every sketch."""
+    """Clean quotes, and the same as Python rows. The made-up ones overflow every sketch and fill several bundles."""
     if request.param == "sample":
         quotes = clean_ticks(spark, data_dir)
     else:
@@ -137,7 +137,9 @@ def traffic(request, spark, data_dir):
             "'quote' AS time_origin",
             "'feed' AS source",
         )
-    return quotes, rows_of(quotes, "symbol", "record_ts", "event_time_ms", "time_origin", "source")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sketches, "TASKS_PER_BUNDLE", 2)
+        yield quotes, rows_of(quotes, "symbol", "record_ts", "event_time_ms", "time_origin", "source")
 
 
 def test_distinct_estimates_are_close_and_ignore_repeats_and_order(traffic):

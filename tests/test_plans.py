@@ -22,8 +22,9 @@ SHUFFLES = {
     "feed_response_outcomes": 0,
     "quote_vs_previous_close": 0,
     "bars_1m": 1,
-    "approx_heavy_symbols": 1,
-    "approx_lag_quantiles": 1,
+    "approx_active_symbols": 2,
+    "approx_heavy_symbols": 2,
+    "approx_lag_quantiles": 2,
     "bars_1d": 2,
     "bars_quote_clock": 2,
     "bar_gap_fill": 2,
@@ -88,6 +89,11 @@ def test_panels_push_their_filters_down_and_read_few_columns(spark, data_dir, ca
     assert "ReadSchema: struct<symbol:string,window_start:timestamp,volume_sum:bigint>" in board
 
 
+def test_sketches_read_only_the_columns_in_use(spark, data_dir, capsys):
+    (schema,) = re.findall("ReadSchema: .*", explain(QUERIES["approx_heavy_symbols"](spark, data_dir), capsys))
+    assert "fetched_at" not in schema and "source" not in schema
+
+
 def test_settling_versions_reads_only_the_columns_in_use(spark, data_dir, capsys):
     plan = explain(QUERIES["max_drawdown"](spark, data_dir), capsys)
     assert "ReadSchema: struct<symbol:string,window_start:timestamp,close:double,ingest_ts:timestamp>" in plan

@@ -81,7 +81,7 @@ def recover_dead_letters(dead_letters: DataFrame, topic: Topic, remaining: str,
     recovered, still_dead = split_valid(land(judged.select("letter", "raw", "error", "row"), "repairs"))
 
     refused_at = F.col("letter.ingest_ts")
-    by_refusal = Slices.of(recovered, F.unix_micros(refused_at), F.col("row"))
+    by_refusal = Slices.of(recovered, [], [F.unix_micros(refused_at), F.col("row")])
     topic.publish(
         by_refusal.with_earlier(recovered, "earlier", F.sum, F.lit(1)).select(
             (F.coalesce("earlier", F.lit(0)) + 1 + _or_clock(after_seq)).alias("seq"),

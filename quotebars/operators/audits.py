@@ -70,8 +70,8 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     gap_before = F.coalesce(F.col("first") - F.col("previous") - 1, F.lit(0))
     present = F.sum(F.bit_count("bits"))
     return (
-        Slices.of(located, F.col("word"))
-        .with_earlier(words, "previous", F.max, F.col("last"), partition)
+        Slices.of(located, partition, [F.col("word")])
+        .with_earlier(words, "previous", F.max, F.col("last"))
         .withColumn("lengths", F.array_remove(F.array_append(inner_gaps.cast("array<bigint>"), gap_before), 0))
         .groupBy(*partition)
         .agg(

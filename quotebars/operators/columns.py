@@ -10,7 +10,7 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     """Like `withColumns`, but each column is computed once however it is used afterwards.
 
     Spark pushes a filter through a projection by copying the projected expressions into it, which
-    would parse a payload again for every field that the filter names. It does not copy a generator.
+    would, say, parse a payload again for every field that the filter names. It does not copy a generator.
     """
     computed = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(computed)))

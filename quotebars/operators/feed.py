@@ -136,9 +136,10 @@ def outages(responses: DataFrame, min_failures: int = 3) -> DataFrame:
     """
     poller = ("watchlist_id", "symbol")
     moment = F.struct("fetched_at", "response_id")
-    backwards = Slices.of(responses, F.bitwise_not(F.unix_micros("fetched_at")), F.bitwise_not("response_id"))
+    newest_first = [F.bitwise_not(F.unix_micros("fetched_at")), F.bitwise_not("response_id")]
     return (
-        backwards.with_previous(responses, "recovery", F.when(is_answered(), moment), poller)
+        Slices.of(responses, poller, newest_first)
+        .with_previous(responses, "recovery", F.when(is_answered(), moment))
         .where(~is_answered())
         .groupBy(*poller, "recovery")
         .agg(F.min(moment).alias("first"), F.max("fetched_at").alias("ended_at"), F.count("*").alias("failures"))

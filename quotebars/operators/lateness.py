@@ -39,9 +39,9 @@ def with_closing_arrivals(quotes: DataFrame, grains: Sequence[Grain], scope: Seq
     closing_times = F.array(*[window_of("step", grain)["closes_at"] for grain in grains])
     questions = arrivals.select(*key, F.posexplode(closing_times).alias("grain", "time"))
     # Going back in time, the least seq so far answers each question. At equal times arrivals go first.
-    backwards = Slices.of(arrivals, -F.unix_seconds("time"), seq.isNull())
+    backwards = Slices.of(arrivals, scope, [-F.unix_seconds("time"), seq.isNull()])
     moments = arrivals.unionByName(questions, allowMissingColumns=True)
-    answers = backwards.with_earlier(moments, "closed_by", F.min, seq, scope)
+    answers = backwards.with_earlier(moments, "closed_by", F.min, seq)
 
     by_grain = [F.min(F.when(F.col("grain") == index, F.col("closed_by"))) for index in range(len(grains))]
     lookup = land(answers.groupBy(*key).agg(F.array(*by_grain).alias("closings")), "closings")
@@ -83,11 +83,11 @@ def late_quotes(
 ) -> DataFrame:
     """One row for each quote and grain that drops it, with the `stream_time` at its arrival.
 
-    The exact stream time does take a scan in arrival order. `log` is the unfiltered table behind
-    `quotes`, if there is one; it is cheaper to sample.
+    The exact stream time does take a scan in arrival order. `log` is `quotes` with its rejects still
+    in it, if the caller has that; it is cheaper to sample.
     """
-    slices = Slices.of(quotes if log is None else log, F.col("seq"))
-    timed = slices.with_earlier(quotes, "stream_time", F.max, F.col("record_ts"), scope)
+    slices = Slices.of(quotes if log is None else log, scope, [F.col("seq")])
+    timed = slices.with_earlier(quotes, "stream_time", F.max, F.col("record_ts"))
     return in_windows(timed, grains).where(F.col("closes_at") <= F.col("stream_time"))
 
 

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotebars.operators.columns import with_columns_once
+
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 20
@@ -32,42 +34,43 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 @dataclass(frozen=True)
 class Slices:
-    """An order of rows, cut into consecutive ranges of about equal size.
+    """Rows in the order of their keys and then their own, cut into consecutive ranges of about equal size.
 
     A window over a key sends all of the key's rows to one task. These scans use a window over the key
-    *and* a slice instead. Each slice is first reduced to one summary per key; the summaries are
-    accumulated in order; and the result enters the next slice as an extra first row. The answer is
-    exact wherever the cuts fall.
+    *and* its slice instead. Most keys lie within one slice, and a hot key spans many. For a key that
+    spans a cut, each slice is first reduced to a summary; the summaries are accumulated in order; and the
+    result enters the next slice as an extra first row. The answer is exact wherever the cuts fall.
     """
 
-    order: Mapping[str, Column]
+    keys: Sequence[str]
+    position: Mapping[str, Column]
     cuts: Column
     count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, *order: Column, count: int | None = None) -> Self:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int | None = None) -> Self:
         """Cut by a sample of `rows`, whose size is bounded through `MAX_SLICES`.
 
         `order` holds non-null integers, booleans or text; rows that tie in it share a slice and come in
         any order. `rows` only steers the cuts, so pass the cheapest table with the same spread.
         """
-        named = {f"_order{index}": part for index, part in enumerate(order)}
-        positions = rows.withColumns(named).select(*named)
+        position = {"_key": F.xxhash64(F.lit(0), *keys), **{f"_order{n}": part for n, part in enumerate(order)}}
+        positions = rows.withColumns(position).select(*position)
         total = positions.count()
         if count is None:
             tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             count = min(MAX_SLICES, max(4 * tasks, math.ceil(total / ROWS_PER_SLICE)))
         share = min(1.0, count * SAMPLES_PER_SLICE / max(total, 1))
-        sample = positions.sample(fraction=share, seed=0).toArrow().sort_by([(name, "ascending") for name in named])
+        sample = positions.sample(fraction=share, seed=0).toArrow().sort_by([(name, "ascending") for name in position])
         count = max(1, min(count, len(sample)))
         cuts = sample.take(np.arange(1, count) * len(sample) // count)
         # As a subquery the cuts reach the tasks in one compact block and stay out of the plan's text.
         holder = pa.table({"cuts": pa.array([cuts.to_pylist()], pa.list_(pa.struct(cuts.schema)))})
-        return cls(named, rows.sparkSession.createDataFrame(holder).scalar(), count)
+        return cls(keys, position, rows.sparkSession.createDataFrame(holder).scalar(), count)
 
     def with_index(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of each row's slice, by a binary search whose steps compile to straight code."""
-        position = F.struct(*[part.alias(field) for field, part in self.order.items()])
+        position = F.struct(*[part.alias(field) for field, part in self.position.items()])
         rows, passed = rows.withColumns({"_position": position, name: F.lit(0)}), F.col(name)
         for power in reversed(range((self.count - 1).bit_length())):
             further = passed + 2**power
@@ -75,44 +78,38 @@ class Slices:
             rows = rows.withColumn(name, F.when(beyond_cut, further).otherwise(passed))
         return rows.drop("_position")
 
-    def with_earlier(
-        self, rows: DataFrame, name: str, combine: Aggregate, value: Column, keys: Sequence[str] = ()
-    ) -> DataFrame:
+    def with_earlier(self, rows: DataFrame, name: str, combine: Aggregate, value: Column) -> DataFrame:
         """Add the `F.max`, `F.min` or `F.sum` of `value` over the earlier rows with the same keys."""
-        return self._scan(rows, name, value, keys, summarize=combine, accumulate=combine)
+        return self._scan(rows, name, value, summarize=combine, accumulate=combine)
 
-    def with_previous(self, rows: DataFrame, name: str, value: Column, keys: Sequence[str] = ()) -> DataFrame:
+    def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the last non-null `value` among the earlier rows with the same keys."""
         return self._scan(
             rows,
             name,
             value,
-            keys,
-            summarize=lambda column: F.max_by(column, F.when(column.isNotNull(), F.struct(*self.order))),
+            summarize=lambda column: F.max_by(column, F.when(column.isNotNull(), F.struct(*self.position))),
             accumulate=lambda column: F.last(column, ignorenulls=True),
         )
 
     def _scan(
-        self,
-        rows: DataFrame,
-        name: str,
-        value: Column,
-        keys: Sequence[str],
-        summarize: Aggregate,
-        accumulate: Aggregate,
+        self, rows: DataFrame, name: str, value: Column, summarize: Aggregate, accumulate: Aggregate
     ) -> DataFrame:
-        carried = F.col("_value")
-        sliced = self.with_index(rows, "_slice").withColumns({**self.order, "_value": value})
+        carried, index, (_, *order) = F.col("_value"), F.col("_slice"), self.position
+        sliced = self.with_index(rows, "_slice").withColumns({**self.position, "_value": value})
+        spans_a_cut = F.col("_key").isin(F.get(self.cuts, index - 1)["_key"], F.get(self.cuts, index)["_key"])
         seeds = (
-            sliced.groupBy(*keys, "_slice")
+            with_columns_once(sliced, {"_spans_a_cut": spans_a_cut})
+            .where("_spans_a_cut")
+            .groupBy(*self.keys, index)
             .agg(summarize(carried).alias("_value"))
-            .withColumn("_value", accumulate(carried).over(_earlier_rows(keys, ["_slice"])))
+            .withColumn("_value", accumulate(carried).over(_earlier_rows(self.keys, ["_slice"])))
         )
         return (
             sliced.unionByName(seeds, allowMissingColumns=True)
-            .withColumn(name, accumulate(carried).over(_earlier_rows([*keys, "_slice"], list(self.order))))
-            .where(F.col("_order0").isNotNull())
-            .drop(*self.order, "_slice", "_value")
+            .withColumn(name, accumulate(carried).over(_earlier_rows([*self.keys, "_slice"], order)))
+            .where(F.col(order[0]).isNotNull())
+            .drop(*self.position, "_slice", "_value")
         )
 
 

@@ -1,8 +1,8 @@
 """Comparing each clean quote with what came before it.
 
 Feeds answer with snapshots, not trades: the same one can be polled many times, and its volume is often
-the day's running total. Where a function takes `log`, that is the unfiltered table behind `quotes`, which
-is cheaper to sample.
+the day's running total. Where a function takes `log`, that is `quotes` with its rejects still in it,
+which is cheaper to sample.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -21,8 +21,8 @@ SERIES_KEY = ("symbol", "source")
 def drop_repeated_snapshots(quotes: DataFrame, log: DataFrame | None = None) -> DataFrame:
     """The quotes that differ from the one just before them of the same symbol and source."""
     snapshot = F.struct("date", "time", *PRICES, "volume")
-    slices = Slices.of(quotes if log is None else log, F.col("seq"))
-    compared = slices.with_previous(quotes, "previous", snapshot, SERIES_KEY)
+    slices = Slices.of(quotes if log is None else log, SERIES_KEY, [F.col("seq")])
+    compared = slices.with_previous(quotes, "previous", snapshot)
     return compared.where(~snapshot.eqNullSafe(F.col("previous"))).drop("previous")
 
 
@@ -31,14 +31,14 @@ def price_jumps(quotes: DataFrame, threshold: float) -> DataFrame:
 
     All closes must be finite and positive. `jump` is the signed move as a fraction.
     """
-    slices = Slices.of(quotes, F.col("seq"))
+    slices = Slices.of(quotes, SERIES_KEY, [F.col("seq")])
     previous_close = F.col("previous.close")
     moves = {
         "previous_seq": F.col("previous.seq"),
         "previous_close": previous_close,
         "jump": (F.col("close") - previous_close) / previous_close,
     }
-    compared = slices.with_previous(quotes, "previous", F.struct("seq", "close"), SERIES_KEY)
+    compared = slices.with_previous(quotes, "previous", F.struct("seq", "close"))
     return compared.withColumns(moves).where(F.abs("jump") > threshold).drop("previous")
 
 
@@ -64,12 +64,13 @@ def source_divergence(
     This is an as-of join done as one ordered scan: at equal send times the anchor's quotes go first.
     """
     is_anchor = F.col("source").eqNullSafe(anchor_source)
-    slices = Slices.of(quotes if log is None else log, F.unix_micros("record_ts"), ~is_anchor, F.col("seq"))
+    order = [F.unix_micros("record_ts"), ~is_anchor, F.col("seq")]
+    slices = Slices.of(quotes if log is None else log, ["symbol"], order)
     priced = quotes.where(is_price(F.col("close")))
     fresh = F.col("anchor.record_ts") >= add_seconds("record_ts", -max_age_seconds)
     gap = F.when(fresh, F.abs(F.col("close") - F.col("anchor.close")) / F.col("anchor.close"))
     return (
-        slices.with_previous(priced, "anchor", F.when(is_anchor, F.struct("record_ts", "close")), ["symbol"])
+        slices.with_previous(priced, "anchor", F.when(is_anchor, F.struct("record_ts", "close")))
         .where(~is_anchor)
         .groupBy(*SERIES_KEY)
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotebars.jobs.aggregation import BarStore, replay_messages
 from quotebars.operators import bars, lateness, resample, snapshots
-from quotebars.plans.inputs import AS_OF, clean_ticks, current
+from quotebars.plans.inputs import AS_OF, clean_ticks, current, tick_log
 from quotebars.schemas import BAR
 from quotebars.session import new_folder
 from quotebars.sources.dataset import read_table
@@ -29,7 +29,7 @@ def bars_quote_clock(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 
 def bars_without_repeats(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Minute bars in which an unchanged snapshot counts once, however often it was polled."""
-    log = read_table(spark, data_dir, "quote_ticks")
+    log = tick_log(spark, data_dir)
     return bars.minute_bars(snapshots.drop_repeated_snapshots(clean_ticks(spark, data_dir, now), log))
 
 
@@ -47,7 +47,7 @@ def closed_bars_replay(spark: SparkSession, data_dir: str, now: datetime = AS_OF
 
 def late_quote_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that each grain's grace period drops, with a clock for each topic partition."""
-    log = read_table(spark, data_dir, "quote_ticks")
+    log = tick_log(spark, data_dir)
     late = lateness.late_quotes(clean_ticks(spark, data_dir), scope=["topic_partition"], log=log)
     return late.select("seq", "window_label", "topic_partition", "symbol", "record_ts", "window_start", "stream_time")
 

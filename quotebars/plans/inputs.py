@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotebars.operators.indicators import daily_returns
-from quotebars.operators.quotes import clean_quotes
+from quotebars.operators.quotes import clean_quotes, normalize_quotes
 from quotebars.operators.versions import current_bars, priced_bars
 from quotebars.sources.dataset import read_table, stream_table
 
@@ -18,6 +18,11 @@ def clean_ticks(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> Da
     return clean_quotes(read_table(spark, data_dir, "quote_ticks"), now)
 
 
+def tick_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of `quote_ticks`, normalised. Without validation, counting and sampling it reads few columns."""
+    return normalize_quotes(read_table(spark, data_dir, "quote_ticks"), AS_OF)
+
+
 def clean_tick_stream(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """`clean_ticks` as a stream."""
     return clean_quotes(stream_table(spark, data_dir, "quote_ticks"), now)

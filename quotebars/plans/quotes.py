@@ -9,7 +9,7 @@ from quotebars.jobs.maintenance import sort_out_quotes
 from quotebars.operators import sketches, snapshots
 from quotebars.operators.clipping import clipped_quotes
 from quotebars.operators.payloads import decode_quotes
-from quotebars.plans.inputs import AS_OF, clean_ticks, priced
+from quotebars.plans.inputs import AS_OF, clean_ticks, priced, tick_log
 from quotebars.schemas import QUOTE
 from quotebars.session import new_folder
 from quotebars.sources.dataset import read_table
@@ -40,8 +40,7 @@ def quote_vs_previous_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_price_divergence(spark: SparkSession, data_dir: str, anchor_source: str = "feed-amber") -> DataFrame:
     """Per symbol and source, how far its closes are from those of `anchor_source` in the minute before."""
-    log = read_table(spark, data_dir, "quote_ticks")
-    return snapshots.source_divergence(clean_ticks(spark, data_dir), anchor_source, log=log)
+    return snapshots.source_divergence(clean_ticks(spark, data_dir), anchor_source, log=tick_log(spark, data_dir))
 
 
 def bad_tick_clipping(spark: SparkSession, data_dir: str) -> DataFrame:

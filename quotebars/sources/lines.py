@@ -30,7 +30,7 @@ def read_lines(spark: SparkSession, folder: str, deliveries: DataFrame | None =
         F.sum(F.col("length") + 1).alias("bytes"),
     )
     splits = checkpoint(_with_arrival(splits, deliveries))
-    arrival = Slices.of(splits, F.col("arrival"), *map(F.col, split_key))
+    arrival = Slices.of(splits, [], [F.col(name) for name in ("arrival", *split_key)])
 
     file, before = Window.partitionBy("file_name"), F.coalesce("before", F.lit(0))
     # The text reader silently drops a byte-order mark. It shows as 3 bytes that no line accounts for,

@@ -17,10 +17,10 @@ from tests.compare import rows_of
 def test_scans_match_a_plain_loop_wherever_the_cuts_fall(spark, count):
     dice = random.Random(count)
     positions = {(dice.choice("ab"), dice.choice([-(2**63), 0, 2**62]) + dice.randrange(999)) for _ in range(600)}
+    keys, values = ["hot"] * 40 + [None] * 10 + [f"cold {n}" for n in range(30)], [None] * 300 + list(range(-99, 99))
     rows = [
-        {"key": dice.choice(["hot", "hot", "cold", None]), "major": major, "minor": minor, "value": value}
+        {"key": dice.choice(keys), "major": major, "minor": minor, "value": dice.choice(values)}
         for major, minor in sorted(positions)
-        for value in [dice.choice([None, None, dice.randrange(-99, 99)])]
     ]
     expected, seen = [], {}
     for row in rows:
@@ -29,20 +29,21 @@ def test_scans_match_a_plain_loop_wherever_the_cuts_fall(spark, count):
         earlier += [] if row["value"] is None else [row["value"]]
 
     table = frame(spark, "key string, major string, minor bigint, value bigint", dice.sample(rows, len(rows)))
-    slices, value = Slices.of(table, F.col("major"), F.col("minor"), count=count), F.col("value")
+    slices, value = Slices.of(table, ["key"], [F.col("major"), F.col("minor")], count), F.col("value")
     results = [
-        slices.with_earlier(table, "result", F.max, value, ["key"]),
-        slices.with_earlier(table, "result", F.sum, value, ["key"]),
-        slices.with_previous(table, "result", value, ["key"]),
+        slices.with_earlier(table, "result", F.max, value),
+        slices.with_earlier(table, "result", F.sum, value),
+        slices.with_previous(table, "result", value),
     ]
     columns = [[row.result for row in result.orderBy("major", "minor").collect()] for result in results]
     assert list(zip(*columns, strict=True)) == expected
 
 
-def test_slices_are_even_when_positions_cluster_or_tie(spark):
+def test_slices_are_even_when_a_key_is_hot_and_positions_cluster_or_tie(spark):
     number = F.col("id")
     rows = spark.range(60_000).withColumn("time", F.when(number < 30_000, 5).otherwise(number * number * number))
-    slices = Slices.of(rows, F.col("time"), number, count=30)
+    rows = rows.withColumn("key", F.when(number % 3 == 0, -1).otherwise(number % 500))
+    slices = Slices.of(rows, ["key"], [F.col("time"), number], count=30)
     sizes = [size for _, size in slices.with_index(rows, "slice").groupBy("slice").count().collect()]
     assert len(sizes) == 30
     assert max(sizes) < 2 * 2_000

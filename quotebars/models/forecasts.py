@@ -55,7 +55,8 @@ def forecast_volumes(stored: DataFrame, test_days: int = TEST_DAYS) -> DataFrame
     )
     training, step = _training_set(rows), F.lit(0.0)
     if training.count() >= _LEAST_TRAINING_ROWS:
-        model = LinearRegression(solver="normal", regParam=0.01).fit(training)
+        # The features share one unit. Rescaling them would blow up one that a short history barely moves.
+        model = LinearRegression(solver="normal", regParam=0.01, standardization=False).fit(training)
         step = _linear(model.intercept, model.coefficients)
     return rows.where("test").select("symbol", "day", actual, "baseline", (level + step).alias("predicted"))
 

@@ -138,10 +138,10 @@ def test_forecasts_cover_exactly_the_test_rows(spark, folder):
     assert all(0 <= value <= 1 for (value,) in rows_of(moves, "probability"))
 
 
-def test_the_volume_forecast_beats_yesterdays_volume(spark, data_dir, large_dir):
-    for folder in (data_dir, large_dir):
-        result = models.volume_forecast(spark, folder).toPandas()
-        assert (result.predicted - result.actual).abs().mean() <= 0.9 * (result.baseline - result.actual).abs().mean()
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_volume_forecast_beats_yesterdays_volume(spark, data_root, scale):
+    result = models.volume_forecast(spark, f"{data_root}/{scale}").toPandas()
+    assert (result.predicted - result.actual).abs().mean() <= 0.9 * (result.baseline - result.actual).abs().mean()
 
 
 def test_the_move_classifier_beats_even_the_best_constant(spark, large_dir):

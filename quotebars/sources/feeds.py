@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from http.client import HTTPException
+from http.client import HTTPException, IncompleteRead
 from typing import Protocol
 
 import pyarrow as pa
@@ -53,6 +53,9 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, bytes]:
             if time.monotonic() > deadline:
                 raise TimeoutError(url)
             body += chunk
+        # A CSV row that was cut off inside its last number would still look sound.
+        if missing := getattr(response, "length", None):
+            raise IncompleteRead(bytes(body), missing)
         return response.status, bytes(body)
 
 

@@ -7,7 +7,9 @@ import random
 import time
 import urllib.error
 import urllib.request
+from http.client import HTTPResponse, IncompleteRead
 from itertools import islice
+from types import SimpleNamespace
 
 import pytest
 
@@ -176,6 +178,19 @@ def test_http_get_returns_an_error_status_as_an_answer(monkeypatch):
     assert http_get("https://feed.invalid/", 10) == (429, b"slow down")
 
 
+def test_http_get_refuses_a_body_that_was_cut_off(monkeypatch):
+    def answer(url, timeout):
+        sent = b"HTTP/1.1 200 OK\r\nContent-Length: 3\r\n\r\n" + url.rpartition("/")[2].encode()
+        parsed = HTTPResponse(SimpleNamespace(makefile=lambda mode: io.BytesIO(sent)))
+        parsed.begin()
+        return parsed
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    assert http_get("https://feed.invalid/300", 10) == (200, b"300")
+    with pytest.raises(IncompleteRead):
+        http_get("https://feed.invalid/30", 10)
+
+
 def test_http_get_gives_up_on_a_trickle_and_reads_no_local_files(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: EndlessPage())
     with pytest.raises(TimeoutError):

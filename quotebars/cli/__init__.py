@@ -4,6 +4,7 @@ A topic is a folder or `kafka://host:port/name`. A table is a Parquet file or a
 """
 
 import argparse
+import signal
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -28,9 +29,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(f"quotebars {args.run.__name__}", dict(args.conf))
+    # PySpark's own handler calls into the JVM in the middle of the interrupted call, which then fails.
+    signal.signal(signal.SIGINT, signal.default_int_handler)
     try:
         if "app_id" in args and not spark.conf.get("spark.checkpoint.dir", None):
             raise ValueError("a stream needs --conf spark.checkpoint.dir=FOLDER to keep its progress in")
         args.run(spark, args)
     except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as mistake:
         parser.exit(2, f"{parser.prog}: error: {mistake}\n")
+    except KeyboardInterrupt:
+        parser.exit(128 + signal.SIGINT, f"{parser.prog}: stopped\n")

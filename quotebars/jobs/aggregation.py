@@ -62,9 +62,7 @@ def replay_messages(
         store.bars(grain).replace(stamp(bars.where(F.col("window_label") == grain.label), now))
 
 
-def backfill_files(
-    folder: str, store: BarStore, now: datetime, deliveries: DataFrame | None = None
-) -> None:
+def backfill_files(folder: str, store: BarStore, now: datetime, deliveries: DataFrame | None = None) -> None:
     """Build bars by the quotes' own time from a folder of quote files; see `read_lines` for their order.
 
     `now` dates the quotes that have no readable time. With the same value, a rerun gives the same tables.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotebars.operators.skew import Slices, join_lookup
 from quotebars.session import checkpoint, land
 
+_SPLIT_KEY = ("file_name", "split_start")
 _BYTE_ORDER_MARK = "\ufeff"
 _COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zstd?)\z"
 
@@ -21,38 +22,40 @@ def read_lines(spark: SparkSession, folder: str, deliveries: DataFrame | None =
     A large file is read by many tasks. Each numbers its own split, and the splits' line counts turn
     those numbers into the file's.
     """
-    split_key = ["file_name", "split_start"]
     # Splits and their row numbers can differ from scan to scan, so there is only one.
     lines = land(_scan(spark, folder), "lines")
-    splits = lines.groupBy(*split_key, "file_size", "record_ts").agg(
+    mark = F.when(F.col("marked") & (F.col("line_number") == 1), _BYTE_ORDER_MARK).otherwise("")
+    return (
+        join_lookup(lines.drop("record_ts"), _split_offsets(lines, deliveries), _SPLIT_KEY)
+        .withColumn("seq", F.col("row") + F.col("row_to_seq"))
+        .withColumn("line_number", F.col("seq") - F.col("before_file"))
+        .select("seq", "file_name", "line_number", F.concat(mark, "text").alias("raw"), "record_ts")
+        .where(F.col("raw") != "")
+    )
+
+
+def _split_offsets(lines: DataFrame, deliveries: DataFrame | None) -> DataFrame:
+    """Per split: what turns a `row` into `seq`, the lines before its file, and whether that is `marked`."""
+    splits = lines.groupBy(*_SPLIT_KEY, "file_size", "record_ts").agg(
         F.min("row").alias("first_row"),
         F.count("*").alias("lines"),
         F.sum(F.col("length") + 1).alias("bytes"),
     )
     splits = checkpoint(_with_arrival(splits, deliveries))
-    arrival = Slices.of(splits, [], [F.col(name) for name in ("arrival", *split_key)])
+    arrival = Slices.of(splits, [], [F.col(name) for name in ("arrival", *_SPLIT_KEY)])
 
     file, before = Window.partitionBy("file_name"), F.coalesce("before", F.lit(0))
     # The text reader silently drops a byte-order mark. It shows as 3 bytes that no line accounts for,
     # or 2 if the last line has no LF.
     unread = F.col("file_size") - F.sum("bytes").over(file)
-    offsets = arrival.with_earlier(splits, "before", F.sum, F.col("lines")).select(
-        *split_key,
+    return arrival.with_earlier(splits, "before", F.sum, F.col("lines")).select(
+        *_SPLIT_KEY,
         "record_ts",
         (before - F.col("first_row") + 1).alias("row_to_seq"),
         F.min(before).over(file).alias("before_file"),
         (unread.isin(2, 3) & ~F.col("file_name").rlike(_COMPRESSED)).alias("marked"),
     )
 
-    mark = F.when(F.col("marked") & (F.col("line_number") == 1), _BYTE_ORDER_MARK).otherwise("")
-    return (
-        join_lookup(lines.drop("record_ts"), offsets, split_key)
-        .withColumn("seq", F.col("row") + F.col("row_to_seq"))
-        .withColumn("line_number", F.col("seq") - F.col("before_file"))
-        .select("seq", "file_name", "line_number", F.concat(mark, "text").alias("raw"), "record_ts")
-        .where(F.col("raw") != "")
-    )
-
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
     # For a file that holds a byte-order mark and nothing else, the text reader gives no line at all.

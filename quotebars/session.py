@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +64,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Scratch:
+    """A new folder for intermediate tables. It goes at the end of its `with` block, or else with the application."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._folder = new_folder(spark, name)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def land(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now, as a Parquet table in this folder."""
+        path = f"{self._folder}/{new_run_id('table')}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
 def land(rows: DataFrame, name: str) -> DataFrame:
     """Like `checkpoint`, as Parquet: readers skip the columns they do not need, and Spark knows the size."""
-    path = new_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession, name).land(rows)
 
 
 @contextmanager

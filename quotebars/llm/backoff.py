@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,13 +102,13 @@ def _chunks(docs: DataFrame, model: BackoffModel) -> tuple[DataFrame, int, int]:
     """The documents as dictionary-coded chunks, their number of words, and the number of shards that this needs."""
 
     def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed = ((partition, doc_id, word_hashes(_words(text))) for partition, doc_id, text in rows_in(batches))
-        for number, group in enumerate(in_groups(hashed, lambda row: len(row[2]) + 8, model.chunk_words)):
-            partitions, doc_ids, words = zip(*group, strict=True)
+        hashed = ((doc_id, word_hashes(_words(text or ""))) for doc_id, text in rows_in(batches))
+        for number, group in enumerate(in_groups(hashed, lambda row: len(row[1]) + 8, model.chunk_words)):
+            doc_ids, words = zip(*group, strict=True)
             coded = pa.array(np.concatenate(words)).dictionary_encode()
             yield pa.record_batch(
                 {
-                    "chunk": [(partitions[0] << 32) + number],
+                    "chunk": [(TaskContext.get().partitionId() << 32) + number],
                     "n_words": [len(coded)],
                     "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
                     "lengths": [_pack(np.array(list(map(len, words))))],
@@ -116,8 +117,8 @@ def _chunks(docs: DataFrame, model: BackoffModel) -> tuple[DataFrame, int, int]:
                 }
             )
 
-    texts = docs.select(F.spark_partition_id(), F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")))
-    chunks = materialize(texts.toDF("partition", "doc_id", "text").mapInArrow(chunked, _CHUNK), "word-chunks")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    chunks = materialize(texts.mapInArrow(chunked, _CHUNK), "word-chunks")
     n_words = chunks.agg(F.sum("n_words")).first()[0] or 0
     return chunks, n_words, max(1, math.ceil(n_words / model.shard_ngrams))
 

@@ -8,11 +8,10 @@ the best start within reach is a sliding minimum, which a monotone queue yields
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +63,7 @@ def pack_documents(
     """
     columns = [F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")]
     if order_by is None:
-        ordered = docs.select(F.spark_partition_id().alias("run"), *columns)
+        ordered = docs.select(*columns)
     else:
         keyed = docs.select(F.col(order_by).alias("place"), *columns)
         runs = Runs.of(keyed, "place", docs_per_run)
@@ -73,10 +72,9 @@ def pack_documents(
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, rows in groupby(rows_in(batches), itemgetter(0)):
-            yield from _pack_run(_encoded(rows, encoder()), run << 32, packing)
+        return _pack_run(_encoded(rows_in(batches), encoder()), TaskContext.get().partitionId() << 32, packing)
 
-    return ordered.select("run", "doc_id", "text").mapInArrow(pack, _PIECE)
+    return ordered.select("doc_id", "text").mapInArrow(pack, _PIECE)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -113,8 +111,8 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], max_tokens: i
 
 
 def _encoded(rows: Iterable[tuple], encoder: SentenceEncoder) -> Iterator[tuple[int | None, np.ndarray]]:
-    for group in in_groups(rows, lambda row: len(row[2]) + 1, _CHARS_ENCODED_AT_ONCE):
-        _, doc_ids, texts = zip(*group, strict=True)
+    for group in in_groups(rows, lambda row: len(row[1]) + 1, _CHARS_ENCODED_AT_ONCE):
+        doc_ids, texts = zip(*group, strict=True)
         yield from zip(doc_ids, encoder.encode(list(texts)), strict=True)
 
 

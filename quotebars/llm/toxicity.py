@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotebars.llm.tables import materialize, training_sample
-from quotebars.llm.toxicity_features import EVIDENCE, FEATURES, dense_features, distinct_terms
+from quotebars.llm.toxicity_features import EVIDENCE, FEATURES, dense_features, distinct_words, word_and_stems
 
 THRESHOLD = 0.3
 FOLDS = 4
@@ -29,8 +29,9 @@ class ToxicityTraining:
     max_examples: int = 20_000
     max_terms: int = 20_000
     trees: int = 12
-    depth: int = 3
-    step: float = 0.3
+    depth: int = 2
+    step: float = 0.2
+    min_leaf: int = 5
 
 
 @dataclass(frozen=True)
@@ -77,8 +78,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
     # The sample is bounded and now a few numbers per row; in one sorted partition it gives the same trees every time.
     featured = reduce(DataFrame.union, folds).repartition(1).sortWithinPartitions("content")
     featured = materialize(featured, "toxicity-features")
-    booster = GBTClassifier(maxIter=training.trees, maxDepth=training.depth, stepSize=training.step, seed=0)
-    trees = booster.setMaxBins(128).fit(featured.where("fold > 0").withColumn("features", array_to_vector("features")))
+    trees = GBTClassifier(
+        maxIter=training.trees,
+        maxDepth=training.depth,
+        stepSize=training.step,
+        minInstancesPerNode=training.min_leaf,
+        maxBins=256,
+        seed=0,
+    ).fit(featured.where("fold > 0").withColumn("features", array_to_vector("features")))
     # The two certain ends keep the curve sensible if the calibrating fold is tiny or all of one kind.
     ends = docs.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS tree_score", "int(id) AS label")
     held_back = _tree_scores(trees, featured.where("fold = 0")).select(*ends.columns).union(ends)
@@ -89,22 +96,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
 def learn_lexicons(examples: DataFrame, tally: Mapping[tuple, int], max_terms: int) -> list[dict[str, float]]:
     """The terms that mark toxic examples, learnt without each fold in turn and then from all folds.
 
-    A term must lie at least halfway from the general share of toxic examples to 1. Its evidence is the log-likelihood
-    ratio of its own share against the general one. `tally` counts the examples per fold and label.
+    A word is used once per example that has it, and a stem once per such word. The toxic share of a term's uses must
+    lie at least halfway from the general share to 1, and its evidence is the log-likelihood ratio of the two.
+    `tally` counts the examples per fold and label.
     """
     in_turn = range(FOLDS + 1)
-    uses = examples.select("fold", "label", F.explode(distinct_terms("text")).alias("term"))
-    counts = uses.groupBy("term").agg(
-        *[F.count_if(F.col("fold") != fold).alias(f"docs{fold}") for fold in in_turn],
-        *[F.count_if((F.col("fold") != fold) & (F.col("label") == 1)).alias(f"toxic{fold}") for fold in in_turn],
+    tallies = {f"uses{fold}": F.col("fold") != fold for fold in in_turn}
+    tallies |= {f"toxic{fold}": (F.col("fold") != fold) & (F.col("label") == 1) for fold in in_turn}
+    counts = (
+        examples.select("fold", "label", F.explode_outer(distinct_words("text")).alias("word"))
+        .groupBy("word")
+        .agg(*[F.count_if(counted).alias(name) for name, counted in tallies.items()])
+        .where(F.col("word") != "")
+        .withColumn("term", F.explode(word_and_stems(F.col("word"))))
+        .groupBy("term")
+        .agg(*[F.sum(name).alias(name) for name in tallies])
     )
 
     def evidence_without(fold: int) -> Column:
         clean, toxic = (sum(tally.get((other, label), 0) for other in in_turn if other != fold) for label in (0, 1))
-        general, docs = (toxic + 0.5) / (clean + toxic + 1), F.col(f"docs{fold}")
-        share = F.try_divide(f"toxic{fold}", docs)
+        general, uses = (toxic + 0.5) / (clean + toxic + 1), F.col(f"uses{fold}")
+        share = F.try_divide(f"toxic{fold}", uses)
         gain = share * F.log(share / general) + F.coalesce((1 - share) * F.log((1 - share) / (1 - general)), F.lit(0))
-        return F.when(share >= (1 + general) / 2, docs * gain)
+        return F.when(share >= (1 + general) / 2, uses * gain)
 
     entries = counts.select("term", F.posexplode(F.array(*map(evidence_without, in_turn))).alias("without", "evidence"))
     best = entries.where(F.col("evidence") >= EVIDENCE["weak"]).orderBy(F.desc("evidence"), "term", "without")

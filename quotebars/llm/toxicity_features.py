@@ -29,7 +29,8 @@ SECOND_PERSON = (
 # Characters that are written for letters to get past filters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 
-STEM_LENGTH = 4
+# Inflected forms share their first letters. As a term of the lexicon, such a stem ends in a hyphen.
+STEM_LENGTHS = (4, 5, 6, 7)
 NEARBY_WORDS = 5
 PASSAGE_WORDS = 100
 # A learnt term counts as weak, firm or strong from these amounts of evidence on; see `toxicity.learn_lexicons`.
@@ -69,22 +70,27 @@ class _Tokens:
             owners, obfuscated = split.value_parent_indices().to_numpy(), pc.match_substring_regex(bare, _OBFUSCATED)
             yield cls(len(rows), owners, coded.indices.to_numpy().astype(int), coded.dictionary, bare, obfuscated)
 
-    def words_and_stems(self) -> tuple[pa.Array, pa.Array]:
-        """Each spelling in lower case with its disguise undone, and its stem. Stems end in a hyphen."""
+    def words(self) -> pa.Array:
+        """Each spelling in lower case, without the punctuation around it and with its disguise undone."""
         words = pc.utf8_lower(self.bare)
         undo = str.maketrans(LOOKALIKES | dict.fromkeys(".-_"))
         plain = pa.array([word.translate(undo) for word in words.filter(self.obfuscated).to_pylist()], words.type)
-        words = pc.replace_with_mask(words, self.obfuscated, plain)
-        return words, pc.utf8_replace_slice(words, STEM_LENGTH, 2**31 - 1, "-")
+        return pc.replace_with_mask(words, self.obfuscated, plain)
 
 
-def distinct_terms(text: Column | str) -> Column:
-    """The words and stems of each text, once each."""
+def distinct_words(text: Column | str) -> Column:
+    """The words of each text as the lexicon spells them, once each."""
 
-    def terms_of(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_terms(tokens) for tokens in _Tokens.of(texts)])
+    def words_of(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_distinct_words(tokens) for tokens in _Tokens.of(texts)])
 
-    return F.arrow_udf(terms_of, "array<string>")(text)
+    return F.arrow_udf(words_of, "array<string>")(text)
+
+
+def word_and_stems(word: Column) -> Column:
+    """The terms under which a word is looked up in the lexicon."""
+    stems = [F.concat(F.substring(word, 1, length), F.lit("-")) for length in STEM_LENGTHS]
+    return F.array_distinct(F.array(word, *stems))
 
 
 def dense_features(text: Column | str, lexicon: Mapping[str, float]) -> Column:
@@ -98,13 +104,13 @@ def dense_features(text: Column | str, lexicon: Mapping[str, float]) -> Column:
     return F.arrow_udf(features_of, "array<double>")(text)
 
 
-def _terms(tokens: _Tokens) -> pa.Array:
-    coded = pa.concat_arrays(tokens.words_and_stems()).dictionary_encode()
-    n_terms = max(len(coded.dictionary), 1)
-    pairs = np.sort(tokens.owners * n_terms + coded.indices.to_numpy().reshape(2, -1)[:, tokens.codes], axis=None)
-    owners, terms = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], n_terms)
+def _distinct_words(tokens: _Tokens) -> pa.Array:
+    coded = tokens.words().dictionary_encode()
+    n_words = max(len(coded.dictionary), 1)
+    pairs = np.sort(tokens.owners * n_words + coded.indices.to_numpy()[tokens.codes])
+    owners, words = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], n_words)
     offsets = np.searchsorted(owners, np.arange(tokens.n_texts + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, coded.dictionary.take(terms))
+    return pa.ListArray.from_arrays(offsets, coded.dictionary.take(words))
 
 
 def _features(tokens: _Tokens, terms: pa.Array, evidence: np.ndarray) -> np.ndarray:
@@ -125,8 +131,10 @@ def _features(tokens: _Tokens, terms: pa.Array, evidence: np.ndarray) -> np.ndar
         found, centres = (at + owners[at] * reach for at in (found, centres))
         return np.searchsorted(found, centres + reach, "right") - np.searchsorted(found, centres - reach)
 
-    words, stems = tokens.words_and_stems()
-    by_word, by_stem = (evidence[pc.index_in(own, terms).fill_null(-1).to_numpy()] for own in (words, stems))
+    words = tokens.words()
+    stems = [pc.utf8_replace_slice(words, length, 2**31 - 1, "-") for length in STEM_LENGTHS]
+    by_word, *by_stems = (evidence[pc.index_in(own, terms).fill_null(-1).to_numpy()] for own in (words, *stems))
+    by_stem = np.maximum.reduce(by_stems)
     insults = np.asarray(pc.is_in(words, pa.array(INSULTS)))
     abuse = places(insults | (np.maximum(by_word, by_stem) >= EVIDENCE["firm"]))
     addresses = places(pc.is_in(words, pa.array(SECOND_PERSON)))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotebars.llm.backoff import score_corpus
+from quotebars.llm.html_text import extract_main_text, fit_extractor, self_labelled_pages
 from quotebars.llm.license_templates import TEMPLATES
 from quotebars.llm.licenses import scan_licenses
 from quotebars.llm.mixing import plan_mix
@@ -80,6 +81,13 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_corpus(read_corpus_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its main text, one block to a line, without menus, adverts, comments and other furniture."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_extractor(self_labelled_pages(pages)))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The classifier fitted to the folder's labels that are not held out."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out())

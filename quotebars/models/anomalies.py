@@ -3,42 +3,45 @@
 Price range, volume and quote count are compared on a log scale, where their spread is roughly normal.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotebars.functions.numbers import finite_or_null, is_price
 from quotebars.functions.times import period_number
 from quotebars.operators.skew import join_lookup
+from quotebars.session import checkpoint
 from quotebars.settings import DAY
 
 SLOT_SECONDS = 1_800
 MEASURES = ("range", "volume", "count")
 
+_SLOT_KEY = ["symbol", "slot"]
 # The least spread assumed, so that a measure that has never changed does not give infinite scores.
 _LEAST_SPREAD = 0.1
+# The spread comes from the distance within which this share of bars lies, so the others may be anything.
+_ORDINARY_SHARE = 0.8
 
 
 def learn_habits(bars: DataFrame, prior_bars: int = 10) -> DataFrame:
     """Per symbol and half-hour `slot` of the UTC day, each measure's `usual_` value and `spread_`.
 
-    A slot with few bars leans on the symbol's whole day, which weighs as much as `prior_bars` of its own.
+    Both are quantiles, so unusual bars among those learnt from cannot hide themselves. A slot with few bars leans on
+    the symbol's whole day. That weighs as one bar for the usual value and as `prior_bars` for the spread.
     """
-    moments = [
-        F.struct(F.count(name).alias("n"), F.avg(name).alias("mean"), F.var_pop(name).alias("variance")).alias(name)
-        for name in MEASURES
-    ]
-    whole_day = Window.partitionBy("symbol")
-    habits = {}
-    for name in MEASURES:
-        n, mean, variance = (F.coalesce(F.col(name)[part], F.lit(0)) for part in ("n", "mean", "variance"))
-        day_mean, day_square = (
-            F.try_divide(F.sum(n * value).over(whole_day), F.sum(n).over(whole_day))
-            for value in (mean, variance + mean * mean)
-        )
-        blended = (n * variance + prior_bars * (day_square - day_mean * day_mean)) / (n + prior_bars)
-        habits[f"usual_{name}"] = (n * mean + prior_bars * day_mean) / (n + prior_bars)
-        habits[f"spread_{name}"] = F.sqrt(F.greatest(blended, F.lit(_LEAST_SPREAD**2)))
-    return _measured(bars).groupBy("symbol", "slot").agg(*moments).withColumns(habits).drop(*MEASURES)
+    measured = _measured(bars)
+    medians = _leaning_on_the_day(measured, 0.5, prior_bars=1)
+    usual = checkpoint(medians.withColumnsRenamed({name: f"usual_{name}" for name in MEASURES}))
+    distances = {name: F.abs(F.col(name) - F.col(f"usual_{name}")) for name in MEASURES}
+    strays = join_lookup(measured, usual, _SLOT_KEY).withColumns(distances)
+    in_deviations = NormalDist().inv_cdf((1 + _ORDINARY_SHARE) / 2)
+    # Small counts vary by chance alone, and in steps that are large on a log scale.
+    by_chance = F.exp(-F.col("usual_count") / 2) / 2
+    least = dict.fromkeys(MEASURES, F.lit(_LEAST_SPREAD)) | {"count": _LEAST_SPREAD + by_chance}
+    spreads = {f"spread_{name}": F.greatest(F.col(name) / in_deviations, least[name]) for name in MEASURES}
+    reaches = _leaning_on_the_day(strays, _ORDINARY_SHARE, prior_bars)
+    return usual.join(reaches, _SLOT_KEY).withColumns(spreads).drop(*MEASURES)
 
 
 def score_bars(bars: DataFrame, habits: DataFrame, threshold: float = 4.0) -> DataFrame:
@@ -53,7 +56,7 @@ def score_bars(bars: DataFrame, habits: DataFrame, threshold: float = 4.0) -> Da
     farthest = F.greatest(*[F.struct(F.abs(f"{name}_z").alias("z"), F.lit(name).alias("name")) for name in MEASURES])
     broken = F.col("range").isNull()
     return (
-        join_lookup(_measured(bars), habits, ["symbol", "slot"], "left")
+        join_lookup(_measured(bars), habits, _SLOT_KEY, "left")
         .withColumns(distances)
         .select(
             "symbol",
@@ -66,6 +69,21 @@ def score_bars(bars: DataFrame, habits: DataFrame, threshold: float = 4.0) -> Da
     )
 
 
+def _leaning_on_the_day(rows: DataFrame, share: float, prior_bars: int) -> DataFrame:
+    """Per symbol and slot, a quantile of each measure, drawn toward that of the symbol's whole day."""
+    quantiles = [
+        F.struct(F.count(name).alias("n"), F.percentile_approx(name, share, 500).alias("at")).alias(name)
+        for name in MEASURES
+    ]
+    grouped = rows.groupingSets([_SLOT_KEY, ["symbol"]], *_SLOT_KEY).agg(*quantiles)
+    blended = {}
+    for name in MEASURES:
+        count, own = F.col(f"{name}.n"), F.col(f"{name}.at")
+        of_day = F.max(F.when(F.col("slot").isNull(), own)).over(Window.partitionBy("symbol"))
+        blended[name] = (count * F.coalesce(own, of_day) + prior_bars * of_day) / (count + prior_bars)
+    return grouped.withColumns(blended).where(F.col("slot").isNotNull())
+
+
 def _measured(bars: DataFrame) -> DataFrame:
     slot = F.pmod(period_number("window_start", SLOT_SECONDS), F.lit(DAY.seconds // SLOT_SECONDS))
     return bars.select(

@@ -20,8 +20,6 @@ TEST_DAYS = 14
 
 # A single wrong volume can be a million times the usual one, so steps in log volume are limited to this.
 _LARGEST_LOG_STEP = 1.5
-# With fewer rows than this, a fit would mostly learn noise.
-_LEAST_TRAINING_ROWS = 50
 
 
 def forecast_volumes(stored: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
@@ -53,8 +51,11 @@ def forecast_volumes(stored: DataFrame, test_days: int = TEST_DAYS) -> DataFrame
             _is_test_day(stored, test_days).alias("test"),
         )
     )
-    training, step = _training_set(rows), F.lit(0.0)
-    if training.count() >= _LEAST_TRAINING_ROWS:
+    training = _training_set(rows)
+    least, greatest = training.agg(F.min("label"), F.max("label")).first()
+    # Without two different steps, the best fit is the one step seen, if any.
+    step = F.lit(least or 0.0)
+    if least != greatest:
         # The features share one unit. Rescaling them would blow up one that a short history barely moves.
         model = LinearRegression(solver="normal", regParam=0.01, standardization=False).fit(training)
         step = _linear(model.intercept, model.coefficients)
@@ -85,7 +86,7 @@ def forecast_large_moves(stored: DataFrame, threshold: float = 0.02, test_days:
     training = _training_set(rows)
     seen, large = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     probability = F.lit((large + 1) / (seen + 2))
-    if seen >= _LEAST_TRAINING_ROWS and 0 < large < seen:
+    if 0 < large < seen:
         model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(training)
         probability = 1 / (1 + F.exp(-_linear(model.intercept, model.coefficients)))
     return rows.where("test").select(

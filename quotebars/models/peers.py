@@ -1,19 +1,24 @@
-"""Each symbol's most similar peers in the whole market, without comparing all pairs.
+"""Each symbol's most similar peers in the whole market, from an index of small cells.
 
-Profiles are filed in about `sqrt(n)` cells around k-means centres, and each is compared with the members
-of its nearest cells only. How many cells that takes depends on the market, so it is measured: a small
-trial set is searched exactly, and the search visits as many cells as that set needed for the recall.
+What all profiles have in common says nothing about who is near whom, so their mean is removed before they are filed
+in cells around k-means centres. A profile is then compared with the members of the cells whose mean profile it
+resembles most. How many cells that takes is measured: a trial set is searched exactly, and the search visits as many
+as that set needed for the recall. That is few in a market with sectors. If nothing but noise tells symbols apart,
+it is about a third of them.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer, StandardScaler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -21,105 +26,133 @@ from pyspark.sql.types import ArrayType
 from quotebars.functions.arrays import array_literal
 from quotebars.schemas import DOUBLE, INT, TEXT, record
 from quotebars.session import checkpoint, ship_with_tasks
+from quotebars.sources.tables import no_rows
 
 ship_with_tasks(__name__)
 
-# Bounds on all that is broadcast or collected: the centres, and the trial set's profiles.
-MAX_CENTRE_VALUES = 8_000_000
-TRIAL_SYMBOLS = 200
-
-_TRAINING_ROWS_PER_CELL = 64
+_SCORES_AT_ONCE = 4_000_000
 _MATCH = record(symbol=TEXT, peer=TEXT, similarity=DOUBLE, cell=INT)
 
 
-def nearest_peers(profiles: DataFrame, peers: int = 5, recall: float = 0.95, tile: int = 2_000) -> DataFrame:
-    """For every symbol, `peers` others by `rank`, with the exact dot product of their profiles.
+@dataclass(frozen=True)
+class PeerIndex:
+    """The share of true nearest peers to find, and the sizes that decide what finding them costs.
 
-    About `recall` of the rows are true nearest peers. No task compares more than about `tile` by `tile`
-    profiles at a time, however full a cell is.
+    The recall is measured on `trial_symbols`. A cell holds about `cell_symbols`, or more if the cells' means, which
+    are broadcast, would otherwise exceed `max_broadcast_values` numbers. No task compares more than about `tile` by
+    `tile` profiles at a time, however full a cell is.
     """
-    profiles = profiles.select("symbol", "profile")
-    total, width = profiles.agg(F.count("*"), F.max(F.size("profile"))).first()
-    if total < 2:
-        return _best(profiles.sparkSession.createDataFrame([], _MATCH), peers).drop("cell")
 
-    centres = profiles.sparkSession.sparkContext.broadcast(_learn_centres(profiles, total, width))
-    # Ties go by symbol, so of many equal profiles only the first few can ever be someone's peer.
-    among_equals = F.row_number().over(Window.partitionBy("profile").orderBy("symbol"))
-    eligible = profiles.withColumn("place", among_equals).where(F.col("place") <= peers + 1).drop("place")
-    members = _in_nearest_cells(eligible, centres, visits=1)
-    member_counts = _cell_counts(members, len(centres.value))
+    recall: float = 0.93
+    trial_symbols: int = 400
+    cell_symbols: int = 16
+    max_broadcast_values: int = 8_000_000
+    tile: int = 2_000
 
-    visits = _visits_needed(profiles, total, members, centres.value, peers, recall)
-    visitors = _in_nearest_cells(profiles, centres, visits, member_counts, at_least=peers + 1)
-    visitor_counts = _cell_counts(visitors, len(centres.value))
 
-    tiles = _tiled(members, "member", member_counts, "visitor", visitor_counts, tile).unionByName(
-        _tiled(visitors, "visitor", visitor_counts, "member", member_counts, tile)
-    )
+@dataclass(frozen=True)
+class PeerSearch:
+    """The `matches` of `nearest_peers`, and the number of exact `products` between profiles that they take."""
 
-    def search(rows: pa.Table) -> pa.Table:
-        is_member = pc.field("role") == "member"
-        return _top_matches(rows.filter(~is_member), rows.filter(is_member), peers)
+    matches: DataFrame
+    products: int
 
-    matches = tiles.groupBy("cell", "member_piece", "visitor_piece").applyInArrow(search, _MATCH)
-    return _best(matches, peers).drop("cell")
 
+def nearest_peers(profiles: DataFrame, peers: int = 5, index: PeerIndex = PeerIndex()) -> DataFrame:
+    """For every symbol, `peers` others by `rank`, with the exact dot product of their profiles."""
+    return search_peers(profiles, peers, index).matches
 
-def _learn_centres(profiles: DataFrame, total: int, width: int) -> np.ndarray:
-    cells = max(2, min(math.isqrt(total), MAX_CENTRE_VALUES // width))
-    training = profiles.sample(fraction=min(1.0, cells * _TRAINING_ROWS_PER_CELL / total), seed=0)
-    features = training.select(array_to_vector(F.col("profile")).alias("features"))
-    centres = np.array(KMeans(k=cells, maxIter=5, initMode="random", seed=0).fit(features).clusterCenters())
-    lengths = np.linalg.norm(centres, axis=1, keepdims=True)
-    return centres / np.where(lengths > 0, lengths, 1)
 
+def search_peers(profiles: DataFrame, peers: int = 5, index: PeerIndex = PeerIndex()) -> PeerSearch:
+    """Index all profiles, measure how deep to search, and plan the search."""
+    spark, profiles = profiles.sparkSession, profiles.select("symbol", "profile")
+    total, width = profiles.agg(F.count("*"), F.max(F.size("profile"))).first()
+    if total < 2:
+        return PeerSearch(_best(no_rows(spark, _MATCH), peers).drop("cell"), 0)
+
+    n_cells = max(2, min(total // index.cell_symbols, index.max_broadcast_values // width))
+    members = checkpoint(_filed_in_cells(profiles, n_cells, peers))
+    sizes, means = np.zeros(n_cells, int), np.zeros((n_cells, width))
+    summaries = members.groupBy("cell").agg(F.count("*"), Summarizer.mean(array_to_vector("profile")))
+    for cell, size, mean in summaries.collect():
+        sizes[cell], means[cell] = size, mean.toArray()
+
+    candidates = profiles.where(F.pmod(F.xxhash64("symbol"), total) < 2 * index.trial_symbols + 20)
+    trial = candidates.orderBy(F.hash("symbol"), "symbol").limit(index.trial_symbols).toArrow()
+    depth = _depth_needed(trial, members, means, peers, index.recall)
+    visitors = checkpoint(_with_best_cells(profiles, spark.sparkContext.broadcast(means), depth, sizes, peers + 1))
+
+    # Cells are bundled into blocks, so that a profile is shuffled once per block and not once per cell.
+    blocks = (np.cumsum(sizes) - sizes) // index.tile
+    block_of, size_of = (array_literal(values.tolist(), INT) for values in (blocks, sizes))
+    members = members.withColumn("block", F.get(block_of, "cell"))
+    reached = F.array_distinct(F.transform("cells", lambda cell: F.get(block_of, cell)))
+    visitors = visitors.withColumn("block", F.explode(reached))
+    visitors = visitors.withColumn("cells", F.filter("cells", lambda cell: F.get(block_of, cell) == F.col("block")))
+
+    met = F.aggregate("cells", F.lit(0), lambda count, cell: count + F.get(size_of, cell))
+    loads = visitors.groupBy("block").agg(F.count("*").alias("visitors"), F.sum(met).alias("products")).toArrow()
+    member_counts = np.bincount(blocks, sizes)
+    visitor_counts = np.bincount(loads["block"].to_numpy(), loads["visitors"].to_numpy(), len(member_counts))
+    tiles = _tiled(members, "member", member_counts, "visitor", visitor_counts, index.tile).unionByName(
+        _tiled(visitors, "visitor", visitor_counts, "member", member_counts, index.tile), allowMissingColumns=True
+    )
 
-def _in_nearest_cells(
-    profiles: DataFrame, centres: Broadcast, visits: int, sizes: np.ndarray | None = None, at_least: int = 0
-) -> DataFrame:
-    """Each profile once per `cell` among its nearest `visits`, or more until their `sizes` reach `at_least`."""
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            order = _cells_by_nearness(_matrix(batch), centres.value)
-            chosen = np.broadcast_to(np.arange(order.shape[1]) < visits, order.shape)
-            if sizes is not None:
-                chosen = chosen | (np.cumsum(sizes[order], axis=1) - sizes[order] < at_least)
-            offsets = np.concatenate([[0], np.cumsum(chosen.sum(axis=1))]).astype(np.int32)
-            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, order[chosen].astype(np.int32)))
+    def search(rows: pa.Table) -> pa.Table:
+        is_member = pc.field("role") == "member"
+        guests, hosts = rows.filter(~is_member), rows.filter(is_member).sort_by("symbol")
+        return _top_matches(guests, hosts, _products_within_cells(guests, hosts, width), peers)
 
-    assigned = checkpoint(profiles.mapInArrow(assign, record(profiles.schema, cells=ArrayType(INT))))
-    return assigned.select("symbol", "profile", F.explode("cells").alias("cell"))
+    matches = tiles.groupBy("block", "member_piece", "visitor_piece").applyInArrow(search, _MATCH)
+    return PeerSearch(_best(matches, peers).drop("cell"), pc.sum(loads["products"]).as_py())
 
 
-def _cell_counts(rows: DataFrame, cells: int) -> np.ndarray:
-    counts = dict(rows.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(cells)])
+def _filed_in_cells(profiles: DataFrame, n_cells: int, peers: int) -> DataFrame:
+    """The profiles that can be someone's peer, each with its `cell`. The centres are learnt from all of them."""
+    # Ties go by symbol, so of many equal profiles only the first few can ever be someone's peer.
+    among_equals = F.row_number().over(Window.partitionBy("profile").orderBy("symbol"))
+    eligible = profiles.withColumn("place", among_equals).where(F.col("place") <= peers + 1)
+    vectors = checkpoint(eligible.withColumn("vector", array_to_vector("profile")))
+    centring = StandardScaler(inputCol="vector", outputCol="own", withMean=True, withStd=False).fit(vectors)
+    directions = Normalizer(inputCol="own", outputCol="features").transform(centring.transform(vectors))
+    centres = KMeans(k=n_cells, maxIter=5, initMode="random", seed=0, predictionCol="cell").fit(directions)
+    return centres.transform(directions).select("symbol", "profile", "cell")
 
 
-def _visits_needed(
-    profiles: DataFrame, total: int, members: DataFrame, centres: np.ndarray, peers: int, recall: float
-) -> int:
-    """How many of their nearest cells the trial symbols must visit to meet `recall` of their true peers."""
-    candidates = profiles.sample(fraction=min(1.0, 2 * TRIAL_SYMBOLS / total), seed=1)
-    trial = candidates.orderBy(F.xxhash64("symbol")).limit(TRIAL_SYMBOLS).toArrow()
+def _depth_needed(trial: pa.Table, members: DataFrame, means: np.ndarray, peers: int, recall: float) -> int:
+    """How many of their best cells the trial symbols must visit to meet `recall` of their true peers."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _top_matches(trial, batch, peers).to_batches()
+            batch = batch.sort_by("symbol")
+            yield from _top_matches(trial, batch, vectors @ _matrix(batch, vectors.shape[1]).T, peers).to_batches()
 
+    vectors = _matrix(trial, means.shape[1])
     true_peers = _best(members.mapInArrow(scan, _MATCH), peers).select("symbol", "cell").collect()
-    places = dict(zip(trial["symbol"].to_pylist(), _cells_by_nearness(_matrix(trial), centres).argsort(), strict=True))
+    places = dict(zip(trial["symbol"].to_pylist(), _best_cells_first(vectors, means).argsort(), strict=True))
     return int(np.quantile([places[symbol][cell] for symbol, cell in true_peers], recall, method="higher")) + 1
 
 
+def _with_best_cells(profiles: DataFrame, means: Broadcast, depth: int, sizes: np.ndarray, at_least: int) -> DataFrame:
+    """Add each profile's best `depth` `cells`, or more until their `sizes` reach `at_least`."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, _SCORES_AT_ONCE // len(sizes))
+        for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            order = _best_cells_first(_matrix(rows, means.value.shape[1]), means.value)
+            chosen = (np.arange(len(sizes)) < depth) | (np.cumsum(sizes[order], axis=1) - sizes[order] < at_least)
+            offsets = np.concatenate([[0], np.cumsum(chosen.sum(axis=1))]).astype(np.int32)
+            yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, order[chosen].astype(np.int32)))
+
+    return profiles.mapInArrow(assign, record(profiles.schema, cells=ArrayType(INT)))
+
+
 def _tiled(
     rows: DataFrame, role: str, counts: np.ndarray, other: str, other_counts: np.ndarray, tile: int
 ) -> DataFrame:
-    """Put each row in one piece of its own side of the cell, and copy it to every piece of the other side."""
+    """Put each row in one piece of its own side of the block, and copy it to every piece of the other side."""
     own_pieces, other_pieces = (
-        F.get(array_literal([max(1, math.ceil(count / tile)) for count in side], INT), "cell")
+        F.get(array_literal([max(1, round(count / tile)) for count in side], INT), "block")
         for side in (counts, other_counts)
     )
     return rows.select(
@@ -139,31 +172,38 @@ def _best(matches: DataFrame, peers: int) -> DataFrame:
     )
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(rows["profile"]).to_numpy().reshape(len(rows), -1)
+def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
+    return pc.list_flatten(rows["profile"]).to_numpy().reshape(len(rows), width)
 
 
-def _cells_by_nearness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argsort(-(vectors @ centres.T), axis=1, kind="stable")
+def _best_cells_first(vectors: np.ndarray, means: np.ndarray) -> np.ndarray:
+    return np.argsort(-(vectors @ means.T), axis=1, kind="stable")
 
 
-def _top_matches(visitors: pa.Table, members: pa.Table | pa.RecordBatch, peers: int) -> pa.Table:
-    """Each visitor's most similar members, ties by symbol. One extra is kept, as it may be the visitor itself."""
-    members = members.sort_by("symbol")
-    kept = min(peers + 1, len(members))
-    rows = np.arange(len(visitors))
+def _products_within_cells(visitors: pa.Table, members: pa.Table, width: int) -> np.ndarray:
+    """Each visitor's product with the members of the cells that it visits, and minus infinity with all others."""
+    products = np.full((len(visitors), len(members)), -math.inf)
+    own, theirs, filed = _matrix(visitors, width), _matrix(members, width), members["cell"].to_numpy()
+    visits = visitors["cells"].combine_chunks()
+    guests, visited = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
+    for cell in np.unique(filed):
+        rows, columns = guests[visited == cell], np.flatnonzero(filed == cell)
+        products[np.ix_(rows, columns)] = own[rows] @ theirs[columns].T
+    return products
+
+
+def _top_matches(visitors: pa.Table, members: pa.Table | pa.RecordBatch, products: np.ndarray, peers: int) -> pa.Table:
+    """Each visitor's most similar members, ties by their order. One extra is kept, as it may be the visitor itself."""
+    kept, rows = min(peers + 1, len(members)), np.arange(len(visitors))
     best, similarity = np.empty((kept, len(rows)), int), np.empty((kept, len(rows)))
-    if best.size:
-        scores = _matrix(visitors) @ _matrix(members).T
-        for place in range(kept):
-            best[place] = scores.argmax(axis=1)
-            similarity[place] = scores[rows, best[place]]
-            scores[rows, best[place]] = -np.inf
-    return pa.table(
-        {
-            "symbol": visitors["symbol"].take(np.tile(rows, kept)),
-            "peer": members["symbol"].take(best.ravel()),
-            "similarity": similarity.ravel(),
-            "cell": members["cell"].take(best.ravel()),
-        }
-    )
+    for place in range(kept):
+        best[place] = products.argmax(axis=1)
+        similarity[place] = products[rows, best[place]]
+        products[rows, best[place]] = -math.inf
+    matches = {
+        "symbol": visitors["symbol"].take(np.tile(rows, kept)),
+        "peer": members["symbol"].take(best.ravel()),
+        "similarity": similarity.ravel(),
+        "cell": members["cell"].take(best.ravel()),
+    }
+    return pa.table(matches).filter(np.isfinite(similarity.ravel()))

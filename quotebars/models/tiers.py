@@ -1,11 +1,14 @@
 """Tiers of symbols that are alike in volatility and traded volume."""
 
+import math
+import sys
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotebars.functions.numbers import is_finite, varies
+from quotebars.functions.numbers import varies
 from quotebars.operators.indicators import with_daily_returns
 from quotebars.operators.market import MIN_RETURNS
 from quotebars.session import checkpoint
@@ -15,29 +18,39 @@ _MAX_STARTS = 8
 
 
 def symbol_traits(daily: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """For symbols with enough returns in priced daily bars, their `volatility` and mean `log_volume`."""
+    """For symbols with enough returns in priced daily bars, their `volatility` and mean `log_volume`.
+
+    Returns are scaled down before they are squared, so the volatility is infinite only if a return is.
+    """
+    move, scale = F.col("daily_return"), F.col("scale")
     return (
         with_daily_returns(daily)
+        .withColumn("scale", F.greatest(F.max(move).over(Window.partitionBy("symbol")), F.lit(1.0)))
         .groupBy("symbol")
         .agg(
-            F.count("daily_return").alias("returns"),
-            F.stddev_samp("daily_return").alias("volatility"),
+            F.count(move).alias("returns"),
+            F.nanvl(F.stddev_samp(move / scale) * F.max(scale), F.lit(math.inf)).alias("volatility"),
             F.avg(F.log1p("volume_sum")).alias("log_volume"),
         )
-        .where((F.col("returns") >= min_returns) & is_finite(F.col("volatility")))
+        .where(F.col("returns") >= min_returns)
         .drop("returns")
     )
 
 
 def assign_tiers(traits: DataFrame, tiers: int = 4) -> DataFrame:
-    """Add `cluster`, from k-means on the standardised traits. Clusters count up from 0, calmest first."""
+    """Add `cluster`, from k-means on the standardised traits. Clusters count up from 0, calmest first.
+
+    An infinite trait counts as the greatest finite number, and a missing one as average.
+    """
     traits = checkpoint(traits)
-    scales = traits.agg(
-        *[F.when(varies(name), F.array(F.avg(name), F.stddev_pop(name))) for name in _TRAITS]
-    ).first()
+    finite = [F.when(F.col(name) == math.inf, sys.float_info.max).otherwise(F.col(name)) for name in _TRAITS]
+    largest = traits.agg(*map(F.max, finite)).first()
+    shrunk = [trait / max(bound or 0, 1) for trait, bound in zip(finite, largest, strict=True)]
+    moments = [F.when(varies(trait), F.array(F.avg(trait), F.stddev_pop(trait))) for trait in shrunk]
+    scales = traits.agg(*moments).first()
     standardised = [
-        F.lit(0.0) if scale is None else (F.col(name) - scale[0]) / scale[1]
-        for name, scale in zip(_TRAITS, scales, strict=True)
+        F.lit(0.0) if scale is None else F.coalesce(F.try_divide(trait - scale[0], F.lit(scale[1])), F.lit(0.0))
+        for trait, scale in zip(shrunk, scales, strict=True)
     ]
     tiers = traits.select(F.array(*standardised)).distinct().limit(tiers).count()
     if tiers < 2:

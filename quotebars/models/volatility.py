@@ -12,21 +12,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotebars.functions.numbers import is_price, varies
+from quotebars.functions.numbers import finite_or_null, is_price, varies
 from quotebars.schemas import DOUBLE, record
 from quotebars.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_FITTED = ("alpha", "beta", "deviance", "next_variance")
+# What a fit yields, each with its value under constant variance.
+_FITTED = {"alpha": 0.0, "beta": 0.0, "deviance": 0.0, "next_variance": 1.0}
 _MAX_PERSISTENCE = 0.999
 _GRID_SIZES = (9, 5, 5, 5, 5, 5, 5)
 _SYMBOLS_AT_ONCE = 256
 
 
-def fit_volatility(returns: DataFrame, min_returns: int = 20, confidence: float = 0.99) -> DataFrame:
-    """One fitted model per symbol with enough returns, not all equal, and its forecast for the next day.
+def fit_volatility(returns: DataFrame, confidence: float = 0.99) -> DataFrame:
+    """One model per symbol with a return, and its forecast for the next day.
 
+    `status` is `fitted`, or says why the variance is simply constant: the returns are all equal (`flat`), or so large
+    that it is infinite (`overflow`). Those two have no likelihood. `returns` tells how much a fit rests on.
     `value_at_risk` is the loss, as a fraction, that the next return stays within at `confidence`. A
     symbol's returns are one array, bounded by the calendar, and each task fits many symbols at once.
     """
@@ -37,22 +40,23 @@ def fit_volatility(returns: DataFrame, min_returns: int = 20, confidence: float
             F.count("*").alias("returns"),
             F.max("day").alias("last_day"),
             F.avg(move).alias("mean_return"),
-            F.when(varies(move), F.var_pop(move)).alias("variance"),
+            F.when(varies(move), F.nanvl(F.var_pop(move), F.lit(np.inf))).otherwise(0.0).alias("variance"),
             F.sort_array(F.collect_list(F.struct("day", move)))["daily_return"].alias("history"),
         )
-        .where((days >= min_returns) & is_price(variance))
+        .withColumn("status", F.when(is_price(variance), "fitted").when(variance == 0, "flat").otherwise("overflow"))
     )
     fitted = series.mapInArrow(_fit_batches, record(series.drop("history").schema, **dict.fromkeys(_FITTED, DOUBLE)))
     next_volatility = F.sqrt(F.col("next_variance") * variance)
     return fitted.select(
         "symbol",
+        "status",
         days,
         "last_day",
         "mean_return",
         (variance * (1 - F.col("alpha") - F.col("beta"))).alias("omega"),
         "alpha",
         "beta",
-        (-(F.col("deviance") + days * F.log(2 * np.pi * variance)) / 2).alias("log_likelihood"),
+        finite_or_null(-(F.col("deviance") + days * F.log(2 * np.pi * variance)) / 2).alias("log_likelihood"),
         F.sqrt(variance).alias("long_run_volatility"),
         next_volatility.alias("next_volatility"),
         (next_volatility * NormalDist().inv_cdf(confidence) - F.col("mean_return")).alias("value_at_risk"),
@@ -64,12 +68,15 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(batch), _SYMBOLS_AT_ONCE):
             chunk = batch.slice(start, _SYMBOLS_AT_ONCE)
             lengths, means, variances = (chunk[name].to_numpy() for name in ("returns", "mean_return", "variance"))
-            surprises = chunk["history"].flatten().to_numpy() - means.repeat(lengths)
+            usable = (variances > 0) & (variances < np.inf)
+            with np.errstate(all="ignore"):
+                surprises = chunk["history"].flatten().to_numpy() - means.repeat(lengths)
+                scaled = np.where(usable.repeat(lengths), surprises**2 / variances.repeat(lengths), 1)
             shocks = np.full((len(chunk), lengths.max()), np.nan)
-            shocks[np.arange(lengths.max()) < lengths[:, None]] = surprises**2 / variances.repeat(lengths)
+            shocks[np.arange(lengths.max()) < lengths[:, None]] = scaled
             fitted = chunk.drop_columns("history")
-            for name, values in zip(_FITTED, _search(shocks), strict=True):
-                fitted = fitted.append_column(name, pa.array(values))
+            for (name, constant), values in zip(_FITTED.items(), _search(shocks), strict=True):
+                fitted = fitted.append_column(name, pa.array(np.where(usable, values, constant)))
             yield fitted
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from quotebars.models import anomalies, forecasts, peers, profiles, tiers, volatility
 from quotebars.operators.indicators import daily_returns
 from quotebars.plans import models
+from quotebars.plans.inputs import current
 from quotebars.plans.sql import load_sql
 from quotebars.sources.dataset import read_table
-from tests.builders import INF, at, bar, bars_of, daily_series, frame
+from tests.builders import INF, at, bar, bars_of, daily_series, day_bar, frame
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.odd_data import odd_tables, write_tables
 
@@ -38,14 +39,15 @@ def plain_profiles(folder):
 def recall_of(result, symbols, vectors, wanted=5):
     """Check everything exact about a peer search, and return the share of true nearest peers."""
     index = {symbol: number for number, symbol in enumerate(symbols)}
-    truth = vectors @ vectors.T
-    np.fill_diagonal(truth, -INF)
     wanted = min(wanted, len(symbols) - 1)
     rows = sorted(rows_of(result), key=lambda row: (row[0], -row[3], row[2]))
     assert [row[:2] for row in rows] == [(symbol, rank + 1) for symbol in sorted(symbols) for rank in range(wanted)]
     assert len({(symbol, peer) for symbol, _, peer, _ in rows}) == len(rows)
-    assert [row[3] for row in rows] == pytest.approx([truth[index[row[0]], index[row[2]]] for row in rows])
-    bar_to_reach = np.sort(truth)[:, -wanted] - 1e-12
+    assert all(symbol != peer for symbol, _, peer, _ in rows)
+    assert [row[3] for row in rows] == pytest.approx([vectors[index[row[0]]] @ vectors[index[row[2]]] for row in rows])
+    # A symbol's greatest product is that with itself.
+    last_wanted = [np.sort(some @ vectors.T)[:, -wanted - 1] - 1e-12 for some in np.array_split(vectors, 20)]
+    bar_to_reach = np.concatenate(last_wanted)
     return np.mean([similarity >= bar_to_reach[index[symbol]] for symbol, _, _, similarity in rows])
 
 
@@ -87,7 +89,17 @@ def test_the_peer_search_adapts_to_the_market(spark, market):
     if market == "copies":
         vectors[:300] = vectors[0]
     table, symbols, vectors = as_profiles(spark, vectors)
-    assert recall_of(peers.nearest_peers(table, tile=25 if market == "sectors" else 500), symbols, vectors) >= 0.9
+    index = peers.PeerIndex(tile=25 if market == "sectors" else 500)
+    assert recall_of(peers.nearest_peers(table, index=index), symbols, vectors) >= 0.9
+
+
+def test_a_market_of_one_factor_and_noise_is_searched_without_most_pairs(spark):
+    random = np.random.default_rng(4)
+    moves = random.uniform(0.3, 1.5, (10_000, 1)) * random.normal(size=60) + random.normal(size=(10_000, 60))
+    table, symbols, vectors = as_profiles(spark, moves)
+    search = peers.search_peers(table, index=peers.PeerIndex(recall=0.85))
+    assert recall_of(search.matches, symbols, vectors) >= 0.8
+    assert search.products < 0.3 * len(symbols) ** 2
 
 
 def test_a_lone_profile_is_its_own_factor_and_has_no_peers(spark):
@@ -123,6 +135,14 @@ def test_every_distinct_point_gets_a_tier_while_tiers_are_left(spark, levels):
     assert sorted(set(rows_of(result, "cluster", "volatility"))) == list(enumerate(levels))
 
 
+def test_symbols_with_extreme_closes_keep_their_tier(spark):
+    closes = {"CALM": [1, 1.1] * 6, "HUGE": [1] * 11 + [1e200], "ENDLESS": [1] * 10 + [1e-200, 1e200]}
+    daily = bars_of(spark, [row for symbol, own in closes.items() for row in daily_series(symbol, own)])
+    result = sorted(rows_of(tiers.assign_tiers(tiers.symbol_traits(daily)), "symbol", "volatility", "cluster"))
+    assert [row[:2] for row in result[1:]] == [("ENDLESS", INF), ("HUGE", pytest.approx(1e200 / math.sqrt(11)))]
+    assert result[0][2] == 0 < result[1][2]
+
+
 def held_out(folder, step, columns):
     last_day = "(SELECT CAST(max(window_start) AS DATE) FROM daily_bars)"
     rows = run_sql(f"FROM (SELECT symbol, day, {columns} FROM ({load_sql(step)})) WHERE day > {last_day} - 14", folder)
@@ -169,6 +189,15 @@ def test_forecasts_cope_with_nothing_to_learn_from(spark, days):
     assert all(0 < value <= 0.5 for (value,) in rows_of(forecasts.forecast_large_moves(stored), "probability"))
 
 
+def test_forecasts_are_fitted_even_on_ten_rows(spark):
+    volumes = bars_of(spark, [day_bar("A", day, volume_sum=(100, 300)[day % 2]) for day in range(13)])
+    forecast = rows_of(forecasts.forecast_volumes(volumes, test_days=2), "actual", "predicted")
+    assert len(forecast) == 2 and all(abs(actual - predicted) < 0.35 for actual, predicted in forecast)
+    closes = bars_of(spark, daily_series("CALM", [1, 1.001] * 3 + [1]) + daily_series("WILD", [1, 1.2] * 3 + [1]))
+    chances = dict(rows_of(forecasts.forecast_large_moves(closes, test_days=1), "symbol", "probability"))
+    assert chances["CALM"] < 0.2 and chances["WILD"] > 0.8
+
+
 def plain_garch(moves, alpha, beta):
     """The log likelihood and next volatility, one day at a time."""
     variance, likelihood = moves.var(), 0.0
@@ -186,7 +215,7 @@ def test_the_volatility_fit_finds_known_parameters_and_beats_a_grid(spark):
         clustered.append(noise * math.sqrt(variance))
         variance = 5e-6 + 0.15 * clustered[-1] ** 2 + 0.8 * variance
     series = {"LONG": np.array(clustered), "SHORT": np.array(clustered[:90])}
-    series |= {"FLAT": np.zeros(50), "NEW": np.arange(5) / 99}
+    series |= {"FLAT": np.zeros(50), "NEW": np.arange(5) / 99, "ONE": [0.1], "HUGE": [1e200, -1.0]}
     rows = [
         {"symbol": symbol, "day": at("00:00:00", day).date(), "daily_return": move}
         for symbol, moves in series.items()
@@ -194,13 +223,19 @@ def test_the_volatility_fit_finds_known_parameters_and_beats_a_grid(spark):
     ]
     result = volatility.fit_volatility(frame(spark, "symbol string, day date, daily_return double", rows))
     fits = {row.symbol: row for row in result.collect()}
-    assert fits.keys() == {"LONG", "SHORT"}
+    constant = [fits.pop(symbol) for symbol in ("FLAT", "ONE", "HUGE")]
+    assert [(fit.status, fit.alpha, fit.log_likelihood, fit.next_volatility) for fit in constant] == [
+        ("flat", 0, None, 0),
+        ("flat", 0, None, 0),
+        ("overflow", 0, None, INF),
+    ]
+    assert {symbol: fit.status for symbol, fit in fits.items()} == dict.fromkeys(("LONG", "SHORT", "NEW"), "fitted")
     assert (fits["LONG"].alpha, fits["LONG"].beta) == pytest.approx((0.15, 0.8), abs=0.03)
     grid = [(alpha / 20, beta / 20) for alpha in range(10) for beta in range(20 - alpha)]
     for symbol, fit in fits.items():
         expected = plain_garch(series[symbol], fit.alpha, fit.beta)
         assert (fit.log_likelihood, fit.next_volatility) == pytest.approx(expected)
-        assert fit.log_likelihood >= max(plain_garch(series[symbol], *point)[0] for point in grid)
+        assert fit.log_likelihood >= max(plain_garch(series[symbol], *point)[0] for point in grid) - 1e-9
         assert fit.value_at_risk == pytest.approx(2.3263 * fit.next_volatility - fit.mean_return, rel=1e-4)
 
 
@@ -224,3 +259,18 @@ def test_a_bar_is_unusual_only_for_its_own_time_of_day(spark):
     expected = zip([row["window_start"] for row in planted], ("volume", "range", "count", "prices"), strict=True)
     assert sorted(rows_of(scores.where("unusual"), "window_start", "reason")) == list(expected)
     assert rows_of(scores.where("score IS NULL"), "symbol", "reason") == [("NEW", None)]
+
+
+def test_an_anomaly_cannot_hide_itself_among_few_bars(spark):
+    bars = bars_of(spark, [bar("A", f"10:{n:02}:00", volume_sum=100 if n else 10**12) for n in range(16)])
+    unusual = anomalies.score_bars(bars, anomalies.learn_habits(bars)).where("unusual")
+    assert rows_of(unusual, "window_start", "reason") == [(at("10:00:00"), "volume")]
+
+
+def test_one_planted_volume_in_twenty_is_found_with_few_false_alarms(spark, large_dir):
+    planted = (F.pmod(F.xxhash64("symbol", "window_start"), 20) == 0).alias("planted")
+    volume = F.when(planted, F.try_multiply("volume_sum", F.lit(1_000))).otherwise(F.col("volume_sum"))
+    bars = current(spark, large_dir, "minute_bars").withColumn("volume_sum", volume)
+    scores = anomalies.score_bars(bars, anomalies.learn_habits(bars))
+    flagged = dict(rows_of(scores.groupBy(planted).agg(F.avg(F.col("unusual").cast("int")))))
+    assert flagged[True] >= 0.9 and flagged[False] <= 0.02, flagged

@@ -4,11 +4,9 @@
 keeps them apart: a string is its content behind a mark, and any other value is its JSON text.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from quotebars.schemas import TEXT, record
 
@@ -54,16 +52,33 @@ def may_not_be_string(value: Column) -> Column:
     return value.rlike(r'\A(?:[\[{"]|(?:true|false|-?\d++(?:\.[\dE-]++)?)\z)')
 
 
-def parse_tokens(text: Column, names: Sequence[str]) -> Column:
-    """Like `parse_object`, with a token for each of `names`. Read them with `token`."""
-    marked = F.regexp_replace(text, rf'(?s)"({_STRING_BODY}"?)', f'"{_MARK}$1')
-    quoted = F.regexp_replace(marked, rf"(?s)\G({_UP_TO_A_NUMBER})({_NUMBER})", '$1"$2"')
-    return parse_object(quoted, record(**{_MARK + name: TEXT for name in names}))
+def may_be_nested(text: Column) -> Column:
+    """True if the object in `text` could hold an array or another object."""
+    return text.contains("[") | (F.octet_length(F.substring_index(text, "{", 2)) < F.octet_length(text))
 
 
-def token(tokens: Column, name: str) -> Column:
-    """The token of one field; null if the field is absent or null."""
-    return tokens[_MARK + name]
+def members(text: Column) -> Column:
+    """The `name` and `token` of every member of the object at the start of `text`, in order and with repeats.
+
+    The token of `null` is null, and so is the result if `text` does not start with a well-formed object.
+    """
+    well_formed = starts_with_object(text) & parse_object(text, record(_=TEXT))[FLAW].isNull()
+    marked = F.regexp_replace(text, rf'(?s)"({_STRING_BODY}"?)', f'"{_MARK}$1')
+    quoted = F.regexp_replace(marked, rf"(?s)\G({_UP_TO_A_NUMBER})({_NUMBER})", '$1"$2"')
+    entries = F.map_entries(F.from_json(F.when(well_formed, quoted), MapType(TEXT, TEXT), _STRICT))
+    return F.transform(entries, lambda at: F.struct(string_content(at.key).alias("name"), at.value.alias("token")))
+
+
+def kind(value: Column) -> Column:
+    """The JSON type of a token: `null`, `string`, `array`, `object`, `boolean` or `number`."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_MARK), "string")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
 
 
 def string_content(value: Column) -> Column:

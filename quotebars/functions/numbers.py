@@ -1,13 +1,16 @@
 """Expressions on prices and volumes."""
 
-from pyspark.sql import Column
+from operator import add
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from quotebars.functions.text import matches
 
 LONG_MIN = -(2**63)
-LONG_MAX = 2**63 - 1
 
+_LIMB_BITS = 22
+_NUMBER_PARTS = r"\A(-?)(\d++)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 
@@ -47,14 +50,47 @@ def rounded_percent_change(start: Column, end: Column) -> Column:
     return finite_or_null(F.rint(F.try_divide(end - start, start) * 100 * 100) / 100 + 0.0)
 
 
-def volume_total(volume: Column | str) -> Column:
-    """The sum of non-null, non-negative volumes.
+def truncate_number(text: Column) -> Column:
+    """A JSON number cut toward zero, or null beyond 64 bits. The point moves in the text, so no digit is rounded."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER_PARTS, part) for part in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    places = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    return (
+        F.when(whole == "", None)
+        .when((digits == "") | (places <= 0), 0)
+        .when(places < 20, parse_integer(F.concat(sign, F.rpad(digits, places.cast("int"), "0"))))
+    )
+
+
+def volume_total(volume: Column | str, over: WindowSpec | None = None) -> Column:
+    """The sum of a group's volumes, or of those `over` a window; null if all are null.
 
-    It stops at the greatest 64-bit integer, so that two absurd quotes cannot halt a stream for good.
+    Beyond 64 bits it wraps around, so that two absurd quotes cannot halt a stream for good; `audits.exact_volumes`
+    shows where that happened.
     """
-    return F.coalesce(F.try_sum(volume), F.lit(LONG_MAX))
+    sums = map(F.sum, _limbs(volume))
+    return _carried(*(total if over is None else total.over(over) for total in sums))
+
+
+def add_volumes(one: Column | str, other: Column | str) -> Column:
+    """The `volume_total` of two values."""
+    return F.coalesce(_carried(*map(add, _limbs(one), _limbs(other))), one, other)
 
 
 def varies(number: Column | str) -> Column:
     """Whether a group holds two different values. Unlike a variance, this has no rounding error."""
     return F.min(number) < F.max(number)
+
+
+def _limbs(number: Column | str) -> list[Column]:
+    """A 64-bit integer as three short pieces, lowest first, whose sums cannot overflow."""
+    return [F.shiftrightunsigned(number, _LIMB_BITS * place).bitwiseAND(2**_LIMB_BITS - 1) for place in range(3)]
+
+
+def _carried(*sums: Column) -> Column:
+    """The low 64 bits of the number whose `_limbs` add up to `sums`."""
+    total = carry = F.lit(0)
+    for place, own in enumerate(sums):
+        total = F.shiftleft((own + carry).bitwiseAND(2**_LIMB_BITS - 1), _LIMB_BITS * place).bitwiseOR(total)
+        carry = F.shiftright(own + carry, _LIMB_BITS)
+    return total

@@ -13,6 +13,11 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | ~(starts_visibly | text.rlike(r"\P{javaWhitespace}"))
 
 
+def upper(text: Column | str) -> Column:
+    """Upper case by the rules of no language in particular. Plain `F.upper` follows the locale of the JVM."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
+
+
 def matches(text: Column, pattern: str) -> Column:
     """True if all of `text` matches; unlike with `$`, a trailing line break does not slip through."""
     return text.rlike(rf"\A(?:{pattern})\z")

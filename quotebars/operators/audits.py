@@ -129,6 +129,20 @@ def bar_issues(bars: DataFrame) -> DataFrame:
     return found.where(F.col("issue").isNotNull())
 
 
+def exact_volumes(quotes: DataFrame, grains: Sequence[Grain] = GRAINS) -> DataFrame:
+    """Each bar's `volume_sum` beside its exact total, as text, and whether the sum has `wrapped` around 64 bits."""
+    exact = F.sum(F.col("volume").cast("decimal(28, 0)"))
+    return (
+        in_windows(quotes, grains)
+        .groupBy("window_label", "symbol", "window_start")
+        .agg(
+            volume_total("volume").alias("volume_sum"),
+            exact.cast("string").alias("exact_volume"),
+            exact.try_cast("bigint").isNull().alias("wrapped"),
+        )
+    )
+
+
 def coverage(watchlists: DataFrame, bars: DataFrame) -> DataFrame:
     """Every symbol that is watched or has bars, as `current`, `stale`, `never` or `unwatched`."""
     watched = watched_symbols(watchlists).groupBy("symbol").agg(F.count("*").alias("watchlists"))

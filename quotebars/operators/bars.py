@@ -95,23 +95,19 @@ def merge_partial_bars(parts: DataFrame, keys: Sequence[str] = WINDOW_KEY) -> Da
     return parts.groupBy(*keys).agg(*[value.alias(name) for name, value in measures.items() if name not in keys])
 
 
-def fold_bars(windowed: DataFrame, grains: Sequence[Grain], keys: Sequence[str] = WINDOW_KEY) -> DataFrame:
-    """Partial bars from quotes that `in_windows` has placed in windows of `grains`.
+def fold_bars(windowed: DataFrame, keys: Sequence[str] = WINDOW_KEY) -> DataFrame:
+    """Partial bars from quotes that `in_windows` has placed in windows.
 
-    Choosing the first `source` is an aggregate on text, for which Spark sorts its input. Long windows
-    therefore merge per source first, by hashing, and only those few rows are sorted. A minute holds too
-    few quotes for that extra step to pay.
+    Choosing the first `source` is an aggregate on text, for which Spark sorts its input. Quotes therefore
+    merge per source first, by hashing, and only the resulting rows are sorted.
     """
-    parts = as_partial_bars(windowed)
-    if any(grain.seconds > MINUTE.seconds for grain in grains):
-        parts = merge_partial_bars(parts, (*keys, "source"))
-    return merge_partial_bars(parts, keys)
+    return merge_partial_bars(merge_partial_bars(as_partial_bars(windowed), (*keys, "source")), keys)
 
 
 def build_bars(quotes: DataFrame, grains: Sequence[Grain] = GRAINS, clock: Clock = "record") -> DataFrame:
     """One bar per symbol and non-empty window of each grain, in one scan. Nothing is late or withheld."""
     windowed = in_windows(quotes.withColumn("clock", clock_time(clock)), grains, "clock")
-    return fold_bars(windowed, grains).select(*BAR.names)
+    return fold_bars(windowed).select(*BAR.names)
 
 
 def minute_bars(quotes: DataFrame, clock: Clock = "record") -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotebars.functions import csv_text
 from quotebars.functions.numbers import finite_or_null, parse_decimal, parse_integer
-from quotebars.functions.text import fill_template, split_list
+from quotebars.functions.text import fill_template, split_list, upper
 from quotebars.functions.times import floor_time, format_instant, utc_date
 from quotebars.operators.columns import with_columns_once
 from quotebars.operators.payloads import encode
@@ -46,7 +46,7 @@ def feed_requests(watchlists: DataFrame) -> DataFrame:
 
 def watched_symbols(watchlists: DataFrame) -> DataFrame:
     """One row per watchlist and symbol that it names, spelled as in the bar tables."""
-    symbols = F.array_distinct(split_list(F.upper("symbols")))
+    symbols = F.array_distinct(split_list(upper("symbols")))
     return watchlists.select("watchlist_id", F.explode(symbols).alias("symbol"))
 
 
@@ -122,7 +122,7 @@ def outcome_shares(responses: DataFrame) -> DataFrame:
     """Per symbol, UTC day and outcome, the number of responses and their share of the symbol's day."""
     counts = (
         check_responses(responses)
-        .groupBy(F.upper("symbol").alias("symbol"), utc_date("fetched_at").alias("day"), "outcome")
+        .groupBy(upper("symbol").alias("symbol"), utc_date("fetched_at").alias("day"), "outcome")
         .agg(F.count("*").alias("responses"))
     )
     day_total = F.sum("responses").over(Window.partitionBy("symbol", "day"))

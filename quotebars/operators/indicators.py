@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotebars.functions.numbers import LONG_MAX
+from quotebars.functions.numbers import volume_total
 from quotebars.functions.times import add_seconds, period_number, utc_date
 from quotebars.operators.smoothing import ExponentialAverage, with_exponential_averages
 from quotebars.settings import DAY, MINUTE
@@ -67,7 +67,7 @@ def running_vwap(minute: DataFrame) -> DataFrame:
         "symbol",
         "window_start",
         "close",
-        F.coalesce(F.try_sum("volume_sum").over(so_far), F.lit(LONG_MAX)).alias("running_volume"),
+        volume_total("volume_sum", so_far).alias("running_volume"),
         F.try_divide(F.sum(F.col("close") * volume).over(so_far), F.sum(volume).over(so_far)).alias("vwap"),
     )
 

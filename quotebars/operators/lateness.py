@@ -9,6 +9,7 @@ of the `scope` columns.
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,23 +19,26 @@ from quotebars.functions.times import floor_time
 from quotebars.operators.bars import WINDOW_COLUMNS, fold_bars, in_windows, window_of
 from quotebars.operators.skew import Slices, join_lookup
 from quotebars.schemas import BAR
-from quotebars.session import checkpoint, land
+from quotebars.session import Scratch
 from quotebars.settings import GRAINS, Grain
 
 GRACE_CHOICES = (0, 15, 60, 300, 900, 3_600)
 
 
-def with_closing_arrivals(quotes: DataFrame, grains: Sequence[Grain], scope: Sequence[str] = ()) -> DataFrame:
+def with_closing_arrivals(
+    quotes: DataFrame, grains: Sequence[Grain], scope: Sequence[str] = (), scratch: Scratch | None = None
+) -> DataFrame:
     """Add `closings`: for each grain in turn, the `seq` that closed the quote's window, or null if none has.
 
     That is the first quote to arrive with a send time at or after window end plus grace. So lateness
     needs no sort of the quotes, only a lookup with about one row per clock and minute. The lookup is
-    written out, which tells Spark its size: a small one is broadcast, and no quote is shuffled at all.
+    written to `scratch`, which tells Spark its size: a small one is broadcast, and no quote is shuffled.
     """
+    scratch = scratch or Scratch(quotes.sparkSession, "closings")
     step_seconds = math.gcd(*[span for grain in grains for span in (grain.seconds, grain.grace_seconds)])
     key, seq = [*scope, "step"], F.col("seq")
     stepped = quotes.withColumn("step", floor_time("record_ts", step_seconds))
-    arrivals = checkpoint(stepped.groupBy(*key).agg(F.min(seq).alias("seq")).withColumn("time", F.col("step")))
+    arrivals = scratch.land(stepped.groupBy(*key).agg(F.min(seq).alias("seq")).withColumn("time", F.col("step")))
 
     closing_times = F.array(*[window_of("step", grain)["closes_at"] for grain in grains])
     questions = arrivals.select(*key, F.posexplode(closing_times).alias("grain", "time"))
@@ -44,18 +48,20 @@ def with_closing_arrivals(quotes: DataFrame, grains: Sequence[Grain], scope: Seq
     answers = backwards.with_earlier(moments, "closed_by", F.min, seq)
 
     by_grain = [F.min(F.when(F.col("grain") == index, F.col("closed_by"))) for index in range(len(grains))]
-    lookup = land(answers.groupBy(*key).agg(F.array(*by_grain).alias("closings")), "closings")
+    lookup = scratch.land(answers.groupBy(*key).agg(F.array(*by_grain).alias("closings")))
     return join_lookup(stepped, lookup, key).drop("step")
 
 
-def with_closing(quotes: DataFrame, grains: Sequence[Grain] = GRAINS, scope: Sequence[str] = ()) -> DataFrame:
+def with_closing(
+    quotes: DataFrame, grains: Sequence[Grain] = GRAINS, scope: Sequence[str] = (), scratch: Scratch | None = None
+) -> DataFrame:
     """Each quote once per grain, with its window and the `seq` that the window is `closed_by`."""
     windows = [
         window_of("record_ts", grain).withField("closed_by", F.get("closings", index))
         for index, grain in enumerate(grains)
     ]
     kept = [name for name in quotes.columns if name not in WINDOW_COLUMNS]
-    return with_closing_arrivals(quotes, grains, scope).select(*kept, F.inline(F.array(*windows)))
+    return with_closing_arrivals(quotes, grains, scope, scratch).select(*kept, F.inline(F.array(*windows)))
 
 
 def is_closed() -> Column:
@@ -68,14 +74,27 @@ def is_late() -> Column:
     return is_closed() & (F.col("closed_by") < F.col("seq"))
 
 
-def drop_late(quotes: DataFrame, grains: Sequence[Grain] = GRAINS, scope: Sequence[str] = ()) -> DataFrame:
+def drop_late(
+    quotes: DataFrame, grains: Sequence[Grain] = GRAINS, scope: Sequence[str] = (), scratch: Scratch | None = None
+) -> DataFrame:
     """The rows of `with_closing` that arrived in time."""
-    return with_closing(quotes, grains, scope).where(~is_late())
+    return with_closing(quotes, grains, scope, scratch).where(~is_late())
 
 
 def closed_bars(quotes: DataFrame, grains: Sequence[Grain] = GRAINS) -> DataFrame:
     """The bars that an aggregator with one clock would have emitted: no late quotes, no open windows."""
-    return fold_bars(drop_late(quotes, grains).where(is_closed()), grains).select(*BAR.names)
+    return reduce(DataFrame.union, closed_bars_by_grain(quotes, grains).values())
+
+
+def closed_bars_by_grain(
+    quotes: DataFrame, grains: Sequence[Grain] = GRAINS, scratch: Scratch | None = None
+) -> dict[Grain, DataFrame]:
+    """The `closed_bars` of each grain apart, with one lookup for all."""
+    timed, bars = with_closing_arrivals(quotes, grains, scratch=scratch), {}
+    for index, grain in enumerate(grains):
+        in_time = timed.withColumn("closed_by", F.get("closings", index)).where(is_closed() & ~is_late())
+        bars[grain] = fold_bars(in_windows(in_time, [grain])).select(*BAR.names)
+    return bars
 
 
 def late_quotes(

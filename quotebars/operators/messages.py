@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotebars.operators.payloads import decode_records, encode
-from quotebars.schemas import DEAD_LETTER, STORED_BAR
+from quotebars.schemas import DEAD_LETTER, FUTURE_QUOTE, STORED_BAR
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,11 @@ def dead_letter_messages(rejects: DataFrame) -> DataFrame:
     return _as_messages(rejects, "msg_key", DEAD_LETTER)
 
 
+def future_quote_messages(quotes: DataFrame) -> DataFrame:
+    """Clean quotes that have a `clock` as messages keyed by symbol."""
+    return _as_messages(quotes, "symbol", FUTURE_QUOTE)
+
+
 def check_records(records: DataFrame, kind: RecordKind) -> DataFrame:
     """Add the typed fields of each binary record, and the `flaw` that keeps it from being loaded, if any."""
     text = F.col("msg_value").cast("string")

@@ -6,11 +6,11 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from quotebars.functions import json_text
 from quotebars.functions.json_text import FLAW, is_container, string_content
-from quotebars.functions.numbers import parse_decimal, parse_integer
+from quotebars.functions.numbers import parse_decimal, parse_integer, truncate_number
 from quotebars.functions.text import is_blank
 from quotebars.functions.times import format_instant, parse_instant
 from quotebars.operators.columns import with_columns_once
@@ -31,7 +31,8 @@ def decode_quotes(messages: DataFrame) -> DataFrame:
 
     The errors are `empty_payload`, `null_quote` and `parse_error`. The JSON must be strict, but senders
     are forgiven much else: trailing text, unknown and repeated fields, quoted numbers, numbers for
-    text and fractional volumes. Absent, null and empty numbers are 0.
+    text and fractional volumes. Absent, null and empty numbers are 0. Of a repeated field the last
+    value counts, but every one must fit.
     """
     raw = F.col("raw")
     parsed = _read_object(messages, raw, QUOTE, _FORGIVING)
@@ -79,20 +80,30 @@ def _read_object(rows: DataFrame, text: Column, schema: StructType, readers: Rea
         fields = [value.alias(name) for name, value in zip(names, values, strict=True)]
         return F.struct(well_formed.alias("well_formed"), misfit.alias("misfit"), *fields)
 
-    def from_tokens(tokens: Column) -> Column:
-        found = [json_text.token(tokens, name) for name in names]
-        values = [readers[field.dataType](token) for field, token in zip(schema, found, strict=True)]
-        misfits = [token.isNotNull() & value.isNull() for token, value in zip(found, values, strict=True)]
-        return as_object(tokens[FLAW].isNull(), reduce(or_, misfits), values)
+    def fits_no_reader(member: Column) -> Column:
+        unread = [
+            member["name"].isin([field.name for field in schema if field.dataType == kind])
+            & read(member["token"]).isNull()
+            for kind, read in readers.items()
+        ]
+        return member["token"].isNotNull() & reduce(or_, unread)
+
+    def last_value(members: Column, field: StructField) -> Column:
+        own = F.filter(members, lambda member: member["name"] == field.name)
+        return F.try_element_at(F.transform(own["token"], readers[field.dataType]), F.lit(-1))
+
+    def from_members(members: Column) -> Column:
+        values = [last_value(members, field) for field in schema]
+        return as_object(members.isNotNull(), F.exists(members, fits_no_reader), values)
 
     regular = as_object(typed.isNotNull(), F.lit(False), [typed[name] for name in names])
-    irregular = reduce(or_, map(json_text.may_not_be_string, texts), typed[FLAW].isNotNull())
+    doubts = [typed[FLAW].isNotNull(), json_text.may_be_nested(text), *map(json_text.may_not_be_string, texts)]
     # Inside a lambda the rare path is interpreted. Compiled, it would make the generated method for
     # every row too long for the JVM to optimise.
-    reread = F.transform(F.array(json_text.parse_tokens(text, names)), from_tokens)[0]
+    reread = F.transform(F.array(json_text.members(text)), from_members)[0]
     return (
         rows.withColumn("_typed", json_text.parse_object(F.when(json_text.starts_with_object(text), text), schema))
-        .withColumn("_object", F.when(irregular, reread).otherwise(regular))
+        .withColumn("_object", F.when(reduce(or_, doubts), reread).otherwise(regular))
         .drop("_typed")
     )
 
@@ -112,12 +123,7 @@ def _any_price(token: Column) -> Column:
 
 def _any_volume(token: Column) -> Column:
     quoted = string_content(token)
-    return (
-        F.when(quoted == "", 0)
-        .when(quoted.isNotNull(), parse_integer(quoted))
-        .when(token.rlike("[eE]"), parse_decimal(token).try_cast("bigint"))
-        .otherwise(parse_integer(F.substring_index(token, ".", 1)))
-    )
+    return F.when(quoted == "", 0).when(quoted.isNotNull(), parse_integer(quoted)).otherwise(truncate_number(token))
 
 
 def _number_or_infinity(token: Column) -> Column:

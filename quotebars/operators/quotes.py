@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotebars.functions.text import is_blank
+from quotebars.functions.text import is_blank, upper
 from quotebars.functions.times import instant, parse_instant, parse_utc
 from quotebars.operators.payloads import decode_quotes
 from quotebars.schemas import PRICES
@@ -40,7 +40,7 @@ def normalize_quotes(quotes: DataFrame, now: datetime | None = None) -> DataFram
     """Upper-case symbols without trimming, fill in numbers and the source, and add the event time."""
     source = F.col("source")
     tidy = {
-        "symbol": F.upper("symbol"),
+        "symbol": upper("symbol"),
         "source": F.when(is_blank(source), DEFAULT_SOURCE).otherwise(source),
         **{name: F.coalesce(name, F.lit(0)) for name in (*PRICES, "volume")},
     }

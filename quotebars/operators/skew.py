@@ -113,5 +113,11 @@ class Slices:
         )
 
 
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Add each row's number from 0 among those with the same keys; see `Slices.of` for `order`."""
+    counted = Slices.of(rows, keys, order).with_earlier(rows, name, F.sum, F.lit(1))
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)))
+
+
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

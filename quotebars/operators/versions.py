@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotebars.functions.numbers import LONG_MAX, is_price
+from quotebars.functions.numbers import add_volumes, is_price
 from quotebars.schemas import STORED_BAR
 
 BAR_KEY = ("symbol", "window_start")
@@ -44,7 +44,7 @@ def extend_bars(current: DataFrame, later: DataFrame) -> DataFrame:
         **{name: F.col(f"old.{name}") for name in ("open", "source", "first_event_time_ms")},
         "high": F.greatest("old.high", "new.high"),
         "low": F.least("old.low", "new.low"),
-        "volume_sum": F.coalesce(F.try_add("old.volume_sum", "new.volume_sum"), F.lit(LONG_MAX)),
+        "volume_sum": add_volumes("old.volume_sum", "new.volume_sum"),
         "count": F.col("old.count") + F.col("new.count"),
     }
     return _combine(current, later, "merged", merged)

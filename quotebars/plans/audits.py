@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotebars.operators import audits
+from quotebars.operators import audits, drift
 from quotebars.operators.quotes import check_messages
-from quotebars.plans.inputs import current
+from quotebars.plans.inputs import clean_ticks, current
 from quotebars.session import land
 from quotebars.sources.dataset import read_table
 
@@ -35,6 +35,16 @@ def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.bar_issues(current(spark, data_dir, "minute_bars").union(current(spark, data_dir, "daily_bars")))
 
 
+def bar_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar's volume beside its exact total, which exposes the sums that wrapped around 64 bits."""
+    return audits.exact_volumes(clean_ticks(spark, data_dir))
+
+
+def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the JSON fields and types that senders really use, and which of them are new."""
+    return drift.field_usage(read_table(spark, data_dir, "quote_messages"))
+
+
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which watched symbols have current, stale or no bars, and which bars nobody asks for."""
     return audits.coverage(read_table(spark, data_dir, "watchlists"), read_table(spark, data_dir, "minute_bars"))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotebars.operators import comovement, market
-from quotebars.plans.inputs import returns
+from quotebars.operators import comovement, market, portfolios
+from quotebars.plans.inputs import priced, returns
 from quotebars.sources.dataset import read_table
 
 
@@ -26,3 +26,13 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of symbols that move together, directly or through a chain of others."""
     symbols = read_table(spark, data_dir, "daily_bars")
     return comovement.comoving_groups(symbols, watchlist_correlations(spark, data_dir))
+
+
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What nine moving-average crossover rules would have earned on each symbol after costs, against holding it."""
+    return portfolios.crossover_results(priced(spark, data_dir, "daily_bars"))
+
+
+def watchlist_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watchlist's daily return as a portfolio, its historical value at risk, and the days that broke it."""
+    return portfolios.watchlist_risks(read_table(spark, data_dir, "watchlists"), returns(spark, data_dir))

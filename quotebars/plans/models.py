@@ -41,3 +41,9 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute bar scored against its symbol's usual range, volume and quote count at that time of day."""
     bars = current(spark, data_dir, "minute_bars")
     return anomalies.score_bars(bars, anomalies.learn_habits(bars))
+
+
+def monitored_bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monitored bar scored against its symbol's habits at that time of day, and whether it is unusual."""
+    bars = current(spark, data_dir, "monitored_bars")
+    return anomalies.score_bars(bars, anomalies.learn_habits(bars))

@@ -75,6 +75,12 @@ PARTIAL_BAR = record(BAR, first_seq=LONG, last_seq=LONG, latest_ts=INSTANT)
 
 DEAD_LETTER = record(raw=TEXT, error=TEXT, ingest_ts=INSTANT)
 
+# A clean quote that was set aside because its own time, `clock`, lies too far after its send time.
+FUTURE_QUOTE = record(
+    record(seq=LONG, clock=INSTANT, record_ts=INSTANT, symbol=TEXT, source=TEXT, volume=LONG),
+    **dict.fromkeys(PRICES, DOUBLE),
+)
+
 WATCHLIST = record(watchlist_id=LONG, symbols=TEXT, url_template=TEXT, poll_interval_ms=LONG, msg_key=TEXT)
 FEED_RESPONSE = record(
     response_id=LONG, watchlist_id=LONG, symbol=TEXT, fetched_at=INSTANT, status=INT, body=TEXT
@@ -91,5 +97,6 @@ TABLES = {
     "topic_records": TOPIC_RECORD,
     "minute_bars": STORED_BAR,
     "daily_bars": STORED_BAR,
+    "monitored_bars": STORED_BAR,
     "dead_letters": DEAD_LETTER,
 }

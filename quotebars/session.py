@@ -3,11 +3,12 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Self
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -119,6 +120,14 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+    """Run independent actions at once, so that none leaves the cluster idle. A failure is raised at the end."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in started:
+        action.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -43,7 +43,7 @@ def start_live_bars(app: StreamApp, quotes: DataFrame, target: str) -> Streaming
     table = live_bar_table(app.spark, target)
 
     def upsert(delivery: DataFrame, batch: Batch) -> None:
-        with cached(fold_bars(in_windows(delivery, [DAY]), [DAY])) as changes:
+        with cached(fold_bars(in_windows(delivery, [DAY]))) as changes:
             # Only the newest day, and during its first minutes the one before, can be provisional.
             provisional = table.read(table.parts()[-2:]).where("provisional")
             days = table.parts_of(changes.select("window_start").union(provisional.select("window_start")))

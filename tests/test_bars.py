@@ -5,13 +5,15 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from quotebars.functions.numbers import add_volumes, volume_total
+from quotebars.operators.audits import exact_volumes
 from quotebars.operators.bars import build_bars, daily_bars, minute_bars
 from quotebars.operators.lateness import closed_bars, is_late, late_quotes, with_closing
 from quotebars.operators.resample import fill_gaps, resample_days
 from quotebars.operators.snapshots import drop_repeated_snapshots, source_divergence
 from quotebars.plans.inputs import clean_ticks
 from quotebars.settings import MINUTE, Grain
-from tests.builders import EPOCH, at, bar, bars_of, day_bar, millis, quotes_of, tick
+from tests.builders import EPOCH, at, bar, bars_of, day_bar, frame, millis, quotes_of, tick
 from tests.compare import assert_same_rows, rows_of
 
 # Quote 5 closes the 10:00 window exactly on the boundary, so 6 and 7 are late.
@@ -45,9 +47,19 @@ def test_the_quote_clock_uses_send_time_for_quotes_before_1970(spark):
     assert sorted(rows_of(bars, "window_start", "open")) == [(at("08:30:00"), 1.0), (at("10:00:00"), 2.0)]
 
 
-def test_absurd_volumes_do_not_fail_the_job(spark):
-    ticks = [tick(seq, volume=2**63 - 2, source=f"feed{seq % 2}") for seq in range(5)]
-    assert rows_of(build_bars(quotes_of(spark, ticks)), "volume_sum") == [(2**63 - 1,)] * 2
+@pytest.mark.parametrize(("copies", "total"), [(1, 2**63 - 2), (2, -4), (5, 2**63 - 10)])
+def test_absurd_volumes_wrap_around_and_are_reported(spark, copies, total):
+    quotes = quotes_of(spark, [tick(seq, volume=2**63 - 2, source=f"feed{seq % 2}") for seq in range(copies)])
+    assert rows_of(build_bars(quotes), "volume_sum") == [(total,)] * 2
+    audited = rows_of(exact_volumes(quotes), "volume_sum", "exact_volume", "wrapped")
+    assert audited == [(total, str(copies * (2**63 - 2)), copies > 1)] * 2
+
+
+def test_null_volumes_add_up_to_null(spark):
+    pairs = [(None, None), (None, 3), (2**63 - 1, 1), (-5, 2**44 + 3)]
+    table = frame(spark, "one bigint, other bigint", [{"one": one, "other": other} for one, other in pairs])
+    assert rows_of(table.select(add_volumes("one", "other"))) == [(None,), (3,), (-(2**63),), (2**44 - 2,)]
+    assert rows_of(table.where("one IS NULL").agg(volume_total("one"), volume_total("other"))) == [(None, 3)]
 
 
 def test_partitioning_changes_no_bar_and_grains_add_up(spark, data_dir):

@@ -3,12 +3,15 @@
 import json
 import random
 import re
+from collections import Counter
+from contextlib import suppress
 from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from quotebars.operators.drift import field_usage
 from quotebars.operators.payloads import decode_quotes, decode_records, encode
 from quotebars.schemas import DEAD_LETTER, DOUBLE, MESSAGE, QUOTE, STORED_BAR, TEXT
 from tests.builders import EPOCH, INF, at, bar, bars_of, frame
@@ -47,6 +50,11 @@ REFUSED = {
     '{"volume":9223372036854775808}': "parse_error",
     '{"volume":"-9223372036854775809"}': "parse_error",
     '{"volume":1e19}': "parse_error",
+    '{"volume":9.223372036854775808e18}': "parse_error",
+    '{"volume":1e99999999999999999999}': "parse_error",
+    '{"open":"abc","open":1}': "parse_error",
+    '{"symbol":{"x":1},"symbol":"a"}': "parse_error",
+    '{"source":[],"source":null}': "parse_error",
 }
 
 DECODED = {
@@ -57,6 +65,11 @@ DECODED = {
     '{"volume":7.9}': {"volume": 7},
     '{"volume":-0.9}': {"volume": 0},
     '{"volume":1.25e2}': {"volume": 125},
+    '{"volume":9007199254740993e0}': {"volume": 9007199254740993},
+    '{"volume":0.99999999999999999999e0}': {"volume": 0},
+    '{"volume":-0.09223372036854775808E+20}': {"volume": -(2**63)},
+    '{"volume":0e999,"volume":12345e-2}': {"volume": 123},
+    '{"close":"1","close":null}': {"close": 0.0},
     '{"volume":9223372036854775807.5}': {"volume": 2**63 - 1},
     '{"symbol":1.50,"date":20240102,"time":true,"source":-0}': {
         "symbol": "1.50",
@@ -116,6 +129,15 @@ def refuse(text):
     raise ValueError(text)
 
 
+def all_occurrences(pairs):
+    return {name: [value for own, value in pairs if own == name] for name, _ in pairs}
+
+
+PLAIN_PARSER = json.JSONDecoder(
+    parse_int=Bare, parse_float=Bare, parse_constant=refuse, object_pairs_hook=all_occurrences
+)
+
+
 def plain_field(value, kind):
     if isinstance(value, dict | list) or (isinstance(value, bool) and kind != TEXT):
         refuse(value)
@@ -136,10 +158,11 @@ def plain_decode(raw):
     if not raw.strip():
         return ("empty_payload", *nothing)
     try:
-        value, _ = json.JSONDecoder(parse_int=Bare, parse_float=Bare, parse_constant=refuse).raw_decode(raw.lstrip())
+        value, _ = PLAIN_PARSER.raw_decode(raw.lstrip())
         if not isinstance(value, dict):
             return ("null_quote" if value is None else "parse_error", *nothing)
-        return (None, *[plain_field(value.get(field.name), field.dataType) for field in QUOTE])
+        fields = [[plain_field(one, field.dataType) for one in value.get(field.name, [None])] for field in QUOTE]
+        return (None, *[occurrences[-1] for occurrences in fields])
     except ValueError:
         return ("parse_error", *nothing)
 
@@ -162,6 +185,21 @@ def test_decoding_agrees_with_a_plain_json_parser(spark):
     assert_same_rows(actual, [(raw, *plain_decode(raw)) for raw in payloads], ordered=True)
 
 
+def test_field_usage_agrees_with_a_plain_json_parser(spark):
+    dice = random.Random(8)
+    payloads = [random_payload(dice) for _ in range(3_000)] + ['{"":1,"\\u006fpen":[],"_":{},"_flaw":2} x', "[{}]"]
+    kinds = {Bare: "number", str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+    objects = []
+    for raw in payloads:
+        with suppress(ValueError):
+            objects.append(PLAIN_PARSER.raw_decode(raw.lstrip())[0])
+    objects = [value for value in objects if isinstance(value, dict)]
+    counts = Counter((name, kinds[type(values[-1])]) for value in objects for name, values in value.items())
+    rows = [{"seq": seq, "raw": raw, "record_ts": at("10:00:00")} for seq, raw in enumerate([*payloads, None])]
+    usage = rows_of(field_usage(frame(spark, MESSAGE, rows)), "field", "json_type", "messages", "share")
+    assert_same_rows(usage, [(*key, count, count / len(objects)) for key, count in counts.items()])
+
+
 def test_bars_survive_encoding_exactly(spark):
     odd = {"high": INF, "low": -INF, "open": 5e-324, "volume_sum": 2**63 - 1, "ingest_ts": at("10:02:00.000010")}
     stored = bars_of(spark, [bar('É"\n\U0001f4c8', "10:00:00", 0.1 + 0.2, **odd), bar("12", EPOCH.replace(year=1969))])

@@ -21,7 +21,7 @@ SHUFFLES = {
     "quote_normalize": 0,
     "feed_response_outcomes": 0,
     "quote_vs_previous_close": 0,
-    "bars_1m": 1,
+    "bars_1m": 2,
     "approx_active_symbols": 2,
     "approx_heavy_symbols": 2,
     "approx_lag_quantiles": 2,
@@ -29,6 +29,7 @@ SHUFFLES = {
     "bars_quote_clock": 2,
     "bar_gap_fill": 2,
     "close_moving_bands": 2,
+    "crossover_backtest": 2,
     "daily_returns_volatility": 2,
     "intraday_vwap": 2,
     "max_drawdown": 2,
@@ -57,14 +58,19 @@ def test_a_query_shuffles_no_more_than_it_must(spark, data_dir, capsys, name):
 
 
 def test_the_grace_rule_shuffles_bars_but_no_quotes(spark, data_dir, capsys):
-    assert shuffles(explain(closed_bars(clean_ticks(spark, data_dir), [MINUTE]), capsys)) == 1
+    assert shuffles(explain(closed_bars(clean_ticks(spark, data_dir), [MINUTE]), capsys)) == 2
+
+
+def test_quotes_are_hashed_into_minute_bars_and_never_sorted(spark, data_dir, capsys):
+    _, _, on_quotes = explain(QUERIES["bars_1m"](spark, data_dir), capsys, "simple").rpartition("Exchange")
+    assert "HashAggregate" in on_quotes and "Sort" not in on_quotes
 
 
 def test_filters_do_not_multiply_json_parsing(spark, data_dir, capsys):
     quotes, _ = split_valid(check_messages(read_table(spark, data_dir, "quote_messages")))
     plan = explain(minute_bars(quotes.where("close > 0 AND symbol <> 'A'")), capsys)
-    once_for_all_and_once_for_irregular_payloads = 2
-    assert plan.count("from_json(") == once_for_all_and_once_for_irregular_payloads
+    once_for_all_and_twice_for_irregular_payloads = 3
+    assert plan.count("from_json(") == once_for_all_and_twice_for_irregular_payloads
 
 
 @pytest.mark.parametrize(

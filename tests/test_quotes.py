@@ -76,3 +76,15 @@ def test_only_rejects_keep_their_key_and_payload(spark):
 def test_now_needs_a_time_zone():
     with pytest.raises(ValueError, match="time zone"):
         instant(datetime(2024, 1, 1))
+
+
+def test_symbols_are_upper_cased_alike_in_every_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        quotes = quotes_of(spark, [tick(1, symbol="ibé"), tick(2, symbol="iß")])
+        assert rows_of(quotes, "symbol") == [("IBÉ",), ("ISS",)]
+        assert dict(quotes.dtypes)["symbol"] == "string"
+    finally:
+        locale.setDefault(before)

@@ -31,7 +31,7 @@ class Commands:
 
 def topic_at(address: str, args: Namespace) -> Topic:
     """A topic of a command that was declared with `topics`."""
-    return open_topic(address, args.kafka_options)
+    return open_topic(address, args.kafka_options, getattr(args, "files_per_delivery", None))
 
 
 def add_pairs(command: ArgumentParser, flag: str, metavar: str, meaning: str) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from quotebars.cli.options import Commands, topic_at
 from quotebars.jobs import polling, publishing
 from quotebars.schemas import DEAD_LETTER, FEED_RESPONSE, STORED_BAR, WATCHLIST
+from quotebars.settings import FEED_URL_TEMPLATE
 from quotebars.sources.feeds import HttpFeed
 from quotebars.sources.stored import read_stored
 
@@ -15,10 +16,8 @@ def poll(spark: SparkSession, args: Namespace) -> None:
     """Poll the CSV feed and publish the quotes."""
     if args.watchlists:
         watchlists = read_stored(spark, args.watchlists, WATCHLIST)
-    elif args.url_template:
-        watchlists = spark.createDataFrame([(0, args.symbols, args.url_template, args.every_ms, args.key)], WATCHLIST)
     else:
-        raise ValueError("--symbols needs --url-template")
+        watchlists = spark.createDataFrame([(0, args.symbols, args.url_template, args.every_ms, args.key)], WATCHLIST)
     feed = HttpFeed(args.timeout, args.tasks, args.connections)
     polling.poll_feed(watchlists, feed, topic_at(args.topic, args), args.target, [0] if args.once else None)
 
@@ -37,7 +36,12 @@ def publish_lines(spark: SparkSession, args: Namespace) -> None:
 
 def republish(spark: SparkSession, args: Namespace) -> None:
     """Publish the rows of a bar table again."""
-    publishing.republish_bars(read_stored(spark, args.table, STORED_BAR), topic_at(args.topic, args))
+    publishing.republish_bars(read_stored(spark, args.table, STORED_BAR), topic_at(args.topic, args), args.after_seq)
+
+
+def balance(spark: SparkSession, args: Namespace) -> None:
+    """Copy a message topic to a new one, with its bytes spread evenly over the partitions."""
+    publishing.publish_balanced(topic_at(args.topic, args).read(spark), topic_at(args.target, args), args.partitions)
 
 
 def recover(spark: SparkSession, args: Namespace) -> None:
@@ -52,7 +56,7 @@ def add_commands(commands: Commands) -> None:
     choice = command.add_mutually_exclusive_group(required=True)
     choice.add_argument("--watchlists", metavar="TABLE", help="the watchlists to poll")
     choice.add_argument("--symbols", help="or one list of symbols, separated by commas")
-    command.add_argument("--url-template", help="for --symbols: the feed's address, with %%s for the symbol")
+    command.add_argument("--url-template", default=FEED_URL_TEMPLATE, help="for --symbols: the address, with %%s")
     command.add_argument("--every-ms", type=int, default=1_000, help="for --symbols: the time between polls")
     command.add_argument("--key", default="", help="for --symbols: the key of every message")
     command.add_argument("--once", action="store_true", help="poll once and stop")
@@ -65,6 +69,9 @@ def add_commands(commands: Commands) -> None:
 
     lines = commands.add(publish_lines, "folder", "topic", topics=True)
     lines.add_argument("--key", default="", help="the key of every message")
-    commands.add(republish, "table", "topic", topics=True)
-    for command in (lines, commands.add(recover, "table", "topic", "remaining", topics=True)):
+    command = commands.add(balance, "topic", "target", topics=True)
+    command.add_argument("--partitions", type=int, required=True, help="the partitions of the new topic")
+
+    bars = commands.add(republish, "table", "topic", topics=True)
+    for command in (lines, bars, commands.add(recover, "table", "topic", "remaining", topics=True)):
         command.add_argument("--after-seq", type=int, help="number the messages on from here instead of by the clock")

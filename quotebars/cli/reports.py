@@ -1,10 +1,12 @@
 """Commands that answer a question."""
 
+import inspect
 from argparse import Namespace, RawDescriptionHelpFormatter
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotebars.cli.options import Commands, add_options_file
+from quotebars.cli.options import Commands, add_options_file, add_pairs
 from quotebars.operators import dashboard
 from quotebars.plans.catalog import QUERIES
 from quotebars.schemas import STORED_BAR, record
@@ -13,6 +15,7 @@ from quotebars.sources.tables import JdbcTable
 from quotebars.sources.versioned import VersionedTable
 
 _SERIES = {"close": "close", "volume": "volume_sum"}
+_READERS = {str: str, int: int, datetime: datetime.fromisoformat}
 _BOARDS = {"top-volumes": dashboard.top_volumes, "top-movers": dashboard.top_movers}
 
 
@@ -21,7 +24,8 @@ def panel(spark: SparkSession, args: Namespace) -> None:
     if args.name in _SERIES and args.symbol is None:
         raise ValueError(f"the {args.name} panel needs --symbol")
     if args.jdbc_options:
-        bars = JdbcTable(spark, args.table, STORED_BAR, "window_start", args.jdbc_options).read()
+        table = JdbcTable(spark, args.table, STORED_BAR, "window_start", args.jdbc_options)
+        bars = table.read_latest_day() if args.name in _BOARDS else table.read()
     else:
         bars = read_stored(spark, args.table, STORED_BAR, latest_only=args.name in _BOARDS)
     if args.name in _SERIES:
@@ -32,7 +36,15 @@ def panel(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
-    _deliver(QUERIES[args.name](spark, args.data_dir), args)
+    _, _, *parameters = inspect.signature(QUERIES[args.name]).parameters.values()
+    readers = {parameter.name: _READERS[parameter.annotation] for parameter in parameters}
+    settings = dict(args.set)
+    if unknown := sorted(settings.keys() - readers.keys()):
+        raise ValueError(f"{args.name} has no setting {unknown[0]}; it has: {', '.join(readers) or 'none'}")
+    if "now" in readers:
+        settings.setdefault("now", datetime.now(UTC).isoformat())
+    values = {name: readers[name](text) for name, text in settings.items()}
+    _deliver(QUERIES[args.name](spark, args.data_dir, **values), args)
 
 
 def unused_folders(spark: SparkSession, args: Namespace) -> None:
@@ -54,6 +66,7 @@ def add_commands(commands: Commands) -> None:
     queries.epilog = "queries:\n" + "\n".join(f"  {name}: {function.__doc__}" for name, function in QUERIES.items())
     queries.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of the queries below")
     queries.add_argument("data_dir")
+    add_pairs(queries, "--set", "NAME=VALUE", "a setting of the query, such as symbol, anchor_source or now")
 
     commands.add(unused_folders, "table")
 

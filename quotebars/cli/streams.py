@@ -9,7 +9,7 @@ from quotebars.cli.options import Commands, add_options_file, add_pairs, topic_a
 from quotebars.operators.payloads import decode_quotes
 from quotebars.operators.quotes import clean_quotes
 from quotebars.settings import DAY, DEAD_LETTER_TOPIC, MINUTE, TOPIC_TABLES
-from quotebars.streaming import aggregator, boards, live_tables, loader, ordered, resends, sessions
+from quotebars.streaming import aggregator, boards, lines, live_tables, loader, ordered, resends, sessions
 from quotebars.streaming.app import StreamApp, await_all
 
 _QUOTE_STREAMS = {
@@ -21,17 +21,26 @@ _QUOTE_STREAMS = {
 }
 
 
+def watch_lines(spark: SparkSession, args: Namespace) -> None:
+    """Publish every non-empty line of each new file in a growing folder, once."""
+    app, topic = _app(spark, args), topic_at(args.topic, args)
+    await_all(lines.start_line_publisher(app, args.folder, topic, args.key, skip_hidden=args.skip_hidden))
+
+
 def filter_resends(spark: SparkSession, args: Namespace) -> None:
     """Copy a message topic without the repeats of sender retries."""
     messages, cleaned = topic_at(args.topic, args).stream(spark), topic_at(args.cleaned, args)
-    await_all(resends.start_resend_filter(_app(spark, args), messages, cleaned, args.horizon))
+    await_all(resends.start_resend_filter(_app(spark, args), messages, cleaned, args.horizon_seconds))
 
 
 def aggregate(spark: SparkSession, args: Namespace) -> None:
     """Turn a message topic into final minute bars, daily bars and dead letters."""
     messages, dead_letters = topic_at(args.topic, args).stream(spark), topic_at(args.dead_letters, args)
     bar_topics = {MINUTE: topic_at(args.minute, args), DAY: topic_at(args.daily, args)}
-    await_all(*aggregator.start_aggregator(_app(spark, args), messages, bar_topics, dead_letters, args.clock))
+    if (args.clock == "quote") != bool(args.future):
+        raise ValueError("--clock quote and --future go together")
+    clock = aggregator.QuoteClock(topic_at(args.future, args), args.max_ahead_seconds) if args.future else None
+    await_all(*aggregator.start_aggregator(_app(spark, args), messages, bar_topics, dead_letters, clock))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -59,11 +68,17 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 def add_commands(commands: Commands) -> None:
     """Declare this module's commands."""
+    watching = commands.add(watch_lines, "folder", "topic", topics=True)
+    watching.add_argument("--key", default="", help="the key of every message")
+    watching.add_argument("--skip-hidden", action="store_true", help="take names with a leading _ or . for uploads")
+
     filtering = commands.add(filter_resends, "topic", "cleaned", topics=True)
-    filtering.add_argument("--horizon", default="1 day", help="for how much send time messages are remembered")
+    filtering.add_argument("--horizon-seconds", type=int, default=DAY.seconds, help="how long to remember messages")
 
     aggregating = commands.add(aggregate, "topic", "minute", "daily", "dead_letters", topics=True)
     aggregating.add_argument("--clock", choices=("record", "quote"), default="record", help="what decides the window")
+    aggregating.add_argument("--future", metavar="TOPIC", help="for --clock quote: where future-dated quotes go")
+    aggregating.add_argument("--max-ahead-seconds", type=int, default=60, help="how far a quote may be dated ahead")
 
     loading = commands.add(load, "target", topics=True)
     loading.add_argument("topics", nargs="+")
@@ -76,7 +91,7 @@ def add_commands(commands: Commands) -> None:
     following = commands.add(follow, "topic", "target", topics=True)
     following.add_argument("--keep", choices=_QUOTE_STREAMS, required=True, help="what the table holds")
 
-    for command in (filtering, aggregating, loading, keeping, following):
+    for command in (watching, filtering, aggregating, loading, keeping, following):
         command.add_argument("--app-id", required=True, help="names the progress and state to resume from")
         command.add_argument("--interval", help='such as "10 seconds"; without it, stop when the input is used up')
 

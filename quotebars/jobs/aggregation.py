@@ -1,20 +1,19 @@
 """The aggregator's work as batch jobs, for history that is already complete."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotebars.operators.bars import Clock, build_bars, stamp
-from quotebars.operators.lateness import closed_bars
+from quotebars.operators.lateness import closed_bars_by_grain
 from quotebars.operators.quotes import check_messages, split_valid
 from quotebars.schemas import DEAD_LETTER, LONG, STORED_BAR, TEXT, record
-from quotebars.session import land
+from quotebars.session import Scratch, side_by_side
 from quotebars.settings import GRAINS, Grain
-from quotebars.sources.lines import read_lines
+from quotebars.sources.lines import open_lines
 from quotebars.sources.versioned import VersionedTable, by_day
 
 KEYED_DEAD_LETTER = record(record(seq=LONG, msg_key=TEXT), DEAD_LETTER)
@@ -39,6 +38,11 @@ class BarStore:
         """The bars of several grains together."""
         return reduce(DataFrame.union, [self.bars(grain).read() for grain in grains])
 
+    def write(self, bars: Mapping[Grain, DataFrame], rejects: DataFrame, now: datetime | None) -> None:
+        """Replace the bars of each grain and the dead letters."""
+        contents = [(self.bars(grain), rows) for grain, rows in bars.items()] + [(self.dead_letters(), rejects)]
+        side_by_side(self.spark, [partial(table.replace, stamp(rows, now)) for table, rows in contents])
+
 
 def aggregate_messages(
     messages: DataFrame,
@@ -48,30 +52,25 @@ def aggregate_messages(
     now: datetime | None = None,
 ) -> None:
     """Write the dead letters and the bars of all `messages`. Nothing is late or withheld."""
-    quotes = _set_rejects_aside(messages, store, now)
-    for grain in grains:
-        store.bars(grain).replace(stamp(build_bars(quotes, [grain], clock), now))
+    with Scratch(store.spark, "checked") as scratch:
+        quotes, rejects = split_valid(scratch.land(check_messages(messages, now)))
+        store.write({grain: build_bars(quotes, [grain], clock) for grain in grains}, rejects, now)
 
 
 def replay_messages(
     messages: DataFrame, store: BarStore, grains: Sequence[Grain] = GRAINS, now: datetime | None = None
 ) -> None:
     """Write the dead letters, and exactly the bars that a quote-by-quote aggregator would have emitted."""
-    bars = land(closed_bars(_set_rejects_aside(messages, store, now), grains), "closed_bars")
-    for grain in grains:
-        store.bars(grain).replace(stamp(bars.where(F.col("window_label") == grain.label), now))
+    with Scratch(store.spark, "checked") as scratch:
+        quotes, rejects = split_valid(scratch.land(check_messages(messages, now)))
+        store.write(closed_bars_by_grain(quotes, grains, scratch), rejects, now)
 
 
 def backfill_files(folder: str, store: BarStore, now: datetime, deliveries: DataFrame | None = None) -> None:
-    """Build bars by the quotes' own time from a folder of quote files; see `read_lines` for their order.
+    """Build bars by the quotes' own time from a folder of quote files; see `open_lines` for their order.
 
     `now` dates the quotes that have no readable time. With the same value, a rerun gives the same tables.
     """
-    messages = read_lines(store.spark, folder, deliveries).withColumnRenamed("file_name", "msg_key")
-    aggregate_messages(messages.drop("line_number"), store, clock="quote", now=now)
-
-
-def _set_rejects_aside(messages: DataFrame, store: BarStore, now: datetime | None) -> DataFrame:
-    quotes, rejects = split_valid(land(check_messages(messages, now), "checked"))
-    store.dead_letters().replace(stamp(rejects, now))
-    return quotes
+    with open_lines(store.spark, folder, deliveries) as lines:
+        messages = lines.withColumnRenamed("file_name", "msg_key").drop("line_number")
+        aggregate_messages(messages, store, clock="quote", now=now)

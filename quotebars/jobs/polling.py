@@ -2,17 +2,24 @@
 
 import time
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quotebars.jobs.publishing import publish_responses
 from quotebars.operators.feed import feed_requests, validate_watchlists
 from quotebars.operators.quotes import split_valid
+from quotebars.schemas import INSTANT, INT, LONG, TEXT, record
+from quotebars.session import Scratch
 from quotebars.sources.feeds import Feed
 from quotebars.sources.tables import appender
 from quotebars.sources.topics import Topic
 
+_REQUEST = record(watchlist_id=LONG, position=INT, symbol=TEXT, url=TEXT)
+LANDED_ANSWER = record(_REQUEST, response_id=LONG, fetched_at=INSTANT, status=INT, body=TEXT)
+
 
 def accept_watchlists(watchlists: DataFrame, target: str) -> DataFrame:
     """The watchlists that can be polled. The others are reported in `target/refused_watchlists`."""
@@ -21,15 +28,17 @@ def accept_watchlists(watchlists: DataFrame, target: str) -> DataFrame:
     return accepted
 
 
-def poll_once(watchlists: DataFrame, feed: Feed, target: str) -> DataFrame:
-    """Make each request of accepted watchlists once, and return the answers as landed in `target/responses`.
+def poll_once(watchlists: DataFrame, feed: Feed, target: str) -> None:
+    """Make each request of accepted watchlists once, and append the answers to `target/responses`, filed by day.
 
     A request cannot be replayed, so everything downstream works from the landed rows.
     """
-    answers = feed.answer(feed_requests(watchlists))
-    path = f"{target}/responses/poll={time.time_ns()}"
-    answers.write.parquet(path)
-    return watchlists.sparkSession.read.schema(answers.schema).parquet(path)
+    appender(feed.answer(feed_requests(watchlists))).parquet(f"{target}/responses/day={datetime.now(UTC).date()}")
+
+
+def landed_answers(spark: SparkSession, target: str) -> DataFrame:
+    """All the answers that `poll_once` has landed."""
+    return spark.read.schema(LANDED_ANSWER).parquet(f"{target}/responses").select(*LANDED_ANSWER.names)
 
 
 def poll_feed(
@@ -39,17 +48,27 @@ def poll_feed(
 
     `ticks` are the milliseconds since the start at which to look for watchlists that are due. By default
     they follow the clock for ever, at the shortest interval. A slow poll delays the next; none pile up.
+    A stream publishes the landed answers at least once, so polls do not wait for it and a restart loses none.
     """
-    accepted = accept_watchlists(watchlists, target)
     interval = F.col("poll_interval_ms")
-    (shortest,) = accepted.agg(F.min(interval)).first()
-    if shortest is None:
-        raise ValueError(f"no watchlist can be polled; see {target}/refused_watchlists")
-    previous = -1
-    for elapsed in clock_ticks(shortest) if ticks is None else ticks:
-        due = accepted.where(F.floor(elapsed / interval) > F.floor(previous / interval))
-        publish_responses(poll_once(due, feed, target), topic, f"{target}/skipped", watchlists)
-        previous = elapsed
+    with Scratch(watchlists.sparkSession, "watchlists") as scratch:
+        accepted = scratch.land(accept_watchlists(watchlists, target).hint("rebalance"))
+        (shortest,) = accepted.agg(F.min(interval)).first()
+        if shortest is None:
+            raise ValueError(f"no watchlist can be polled; see {target}/refused_watchlists")
+        feed = feed.sized_for(feed_requests(accepted).count())
+        publisher, previous = _start_publisher(accepted, topic, target), -1
+        try:
+            for elapsed in clock_ticks(shortest) if ticks is None else ticks:
+                if failure := publisher.exception():
+                    raise failure
+                poll_once(accepted.where(F.floor(elapsed / interval) > F.floor(previous / interval)), feed, target)
+                previous = elapsed
+            # The first call may be satisfied by a look for new files that began before the last poll landed.
+            publisher.processAllAvailable()
+            publisher.processAllAvailable()
+        finally:
+            publisher.stop()
 
 
 def clock_ticks(period_ms: int) -> Iterator[int]:
@@ -60,3 +79,11 @@ def clock_ticks(period_ms: int) -> Iterator[int]:
         yield tick
         next_tick = (tick // period_ms + 1) * period_ms
         time.sleep(max(0, started + next_tick * 1_000_000 - time.monotonic_ns()) / 1e9)
+
+
+def _start_publisher(watchlists: DataFrame, topic: Topic, target: str) -> StreamingQuery:
+    answers = watchlists.sparkSession.readStream.schema(LANDED_ANSWER).parquet(f"{target}/responses/day=*")
+    writer = answers.writeStream.foreachBatch(
+        lambda delivery, _: publish_responses(delivery, topic, f"{target}/skipped", watchlists)
+    )
+    return writer.option("checkpointLocation", f"{target}/published").start()

@@ -5,18 +5,21 @@ clock in nanoseconds, so that a later run's messages follow those of an earlier
 """
 
 import time
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotebars.functions.numbers import LONG_MIN
 from quotebars.operators.feed import check_responses, quote_messages
 from quotebars.operators.messages import bar_messages
+from quotebars.operators.partitioning import balanced
 from quotebars.operators.payloads import decode_quotes
 from quotebars.operators.quotes import split_valid, validate_quotes
-from quotebars.operators.skew import Slices
+from quotebars.operators.skew import numbered
 from quotebars.schemas import DEAD_LETTER, INSTANT, INT, LONG, MESSAGE, TEXT, record
-from quotebars.session import cached, land
-from quotebars.sources.lines import read_lines
+from quotebars.session import Scratch, cached
+from quotebars.sources.lines import open_lines
 from quotebars.sources.tables import DayTable
 from quotebars.sources.topics import Topic
 
@@ -25,6 +28,8 @@ SKIPPED_RESPONSE = record(
 )
 # What a folder topic holds after `publish_lines`.
 LINE_MESSAGE = record(MESSAGE, file_name=TEXT, line_number=LONG)
+# What it holds after `publish_balanced`.
+PLACED_MESSAGE = record(MESSAGE, topic_offset=LONG)
 
 
 def skipped_response_table(spark: SparkSession, path: str) -> DayTable:
@@ -55,17 +60,27 @@ def publish_lines(
     after_seq: int | None = None,
     deliveries: DataFrame | None = None,
 ) -> None:
-    """Publish every non-empty line of the files in `folder` under `key`; see `read_lines` for their order."""
-    lines = read_lines(spark, folder, deliveries)
-    topic.publish(lines.withColumns({"seq": F.col("seq") + _or_clock(after_seq), "msg_key": F.lit(key)}))
+    """Publish every non-empty line of the files in `folder` under `key`; see `open_lines` for their order."""
+    with open_lines(spark, folder, deliveries) as lines:
+        topic.publish(lines.withColumns({"seq": F.col("seq") + _or_clock(after_seq), "msg_key": F.lit(key)}))
 
 
-def republish_bars(bars: DataFrame, topic: Topic) -> None:
+def publish_balanced(messages: DataFrame, topic: Topic, partitions: int) -> None:
+    """Publish `messages` to a new topic so that their bytes spread evenly over its partitions, whatever their keys.
+
+    A symbol's messages are then in no single partition, so readers must go by `seq` for their order.
+    """
+    with Scratch(messages.sparkSession, "balancing") as scratch:
+        topic.publish(balanced(messages, partitions, scratch))
+
+
+def republish_bars(bars: DataFrame, topic: Topic, after_seq: int | None = None) -> None:
     """Publish every stored bar again, repeats included, to refill a topic or feed a new consumer.
 
-    The messages are in no particular order; `ingest_ts` tells the versions of a bar apart.
+    The messages are numbered in the order of `ingest_ts`, so a correction follows the bar that it corrects.
     """
-    topic.publish(bar_messages(bars.withColumn("seq", F.monotonically_increasing_id())))
+    ingested = F.coalesce(F.unix_micros("ingest_ts"), F.lit(LONG_MIN))
+    topic.publish(bar_messages(_in_order(bars, [ingested, F.xxhash64("symbol", "window_start")], after_seq)))
 
 
 def recover_dead_letters(dead_letters: DataFrame, topic: Topic, remaining: str, after_seq: int | None = None) -> None:
@@ -78,19 +93,16 @@ def recover_dead_letters(dead_letters: DataFrame, topic: Topic, remaining: str,
     letters = dead_letters.select(*DEAD_LETTER.names).distinct()
     repaired = letters.select(F.struct("*").alias("letter"), F.when(brace > 0, F.substr("raw", brace)).alias("raw"))
     judged = validate_quotes(decode_quotes(repaired)).withColumn("row", F.monotonically_increasing_id())
-    recovered, still_dead = split_valid(land(judged.select("letter", "raw", "error", "row"), "repairs"))
-
-    refused_at = F.col("letter.ingest_ts")
-    by_refusal = Slices.of(recovered, [], [F.unix_micros(refused_at), F.col("row")])
-    topic.publish(
-        by_refusal.with_earlier(recovered, "earlier", F.sum, F.lit(1)).select(
-            (F.coalesce("earlier", F.lit(0)) + 1 + _or_clock(after_seq)).alias("seq"),
-            F.lit("").alias("msg_key"),
-            "raw",
-            refused_at.alias("record_ts"),
-        )
-    )
-    dead_letter_table(dead_letters.sparkSession, remaining).append(still_dead.select("letter.*"))
+    with Scratch(dead_letters.sparkSession, "repairs") as scratch:
+        recovered, still_dead = split_valid(scratch.land(judged.select("letter", "raw", "error", "row")))
+        refused_at = F.col("letter.ingest_ts")
+        ordered = _in_order(recovered, [F.unix_micros(refused_at), F.col("row")], after_seq)
+        topic.publish(ordered.select("seq", F.lit("").alias("msg_key"), "raw", refused_at.alias("record_ts")))
+        dead_letter_table(dead_letters.sparkSession, remaining).append(still_dead.select("letter.*"))
+
+
+def _in_order(rows: DataFrame, order: Sequence[Column], after_seq: int | None) -> DataFrame:
+    return numbered(rows, [], order, "seq").withColumn("seq", F.col("seq") + 1 + _or_clock(after_seq))
 
 
 def _or_clock(after_seq: int | None) -> int:

@@ -28,6 +28,14 @@ def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.read_archive(spark, archive).fillna({"topic": ""}).select(*TEXT_RECORD.names)
 
 
+def balanced_topic_publish(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """The message log published to a new topic with its bytes spread evenly: each message with its new place."""
+    topic = FolderTopic(new_folder(spark, "balanced"))
+    publishing.publish_balanced(read_table(spark, data_dir, "quote_messages"), topic, partitions)
+    placed = topic.read(spark, publishing.PLACED_MESSAGE)
+    return placed.select("seq", "topic_partition", "topic_offset", "msg_key", "raw", "record_ts")
+
+
 def bar_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both bar tables published again and decoded from the messages, with window bounds as the text sent."""
     target = new_folder(spark, "republished")

@@ -18,11 +18,13 @@ from quotebars.streaming import aggregator, boards, live_tables, loader, ordered
 from quotebars.streaming.app import StreamApp, await_all
 
 
-def aggregate_in_folder(app: StreamApp, messages: DataFrame, now: datetime = AS_OF) -> DataFrame:
+def aggregate_in_folder(
+    app: StreamApp, messages: DataFrame, now: datetime = AS_OF, quote_clock: aggregator.QuoteClock | None = None
+) -> DataFrame:
     """Run the aggregator with its topics in the application's folder; return all bars emitted so far."""
     topics = {MINUTE: FolderTopic(app.path(MINUTE_TOPIC)), DAY: FolderTopic(app.path(DAILY_TOPIC))}
     dead_letters = FolderTopic(app.path(DEAD_LETTER_TOPIC))
-    await_all(*aggregator.start_aggregator(app, messages, topics, dead_letters, now=now))
+    await_all(*aggregator.start_aggregator(app, messages, topics, dead_letters, quote_clock, now))
     emitted = reduce(DataFrame.union, [topic.read(app.spark) for topic in topics.values()])
     return decode_records(emitted, F.col("raw"), STORED_BAR).select(*STORED_BAR.names)
 
@@ -33,6 +35,15 @@ def stream_quote_aggregator(spark: SparkSession, data_dir: str, now: datetime =
     return aggregate_in_folder(app, stream_table(spark, data_dir, "quote_messages"), now)
 
 
+def stream_bars_quote_clock(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, max_ahead_seconds: int = 60
+) -> DataFrame:
+    """The final bars that the aggregator emits by the quotes' own time, with future-dated quotes set aside."""
+    app = StreamApp(spark, new_run_id("quote_clock"))
+    clock = aggregator.QuoteClock(FolderTopic(app.path("future_dated")), max_ahead_seconds)
+    return aggregate_in_folder(app, stream_table(spark, data_dir, "quote_messages"), now, clock)
+
+
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead letters that the aggregator emits for the message log."""
     app = StreamApp(spark, new_run_id("dead_letters"))

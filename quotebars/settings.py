@@ -34,6 +34,8 @@ TOPIC_TABLES = {MINUTE_TOPIC: MINUTE_TABLE, DAILY_TOPIC: DAILY_TABLE, DEAD_LETTE
 
 # The CSV feed's name. It is stamped on polled quotes and assumed for quotes that name no source.
 DEFAULT_SOURCE = "stooq"
+# Its public address, with %s for the symbol.
+FEED_URL_TEMPLATE = "https://stooq.com/q/l/?s=%s&f=sd2t2ohlcv&h&e=csv"
 FEED_TIMEOUT_SECONDS = 10.0
 
 # Rows on a dashboard board.

@@ -1,15 +1,17 @@
 """Feeds answer requests. A failed request becomes a row like any other and never affects the rest."""
 
+import math
+import threading
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from functools import partial
 from http.client import HTTPException, IncompleteRead
-from typing import Protocol
+from typing import Protocol, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,11 +39,32 @@ class Feed(Protocol):
     def answer(self, requests: DataFrame) -> DataFrame:
         """Add `ANSWER_COLUMNS` to every request, which has a `symbol` and a `url`."""
 
+    def sized_for(self, requests: int) -> Self:
+        """This feed, set up for at most that many requests at a time."""
+        return self
+
 
 def http_get(url: str, timeout_seconds: float) -> tuple[int, bytes]:
-    """The status and body at an HTTP address. A body that is still arriving at the timeout is given up."""
+    """The status and body at an HTTP address, or `TimeoutError` if the whole exchange takes too long.
+
+    A socket's timeout starts anew with every byte and does not cover name lookups. So the request runs in a thread,
+    which is left behind at the deadline, whichever phase it is in.
+    """
     if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
         raise ValueError(f"not an HTTP address: {url}")
+    answer: Future[tuple[int, bytes]] = Future()
+
+    def request() -> None:
+        try:
+            answer.set_result(_request(url, timeout_seconds))
+        except Exception as failure:
+            answer.set_exception(failure)
+
+    threading.Thread(target=request, daemon=True).start()
+    return answer.result(timeout_seconds)
+
+
+def _request(url: str, timeout_seconds: float) -> tuple[int, bytes]:
     deadline = time.monotonic() + timeout_seconds
     try:
         response = urllib.request.urlopen(urllib.parse.quote(url, _URL_PUNCTUATION), timeout=timeout_seconds)
@@ -60,7 +83,7 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, bytes]:
 
 
 @dataclass(frozen=True)
-class HttpFeed:
+class HttpFeed(Feed):
     """The live feed. At most `tasks` times `connections` requests are open at once across the cluster.
 
     Every action on the answers fetches again, so write them to a table before using them.
@@ -70,23 +93,29 @@ class HttpFeed:
     tasks: int | None = None
     connections: int = 8
     get: Getter = http_get
+    most_requests: int | None = None
+
+    def sized_for(self, requests: int) -> Self:
+        return replace(self, most_requests=requests)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        if self.most_requests:
+            tasks = min(tasks, math.ceil(self.most_requests / self.connections))
+        spread = requests.coalesce(1) if tasks == 1 else requests.repartition(tasks)
         schema = record(requests.schema, number=LONG, fetched_us=LONG, status=INT, body=TEXT)
         fetch = partial(_fetch_all, get=self.get, timeout_seconds=self.timeout_seconds, connections=self.connections)
         # Ids count up from the clock in nanoseconds, so those of a later call are greater.
         response_id = time.time_ns() + F.col("number") * tasks + F.spark_partition_id()
         return (
-            requests.repartition(tasks)
-            .mapInArrow(fetch, schema)
+            spread.mapInArrow(fetch, schema)
             .withColumns({"response_id": response_id, "fetched_at": F.timestamp_micros("fetched_us")})
             .select(*requests.columns, *ANSWER_COLUMNS)
         )
 
 
 @dataclass(frozen=True)
-class RecordedFeed:
+class RecordedFeed(Feed):
     """Answers with the newest landed response for exactly the same symbol: a dry run without a network."""
 
     responses: DataFrame

@@ -1,10 +1,17 @@
 """Small file operations on any file system that the cluster's Hadoop settings can reach."""
 
+import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern for Spark's readers that matches `path` and nothing else."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder that need not exist yet."""
 
@@ -17,6 +24,19 @@ class Folder:
         """Whether the folder exists."""
         return self._files.exists(self._path)
 
+    def absolute_path(self) -> str:
+        """The folder's path from the root of its file system."""
+        return self._files.makeQualified(self._path).toUri().getPath()
+
+    def hidden_data(self) -> list[str]:
+        """The paths at any depth that are not empty and whose names start with `_` or `.`."""
+        level, hidden = literal_pattern(self._path.toString()), []
+        while len(self._files.globStatus(self._path_type(f"{level}/*"))):
+            paths = [entry.getPath() for entry in self._files.globStatus(self._path_type(f"{level}/[._]*"))]
+            hidden += [path.toString() for path in paths if self._files.getContentSummary(path).getLength()]
+            level += "/[!._]*"
+        return hidden
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         if not self.exists():
@@ -46,5 +66,45 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self._child(name)} was written by someone else")
 
+    def remove(self, name: str) -> None:
+        """Remove an entry with all below it. This is only for what the caller has itself just made."""
+        self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._path_type(self._path, name)
+
+
+class Journal:
+    """Numbered JSON notes in a folder, of which only the newest counts. It takes one writer at a time.
+
+    With `forget`, a note that this object wrote is removed when it writes the next.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, forget: bool = False) -> None:
+        self._folder, self._forget = Folder(spark, path), forget
+        self._number, self._note = 0, None
+        self._written: str | None = None
+
+    def newest(self) -> dict | None:
+        """The newest note, if any. A stream adds one per delivery, so the folder is listed only to find a foothold."""
+        number = self._number
+        if not number or not self._folder.has(_note_name(number)):
+            names = [name for name in self._folder.names() if name.endswith(".json")]
+            number = int(names[-1].removesuffix(".json")) if names else 0
+        while self._folder.has(_note_name(number + 1)):
+            number += 1
+        if number > self._number:
+            self._number, self._note = number, json.loads(self._folder.read_text(_note_name(number)))
+        return self._note
+
+    def add(self, note: dict) -> None:
+        """Add the note after the one that `newest` last gave. This fails if someone else has done so since."""
+        name = _note_name(self._number + 1)
+        self._folder.add_text(name, json.dumps(note))
+        if self._forget and self._written:
+            self._folder.remove(self._written)
+        self._number, self._note, self._written = self._number + 1, note, name
+
+
+def _note_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -1,55 +1,88 @@
 """A folder of UTF-8 text files with one message per line."""
 
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotebars.operators.skew import Slices, join_lookup
-from quotebars.session import checkpoint, land
+from quotebars.session import Scratch, cached, configured
+from quotebars.sources.folders import Folder, literal_pattern
 
-_SPLIT_KEY = ("file_name", "split_start")
+_SPLIT_KEY = ("file_path", "split_start")
 _BYTE_ORDER_MARK = "\ufeff"
 _COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zstd?)\z"
 
 
-def read_lines(spark: SparkSession, folder: str, deliveries: DataFrame | None = None) -> DataFrame:
-    """Every non-empty line as `seq`, `file_name`, `line_number`, `raw` and `record_ts`.
+@contextmanager
+def open_lines(
+    spark: SparkSession, folder: str, deliveries: DataFrame | None = None, files: Sequence[str] | None = None
+) -> Iterator[DataFrame]:
+    """For use inside the block, every non-empty line as `seq`, `file_name`, `line_number`, `raw` and `record_ts`.
 
+    Subfolders are read too, and `file_name` is the path below `folder`. `files` picks some by their full paths.
     Lines end at LF and lose one CR before it. `line_number` counts from 1 within a file and `seq` over
     all files, empty lines included. Files arrive in the order of their modification time, then name,
     and that time is their `record_ts`. As copying loses it, `deliveries` can state the `file_id` (order)
-    and `modified_at` of each `file_name` instead; it must then list every file.
+    and `modified_at` of each `file_name` instead. It must list every file, and without `files` no other.
 
-    A large file is read by many tasks. Each numbers its own split, and the splits' line counts turn
-    those numbers into the file's.
+    A large file is read by many tasks. A first pass counts the lines of each split, which turns the
+    numbers within a split into the file's. The block holds the split size still, so that both passes agree.
     """
-    # Splits and their row numbers can differ from scan to scan, so there is only one.
-    lines = land(_scan(spark, folder), "lines")
-    mark = F.when(F.col("marked") & (F.col("line_number") == 1), _BYTE_ORDER_MARK).otherwise("")
-    return (
-        join_lookup(lines.drop("record_ts"), _split_offsets(lines, deliveries), _SPLIT_KEY)
-        .withColumn("seq", F.col("row") + F.col("row_to_seq"))
-        .withColumn("line_number", F.col("seq") - F.col("before_file"))
-        .select("seq", "file_name", "line_number", F.concat(mark, "text").alias("raw"), "record_ts")
-        .where(F.col("raw") != "")
+    if files is None:
+        refuse_hidden_files(spark, folder)
+    tasks = str(spark.sparkContext.defaultParallelism)
+    fixed = ("spark.sql.files.minPartitionNum", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    with configured(spark, dict.fromkeys(fixed, tasks)), Scratch(spark, "line_splits") as scratch:
+        lines = _scan(spark, [folder] if files is None else files)
+        with cached(_with_arrival(_splits(lines, Folder(spark, folder).absolute_path()), deliveries)) as splits:
+            offsets = scratch.land(_split_offsets(splits))
+        if deliveries is not None and files is None:
+            _refuse_missing_files(Folder(spark, folder), deliveries.join(offsets, "file_name", "left_anti"))
+        mark = F.when(F.col("marked") & (F.col("line_number") == 1), _BYTE_ORDER_MARK).otherwise("")
+        yield (
+            join_lookup(lines.drop("record_ts"), offsets, _SPLIT_KEY)
+            .withColumn("seq", F.col("row") + F.col("row_to_seq"))
+            .withColumn("line_number", F.col("seq") - F.col("before_file"))
+            .select("seq", "file_name", "line_number", F.concat(mark, "text").alias("raw"), "record_ts")
+            .where(F.col("raw") != "")
+        )
+
+
+def refuse_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Fail if `folder` holds data under a name that starts with `_` or `.`, which Spark would pass over in silence."""
+    if hidden := Folder(spark, folder).hidden_data():
+        raise ValueError(f"Spark cannot read names that start with _ or .; rename or move {', '.join(hidden)}")
+
+
+def _refuse_missing_files(folder: Folder, without_lines: DataFrame) -> None:
+    names = (row.file_name for row in without_lines.select("file_name").toLocalIterator())
+    if missing := next((name for name in names if not folder.has(name)), None):
+        raise FileNotFoundError(f"the deliveries list {missing}, which is not there")
+
+
+def _splits(lines: DataFrame, root: str) -> DataFrame:
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    # If the root is itself the file, its last name stays.
+    below_root = F.regexp_replace(path, rf"(?s)\A(?:[^/]*(?://[^/]*)?{re.escape(root.rstrip('/'))}|.*)/", "")
+    counted = lines.groupBy(*_SPLIT_KEY, "file_size", "record_ts").agg(
+        F.min("row").alias("first_row"), F.count("*").alias("lines"), F.sum(F.col("length") + 1).alias("bytes")
     )
+    return counted.withColumn("file_name", below_root)
 
 
-def _split_offsets(lines: DataFrame, deliveries: DataFrame | None) -> DataFrame:
+def _split_offsets(splits: DataFrame) -> DataFrame:
     """Per split: what turns a `row` into `seq`, the lines before its file, and whether that is `marked`."""
-    splits = lines.groupBy(*_SPLIT_KEY, "file_size", "record_ts").agg(
-        F.min("row").alias("first_row"),
-        F.count("*").alias("lines"),
-        F.sum(F.col("length") + 1).alias("bytes"),
-    )
-    splits = checkpoint(_with_arrival(splits, deliveries))
-    arrival = Slices.of(splits, [], [F.col(name) for name in ("arrival", *_SPLIT_KEY)])
-
-    file, before = Window.partitionBy("file_name"), F.coalesce("before", F.lit(0))
+    arrival = Slices.of(splits, [], [F.col(name) for name in ("arrival", "file_name", "split_start")])
+    file, before = Window.partitionBy("file_path"), F.coalesce("before", F.lit(0))
     # The text reader silently drops a byte-order mark. It shows as 3 bytes that no line accounts for,
     # or 2 if the last line has no LF.
     unread = F.col("file_size") - F.sum("bytes").over(file)
     return arrival.with_earlier(splits, "before", F.sum, F.col("lines")).select(
         *_SPLIT_KEY,
+        "file_name",
         "record_ts",
         (before - F.col("first_row") + 1).alias("row_to_seq"),
         F.min(before).over(file).alias("before_file"),
@@ -57,22 +90,24 @@ def _split_offsets(lines: DataFrame, deliveries: DataFrame | None) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    patterns = [literal_pattern(path) for path in paths]
+    text = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
     # For a file that holds a byte-order mark and nothing else, the text reader gives no line at all.
     mark = _BYTE_ORDER_MARK.encode()
-    files = spark.read.format("binaryFile").load(folder)
+    files = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
     only_marks = files.where((F.col("length") == len(mark)) & (F.col("content") == mark))
-    return _located(spark.read.text(folder, lineSep="\n"), F.col("value")).union(_located(only_marks, F.lit("")))
+    lines = _located(text, F.monotonically_increasing_id(), F.col("value"))
+    return lines.union(_located(only_marks, F.lit(0), F.lit("")))
 
 
-def _located(scanned: DataFrame, line: Column) -> DataFrame:
-    escaped_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+def _located(scanned: DataFrame, row: Column, line: Column) -> DataFrame:
     return scanned.select(
-        F.url_decode(escaped_name).alias("file_name"),
+        "_metadata.file_path",
+        "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_modification_time").alias("record_ts"),
-        F.monotonically_increasing_id().alias("row"),
+        row.alias("row"),
         F.octet_length(line).alias("length"),
         F.regexp_replace(F.make_valid_utf8(line), r"\r\z", "").alias("text"),
     )

@@ -3,17 +3,18 @@
 import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotebars.functions.times import DAY_SECONDS, add_seconds, midnight, utc_date
-from quotebars.schemas import DATE, record
+from quotebars.functions.arrays import array_literal
+from quotebars.functions.times import DAY_SECONDS, MICROS, utc_date
+from quotebars.schemas import DATE, TEXT, record
 from quotebars.sources.folders import Folder
 
+_JDBC_RANGE_OPTIONS = ("partitionColumn", "lowerBound", "upperBound")
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
@@ -61,6 +62,10 @@ class AppendTable(ABC):
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given days, written as `YYYY-MM-DD`, or all rows."""
 
+    @abstractmethod
+    def read_latest_day(self) -> DataFrame:
+        """The rows of the last day, without reading those of any other."""
+
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
         """Add `rows`."""
@@ -76,9 +81,13 @@ class AppendTable(ABC):
             F.collect_set(self._day().cast("string")), F.unix_micros(F.min(stamp)), F.unix_micros(F.max(stamp))
         ).first()
         if days:
-            span = F.col(stamp).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
             distinct = rows.select(*self.schema.names).dropDuplicates(list(key))
-            self.append(distinct.join(self.read(days).where(span), list(key), "left_anti"))
+            self.append(distinct.join(self.read_span(days, stamp, first, last), list(key), "left_anti"))
+
+    def read_span(self, days: Iterable[str], stamp: str, first: int, last: int) -> DataFrame:
+        """The rows of the given days whose `stamp` lies between two instants, given in microseconds."""
+        bounds = (F.timestamp_micros(F.lit(micros)) for micros in (first, last))
+        return self.read(days).where(F.col(stamp).between(*bounds))
 
     def _day(self) -> Column:
         return utc_date(self.time)
@@ -100,14 +109,13 @@ class DayTable(AppendTable):
         if days is None:
             paths = [self.path] if folder.exists() else []
         else:
-            paths = [f"{self.path}/day={day}" for day in set(days) if folder.has(f"day={day}")]
+            paths = [f"{self.path}/day={day}" for day in sorted(set(days).intersection(self.days()))]
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(record(self.schema, day=DATE)).option("basePath", self.path)
         return reader.parquet(*paths).drop("day")
 
     def read_latest_day(self) -> DataFrame:
-        """The rows of the last day, without touching the files of any other."""
         return self.read(self.days()[-1:])
 
     def append(self, rows: DataFrame) -> None:
@@ -116,7 +124,10 @@ class DayTable(AppendTable):
 
 
 class JdbcTable(AppendTable):
-    """An existing database table. `options` are those of Spark's JDBC source, such as `url` and `user`."""
+    """An existing database table. `options` are those of Spark's JDBC source, such as `url` and `user`.
+
+    Unless they name a `partitionColumn`, a read is cut into `numPartitions` ranges of `time`, by default one per core.
+    """
 
     def __init__(
         self, spark: SparkSession, name: str, schema: StructType, time: str, options: Mapping[str, str]
@@ -125,14 +136,34 @@ class JdbcTable(AppendTable):
         self._options = {**options, "dbtable": name}
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
-        rows = self.spark.read.format("jdbc").options(**self._options).load()
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         if days is None:
-            return typed
-        # Plain ranges, because the database can apply those itself.
-        time, starts = F.col(self.time), [midnight(F.lit(day).cast("date")) for day in days]
-        on_days = [(time >= start) & (time < add_seconds(start, DAY_SECONDS)) for start in starts]
-        return typed.where(reduce(or_, on_days, F.lit(False)))
+            return self._read_days(*self._stored_day_numbers())
+        wanted = array_literal(sorted(days), TEXT).cast("array<date>")
+        first, last = self.spark.range(1).select(*map(F.unix_date, (F.array_min(wanted), F.array_max(wanted)))).first()
+        return self._read_days(first, last).where(F.array_contains(wanted, self._day()))
+
+    def read_latest_day(self) -> DataFrame:
+        _, last = self._stored_day_numbers()
+        return self._read_days(last, last)
 
     def append(self, rows: DataFrame) -> None:
         rows.select(*self.schema.names).write.format("jdbc").options(**self._options).mode("append").save()
+
+    def _stored_day_numbers(self) -> tuple[int | None, int | None]:
+        """The first and last day, counted from the epoch, as the database itself finds them."""
+        query = f"(SELECT MIN({self.time}) AS earliest, MAX({self.time}) AS latest FROM {self._options['dbtable']}) t"
+        plain = {key: value for key, value in self._options.items() if key not in _JDBC_RANGE_OPTIONS}
+        span = self.spark.read.load(format="jdbc", **plain | {"dbtable": query})
+        return span.select(*[F.unix_date(utc_date(F.col(name).cast("timestamp"))) for name in span.columns]).first()
+
+    def _read_days(self, first: int | None, last: int | None) -> DataFrame:
+        if first is None:
+            return no_rows(self.spark, self.schema)
+        start, end = (F.timestamp_micros(F.lit(day * DAY_SECONDS * MICROS)) for day in (first, last + 1))
+        bounds = self.spark.range(1).select(start.cast("string"), end.cast("string")).first()
+        ranges = dict(zip(_JDBC_RANGE_OPTIONS, (self.time, *bounds), strict=True))
+        options = {"numPartitions": self.spark.sparkContext.defaultParallelism, **ranges, **self._options}
+        rows = self.spark.read.load(format="jdbc", **options)
+        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        # A plain range, because the database can apply that itself.
+        return typed.where((F.col(self.time) >= start) & (F.col(self.time) < end))

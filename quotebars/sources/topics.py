@@ -5,8 +5,9 @@ writers do not keep one.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from typing import Protocol
+from dataclasses import dataclass, field, replace
+from typing import Literal, Protocol, get_args
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from quotebars.functions.text import utf8_text
+from quotebars.operators.partitioning import partition_by_symbol
 from quotebars.schemas import MESSAGE, TOPIC_POSITION, TOPIC_RECORD
 from quotebars.sources.folders import Folder
 from quotebars.sources.tables import appender
 
+KafkaOrder = Literal["offset", "header"]
+
 _MAX_KAFKA_PARTITIONS = 2**16
 
 
@@ -44,9 +48,14 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. A stream writes to it exactly once, and extra columns are kept."""
+    """A topic kept as Parquet files. A stream writes to it exactly once, and extra columns are kept.
+
+    A stream reads a backlog as one delivery unless `files_per_delivery` is set. That bounds its state, but lets the
+    clock move between files, so more quotes can be late.
+    """
 
     path: str
+    files_per_delivery: int | None = None
 
     @property
     def name(self) -> str:
@@ -56,7 +65,8 @@ class FolderTopic:
         return spark.read.schema(schema).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(MESSAGE).parquet(self.path)
+        limit = {"maxFilesPerTrigger": self.files_per_delivery} if self.files_per_delivery else {}
+        return spark.readStream.schema(MESSAGE).options(**limit).parquet(self.path)
 
     def stream_records(self, spark: SparkSession) -> DataFrame:
         return self.stream(spark).select(
@@ -81,27 +91,34 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic, through Spark's connector. Writes are at least once.
 
-    `options` go to the connector as they are, such as `kafka.client.id` or `maxOffsetsPerTrigger`.
+    Messages go to the partition of their symbol, in the order of `seq`; the broker is asked for the number of
+    `partitions` unless it is given. Readers take the `order` of the whole topic from its offsets or from its `seq`
+    headers. `options` go to the connector as they are, such as `kafka.client.id` or `maxOffsetsPerTrigger`.
     """
 
     brokers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    partitions: int | None = None
+    order: KafkaOrder = "offset"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return messages_from_kafka(spark.read.format("kafka").options(**self.read_options(spark)).load())
+        return messages_from_kafka(spark.read.load(format="kafka", **self.read_options(spark)), self.order)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return messages_from_kafka(spark.readStream.format("kafka").options(**self.read_options(spark)).load())
+        return messages_from_kafka(spark.readStream.load(format="kafka", **self.read_options(spark)), self.order)
 
     def stream_records(self, spark: SparkSession) -> DataFrame:
-        return records_from_kafka(spark.readStream.format("kafka").options(**self.read_options(spark)).load())
+        return records_from_kafka(spark.readStream.load(format="kafka", **self.read_options(spark)))
 
     def publish(self, messages: DataFrame) -> None:
-        messages_to_kafka(messages).write.format("kafka").options(**self.write_options()).save()
+        partitions = self.partitions or self._count_partitions(messages.sparkSession)
+        messages_to_kafka(messages, partitions).write.format("kafka").options(**self.write_options()).save()
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages_to_kafka(messages).writeStream.format("kafka").options(**self.write_options())
+        # A stream cannot be sorted, but each of its deliveries can.
+        counted = replace(self, partitions=self.partitions or self._count_partitions(messages.sparkSession))
+        return messages.writeStream.foreachBatch(lambda delivery, _: counted.publish(delivery))
 
     def read_options(self, spark: SparkSession) -> dict[str, str]:
         """The connector's options for reading from the start, with a busy partition split over several tasks."""
@@ -118,15 +135,30 @@ class KafkaTopic:
         """The connector's options for writing to the topic."""
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
 
-
-def open_topic(address: str, kafka_options: Mapping[str, str] | None = None) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`; any other address is a folder."""
+    def _count_partitions(self, spark: SparkSession) -> int:
+        settings = spark._jvm.java.util.Properties()
+        for key, value in self.write_options().items():
+            if key.startswith("kafka."):
+                settings.setProperty(key.removeprefix("kafka."), value)
+        admin = spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+        try:
+            return admin.describeTopics([self.name]).allTopicNames().get()[self.name].partitions().size()
+        finally:
+            admin.close()
+
+
+def open_topic(
+    address: str, kafka_options: Mapping[str, str] | None = None, files_per_delivery: int | None = None
+) -> Topic:
+    """The topic at `kafka://host:port[,host:port]/name[?partitions=8&order=header]`; any other address is a folder."""
     if not address.startswith("kafka://"):
-        return FolderTopic(address)
-    brokers, _, name = address.removeprefix("kafka://").partition("/")
-    if not brokers or not name:
-        raise ValueError(f"expected kafka://brokers/topic, got {address!r}")
-    return KafkaTopic(brokers, name, kafka_options or {})
+        return FolderTopic(address, files_per_delivery)
+    place, _, query = address.removeprefix("kafka://").partition("?")
+    (brokers, _, name), settings = place.partition("/"), dict(parse_qsl(query))
+    partitions, order = settings.pop("partitions", None), settings.pop("order", "offset")
+    if not brokers or not name or settings or order not in get_args(KafkaOrder):
+        raise ValueError(f"expected kafka://brokers/topic[?partitions=N&order=offset|header], got {address!r}")
+    return KafkaTopic(brokers, name, kafka_options or {}, int(partitions) if partitions else None, order)
 
 
 def as_text(records: DataFrame) -> DataFrame:
@@ -140,27 +172,36 @@ def records_from_kafka(rows: DataFrame) -> DataFrame:
     return rows.select("topic", "partition", "offset", "timestamp", "key", "value").toDF(*TOPIC_RECORD.names)
 
 
-def messages_from_kafka(rows: DataFrame) -> DataFrame:
-    """The connector's rows as `schemas.MESSAGE`.
+def messages_from_kafka(rows: DataFrame, order: KafkaOrder = "offset") -> DataFrame:
+    """The connector's rows as `schemas.MESSAGE`, with `seq` on one scale for all producers.
+
+    By `offset`, then partition, is the true order as long as a symbol stays in one partition. The `header` named `seq`
+    also holds across partitions, but every message must then have one.
+    """
+    seq = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
+    if order == "header":
+        header = F.get(F.filter("headers", lambda entry: entry["key"] == "seq"), 0)["value"]
+        missing = F.raise_error("a message has no seq header; read this topic with order=offset")
+        seq = F.coalesce(header.cast("string").try_cast("bigint"), missing)
+    texts = [utf8_text(F.col(name)) for name in ("key", "value")]
+    return rows.select(seq, "partition", *texts, "timestamp").toDF(*MESSAGE.names)
+
+
+def messages_to_kafka(messages: DataFrame, partitions: int) -> DataFrame:
+    """Messages as the connector's rows. It cannot set `record_ts`; Kafka stamps the time of sending.
 
-    `seq` is the header of that name. Messages from other producers are ordered by offset, then
-    partition, which is their true order as long as a symbol stays in one partition.
+    Messages with a `topic_offset` have been placed already. The others go by symbol and not by key, since one key,
+    often the empty one, may cover them all. One task sends all of a partition, so that offsets follow `seq`.
     """
-    header = F.get(F.filter("headers", lambda entry: entry["key"] == "seq"), 0)["value"]
-    by_offset = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
-    return rows.select(
-        F.coalesce(header.cast("string").try_cast("bigint"), by_offset),
-        "partition",
-        utf8_text(F.col("key")),
-        utf8_text(F.col("value")),
-        "timestamp",
-    ).toDF(*MESSAGE.names)
-
-
-def messages_to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages as the connector's rows. It cannot set `record_ts`; Kafka stamps the time of sending."""
+    placed = "topic_offset" in messages.columns
     seq = F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
-    return messages.select("msg_key", "raw", F.array(seq)).toDF("key", "value", "headers")
+    return (
+        messages.withColumn("partition", F.col("topic_partition") if placed else partition_by_symbol(partitions))
+        .repartitionById(partitions, "partition")
+        .sortWithinPartitions("seq")
+        .select("partition", "msg_key", "raw", F.array(seq))
+        .toDF("partition", "key", "value", "headers")
+    )
 
 
 def _with_partition(messages: DataFrame) -> DataFrame:

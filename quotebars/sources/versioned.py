@@ -6,7 +6,6 @@ lives. Readers follow the newest manifest, so they see a change whole or not at
 names the batches applied so far, which makes a repeated batch harmless.
 """
 
-import json
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotebars.functions.times import utc_date
-from quotebars.sources.folders import Folder
+from quotebars.sources.folders import Folder, Journal
 from quotebars.sources.tables import laid_out, no_rows, oldest_first
 
 
@@ -46,15 +45,22 @@ def by_month(time: str) -> Column:
 
 
 class VersionedTable:
-    """A table cut into parts by `part`, a non-null date, or kept as one. It takes one writer at a time."""
+    """A table cut into parts by `part`, a non-null date, or kept as one. It takes one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, part: Column | None = None) -> None:
+    A `private` table, such as a stream's state, has no reader but its writer. So what this object wrote is removed
+    as soon as it is replaced.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, part: Column | None = None, private: bool = False
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self._part = (F.lit("all") if part is None else part.cast("string")).alias("part")
-        self._manifests = Folder(spark, f"{path}/manifests")
-        self._newest = _Manifest()
+        self._manifests = Journal(spark, f"{path}/manifests", forget=private)
+        self._private = private
+        self._written: set[str] = set()
 
     def parts(self) -> list[str]:
         """The parts that have rows, oldest first."""
@@ -93,7 +99,10 @@ class VersionedTable:
             raise ValueError(f"rows fall into parts that were not to be replaced: {strays}")
         applied = before.applied if batch is None else {**before.applied, batch.series: batch.number}
         after = _Manifest(before.version + 1, {**kept, **written}, applied)
-        self._manifests.add_text(_manifest_name(after.version), json.dumps(asdict(after)))
+        self._manifests.add(asdict(after))
+        if self._private:
+            self._written.add(folder)
+            self._remove_superseded(after)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the table no longer reads. Retention may remove them once old readers are done."""
@@ -104,16 +113,10 @@ class VersionedTable:
         return [f"{self.path}/data/{name}" for name in settled if name not in in_use]
 
     def _current(self) -> _Manifest:
-        """The newest manifest. A stream adds one per delivery, so only the first call lists them all."""
-        known = self._newest.version
-        names = [] if known else [name for name in self._manifests.names() if name.endswith(".json")]
-        version = int(names[-1].removesuffix(".json")) if names else known
-        while self._manifests.has(_manifest_name(version + 1)):
-            version += 1
-        if version > known:
-            self._newest = _Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
-        return self._newest
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:012d}.json"
+        return _Manifest(**self._manifests.newest() or {})
+
+    def _remove_superseded(self, manifest: _Manifest) -> None:
+        superseded = self._written - {path.rpartition("/")[0] for path in manifest.folders.values()}
+        for folder in superseded:
+            Folder(self.spark, self.path).remove(folder)
+        self._written -= superseded

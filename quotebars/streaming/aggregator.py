@@ -1,21 +1,35 @@
 """The aggregator: raw messages in, final bars and dead letters out."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotebars.functions.times import add_seconds
 from quotebars.operators.bars import Clock, as_partial_bars, clock_time, merge_partial_bars, stamp
-from quotebars.operators.messages import bar_messages, dead_letter_messages
+from quotebars.operators.messages import bar_messages, dead_letter_messages, future_quote_messages
 from quotebars.operators.quotes import check_messages, split_valid
 from quotebars.settings import Grain
 from quotebars.sources.topics import Topic
-from quotebars.streaming.app import StreamApp, await_all
+from quotebars.streaming.app import StreamApp
 from quotebars.streaming.clock import clock_window, real_time, with_clock
 
 
+@dataclass(frozen=True)
+class QuoteClock:
+    """Windows by the quotes' own time.
+
+    One quote dated in the future would close every window before it. So a quote whose time is more than
+    `max_ahead_seconds` after its send time enters no bar, and goes to `future_topic` instead.
+    """
+
+    future_topic: Topic
+    max_ahead_seconds: int = 60
+
+
 def final_bars(quotes: DataFrame, grain: Grain, clock: Clock = "record") -> DataFrame:
     """A stream of clean quotes as a stream of bars, each emitted once when its grace has run out.
 
@@ -46,27 +60,29 @@ def start_aggregator(
     messages: DataFrame,
     bar_topics: Mapping[Grain, Topic],
     dead_letter_topic: Topic,
-    clock: Clock = "record",
+    quote_clock: QuoteClock | None = None,
     now: datetime | None = None,
 ) -> list[StreamingQuery]:
     """Turn a message stream into final bars, one topic per grain, and dead letters.
 
-    Parsing is most of the work, and each query reads its source on its own. So one query checks the
-    messages into the application's folder, and the others read that. The grains need a query each: with a
-    shared watermark, a quote too late for its minute would be lost to its day as well.
+    Windows follow the send time unless a `quote_clock` is given. The grains need a query each: with a shared
+    watermark, a quote too late for its minute would be lost to its day as well. Each query reads and checks the
+    source on its own, which repeats the parsing but keeps no copy of the stream.
     """
     checked = check_messages(messages, now)
-    checking = app.write_parquet("check", checked, app.path("checked"))
-    queries = [checking]
+    quotes, _ = split_valid(checked)
+    queries = []
     try:
-        if app.interval is None:
-            await_all(checking)
-        stored = app.spark.readStream.schema(checked.schema).parquet(app.path("checked"))
-        quotes, _ = split_valid(stored)
+        if quote_clock:
+            clock = clock_time("quote")
+            ahead = clock > add_seconds("record_ts", quote_clock.max_ahead_seconds)
+            future_dated = quotes.where(ahead).withColumn("clock", clock)
+            queries.append(app.publish("future_dated", future_quote_messages(future_dated), quote_clock.future_topic))
+            quotes = quotes.where(~ahead)
         for grain, topic in bar_topics.items():
-            bars = bar_messages(stamp(final_bars(quotes, grain, clock)))
-            queries.append(app.publish(f"bars_{grain.label}", bars, topic))
-        queries.append(start_dead_letters(app, stored, dead_letter_topic))
+            bars = final_bars(quotes, grain, "quote" if quote_clock else "record")
+            queries.append(app.publish(f"bars_{grain.label}", bar_messages(stamp(bars)), topic))
+        queries.append(start_dead_letters(app, checked, dead_letter_topic))
     except BaseException:
         for query in queries:
             query.stop()

@@ -38,7 +38,7 @@ def start_boards(
     afresh when a later day appears, so history is never read again.
     """
     boards = board_table(app.spark, target)
-    totals = VersionedTable(app.spark, app.path("day_totals"), _TOTAL)
+    totals = VersionedTable(app.spark, app.path("day_totals"), _TOTAL, private=True)
     counted = DayTable(app.spark, app.path("counted"), _COUNTED, "window_start")
 
     def add_to_totals(bars: DataFrame, batch: Batch) -> None:

@@ -1,16 +1,21 @@
 """The loader: topic records in, typed serving tables out."""
 
+import json
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotebars.functions.times import utc_date
 from quotebars.operators.messages import BARS, DEAD_LETTERS, RecordKind, check_records
 from quotebars.schemas import TEXT, TOPIC_POSITION, TOPIC_RECORD, record
-from quotebars.session import cached
+from quotebars.session import cached, side_by_side
 from quotebars.settings import DEAD_LETTER_TOPIC, TOPIC_TABLES
+from quotebars.sources.folders import Journal
 from quotebars.sources.tables import AppendTable, DayTable, JdbcTable
 from quotebars.sources.versioned import Batch
 from quotebars.streaming.app import StreamApp
@@ -31,10 +36,22 @@ class Route:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A route for each topic, and the table for records that cannot be loaded."""
+    """A route for each topic, the table for records that cannot be loaded, and notes of the offsets reached."""
 
     routes: Mapping[str, Route]
     quarantine: AppendTable
+    offsets: Journal
+
+    def tables(self) -> list[AppendTable]:
+        """Every table once, the quarantine first."""
+        return list(dict.fromkeys([self.quarantine, *(route.table for route in self.routes.values())]))
+
+    def offsets_reached(self) -> dict[str, int]:
+        """For each topic partition, an offset that no stored record exceeds. Without notes, the tables are asked."""
+        if (noted := self.offsets.newest()) is not None:
+            return dict(noted)
+        stored = reduce(DataFrame.union, [table.read().select(*RECORD_KEY) for table in self.tables()])
+        return dict(stored.dropna().groupBy(_lane()).agg(F.max("topic_offset")).collect())
 
 
 def open_warehouse(
@@ -46,34 +63,50 @@ def open_warehouse(
 ) -> Warehouse:
     """The tables under the folder `target`. Topics carry bars unless they are `dead_letter_topics`.
 
-    With `jdbc_options` the serving tables are those of a database, and only the quarantine is in `target`.
+    With `jdbc_options` the serving tables are those of a database, and only the rest is in `target`.
     """
-    routes = {}
+    routes, tables = {}, {}
     for topic, name in topic_tables.items():
         kind, time = (DEAD_LETTERS, "record_ts") if topic in dead_letter_topics else (BARS, "window_start")
         schema = record(kind.schema, TOPIC_POSITION)
         if jdbc_options:
-            routes[topic] = Route(kind, JdbcTable(spark, name, schema, time, jdbc_options))
+            table = JdbcTable(spark, name, schema, time, jdbc_options)
         else:
-            routes[topic] = Route(kind, DayTable(spark, f"{target}/{name}", schema, time))
-    return Warehouse(routes, DayTable(spark, f"{target}/quarantine", QUARANTINED, "record_ts"))
+            table = DayTable(spark, f"{target}/{name}", schema, time)
+        routes[topic] = Route(kind, tables.setdefault(name, table))
+    quarantine = DayTable(spark, f"{target}/quarantine", QUARANTINED, "record_ts")
+    return Warehouse(routes, quarantine, Journal(spark, f"{target}/offsets", forget=True))
 
 
 def load_records(records: DataFrame, warehouse: Warehouse) -> None:
     """Append each routed record to its table or to the quarantine, unless it is there already.
 
-    Rows keep their place in the topic, and the tables are checked for it. Unlike streaming state with a
-    time limit, that recognises a replay of any age and never takes an old record for a repeat.
+    Before anything is appended, the greatest offset of each topic partition is noted. A record beyond all earlier
+    notes is new for certain. Only for the others, as after a replay or a crash, is the table searched. Unlike streaming
+    state with a time limit, that recognises a replay of any age and never takes an old record for a repeat.
     """
-    for kind in (BARS, DEAD_LETTERS):
-        tables = {topic: route.table for topic, route in warehouse.routes.items() if route.kind is kind}
-        if not tables:
-            continue
-        with cached(check_records(records.where(F.col("topic").isin(*tables)), kind)) as checked:
-            sound = F.col("flaw").isNull()
-            for topic, table in tables.items():
-                table.append_new(checked.where(sound & (F.col("topic") == topic)), RECORD_KEY, "record_ts")
-            warehouse.quarantine.append_new(checked.where(~sound), RECORD_KEY)
+    tables, reached = warehouse.tables(), warehouse.offsets_reached()
+    with cached(_routed(records, warehouse)) as routed:
+        lane, offset = _lane(), F.col("topic_offset")
+        doubtful = offset <= F.from_json(F.lit(json.dumps(reached)), "map<string, bigint>")[lane]
+        day, sent = (F.when(doubtful, value) for value in (F.col("day").cast("string"), F.unix_micros("record_ts")))
+        # There is one summary per topic partition and table, and the calendar bounds its days.
+        summaries = routed.groupBy("table", lane).agg(F.max(offset), F.collect_set(day), F.min(sent), F.max(sent))
+        days, instants = defaultdict(set), defaultdict(list)
+        for number, name, greatest, own_days, *span in summaries.collect():
+            reached[name] = max(greatest, reached.get(name, greatest))
+            days[number].update(own_days)
+            instants[number] += span if own_days else []
+        warehouse.offsets.add(reached)
+
+        def append(number: int) -> None:
+            table, rows = tables[number], routed.where(F.col("table") == number)
+            if days[number]:
+                stored = table.read_span(days[number], "record_ts", min(instants[number]), max(instants[number]))
+                rows = rows.join(stored, list(RECORD_KEY), "left_anti")
+            table.append(rows)
+
+        side_by_side(records.sparkSession, [partial(append, number) for number in days])
 
 
 def start_loader(app: StreamApp, records: DataFrame, warehouse: Warehouse) -> StreamingQuery:
@@ -83,3 +116,23 @@ def start_loader(app: StreamApp, records: DataFrame, warehouse: Warehouse) -> St
         load_records(delivery, warehouse)
 
     return app.for_each_delivery("load", records, load)
+
+
+def _lane() -> Column:
+    return F.concat_ws(" ", "topic", "topic_partition")
+
+
+def _routed(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Each routed record once, decoded, with the number of its `table` and the `day` under which that files it."""
+    tables, routes, decoded = warehouse.tables(), warehouse.routes, []
+    distinct = records.where(F.col("topic").isin(*routes)).select(*TOPIC_RECORD.names).distinct()
+    for kind in (BARS, DEAD_LETTERS):
+        if topics := [topic for topic, route in routes.items() if route.kind is kind]:
+            choices = [(F.col("flaw").isNotNull(), warehouse.quarantine)]
+            choices += [(F.col("topic") == topic, routes[topic].table) for topic in topics]
+            filing = {
+                "table": F.coalesce(*[F.when(chosen, tables.index(table)) for chosen, table in choices]),
+                "day": utc_date(F.coalesce(*[F.when(chosen, F.col(table.time)) for chosen, table in choices])),
+            }
+            decoded.append(check_records(distinct.where(F.col("topic").isin(topics)), kind).withColumns(filing))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), decoded)

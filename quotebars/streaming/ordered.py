@@ -14,7 +14,7 @@ from quotebars.operators.bars import WINDOW_KEY, as_partial_bars, merge_partial_
 from quotebars.operators.lateness import drop_late, is_closed
 from quotebars.operators.snapshots import SERIES_KEY, price_jumps
 from quotebars.schemas import BAR, DOUBLE, INSTANT, INT, LONG, PARTIAL_BAR, PRICES, TEXT, record
-from quotebars.session import cached, checkpoint
+from quotebars.session import Scratch, cached
 from quotebars.settings import MINUTE, Grain
 from quotebars.sources.tables import DayTable
 from quotebars.sources.versioned import Batch, VersionedTable
@@ -45,20 +45,20 @@ def start_strict_bars(app: StreamApp, quotes: DataFrame, target: str, grain: Gra
     just the open bars: a partition's newest quote is always in one, so they hold its clock too.
     """
     output = partition_bar_table(app.spark, target)
-    state = VersionedTable(app.spark, app.path("open_bars"), _OPEN_BAR)
+    state = VersionedTable(app.spark, app.path("open_bars"), _OPEN_BAR, private=True)
     scope = ["topic_partition"]
 
     def advance(delivery: DataFrame, batch: Batch) -> None:
         if state.has_applied(batch):
             return
-        with cached(delivery):
+        with cached(delivery), Scratch(app.spark, "strict_bars") as scratch:
             # Each open bar takes part as one quote that arrived before the whole delivery.
             earlier = state.read().withColumns({"seq": F.lit(LONG_MIN), "record_ts": F.col("latest_ts")})
             parts = as_partial_bars(delivery).unionByName(earlier, allowMissingColumns=True)
-            in_time = drop_late(parts, [grain], scope)
-            bars = checkpoint(merge_partial_bars(in_time, [*WINDOW_KEY, *scope, "closed_by"]))
-        output.append_new(bars.where(is_closed()), ["symbol", "window_start", *scope])
-        state.replace(bars.where(~is_closed()), batch=batch)
+            in_time = drop_late(parts, [grain], scope, scratch)
+            bars = scratch.land(merge_partial_bars(in_time, [*WINDOW_KEY, *scope, "closed_by"]))
+            output.append_new(bars.where(is_closed()), ["symbol", "window_start", *scope])
+            state.replace(bars.where(~is_closed()), batch=batch)
 
     needed = quotes.select("seq", *scope, "record_ts", *SERIES_KEY, *PRICES, "volume", "event_time_ms")
     return app.for_each_delivery("strict_bars", needed, advance)
@@ -67,7 +67,7 @@ def start_strict_bars(app: StreamApp, quotes: DataFrame, target: str, grain: Gra
 def start_jump_alerts(app: StreamApp, quotes: DataFrame, target: str, threshold: float = 0.05) -> StreamingQuery:
     """Append an alert for each close more than `threshold` from the previous one of its symbol and source."""
     output = alert_table(app.spark, target)
-    state = VersionedTable(app.spark, app.path("last_closes"), _LAST_CLOSE)
+    state = VersionedTable(app.spark, app.path("last_closes"), _LAST_CLOSE, private=True)
     newest = [F.max_by(name, "seq").alias(name) for name in _LAST_CLOSE.names if name not in SERIES_KEY]
 
     def advance(delivery: DataFrame, batch: Batch) -> None:

@@ -9,30 +9,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotebars.functions.json_text import to_object
+from quotebars.functions.numbers import LONG_MIN
 from quotebars.functions.text import digest
-from quotebars.session import ship_with_tasks
+from quotebars.functions.times import DAY_SECONDS, MICROS
+from quotebars.session import cached, ship_with_tasks
 from quotebars.sources.topics import Topic
+from quotebars.sources.versioned import Batch
 from quotebars.streaming.app import StreamApp
 from quotebars.streaming.clock import with_clock
+from quotebars.streaming.relay import Relay
 
 ship_with_tasks(__name__)
 
 
-def without_resends(messages: DataFrame, horizon: str = "1 day") -> DataFrame:
-    """One message of each set that agrees in `msg_key`, `raw` and `record_ts`.
+def start_resend_filter(
+    app: StreamApp, messages: DataFrame, topic: Topic, horizon_seconds: int = DAY_SECONDS
+) -> StreamingQuery:
+    """Append to `topic` one message of each set that agrees in `msg_key`, `raw` and `record_ts`.
 
-    Messages are remembered by a digest, for `horizon` of send time; one that arrives later than that is
-    dropped. Streaming deduplication has no step before its shuffle, so each task first thins out its own
-    copies. A sender stuck in a retry loop then cannot swamp the one task that remembers its message.
+    Messages are remembered by a digest, for `horizon_seconds` of send time. The horizon bounds that memory and no more:
+    a message that is older when it arrives is passed on, though it may be a copy of a forgotten one.
+
+    Streaming deduplication has no step before its shuffle, so each task first thins out its own copies. A sender stuck
+    in a retry loop then cannot swamp the one task that remembers its message.
     """
-    marked = messages.withColumn("content", digest(to_object("msg_key", "raw", F.unix_micros("record_ts"))))
+    relay, sent = Relay(app, "resends", topic), F.unix_micros("record_ts")
+    content = digest(to_object("msg_key", "raw", sent))
+
+    def publish(delivery: DataFrame, batch: Batch) -> None:
+        with cached(delivery):
+            so_far = relay.last_note().get("next_horizon", LONG_MIN)
+            (reached,) = delivery.agg(F.greatest(F.max(sent) - horizon_seconds * MICROS, F.lit(so_far))).first()
+            horizon = relay.begin(batch, horizon=so_far, next_horizon=reached)["horizon"]
+            # Spark's watermark never passes this horizon, so it has dropped nothing unseen after it.
+            recent = delivery.where(F.col("filtered") & (sent > horizon)).drop("filtered")
+            old = delivery.where(~F.col("filtered") & (sent <= horizon)).drop("filtered")
+            firsts = old.groupBy(content).agg(F.min_by(F.struct("*"), "seq").alias("message")).select("message.*")
+            relay.publish(recent.union(firsts), identity=content)
+
+    marked = messages.withColumn("content", content)
     thinned = marked.mapInArrow(_first_of_each_content, marked.schema)
-    return with_clock(thinned, "record_ts", horizon).dropDuplicates(["content", "clock"]).select(*messages.columns)
-
-
-def start_resend_filter(app: StreamApp, messages: DataFrame, topic: Topic, horizon: str = "1 day") -> StreamingQuery:
-    """Append each distinct message once to `topic`."""
-    return app.publish("resends", without_resends(messages, horizon), topic)
+    clocked = with_clock(thinned, "record_ts", f"{horizon_seconds} seconds")
+    filtered = clocked.dropDuplicates(["content", "clock"]).select(*messages.columns, F.lit(True).alias("filtered"))
+    return app.for_each_delivery("resends", filtered.union(messages.select("*", F.lit(False))), publish)
 
 
 def _first_of_each_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from quotebars.jobs.polling import accept_watchlists, clock_ticks, poll_feed, poll_once
+from quotebars.jobs.polling import accept_watchlists, clock_ticks, landed_answers, poll_feed, poll_once
 from quotebars.jobs.publishing import publish_responses, skipped_response_table
 from quotebars.operators.feed import check_responses, feed_requests, outages
 from quotebars.schemas import FEED_RESPONSE, WATCHLIST
@@ -128,8 +128,8 @@ def stand_in_site(url, timeout_seconds):
 def test_one_poll_lands_every_answer_and_reports_refused_lists(spark, tmp_path):
     lists = [watchlist(1, "a,slow,down,a"), watchlist(2, " , "), watchlist(3, "b", poll_interval_ms=0)]
     accepted = accept_watchlists(frame(spark, WATCHLIST, lists), str(tmp_path))
-    landed = poll_once(accepted, HttpFeed(get=stand_in_site), str(tmp_path))
-    assert sorted(rows_of(landed, "position", "status", "body")) == [
+    poll_once(accepted, HttpFeed(get=stand_in_site), str(tmp_path))
+    assert sorted(rows_of(landed_answers(spark, str(tmp_path)), "position", "status", "body")) == [
         (1, 200, BODY),
         (2, None, None),
         (3, 503, "\ufffd"),
@@ -149,6 +149,16 @@ def test_each_watchlist_is_polled_at_its_own_interval(spark, tmp_path):
     assert len({seq for seq, _ in published}) == 5
 
 
+def test_a_restarted_poller_publishes_what_had_landed_and_nothing_twice(spark, tmp_path):
+    lists, feed = frame(spark, WATCHLIST, [watchlist(1, "a,b")]), HttpFeed(get=stand_in_site)
+    topic = FolderTopic(f"{tmp_path}/quotes")
+    poll_feed(lists, feed, topic, str(tmp_path), [0, 1_000])
+    assert len(list(tmp_path.glob("responses/day=*/*.parquet"))) == 2
+    poll_once(lists, feed, str(tmp_path))
+    poll_feed(lists, feed, topic, str(tmp_path), [])
+    assert sorted(rows_of(topic.read(spark), "seq")) == sorted(rows_of(landed_answers(spark, tmp_path), "response_id"))
+
+
 def test_clock_ticks_never_share_a_period():
     periods = [tick // 20 for tick in islice(clock_ticks(20), 4)]
     assert periods == sorted(set(periods))
@@ -191,6 +201,14 @@ def test_http_get_refuses_a_body_that_was_cut_off(monkeypatch):
         http_get("https://feed.invalid/30", 10)
 
 
+def test_the_timeout_covers_slow_headers_and_redirects(monkeypatch):
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: time.sleep(3) or Page())
+    started = time.monotonic()
+    with pytest.raises(TimeoutError):
+        http_get("https://feed.invalid/", 0.05)
+    assert time.monotonic() - started < 2
+
+
 def test_http_get_gives_up_on_a_trickle_and_reads_no_local_files(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: EndlessPage())
     with pytest.raises(TimeoutError):

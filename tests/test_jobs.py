@@ -1,6 +1,7 @@
 """Batch jobs: what they write, and that repeating them is safe."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +113,27 @@ def test_republished_bars_are_plain_json_keyed_by_symbol(spark, tmp_path):
     assert list(json.loads(raw)) == STORED_BAR.names and seq != other_seq
 
 
+@pytest.mark.parametrize("shape", ["equal", "every eighth large", "wild"])
+def test_balanced_publishing_spreads_bytes_and_stretches_whatever_the_keys(spark, tmp_path, shape):
+    dice = random.Random(1)
+    sizes = {
+        "equal": [0] * 3_000,
+        "every eighth large": [900 if n % 8 == 0 else 3 for n in range(3_000)],
+        "wild": [int(dice.paretovariate(0.7)) % 200_000 for _ in range(3_000)],
+    }[shape]
+    rows = [{"seq": 7 * n - 99, "raw": "x" * size or None, "record_ts": at("10:00:00")} for n, size in enumerate(sizes)]
+    topic = FolderTopic(str(tmp_path))
+    publishing.publish_balanced(frame(spark, MESSAGE, dice.sample(rows, len(rows))), topic, 8)
+    published = topic.read(spark, publishing.PLACED_MESSAGE)
+    placed = sorted(rows_of(published, "seq", "raw", "topic_partition", "topic_offset"))
+    assert [row[:2] for row in placed] == [(row["seq"], row["raw"]) for row in rows]
+    for partition in range(8):
+        own = [(len(raw or ""), offset) for _, raw, chosen, offset in placed if chosen == partition]
+        assert [offset for _, offset in own] == list(range(len(own)))
+        assert sum(size for size, _ in own) <= max(sizes) + 1.2 * sum(sizes) / 8
+    assert all(len({row[2] for row in placed[start : start + 960]}) == 8 for start in range(0, 2_000, 50))
+
+
 def test_each_distinct_dead_letter_is_recovered_or_stays_unchanged(spark, tmp_path):
     sound, refused = message(tick(1))["raw"], message(tick(1, volume=-1))["raw"]
     raws = [f"INFO {sound}", f"\ufeff{sound}", f"[{sound}]", f"INFO {refused}", "no brace", None]

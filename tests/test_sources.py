@@ -3,6 +3,8 @@
 import gzip
 import os
 import random
+from collections import defaultdict
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
@@ -11,13 +13,15 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from quotebars.jobs.maintenance import archive_records, read_archive
+from quotebars.operators.bars import minute_bars
+from quotebars.operators.quotes import check_messages
 from quotebars.plans.maintenance import topic_scan
 from quotebars.schemas import LINE_FILE, MESSAGE, STORED_BAR, TEXT_RECORD, TOPIC_RECORD
 from quotebars.session import configured, new_folder
 from quotebars.sources import topics
 from quotebars.sources.dataset import read_table
 from quotebars.sources.folders import Folder
-from quotebars.sources.lines import read_lines
+from quotebars.sources.lines import open_lines
 from quotebars.sources.stored import read_stored
 from quotebars.sources.tables import DayTable, JdbcTable
 from quotebars.sources.versioned import Batch, VersionedTable, by_day
@@ -30,6 +34,11 @@ KAFKA_ROW = (
 )
 
 
+def lines_in(spark, folder, *columns, listed=None):
+    with open_lines(spark, str(folder), listed and frame(spark, LINE_FILE, listed)) as lines:
+        return sorted(rows_of(lines, *columns))
+
+
 def plain_lines(files):
     rows, seq = [], 0
     for name, content in files.items():
@@ -53,8 +62,7 @@ def test_lines_are_numbered_in_order_however_files_are_split(spark, tmp_path, sp
         (tmp_path / name).write_bytes(content.encode())
         os.utime(tmp_path / name, (0, at("10:00:00").timestamp() + second))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        lines = read_lines(spark, str(tmp_path))
-    rows = sorted(rows_of(lines))
+        rows = lines_in(spark, tmp_path)
     assert [row[:4] for row in rows] == plain_lines(files)
     assert (rows[0][4], rows[-1][4]) == (at("10:00:00"), at("10:00:04"))
 
@@ -62,7 +70,7 @@ def test_lines_are_numbered_in_order_however_files_are_split(spark, tmp_path, sp
 def test_compressed_and_malformed_files_are_read(spark, tmp_path):
     (tmp_path / "a.txt.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
     (tmp_path / "b.txt").write_bytes(b"bad \xff byte\n")
-    assert sorted(rows_of(read_lines(spark, str(tmp_path)), "raw")) == [("bad \ufffd byte",), ("one",), ("two",)]
+    assert lines_in(spark, tmp_path, "raw") == [("bad \ufffd byte",), ("one",), ("two",)]
 
 
 def test_a_delivery_list_sets_order_and_time_and_must_be_complete(spark, tmp_path):
@@ -72,13 +80,34 @@ def test_a_delivery_list_sets_order_and_time_and_must_be_complete(spark, tmp_pat
     ]
     for name in "ab":
         (tmp_path / name).write_text(name)
-    lines = read_lines(spark, str(tmp_path), frame(spark, LINE_FILE, listed))
-    assert sorted(rows_of(lines, "seq", "raw", "record_ts")) == [
+    assert lines_in(spark, tmp_path, "seq", "raw", "record_ts", listed=listed) == [
         (1, "b", at("09:00:00")),
         (2, "a", at("08:00:00.000001")),
     ]
     with pytest.raises(PySparkException, match="do not list b"):
-        read_lines(spark, str(tmp_path), frame(spark, LINE_FILE, listed[:1])).collect()
+        lines_in(spark, tmp_path, listed=listed[:1])
+    with pytest.raises(FileNotFoundError, match="list c"):
+        lines_in(spark, tmp_path, listed=[*listed, {**listed[0], "file_name": "c"}])
+
+
+def test_files_of_equal_name_in_subfolders_are_each_read_once(spark, tmp_path):
+    files = {"day=1/q.txt": "a\nb\n", "day=2/q.txt": "a\nc\nd\n", "q.txt": "e", "sub/deeper/c.txt": "f"}
+    folder = tmp_path / "in [1]"
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(content)
+        os.utime(folder / name, (1, 1))
+    assert lines_in(spark, folder, "seq", "file_name", "line_number", "raw") == plain_lines(files)
+    assert lines_in(spark, folder / "q.txt", "file_name", "raw") == [("q.txt", "e")]
+
+
+@pytest.mark.parametrize("name", ["_a.txt", ".b.txt", "sub/_c.txt"])
+def test_data_that_spark_would_hide_is_refused_by_name(spark, tmp_path, name):
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "_SUCCESS").touch()
+    (tmp_path / name).write_text("a line")
+    with pytest.raises(ValueError, match=f"move [^,]*/{name}$"):
+        lines_in(spark, tmp_path)
 
 
 def as_plain_text(records):
@@ -105,16 +134,38 @@ def test_the_topic_scan_is_lossless_on_the_sample_data(spark, data_dir):
     assert_same_rows(rows_of(topic_scan(spark, data_dir)), as_plain_text(read_table(spark, data_dir, "topic_records")))
 
 
-def test_kafka_rows_carry_seq_in_a_header_or_fall_back_to_offsets(spark):
-    (sent,) = topics.messages_to_kafka(frame(spark, MESSAGE, [message(tick(-7), raw="é")])).collect()
-    place = {"topic": "t", "partition": 3, "timestamp": at("10:00:00")}
-    own = {"key": sent.key.encode(), "value": sent.value.encode(), "headers": [sent.headers[0].asDict()]}
-    rows = frame(spark, KAFKA_ROW, [{**place, "offset": 1, **own}, {**place, "offset": 2}, {**place, "offset": 3}])
+def as_received(sent):
+    """The rows that a broker would hand back for `sent`, each partition numbered in the order of sending."""
+    offsets = defaultdict(count)
+    return [
+        {
+            **{"key": (row.key or "").encode(), "value": row.value.encode(), "headers": [row.headers[0].asDict()]},
+            **{"topic": "t", "partition": row.partition, "offset": next(offsets[row.partition])},
+            "timestamp": at("10:00:00"),
+        }
+        for row in sent.collect()
+    ]
+
+
+def test_kafka_messages_spread_by_symbol_whatever_their_key_and_keep_their_order(spark):
+    ticks = [tick(seq, symbol=f"{'sS'[seq % 2]}{seq % 41}") for seq in random.Random(1).sample(range(400), 400)]
+    messages = [message(quote, msg_key="") for quote in ticks]
+    received = as_received(topics.messages_to_kafka(frame(spark, MESSAGE, messages), 8))
+    bars = minute_bars(check_messages(topics.messages_from_kafka(frame(spark, KAFKA_ROW, received))))
+    assert sorted(rows_of(bars, "open", "close")) == [(first, range(first, 400, 41)[-1]) for first in range(41)]
+    plain = topics.messages_to_kafka(frame(spark, MESSAGE, [{**row, "raw": "no JSON"} for row in messages]), 8)
+    assert {row["partition"] for row in received} == {row.partition for row in plain.collect()} == set(range(8))
 
-    first, second, third = rows_of(topics.messages_from_kafka(rows))
-    assert first == (-7, 3, "key", "é", at("10:00:00"))
-    assert second[0] < third[0]
-    assert rows_of(topics.records_from_kafka(rows))[0] == ("t", 3, 1, at("10:00:00"), b"key", "é".encode())
+
+def test_all_producers_of_a_kafka_topic_share_one_order(spark):
+    (own,) = as_received(topics.messages_to_kafka(frame(spark, MESSAGE, [message(tick(2), seq=18 * 10**17)]), 1))
+    foreign = [{**own, "offset": n, "value": message(tick(n))["raw"].encode(), "headers": None} for n in (1, 3)]
+    rows = frame(spark, KAFKA_ROW, [{**own, "offset": 2}, *foreign])
+    assert rows_of(minute_bars(check_messages(topics.messages_from_kafka(rows))), "open", "close") == [(1, 3)]
+    assert rows_of(topics.records_from_kafka(rows))[0] == ("t", 0, 2, at("10:00:00"), b"key", own["value"])
+    assert rows_of(topics.messages_from_kafka(rows.limit(1), "header"), "seq", "msg_key") == [(18 * 10**17, "key")]
+    with pytest.raises(PySparkException, match="no seq header"):
+        topics.messages_from_kafka(rows, "header").collect()
 
 
 def test_an_address_names_a_kafka_topic_or_a_folder(spark):
@@ -122,6 +173,8 @@ def test_an_address_names_a_kafka_topic_or_a_folder(spark):
     shared = {"kafka.bootstrap.servers": "a.invalid:9092,b.invalid:9092", "kafka.client.id": "me"}
     assert kafka.write_options() == {**shared, "topic": "quotes"}
     assert kafka.read_options(spark).items() >= {**shared, "subscribe": "quotes"}.items()
+    tuned = topics.open_topic("kafka://a.invalid/quotes?partitions=8&order=header")
+    assert (tuned.name, tuned.partitions, tuned.order) == ("quotes", 8, "header")
     assert topics.open_topic("/topics/quotes/").name == "quotes"
     with pytest.raises(ValueError, match="kafka://brokers/topic"):
         topics.open_topic("kafka://a.invalid:9092")
@@ -152,10 +205,33 @@ def test_a_day_table_reads_single_days_and_adds_only_new_keys(spark, tmp_path):
     assert symbols(read_stored(spark, table.path, STORED_BAR, latest_only=True)) == "BC"
 
 
-def test_a_database_table_appends_only_rows_that_it_lacks(spark, monkeypatch):
-    # No database runs here; stand-ins take the place of Spark's JDBC reader and writer.
+@pytest.fixture
+def database_reads(spark, monkeypatch):
+    """The options of each read. No database runs here; a stand-in takes the place of Spark's JDBC reader."""
+    reads = []
+
+    def load(reader, **options):
+        reads.append(options)
+        span = two_days(spark).agg(F.min("window_start").alias("earliest"), F.max("window_start").alias("latest"))
+        return span if "MIN(window_start)" in options["dbtable"] else two_days(spark)
+
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    return reads
+
+
+def test_a_database_table_is_read_in_ranges_of_time(spark, database_reads):
+    table = JdbcTable(spark, "bars", STORED_BAR, "window_start", {"url": "jdbc:none://db.invalid"})
+    with configured(spark, {"spark.sql.session.timeZone": "UTC"}):
+        assert [symbols(table.read()), symbols(table.read_latest_day())] == ["AB", "B"]
+    names = ("partitionColumn", "lowerBound", "upperBound", "numPartitions")
+    assert [[options[name] for name in names] for options in database_reads[1::2]] == [
+        ["window_start", f"2024-01-0{day} 00:00:00", "2024-01-03 00:00:00", spark.sparkContext.defaultParallelism]
+        for day in (1, 2)
+    ]
+
+
+def test_a_database_table_appends_only_rows_that_it_lacks(spark, database_reads, monkeypatch):
     saved = []
-    monkeypatch.setattr(DataFrameReader, "load", lambda reader: two_days(spark))
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer: saved.append(symbols(writer._df)))
     table = JdbcTable(spark, "bars", STORED_BAR, "window_start", {"url": "jdbc:none://db.invalid"})
     assert [symbols(table.read(days)) for days in (None, ["2024-01-02"], [])] == ["AB", "B", ""]

@@ -1,29 +1,36 @@
 """Streams that get their input in several deliveries, with a stop and restart after each."""
 
 import json
+import os
 import random
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotebars.jobs.publishing import LINE_MESSAGE, republish_bars
 from quotebars.operators.bars import build_bars
 from quotebars.operators.payloads import decode_quotes
 from quotebars.operators.quotes import clean_quotes
 from quotebars.plans.sql import load_sql
 from quotebars.schemas import BAR, MESSAGE, TICK, TOPIC_RECORD
 from quotebars.settings import DAY, MINUTE, Grain
+from quotebars.sources.folders import Journal
 from quotebars.sources.tables import DayTable
 from quotebars.sources.topics import FolderTopic
 from quotebars.sources.versioned import VersionedTable
 from quotebars.streaming import boards, live_tables, ordered
-from quotebars.streaming.aggregator import final_bars, start_aggregator
+from quotebars.streaming.aggregator import QuoteClock, final_bars, start_aggregator
 from quotebars.streaming.app import StreamApp, await_all
-from quotebars.streaming.loader import open_warehouse, start_loader
+from quotebars.streaming.lines import start_line_publisher
+from quotebars.streaming.loader import load_records, open_warehouse, start_loader
 from quotebars.streaming.resends import start_resend_filter
 from quotebars.streaming.sessions import start_sessions
-from tests.builders import EPOCH, NOW, at, bar, frame, message, quotes_of, tick, topic_record
+from tests.builders import EPOCH, NOW, at, bar, bars_of, frame, message, quotes_of, tick, topic_record
 from tests.compare import assert_matches_sql, rows_of
 from tests.odd_data import odd_tables, write_tables
 
@@ -76,17 +83,22 @@ def deliver_with_crashes(inbox, rows, start):
         await_all(start())
 
 
+def folder_of(app):
+    return Path(urlsplit(app.path("")).path)
+
+
 def in_arrival_order(rows):
     return sorted(rows, key=lambda row: row["seq"])
 
 
 class Aggregator:
-    def __init__(self, app, folder):
-        self.app, self.inbox = app, Inbox(app.spark, folder / "in", MESSAGE)
+    def __init__(self, app, folder, quote_clock=None):
+        self.app, self.inbox, self.quote_clock = app, Inbox(app.spark, folder / "in", MESSAGE), quote_clock
         self.minute, self.daily, self.dead = (FolderTopic(f"{folder}/{name}") for name in ("1m", "1d", "dead"))
 
     def start(self):
-        return start_aggregator(self.app, self.inbox.stream(), {MINUTE: self.minute, DAY: self.daily}, self.dead)
+        bar_topics = {MINUTE: self.minute, DAY: self.daily}
+        return start_aggregator(self.app, self.inbox.stream(), bar_topics, self.dead, self.quote_clock)
 
     def run(self, *messages):
         if messages:
@@ -120,6 +132,50 @@ def test_the_aggregator_emits_each_bar_once_across_restarts(app, tmp_path):
     assert {key for key, _ in job.payloads(job.minute)} == {"A"}
     ((key, letter),) = job.payloads(job.dead)
     assert (key, letter["error"], sorted(letter)) == ("sender", "empty_payload", ["error", "ingest_ts"])
+    assert [entry.name for entry in folder_of(app).iterdir()] == ["progress"]
+
+
+def test_on_the_quote_clock_a_future_dated_quote_is_set_aside_and_closes_nothing(app, tmp_path):
+    future = FolderTopic(f"{tmp_path}/future")
+    job, sent = Aggregator(app, tmp_path, QuoteClock(future)), at("10:01:00")
+
+    def run(*ticks):
+        job.run(*[message(quote, record_ts=sent) for quote in ticks])
+
+    run(tick(1, "10:00:30"), tick(2, "10:02:01"), tick(3, at("10:00:00", 900)))
+    assert job.bars(job.minute) == []
+    run(tick(4, "10:00:10"), tick(5, "10:02:00"))
+    run(tick(6, "10:00:20"))
+    assert (job.bars(job.minute), job.bars(job.daily)) == ([("2024-01-02T10:00:00Z", 1, 4, 2)], [])
+    aside = [(quote["seq"], quote["clock"]) for _, quote in job.payloads(future)]
+    assert aside == [(2, "2024-01-02T10:02:01Z"), (3, "2026-06-18T10:00:00Z")]
+
+
+def test_a_watched_folder_is_published_once_across_stops_and_crashes(spark, app, tmp_path):
+    folder, topic = tmp_path / "in", FolderTopic(f"{tmp_path}/out")
+    arrivals = [("q.txt", "a\n\nb\n", False), ("old [1]/q.txt", "a\n\nb\n", True)]
+    for age, (name, content, crash_after) in enumerate(arrivals):
+        (folder / name).parent.mkdir()
+        (folder / name).write_text(content)
+        os.utime(folder / name, (0, 10**9 - age * 10**8))
+        with crashing(FolderTopic, "publish", crash_after):
+            await_all(start_line_publisher(app, str(folder), topic))
+        await_all(start_line_publisher(app, str(folder), topic))
+    (folder / ".upload").write_text("half a li")
+    with pytest.raises(ValueError, match="upload"):
+        start_line_publisher(app, str(folder), topic)
+    await_all(start_line_publisher(app, str(folder), topic, skip_hidden=True))
+    published = sorted(rows_of(topic.read(spark, LINE_MESSAGE), "seq", "file_name", "line_number", "raw"))
+    assert [row[1:] for row in published] == [(name, *line) for name, *_ in arrivals for line in ((1, "a"), (3, "b"))]
+
+
+def test_a_backlog_can_be_cut_into_deliveries(spark, app, tmp_path):
+    inbox, sizes = Inbox(spark, tmp_path / "in", MESSAGE), []
+    for seq in range(3):
+        inbox.deliver([message(tick(seq))])
+    backlog = FolderTopic(inbox.path, files_per_delivery=2).stream(spark)
+    await_all(app.for_each_delivery("sizes", backlog, lambda delivery, _: sizes.append(delivery.count())))
+    assert sizes == [2, 1]
 
 
 def test_the_aggregator_can_run_continuously(app, tmp_path):
@@ -190,6 +246,43 @@ def test_the_loader_routes_quarantines_and_ignores_replays(spark, app, tmp_path)
     ]
 
 
+def test_new_offsets_are_loaded_without_opening_old_files(spark, tmp_path):
+    def load(*offsets):
+        records = [topic_record(offset, bar("A", "10:00:00")) for offset in offsets]
+        load_records(frame(spark, TOPIC_RECORD, records), open_warehouse(spark, str(tmp_path)))
+
+    load(1, 2)
+    (old_file,) = tmp_path.glob("eod_agg_1m/*/*.parquet")
+    content = old_file.read_bytes()
+    # The file is spoilt on purpose, so that opening it would fail.
+    old_file.write_bytes(b"spoilt")
+    load(3, 4)
+    old_file.write_bytes(content)
+    load(2, 4, 5)
+    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/eod_agg_1m"), "topic_offset")) == [(n,) for n in range(1, 6)]
+
+
+def test_a_loader_without_notes_asks_the_tables_how_far_they_reach(spark, tmp_path):
+    records = frame(spark, TOPIC_RECORD, [topic_record(1, bar("A", "10:00:00")), topic_record(2, None)])
+    warehouse = open_warehouse(spark, str(tmp_path))
+    load_records(records, warehouse)
+    load_records(records, replace(warehouse, offsets=Journal(spark, f"{tmp_path}/other notes")))
+    assert [table.read().count() for table in warehouse.tables()] == [1, 1, 0, 0]
+
+
+def test_twenty_deliveries_leave_no_scratch_folder_and_one_state(spark, app, tmp_path):
+    inbox, target = Inbox(spark, tmp_path / "in", TICK), f"{tmp_path}/out"
+    for seq in range(20):
+        inbox.deliver([tick(seq, f"10:{seq:02}:00")])
+    quotes = clean_quotes(spark.readStream.schema(TICK).option("maxFilesPerTrigger", 1).parquet(inbox.path), NOW)
+    shared = folder_of(app).parents[1]
+    before = {*shared.glob("rdd-*"), *shared.glob("quotebars/*")}
+    await_all(ordered.start_strict_bars(app, quotes, target))
+    assert {*shared.glob("rdd-*"), *shared.glob("quotebars/*")} - before == {folder_of(app)}
+    assert [len(list(folder_of(app).glob(f"open_bars/{name}"))) for name in ("data/*", "manifests/*.json")] == [1, 1]
+    assert ordered.partition_bar_table(spark, target).read().count() == 18
+
+
 def test_strict_bars_do_not_depend_on_deliveries_or_crashes(spark, app, tmp_path, whole):
     inbox, target = Inbox(spark, tmp_path / "in", TICK), f"{tmp_path}/out"
     quotes = clean_quotes(inbox.stream(), NOW)
@@ -248,6 +341,27 @@ def test_boards_start_afresh_on_a_later_day_and_never_go_back(spark, app, tmp_pa
     assert shown == [("A",), ("B",), ("B",)]
 
 
+def test_a_republished_correction_wins_on_the_board(spark, app, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/eod-agg-1m")
+    versions = [bar("A", "10:00:00", 110, open=100.0, ingest_ts=at("11:00:00")), bar("A", "10:00:00", 90, open=100.0)]
+    for _ in range(2):
+        republish_bars(bars_of(spark, versions), topic)
+    await_all(boards.start_boards(app, topic.stream_records(spark), f"{tmp_path}/out"))
+    assert rows_of(boards.board_table(spark, f"{tmp_path}/out").read(), "pct_change") == [(10.0,)]
+    assert len(set(rows_of(topic.read(spark), "seq"))) == 4
+
+
+def test_an_unseen_message_beyond_the_horizon_is_passed_on_once(spark, app, tmp_path):
+    inbox, topic = Inbox(spark, tmp_path / "in", MESSAGE), FolderTopic(f"{tmp_path}/out")
+    inbox.deliver([message(tick(1, "12:00:00"))])
+    await_all(start_resend_filter(app, inbox.stream(), topic, horizon_seconds=3_600))
+    inbox.deliver([message(tick(seq, sent)) for seq, sent in enumerate(["08:00:00", "11:00:00", "11:00:01"], 2)] * 2)
+    with crashing(FolderTopic, "publish", after=True):
+        await_all(start_resend_filter(app, inbox.stream(), topic, horizon_seconds=3_600))
+    await_all(start_resend_filter(app, inbox.stream(), topic, horizon_seconds=3_600))
+    assert sorted(rows_of(topic.read(spark), "seq")) == [(1,), (2,), (3,), (4,)]
+
+
 def test_resends_are_recognised_across_a_stop_and_forgotten_after_the_horizon(spark, app, tmp_path):
     inbox, topic = Inbox(spark, tmp_path / "in", MESSAGE), FolderTopic(f"{tmp_path}/out")
     contents = [(None, None), ("", None), (None, ""), ("a", "b"), ("ab", ""), ("A", "b")]
@@ -256,7 +370,7 @@ def test_resends_are_recognised_across_a_stop_and_forgotten_after_the_horizon(sp
     copies_that_reached_the_state = []
     for delivery in (originals * 40, [*originals, later]):
         inbox.deliver([{**row, "seq": seq} for seq, row in enumerate(delivery)])
-        query = start_resend_filter(app, inbox.stream(), topic, horizon="1 hour")
+        query = start_resend_filter(app, inbox.stream(), topic, horizon_seconds=3_600)
         await_all(query)
         (state,) = query.recentProgress[0].stateOperators
         copies_that_reached_the_state.append(state.customMetrics["numDroppedDuplicateRows"])

@@ -10,11 +10,14 @@ The model is nothing but n-gram count tables, partitioned into shards by hash, a
 
 However frequent an n-gram is, it reaches its shard once per chunk, so no shard is hot. The rows that go from one chunk
 to one shard travel as one compressed, sorted column, at about five bytes each. An n-gram is known by a 56-bit hash.
+
+With very many shards those columns would become too short to pay. They then travel in several hops: first to one of a
+few coarse shards, where the columns of many chunks are merged and cut finer. The counts return the same way.
 """
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,24 +27,37 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotebars.llm.tables import materialize
+from quotebars.llm.tables import Workspace, materialize
 from quotebars.llm.text import in_groups, ngram_hashes, rows_in, word_hashes
 
 _HASH_BITS = 56
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _CHUNK = "chunk bigint, n_words bigint, doc_ids array<bigint>, lengths binary, vocabulary binary, codes binary"
 _NGRAMS = "n bigint, shard bigint, chunk bigint, ngrams binary, counts binary"
+_ANSWER = "n bigint, shard bigint, chunk bigint, counts binary"
 _SCORE = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unknown bigint, log_score double"
 
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """The longest n-gram and the factor per backoff. The two sizes bound a task's memory and change no score."""
+    """The longest n-gram and the factor per backoff.
+
+    The sizes change no score. Two bound a task's memory, and `fan_out` the number of shards that a task sends to.
+    """
 
     order: int = 3
     backoff: float = 0.4
     chunk_words: int = 1_000_000
     shard_ngrams: int = 2_000_000
+    fan_out: int = 4_096
+
+    def __post_init__(self) -> None:
+        if self.order < 1 or self.fan_out < 2:
+            raise ValueError("the order must be at least 1 and the fan-out at least 2")
+
+    def hops(self, n_shards: int) -> list[int]:
+        """The number of shards after each hop on the way to `n_shards`."""
+        return [n_shards] if n_shards <= self.fan_out else [*self.hops(math.ceil(n_shards / self.fan_out)), n_shards]
 
 
 @dataclass(frozen=True)
@@ -67,34 +83,32 @@ def score_corpus(docs: DataFrame, model: BackoffModel = BackoffModel()) -> DataF
     copies predict it. Other columns are ignored.
     """
     chunks, n_words, n_shards = _chunks(docs, model)
-    found = _joined_with_counts(_distinct_ngrams(chunks, n_shards, model))
+    hops = model.hops(n_shards)
+    found = _joined_with_counts(_distinct_ngrams(chunks, hops[0], model), hops)
     return _summed_per_document(chunks, found, n_words, model, leave_own_out=True)
 
 
 def count_ngrams(corpus: DataFrame, model: BackoffModel = BackoffModel()) -> NgramCounts:
     """The count tables of all of `corpus(doc_id, text)`, for `score_documents`."""
     chunks, n_words, n_shards = _chunks(corpus, model)
-
-    def summed(rows: pa.Table) -> pa.Table:
-        ngrams, places = np.unique(np.concatenate(_ngram_columns(rows)), return_inverse=True)
-        counts = np.bincount(places, np.concatenate([_unpack(packed) for packed in rows["counts"].to_pylist()]))
-        return pa.table(_by_shard(rows["n"][0].as_py(), None, ngrams, counts, n_shards))
-
-    table = _distinct_ngrams(chunks, n_shards, model).groupBy("n", "shard").applyInArrow(summed, _NGRAMS)
+    hops = model.hops(n_shards)
+    table = _distinct_ngrams(chunks, hops[0], model)
+    for reached, finer in zip(hops, [*hops[1:], n_shards], strict=True):
+        table = _merged(_in_bundles(table, reached, n_shards), finer)
     return NgramCounts(materialize(table, "ngram-counts"), n_words, n_shards, model)
 
 
 def score_documents(docs: DataFrame, counts: NgramCounts) -> DataFrame:
     """Like `score_corpus`, but by the counts of another corpus, with nothing left out."""
     chunks, _, n_shards = _chunks(docs, counts.model)
-    n_shards = max(n_shards, counts.n_shards)
+    hops = counts.model.hops(max(n_shards, counts.n_shards))
 
     def resharded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for n, _, _, ngrams, totals in rows_in(batches):
-            yield _by_shard(n, None, np.cumsum(_unpack(ngrams)), _unpack(totals), n_shards)
+            yield _by_shard(n, None, np.cumsum(_unpack(ngrams)), _unpack(totals), hops[0])
 
-    asked = _distinct_ngrams(chunks, n_shards, counts.model).withColumn("counts", F.lit(None))
-    found = _joined_with_counts(counts.table.mapInArrow(resharded, _NGRAMS).unionByName(asked))
+    asked = _distinct_ngrams(chunks, hops[0], counts.model).withColumn("counts", F.lit(None))
+    found = _joined_with_counts(counts.table.mapInArrow(resharded, _NGRAMS).unionByName(asked), hops)
     return _summed_per_document(chunks, found, counts.n_words, counts.model, leave_own_out=False)
 
 
@@ -134,22 +148,41 @@ def _distinct_ngrams(chunks: DataFrame, n_shards: int, model: BackoffModel) -> D
     return chunks.mapInArrow(exploded, _NGRAMS)
 
 
-def _joined_with_counts(ngrams: DataFrame) -> DataFrame:
-    """For each row that names a chunk, its n-grams' counts summed over all rows of the shard that carry counts."""
+def _joined_with_counts(ngrams: DataFrame, hops: Sequence[int]) -> DataFrame:
+    """For each row that names a chunk, its n-grams' counts summed over all rows that carry counts."""
 
     def joined(rows: pa.Table) -> pa.Table:
-        columns = _ngram_columns(rows)
-        given = [
-            _unpack(packed) if packed else np.zeros_like(column)
-            for column, packed in zip(columns, rows["counts"].to_pylist(), strict=True)
-        ]
-        _, places = np.unique(np.concatenate(columns), return_inverse=True)
-        totals = np.bincount(places, np.concatenate(given))[places]
-        answers = np.split(totals, np.cumsum([len(column) for column in columns[:-1]], dtype=int))
-        return rows.select(["n", "shard", "chunk"]).append_column("counts", pa.array(map(_pack, answers))).drop_null()
+        _, counts, places = _count_table(rows)
+        return _answers(rows, counts, places)
+
+    def handed_back(rows: pa.Table, found: pa.Table) -> pa.Table:
+        *_, places = _count_table(rows)
+        counts = np.concatenate([_unpack(packed) for packed in found.sort_by("shard")["counts"].to_pylist()])
+        return _answers(rows, counts, places)
 
-    found = ngrams.groupBy("n", "shard").applyInArrow(joined, "n bigint, shard bigint, chunk bigint, counts binary")
-    return materialize(found, "ngram-totals")
+    if len(hops) == 1:
+        return materialize(ngrams.groupBy("n", "shard").applyInArrow(joined, _ANSWER), "ngram-totals")
+    with Workspace(ngrams.sparkSession, "ngram-bundles") as workspace:
+        bundled = workspace.land(_in_bundles(ngrams, hops[0], hops[-1]))
+        further = _joined_with_counts(_merged(bundled, hops[1]), hops[1:])
+        returned = bundled.groupBy("n", "bundle").cogroup(further.groupBy("n", "chunk"))
+        return materialize(returned.applyInArrow(handed_back, _ANSWER), "ngram-totals")
+
+
+def _in_bundles(ngrams: DataFrame, n_shards: int, final_shards: int) -> DataFrame:
+    """Deal the rows of each coarse shard into bundles of about the size of a final shard."""
+    share = F.pmod(F.xxhash64("chunk", "ngrams"), math.ceil(final_shards / n_shards))
+    return ngrams.withColumn("bundle", share * n_shards + F.col("shard"))
+
+
+def _merged(bundled: DataFrame, n_shards: int) -> DataFrame:
+    """Each bundle summed and cut into `n_shards` shards, as if it were one chunk."""
+
+    def merged(rows: pa.Table) -> pa.Table:
+        ngrams, counts, _ = _count_table(rows)
+        return pa.table(_by_shard(rows["n"][0].as_py(), rows["bundle"][0].as_py(), ngrams, counts, n_shards))
+
+    return bundled.groupBy("n", "bundle").applyInArrow(merged, _NGRAMS)
 
 
 def _summed_per_document(
@@ -240,8 +273,21 @@ def _by_shard(n: int, chunk: int | None, ngrams: np.ndarray, counts: np.ndarray,
     )
 
 
-def _ngram_columns(rows: pa.Table) -> list[np.ndarray]:
-    return [np.cumsum(_unpack(packed)) for packed in rows["ngrams"].to_pylist()]
+def _count_table(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct n-grams of some rows, their summed counts, and where each row's own lie among them."""
+    columns = [np.cumsum(_unpack(packed)) for packed in rows["ngrams"].to_pylist()]
+    given = [
+        _unpack(packed) if packed else np.zeros_like(column)
+        for column, packed in zip(columns, rows["counts"].to_pylist(), strict=True)
+    ]
+    ngrams, places = np.unique(np.concatenate(columns), return_inverse=True)
+    ends = np.cumsum([len(column) for column in columns])
+    return ngrams, np.bincount(places, np.concatenate(given)), np.split(places, ends[:-1])
+
+
+def _answers(rows: pa.Table, counts: np.ndarray, places: Sequence[np.ndarray]) -> pa.Table:
+    packed = pa.array([_pack(counts[own]) for own in places])
+    return rows.select(["n", "shard", "chunk"]).append_column("counts", packed).drop_null()
 
 
 def _pack(numbers: np.ndarray) -> bytes:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotebars.session import configured, land
+from quotebars.session import Scratch, configured
 
 CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -23,10 +23,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(CORPUS_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+class Workspace(Scratch):
+    """A scratch folder that compresses its tables well and frees the shuffle files behind each as it is written."""
+
+    def land(self, rows: DataFrame) -> DataFrame:
+        with configured(rows.sparkSession, _SPARE_DISK):
+            return super().land(rows)
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Write `rows` to the shared folder, where they outlive any executor, and free the shuffle files behind them."""
-    with configured(rows.sparkSession, _SPARE_DISK):
-        return land(rows, name)
+    """Write `rows` to the shared folder, where they outlive any executor and stay until the application ends."""
+    return Workspace(rows.sparkSession, name).land(rows)
 
 
 def training_sample(rows: DataFrame, key: Column, max_rows: int) -> DataFrame:

@@ -44,10 +44,11 @@ def test_the_scores_match_their_sql(spark, data_dir):
     assert_same_table(backoff_scores(spark, data_dir).toArrow(), expected)
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_many_chunks_and_shards_give_the_plain_scores(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 4), (3, 2), (5, 100)])
+def test_many_chunks_shards_and_hops_give_the_plain_scores(spark, order, fan_out):
     texts = [prose(seed % 37, seed * 5 % 90, vocabulary=12) for seed in range(40)] + ["rare words " * 30, None, "a"]
-    scores = score_corpus(documents(spark, texts), BackoffModel(order, chunk_words=150, shard_ngrams=200))
+    model = BackoffModel(order, chunk_words=150, shard_ngrams=250, fan_out=fan_out)
+    scores = score_corpus(documents(spark, texts), model)
     others = [counts_of(texts[:at] + texts[at + 1 :], order) for at in range(len(texts))]
     expected = [(at, plain_score(text, others[at], order)) for at, text in enumerate(texts)]
     assert_same_rows(rows_of(scores, "doc_id", "log_score"), expected)
@@ -56,7 +57,7 @@ def test_many_chunks_and_shards_give_the_plain_scores(spark, order):
 def test_documents_are_scored_by_another_corpus(spark):
     corpus = [prose(seed, 80, vocabulary=15) for seed in range(10)]
     texts = [corpus[0], prose(77, 2_000, vocabulary=30), ""]
-    counts = count_ngrams(documents(spark, corpus), BackoffModel(chunk_words=200, shard_ngrams=300))
+    counts = count_ngrams(documents(spark, corpus), BackoffModel(chunk_words=200, shard_ngrams=300, fan_out=2))
     expected = [(at, plain_score(text, counts_of(corpus, 3), 3)) for at, text in enumerate(texts)]
     assert_same_rows(rows_of(score_documents(documents(spark, texts), counts), "doc_id", "log_score"), expected)
 

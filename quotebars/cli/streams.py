@@ -35,10 +35,10 @@ def filter_resends(spark: SparkSession, args: Namespace) -> None:
 
 def aggregate(spark: SparkSession, args: Namespace) -> None:
     """Turn a message topic into final minute bars, daily bars and dead letters."""
-    messages, dead_letters = topic_at(args.topic, args).stream(spark), topic_at(args.dead_letters, args)
-    bar_topics = {MINUTE: topic_at(args.minute, args), DAY: topic_at(args.daily, args)}
     if (args.clock == "quote") != bool(args.future):
         raise ValueError("--clock quote and --future go together")
+    messages, dead_letters = topic_at(args.topic, args).stream(spark), topic_at(args.dead_letters, args)
+    bar_topics = {MINUTE: topic_at(args.minute, args), DAY: topic_at(args.daily, args)}
     clock = aggregator.QuoteClock(topic_at(args.future, args), args.max_ahead_seconds) if args.future else None
     await_all(*aggregator.start_aggregator(_app(spark, args), messages, bar_topics, dead_letters, clock))
 
@@ -94,6 +94,8 @@ def add_commands(commands: Commands) -> None:
     for command in (watching, filtering, aggregating, loading, keeping, following):
         command.add_argument("--app-id", required=True, help="names the progress and state to resume from")
         command.add_argument("--interval", help='such as "10 seconds"; without it, stop when the input is used up')
+        if command is not watching:
+            command.add_argument("--files-per-delivery", type=int, help="cut a folder topic's backlog into deliveries")
 
 
 def _app(spark: SparkSession, args: Namespace) -> StreamApp:

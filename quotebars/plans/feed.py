@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotebars.jobs.end_to_end import responses_to_tables
-from quotebars.jobs.polling import accept_watchlists, poll_once
+from quotebars.jobs.polling import accept_watchlists, landed_answers, poll_once
 from quotebars.jobs.publishing import publish_responses
 from quotebars.operators import dashboard, feed
 from quotebars.operators.payloads import decode_records
@@ -20,8 +20,8 @@ def feed_poll_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """One poll of all watchlists against the recorded responses: every request with its landed answer."""
     target = new_folder(spark, "poll")
     watchlists = accept_watchlists(read_table(spark, data_dir, "watchlists"), target)
-    landed = poll_once(watchlists, RecordedFeed(read_table(spark, data_dir, "feed_responses")), target)
-    return landed.drop("fetched_at").withColumn("answered", feed.is_answered())
+    poll_once(watchlists, RecordedFeed(read_table(spark, data_dir, "feed_responses")), target)
+    return landed_answers(spark, target).drop("fetched_at").withColumn("answered", feed.is_answered())
 
 
 def feed_quote_publish(spark: SparkSession, data_dir: str) -> DataFrame:

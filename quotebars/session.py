@@ -1,5 +1,7 @@
 """The Spark session, and the shared folder in which jobs keep what must outlive an executor."""
 
+import atexit
+import shutil
 import sys
 import tempfile
 import uuid
@@ -21,6 +23,11 @@ def build_session(app_name: str = "quotebars", overrides: Mapping[str, str] | No
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # A long-running job would otherwise keep every checkpoint that it ever took.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Every stream has a session of its own. These two let them all reuse the code that any has compiled.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        # Recording the Python line behind every column expression costs more than building the expression.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(overrides or {}),
     }
     spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
@@ -30,13 +37,15 @@ def build_session(app_name: str = "quotebars", overrides: Mapping[str, str] | No
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without the setting."""
+    """The folder named by `spark.checkpoint.dir`. A local session without it gets one that lasts as long as it does."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="quotebars-"))
+        made = tempfile.mkdtemp(prefix="quotebars-")
+        atexit.register(shutil.rmtree, made, ignore_errors=True)
+        context.setCheckpointDir(made)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 

@@ -30,7 +30,7 @@ def start_line_publisher(
 
     A file is known by its path, however old it claims to be. Each delivery is numbered on from the clock in
     nanoseconds. Data under a name that starts with `_` or `.` stops the stream, unless `skip_hidden` says that such
-    files are uploads in progress.
+    files are uploads in progress. After a crash, a Kafka topic is spared repeats only if it is read by its headers.
     """
     spark, relay = app.spark, Relay(app, "lines", topic)
 

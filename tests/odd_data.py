@@ -44,6 +44,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "quote_ticks": _ticks(dice),
         "quote_messages": messages + [{**copy, "seq": copy["seq"] + 1} for copy in messages[::9]],
         "minute_bars": minute_bars,
+        "monitored_bars": minute_bars,
         "daily_bars": _with_versions(dice, _daily_bars(dice)),
         "topic_records": _topic_records(dice, minute_bars),
         "feed_responses": _responses(dice),

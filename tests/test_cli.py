@@ -1,13 +1,16 @@
 """The commands, chained as an operator would chain them."""
 
+import time
+
 import pytest
 
 from quotebars.cli import build_parser, main
 from quotebars.schemas import BAR
 from quotebars.session import new_run_id
+from quotebars.settings import FEED_URL_TEMPLATE
 from quotebars.sources.stored import read_stored
 from quotebars.streaming.boards import BOARD
-from tests.builders import day_bar, message, tick
+from tests.builders import bar, day_bar, message, tick
 from tests.compare import rows_of
 from tests.odd_data import write_tables
 
@@ -27,8 +30,10 @@ def files(spark, tmp_path):
 
 def test_lines_reach_the_panels_and_dead_letters_come_back(spark, files, tmp_path, capsys):
     outputs = [tmp_path / name for name in ("eod-agg-1m", "eod-agg-daily", "eod-dlt")]
-    run("publish-lines", files, tmp_path / "quotes", "--key", "desk")
-    run("aggregate", tmp_path / "quotes", *outputs, "--clock", "quote", "--app-id", new_run_id("aggregate"))
+    run("watch-lines", files, tmp_path / "lines", "--key", "desk", "--app-id", new_run_id("watch"))
+    run("balance", tmp_path / "lines", tmp_path / "quotes", "--partitions", "2")
+    by_quote_time = ("--clock", "quote", "--future", tmp_path / "future")
+    run("aggregate", tmp_path / "quotes", *outputs, *by_quote_time, "--app-id", new_run_id("aggregate"))
     run("load", tmp_path / "tables", *outputs, "--app-id", new_run_id("load"))
     run("compact", tmp_path / "tables/eod_agg_1m", tmp_path / "compact")
     run("panel", "top-movers", tmp_path / "compact")
@@ -98,12 +103,26 @@ def test_a_named_query_prints_its_rows(spark, data_dir, capsys):
     assert "ZORVA.XA" in capsys.readouterr().out
 
 
+def test_a_named_query_takes_settings_and_dates_undated_quotes_today(spark, tmp_path, capsys):
+    tables = {"quote_ticks": [tick(1, date="soon")], "minute_bars": [bar("B", "10:00:00", 7.25)]}
+    folder = write_tables(tmp_path, tables)
+    run("query", "close_series", folder, "--set", "symbol=B")
+    assert "7.25" in capsys.readouterr().out
+    run("query", "quote_normalize", folder, "--output", tmp_path / "result")
+    assert spark.read.parquet(f"{tmp_path}/result").first().event_time_ms / 1_000 == pytest.approx(time.time(), abs=600)
+
+
+def test_a_poll_has_a_default_address():
+    assert build_parser().parse_args(["poll", "topic", "target", "--symbols", "A"]).url_template == FEED_URL_TEMPLATE
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
         (["panel", "symbols", "no/such/table"], "no table at"),
         (["load", "target", "unknown", "--app-id", "none"], "no table for unknown"),
-        (["poll", "topic", "target", "--symbols", "A"], "needs --url-template"),
+        (["aggregate", "in", "1m", "1d", "dead", "--clock", "quote", "--app-id", "none"], "go together"),
+        (["query", "close_series", "folder", "--set", "colour=red"], "it has: symbol"),
         (["query", "no_such_query", "folder"], "invalid choice"),
         (["compact", "a", "b", "--conf", "no-value"], "KEY=VALUE"),
     ],

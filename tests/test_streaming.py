@@ -18,6 +18,7 @@ from quotebars.operators.payloads import decode_quotes
 from quotebars.operators.quotes import clean_quotes
 from quotebars.plans.sql import load_sql
 from quotebars.schemas import BAR, MESSAGE, TICK, TOPIC_RECORD
+from quotebars.session import configured
 from quotebars.settings import DAY, MINUTE, Grain
 from quotebars.sources.folders import Journal
 from quotebars.sources.tables import DayTable
@@ -277,7 +278,8 @@ def test_twenty_deliveries_leave_no_scratch_folder_and_one_state(spark, app, tmp
     quotes = clean_quotes(spark.readStream.schema(TICK).option("maxFilesPerTrigger", 1).parquet(inbox.path), NOW)
     shared = folder_of(app).parents[1]
     before = {*shared.glob("rdd-*"), *shared.glob("quotebars/*")}
-    await_all(ordered.start_strict_bars(app, quotes, target))
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        await_all(ordered.start_strict_bars(app, quotes, target))
     assert {*shared.glob("rdd-*"), *shared.glob("quotebars/*")} - before == {folder_of(app)}
     assert [len(list(folder_of(app).glob(f"open_bars/{name}"))) for name in ("data/*", "manifests/*.json")] == [1, 1]
     assert ordered.partition_bar_table(spark, target).read().count() == 18

@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, all the documents that the stage before it kept, and the data folder. Every stage but the
-last returns documents with the columns that it was given.
+last returns documents with the columns that it was given. The operators say what becomes of nulls and repeats.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotebars.llm.mixing import plan_mix
@@ -12,6 +14,7 @@ from quotebars.llm.quality import clean_documents
 from quotebars.llm.queries import PACKING, cyclic_weights, tokenizer_path, toxicity_model, with_checksums
 from quotebars.llm.simhash import drop_simhash_duplicates
 from quotebars.llm.tables import materialize, read_corpus_table
+from quotebars.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

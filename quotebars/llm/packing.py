@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from quotebars.llm.runs import Runs
 from quotebars.llm.text import in_groups, rows_in
-from quotebars.llm.tokens import SENTENCE_END, SentenceEncoder, shared_encoder
+from quotebars.llm.tokens import SENTENCE_END, shared_encoder
 
 DOCS_PER_RUN = 4096
 
-_CHARS_ENCODED_AT_ONCE = 500_000
 _FALLBACK_CUTS_PER_SEQUENCE = 32
 _PIECE = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -72,7 +71,9 @@ def pack_documents(
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack_run(_encoded(rows_in(batches), encoder()), TaskContext.get().partitionId() << 32, packing)
+        encode = encoder().encode
+        encoded = ((doc_id, encode(text)) for doc_id, text in rows_in(batches))
+        return _pack_run(encoded, TaskContext.get().partitionId() << 32, packing)
 
     return ordered.select("doc_id", "text").mapInArrow(pack, _PIECE)
 
@@ -110,12 +111,6 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], max_tokens: i
     return [places[index] for index in reversed(chosen)]
 
 
-def _encoded(rows: Iterable[tuple], encoder: SentenceEncoder) -> Iterator[tuple[int | None, np.ndarray]]:
-    for group in in_groups(rows, lambda row: len(row[1]) + 1, _CHARS_ENCODED_AT_ONCE):
-        doc_ids, texts = zip(*group, strict=True)
-        yield from zip(doc_ids, encoder.encode(list(texts)), strict=True)
-
-
 def _pack_run(documents: Iterable[tuple], next_sequence: int, packing: Packing) -> Iterator[pa.RecordBatch]:
     end = np.array([packing.end_id], np.uint32)
     for group in in_groups(documents, lambda document: len(document[1]) + 1, packing.horizon_tokens):

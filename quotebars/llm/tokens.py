@@ -1,11 +1,9 @@
 """Token ids with their sentence ends, from a `tokenizers` file."""
 
-import os
 import re
 from array import array
 from collections.abc import Callable
 from functools import cached_property
-from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -15,66 +13,86 @@ from tokenizers import Tokenizer
 # Set on the id of a sentence's last token. No vocabulary comes near this bit.
 SENTENCE_END = 1 << 31
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 1_300_000
 _SENTENCE_ENDING = re.compile(r"""[.!?…。！？]["'”’»)\]]*(?=\s|$)""")
-_SPACING_PROBE = "One two,  3\tfour.\n\nFive's é"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,]?)")
+_PROBE = f"One two,  3\tFOUR.\n\nFive's é {_LATIN_LETTERS}. {_LATIN_LETTERS[::-1]},"
 
 
 class SentenceEncoder:
     """Encodes texts without adding special tokens, and marks sentence ends with `SENTENCE_END`.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. Each word is then encoded once
-    and remembered, which is several times faster. The memory is emptied when it is full.
+    Where a probe shows that the tokenizer allows it, texts are encoded word by word, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._words: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The marked ids of each text."""
-        if not self._drops_white_space:
-            return [self._encode_whole(text) for text in texts]
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._words.clear()
-        split = [text.encode().split() for text in texts]
-        self._learn(list(set(filterfalse(self._words.__contains__, chain.from_iterable(split)))))
-        return [np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.uint32) for words in split]
+
+    def encode(self, text: str) -> np.ndarray:
+        """The marked ids of a text."""
+        return _marked_ids(self._tokenizer, text) if self._words is None else self._words.encode(text)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already gives every core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        whole, *words = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        return whole == list(chain.from_iterable(words))
+    def _words(self) -> "_WordIds | None":
+        tokenizer = self._tokenizer
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        hides_in_words = any(not token.strip(f"{_LATIN_LETTERS}.,") or token.split() != [token] for token in added)
+        if hides_in_words or tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+            return None
+        words, wanted = _WordIds(tokenizer), tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        return words if np.array_equal(words.encode(_PROBE) % SENTENCE_END, wanted) else None
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        spellings = [word.decode() for word in words]
-        for word, spelling, ids in zip(words, spellings, self._ids(spellings), strict=True):
-            if ids and _SENTENCE_ENDING.search(spelling):
-                ids[-1] |= SENTENCE_END
-            self._words[word] = array("I", ids).tobytes()
+class _WordIds(dict):
+    """The packed ids of each word seen, for a tokenizer that drops white space and case and splits off punctuation.
 
-    def _encode_whole(self, text: str) -> np.ndarray:
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        endings = [ending.end() for ending in _SENTENCE_ENDING.finditer(text)]
-        tokens_before = np.searchsorted([end for _, end in encoding.offsets], endings, side="right")
-        ids[tokens_before[tokens_before > 0] - 1] |= SENTENCE_END
-        return ids
+    A new word of plain letters goes straight to the tokenizer's model. The memory is emptied when it is full.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._spellings = {}
+        for letter in _LATIN_LETTERS:
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+            self._spellings[ord(letter)] = "".join(piece for piece, _ in pieces)
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(self) > _REMEMBERED_WORDS:
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, text.encode().split())), np.uint32)
+
+    def __missing__(self, word: bytes) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(text := word.decode())):
+            ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids)
+            if ids and _SENTENCE_ENDING.search(text):
+                ids[-1] |= SENTENCE_END
+        elif (stem := plain[1].lower()) != text:
+            ids = self[stem.encode()] + self[plain[2].encode()]
+        else:
+            ids = array("I", [token.id for token in self._tokenize(text.translate(self._spellings))])
+        self[word] = packed = bytes(ids)
+        return packed
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], SentenceEncoder]:
     """Send a tokenizer file to the executors. Tasks call the result to get the encoder that their worker keeps."""
     held = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
     return lambda: held.value.setdefault("encoder", SentenceEncoder(held.value["definition"]))
+
+
+def _marked_ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    encoding = tokenizer.encode(text, add_special_tokens=False)
+    ids = np.array(encoding.ids, np.uint32)
+    endings = [ending.end() for ending in _SENTENCE_ENDING.finditer(text)]
+    tokens_before = np.searchsorted([end for _, end in encoding.offsets], endings, side="right")
+    ids[tokens_before[tokens_before > 0] - 1] |= SENTENCE_END
+    return ids

@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from itertools import accumulate, groupby, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 from quotebars.llm.packing import Packing, assemble_sequences, cheapest_cuts, pack_documents
 from quotebars.llm.queries import PACKING, packed_pieces, tokenizer_path
 from quotebars.llm.tables import read_corpus_table
+from quotebars.llm.tokens import SENTENCE_END, SentenceEncoder
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
@@ -52,6 +54,14 @@ def test_the_monotone_queue_finds_the_cheapest_cuts(seed):
     assert sum(size - (end - start) + penalty[end] for start, end in pairwise(cuts)) == best[places[-1]]
 
 
+def test_encoding_word_by_word_gives_the_tokenizers_ids():
+    bits = [*"aBzéÉßÿµªİΣ.,.,'!0_-  \t\n", "the", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "😀", "中"]
+    bits += map(chr, (0, 0x1C, 0x85, 0xA0, 0xD7, 0x301, 0x30C, 0x2003))
+    chance, encoder = random.Random(1), SentenceEncoder(Path(tokenizer_path()).read_text("utf-8"))
+    texts = ["".join(chance.choices(bits, k=chance.randrange(12))) for _ in range(20_000)]
+    assert [[*(encoder.encode(text) % SENTENCE_END).tolist(), 2] for text in texts] == ids_of(texts)
+
+
 def test_the_documents_are_packed_whole_in_order_and_tightly(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     doc_ids, texts = zip(*rows_of(read_corpus_table(spark, data_dir, "documents"), "doc_id", "text"), strict=True)

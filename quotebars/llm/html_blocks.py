@@ -38,11 +38,17 @@ ZONE_WORDS = {
     "comments": "comment comments discussion disqus replies reply respond responses",
     "about": "byline share sharing social tags",
 }
+# Words by which short pieces of furniture give themselves away, and the headings that end an article.
+NOTICE_WORDS = "advertisement cookies copyright login newsletter privacy reply reserved sponsored subscribe".split()
+CLOSING_HEADINGS = "comments discussion popular recommended related replies responses".split()
 CONTENT_TAGS = frozenset(("article", "main"))
 FURNITURE_TAGS = frozenset(("nav", "menu", "header", "footer", "aside", "form", "dialog"))
 
 _ZONE_OF_WORD = {word: f".{zone}" for zone, words in ZONE_WORDS.items() for word in words.split()}
 _CONTAINER_TAGS = CONTENT_TAGS | FURNITURE_TAGS | {"body", "div", "section", "td"}
+_NOTICE = re.compile(rf"©|\b(?:{'|'.join(NOTICE_WORDS)})\b", re.IGNORECASE)
+_CLOSING_HEADING = re.compile(rf"(?:\S+ )?(?:{'|'.join(CLOSING_HEADINGS)}):?(?: \S+)?", re.IGNORECASE)
+_LONGEST_NOTICE = 300
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as `tag-social` or `has-comments` describe the page, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S*")
@@ -64,6 +70,13 @@ class Element:
     first: int = 0
     end: int = 0
 
+    def enclosing(self, blocks: int) -> "Element":
+        """The nearest container that holds more than that many blocks, or the root."""
+        container = self.container
+        while container.end - container.first <= blocks and container.parent:
+            container = container.parent.container
+        return container
+
 
 @dataclass(slots=True)
 class Block:
@@ -90,7 +103,8 @@ def leaf_blocks(html: str) -> list[Block]:
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of each block's features: its ancestors, its text, and where it lies relative to the page's bulk."""
-    bulk = _bulk(blocks)
+    closed = _after_closing_headings(blocks)
+    bulk = _bulk(blocks, closed)
     has_article = any(block.element.zones & CONTENT_TAGS for block in blocks)
     features = []
     for index, block in enumerate(blocks):
@@ -109,11 +123,14 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 f"{place} bulk",
                 f"{place} bulk, {setting}",
                 f"{place} bulk, {element.tag}",
-                f"child of bulk {element.container is bulk}",
+                f"child of bulk {element.enclosing(1) is bulk}",
                 f"words {min((block.text.count(' ') + 1).bit_length(), 7)}",
                 f"{links} links",
+                f"{links} links, {element.tag}",
+                f"last block {index == len(blocks) - 1}, {setting}",
                 f"sentence {block.text[-1] in '.!?'}",
-                f"copyright {'©' in block.text}",
+                f"notice {len(block.text) < _LONGEST_NOTICE and bool(_NOTICE.search(block.text))}, {place} bulk",
+                f"after closing heading {closed[index]}",
             ]
         )
     return features
@@ -121,19 +138,35 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
 
 def step_kinds(blocks: list[Block]) -> list[int]:
     """For each block after the first: 1 if it has the same container as the one before, else 0."""
-    return [int(one.element.container is other.element.container) for one, other in pairwise(blocks)]
+    return [int(one.element.enclosing(1) is other.element.enclosing(1)) for one, other in pairwise(blocks)]
 
 
-def _bulk(blocks: list[Block]) -> Element:
-    """The container with the most unlinked text. Text counts half one container up, and little in furniture."""
-    weights = Counter({Element(""): 0})
-    for block in blocks:
-        weight = len(block.text) * (1 - block.link_share) * (0.01 if block.furniture else 1)
+def _after_closing_headings(blocks: list[Block]) -> list[bool]:
+    """For each block, whether it lies in a container that opens with a heading such as "3 comments"."""
+    until, closed = 0, []
+    for index, block in enumerate(blocks):
         container = block.element.container
-        weights[container] += weight
-        if container.parent:
-            weights[container.parent.container] += weight / 2
-    return max(weights, key=weights.get)
+        if container.first == index and "article" not in container.zones and _CLOSING_HEADING.fullmatch(block.text):
+            until = max(until, container.end)
+        closed.append(index < until)
+    return closed
+
+
+def _bulk(blocks: list[Block], closed: list[bool]) -> Element:
+    """The container with the most unlinked text, with a bonus for that of the title.
+
+    Text counts for its nearest container with several blocks, half for the next one up, and little in furniture.
+    """
+    weights = Counter()
+    for block, after_end in zip(blocks, closed, strict=True):
+        weight = len(block.text) * (1 - block.link_share) * (0.01 if block.furniture or after_end else 1)
+        weights[block.element.enclosing(1)] += weight
+    for container, weight in list(weights.items()):
+        weights[container.enclosing(container.end - container.first)] += weight / 2
+    title = next((block for block in reversed(blocks) if block.element.tag == "h1" and not block.furniture), None)
+    if title is not None:
+        weights[title.element.enclosing(1)] *= 4
+    return max(weights, key=weights.get, default=Element(""))
 
 
 def _own_zones(tag: str, attributes: dict[str, str | None]) -> set[str]:
@@ -155,7 +188,7 @@ class _BlockParser(HTMLParser):
         self._open = [root]
         self._open_tags: Counter[str] = Counter()
         self._unseen_from: Element | None = None
-        self._in_link = False
+        self._in_link = self._after_break = False
         self._pieces: list[str] = []
         self._link_chars = 0
 
@@ -169,7 +202,7 @@ class _BlockParser(HTMLParser):
         if tag == "a":
             self._in_link = "href" in attributes
         elif tag == "br":
-            self.handle_data(" ")
+            self._break_line()
         if tag not in VOID_TAGS and (tag in BLOCK_TAGS or unseen or self._open_tags[tag]):
             self._open_element(tag, _own_zones(tag, attributes))
             if unseen and not self._unseen_from:
@@ -187,6 +220,7 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen_from:
             self._pieces.append(data)
+            self._after_break &= data.isspace()
             self._link_chars += len(data.strip()) if self._in_link else 0
 
     def close(self) -> None:
@@ -194,6 +228,13 @@ class _BlockParser(HTMLParser):
         while self._open:
             self._close_innermost()
 
+    def _break_line(self) -> None:
+        """One line break is white space, but two in a row part paragraphs."""
+        if self._after_break:
+            self._end_block()
+        self.handle_data(" ")
+        self._after_break = True
+
     def _open_element(self, tag: str, zones: set[str]) -> None:
         parent = self._open[-1]
         element = Element(tag, parent, parent.container, parent.zones | zones, parent.outer_zones, len(self.blocks))

@@ -6,7 +6,7 @@ manners: with semantic elements, with telling class names, or with anonymous `di
 
 import random
 
-from quotebars.llm.html_blocks import ZONE_WORDS
+from quotebars.llm.html_blocks import CLOSING_HEADINGS, NOTICE_WORDS, ZONE_WORDS
 
 _SEMANTIC_TAGS = dict(content="article", menu="nav", head="header", foot="footer", side="aside", form="form")
 _MANNERS = ("semantic", "named", "semantic", "named", "anonymous")
@@ -20,6 +20,7 @@ def starter_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
 class _Site:
     def __init__(self, chance: random.Random, manner: str) -> None:
         self._chance, self._manner = chance, manner
+        self._paragraph_tag = chance.choice(("p", "p", "p", "div"))
         self._main: list[str] = []
 
     def page(self) -> tuple[str, str]:
@@ -28,7 +29,7 @@ class _Site:
         above = self._some(masthead, self._links("menu"), self._box("notice"), self._box("advert"))
         teaser = f"<article><h3><a href=#>{self._words(2, 8)}</a></h3>{self._note()}</article>"
         teaser = teaser if self._manner == "semantic" else self._note()
-        side = self._zone("side", f"<h3>{self._words(1, 3)}</h3>" + self._some(self._links("side"), teaser))
+        side = self._zone("side", self._heading() + self._some(self._links("side"), teaser))
         form = self._zone("form", f"<label>{self._words(1, 8)}</label><input name=q>" + self._some(self._note()))
         middle = self._some(side, share=0.2) + self._article() + self._some(self._comments(), side, form)
         if self._manner != "anonymous" and self._chance.random() < 0.5:
@@ -46,11 +47,13 @@ class _Site:
         title = self._kept("h1", 1, 14, "") if self._chance.random() < 0.9 else ""
         if self._manner == "semantic" and self._chance.random() < 0.3:
             title = f"<header>{title}{self._some(self._box('about'))}</header>"
-        body = "".join(self._passage() for _ in range(self._chance.randint(1 if marked else 4, 9)))
-        if self._chance.random() < 0.3:
-            body = f"<div class=story-body>{body}</div>" if marked else f"<div>{body}</div>"
+        passages = [self._passage() for _ in range(self._chance.randint(1 if marked or title else 4, 9))]
+        wrapper = "<div class=story-body>{}</div>" if marked else "<div>{}</div>"
+        if together := self._chance.choice((0, 0, 0, 1, 3, 9)):
+            passages = [wrapper.format("".join(passages[at:][:together])) for at in range(0, len(passages), together)]
         ending = self._some(self._box("foot"), self._comments(), share=0.2 if marked else 0)
-        return self._zone("content", title + body + ending)
+        article = title + "".join(passages) + self._some(self._link_list(), share=0.2) + ending
+        return article if self._chance.random() < 0.08 and marked else self._zone("content", article)
 
     def _passage(self) -> str:
         match self._chance.randrange(14):
@@ -65,25 +68,28 @@ class _Site:
             case 4:
                 return f"<section>{self._kept('h2', 1, 8, '')}{self._kept('p', 5, 120)}</section>"
             case 5:
-                return self._kept("p", 1, 6)
+                return self._kept(self._paragraph_tag, 1, 6)
             case 6 | 7 if self._manner != "anonymous":
                 inset = self._chance.choice(("advert", "side", "form", "notice", "about", "menu"))
                 return self._kept("p", 10, 120) + self._chance.choice((self._box, self._links))(inset)
+            case 8:
+                return f"<div>{self._kept('p', 5, 120)}</div>"
             case _:
-                return self._kept("p", 10, 160)
+                return self._kept(self._paragraph_tag, 10, 160)
 
     def _comments(self) -> str:
         forms = {
             "semantic": ("<article><footer>{}</footer>{}</article>", "<div class=comment><b>{}</b>{}</div>"),
             "named": ("<div class=comment><b>{}</b><div class=text>{}</div></div>", "<h4>{}</h4>{}"),
-            "anonymous": ("<div><a href=#>{}</a>{}</div>",),
+            "anonymous": ("<div><a href=#>{}</a>{}</div>", "<div><b>{}</b>{}</div>"),
         }
         form, longest = self._chance.choice(forms[self._manner]), 40 if self._manner == "anonymous" else 150
         posts = [form.format(self._words(1, 2), self._note(longest)) for _ in range(self._chance.randint(1, 5))]
-        return self._zone("comments", f"<h2>{self._words(1, 2)}</h2>{''.join(posts)}")
+        return self._zone("comments", self._heading() + "".join(posts))
 
     def _kept(self, tag: str, fewest: int, most: int, ending: str = ".") -> str:
-        text = self._words(fewest, most) + self._some(ending, share=0.9)
+        by_chance = self._some(f" {self._chance.choice(NOTICE_WORDS)}", share=0.03)
+        text = self._words(fewest, most) + by_chance + self._some(ending, share=0.9)
         self._main.append(text)
         if text.count(" ") > 3 and self._chance.random() < 0.2:
             text = "<a href=#>" + text.replace(" ", "</a> ", 1)
@@ -92,17 +98,26 @@ class _Site:
     def _zone(self, zone: str, inner: str) -> str:
         if self._manner == "anonymous":
             return f"<div>{inner}</div>"
-        name = f" class={self._chance.choice(ZONE_WORDS[zone].split())}"
+        prefix = self._some(f"{self._chance.choice(ZONE_WORDS['content'].split())}-", share=0.3)
+        name = f" class={prefix}{self._chance.choice(ZONE_WORDS[zone].split())}"
         if self._manner == "semantic" and zone in _SEMANTIC_TAGS:
             return f"<{_SEMANTIC_TAGS[zone]}{self._some(name, share=0.2)}>{inner}</{_SEMANTIC_TAGS[zone]}>"
         return f"<div{name}>{inner}</div>"
 
     def _links(self, zone: str) -> str:
+        return self._zone(zone, self._link_list())
+
+    def _link_list(self) -> str:
         items = [f"<li><a href=#>{self._words(1, 4)}</a></li>" for _ in range(self._chance.randint(2, 5))]
-        return self._zone(zone, f"<ul>{''.join(items)}</ul>")
+        return f"<ul>{''.join(items)}</ul>"
 
     def _box(self, zone: str) -> str:
-        return self._zone(zone, self._chance.choice((self._note(), self._words(1, 25) + self._some("."))))
+        telling = self._some(f"{self._chance.choice(NOTICE_WORDS)} ")
+        return self._zone(zone, self._chance.choice((self._note(), telling + self._words(1, 25) + self._some("."))))
+
+    def _heading(self) -> str:
+        level, words = self._chance.randint(2, 4), (self._words(1, 3), self._chance.choice(CLOSING_HEADINGS))
+        return f"<h{level}>{self._chance.choice(words)}</h{level}>"
 
     def _note(self, most: int = 40) -> str:
         return f"<p>{self._words(3, most)}.</p>"

@@ -57,7 +57,7 @@ def self_labelled_pages(
 
     A page labels itself if most of its text lies in an article element and outside all furniture.
     """
-    sample = training_sample(pages.select("html").dropna(), F.col("html"), max_pages)
+    sample = training_sample(pages.select("html"), F.col("html"), max_pages)
     own = sample.withColumn("main_text", per_text(_marked_main_text, "string", "html")).dropna()
     composed = pa.Table.from_pylist([{"html": html, "main_text": text} for html, text in starter_pages(starters)])
     return own.union(pages.sparkSession.createDataFrame(composed)) if starters else own

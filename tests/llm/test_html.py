@@ -74,6 +74,7 @@ def test_training_reaches_the_optimum_and_viterbi_the_best_labelling():
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c --><p>a", ["a"]),
         ("<div>a<ul><li>b<li>c</ul>d</span></p></div></div>e", ["a", "b", "c", "d", "e"]),
         ("<p>a <span hidden>x<span>y</span>z</span>b</p><div style='display: none'><p>x</div>", ["a b"]),
+        ("<div>a<br>b<br> <br/>c</div>", ["a b", "c"]),
         ("<![odd[ x ]]><p>1 < 2", ["1 < 2"]),
     ],
 )
@@ -99,6 +100,8 @@ def test_layouts_that_were_not_in_the_training(spark, model):
         f"<div class=post>{TITLE}{BODY}</div><div id=comments><h3>Comments</h3><div class=c><p>{RANT}</p></div></div>",
         f"<article>{TITLE}{BODY}<section class=comments><article><p>{RANT}</p></article></section></article>",
         f"<div class=x1>{LINKS}</div><div class=x2>{TITLE}{BODY}</div><div class=x3>&copy; {NOTE}</div>",
+        f"<div>{TITLE}{BODY}</div><div><h3>2 Comments</h3><div><p>{RANT}</div><div><p>{RANT}</div></div>",
+        f"<div>{LINKS}</div><div>{TITLE}{BODY.replace('p>', 'div>')}</div><div>&copy; {NOTE}</div>",
         f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<tr><td>&copy; {NOTE}</table>",
         f"<body class=has-sidebar><nav>{LINKS}</nav>{TITLE}{BODY}<form><p>{NOTE}<button>Go</button></form>",
         f"<div class='wrap with-sidebar'><div class=entry-content>{TITLE}{BODY}</div><div class=sidebar>{RANT}</div>",

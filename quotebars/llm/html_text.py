@@ -44,7 +44,7 @@ def fit_extractor(labelled: DataFrame, max_chains: int = MAX_TRAINING_CHAINS) ->
         return pa.array([[chain._asdict() for chain in _chains(html or "", main or "")] for html, main in pairs])
 
     chains = labelled.select(F.inline_outer(F.arrow_udf(chains_of, _CHAINS)("html", "main_text"))).dropna()
-    sample = chains.orderBy(F.xxhash64("steps", "labels"), "features").limit(max_chains).toArrow().to_pylist()
+    sample = chains.orderBy(F.xxhash64(*chains.columns)).limit(max_chains).toArrow().to_pylist()
     if not sample:
         raise ValueError("the labelled pages hold no text")
     return fit_chain_model([Chain(**chain) for chain in sample], step_kinds=2)

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 SENTENCE_END = 1 << 31
 
 _REMEMBERED_WORDS = 1_300_000
+_LONGEST_REMEMBERED_BYTES = 40
 _SENTENCE_ENDING = re.compile(r"""[.!?…。！？]["'”’»)\]]*(?=\s|$)""")
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,]?)")
@@ -71,6 +72,8 @@ class _WordIds(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, text.encode().split())), np.uint32)
 
     def __missing__(self, word: bytes) -> bytes:
+        if len(word) > _LONGEST_REMEMBERED_BYTES:
+            return _marked_ids(self._tokenizer, word.decode()).tobytes()
         if not (plain := _PLAIN_WORD.fullmatch(text := word.decode())):
             ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids)
             if ids and _SENTENCE_ENDING.search(text):

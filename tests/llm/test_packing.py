@@ -62,6 +62,12 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids():
     assert [[*(encoder.encode(text) % SENTENCE_END).tolist(), 2] for text in texts] == ids_of(texts)
 
 
+def test_sentence_ends_are_found_in_text_without_spaces():
+    # A made-up Chinese sentence, ten times over.
+    ids = SentenceEncoder(Path(tokenizer_path()).read_text("utf-8")).encode("这是一个句子。" * 10)
+    assert np.count_nonzero(ids >= SENTENCE_END) == 10
+
+
 def test_the_documents_are_packed_whole_in_order_and_tightly(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     doc_ids, texts = zip(*rows_of(read_corpus_table(spark, data_dir, "documents"), "doc_id", "text"), strict=True)

@@ -86,4 +86,4 @@ def _start_publisher(watchlists: DataFrame, topic: Topic, target: str) -> Stream
     writer = answers.writeStream.foreachBatch(
         lambda delivery, _: publish_responses(delivery, topic, f"{target}/skipped", watchlists)
     )
-    return writer.option("checkpointLocation", f"{target}/published").start()
+    return writer.trigger(processingTime="500 milliseconds").option("checkpointLocation", f"{target}/published").start()

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from quotebars.operators.columns import with_columns_once
 
 ROWS_PER_SLICE = 2_000_000
+# One task sorts this many rows in less time than it takes to cut them.
+LEAST_ROWS_PER_SLICE = 100_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 20
 
@@ -59,7 +61,9 @@ class Slices:
         total = positions.count()
         if count is None:
             tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            count = min(MAX_SLICES, max(4 * tasks, math.ceil(total / ROWS_PER_SLICE)))
+            count = min(MAX_SLICES, total // LEAST_ROWS_PER_SLICE, max(4 * tasks, math.ceil(total / ROWS_PER_SLICE)))
+        if count <= 1:
+            return cls(keys, position, F.lit(None), 1)
         share = min(1.0, count * SAMPLES_PER_SLICE / max(total, 1))
         sample = positions.sample(fraction=share, seed=0).toArrow().sort_by([(name, "ascending") for name in position])
         count = max(1, min(count, len(sample)))
@@ -97,6 +101,9 @@ class Slices:
     ) -> DataFrame:
         carried, index, (_, *order) = F.col("_value"), F.col("_slice"), self.position
         sliced = self.with_index(rows, "_slice").withColumns({**self.position, "_value": value})
+        earlier = accumulate(carried).over(_earlier_rows([*self.keys, "_slice"], order))
+        if self.count == 1:
+            return sliced.withColumn(name, earlier).drop(*self.position, "_slice", "_value")
         spans_a_cut = F.col("_key").isin(F.get(self.cuts, index - 1)["_key"], F.get(self.cuts, index)["_key"])
         seeds = (
             with_columns_once(sliced, {"_spans_a_cut": spans_a_cut})
@@ -107,7 +114,7 @@ class Slices:
         )
         return (
             sliced.unionByName(seeds, allowMissingColumns=True)
-            .withColumn(name, accumulate(carried).over(_earlier_rows([*self.keys, "_slice"], order)))
+            .withColumn(name, earlier)
             .where(F.col(order[0]).isNotNull())
             .drop(*self.position, "_slice", "_value")
         )

@@ -15,7 +15,7 @@ SENTENCE_END = 1 << 31
 
 _REMEMBERED_WORDS = 1_300_000
 _LONGEST_REMEMBERED_BYTES = 40
-_SENTENCE_ENDING = re.compile(r"""[.!?…。！？]["'”’»)\]]*(?=\s|$)""")
+_SENTENCE_ENDING = re.compile(r"""[.!?…]["'”’»)\]]*(?=\s|$)|[。！？][”」]*""")
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,]?)")
 _PROBE = f"One two,  3\tFOUR.\n\nFive's é {_LATIN_LETTERS}. {_LATIN_LETTERS[::-1]},"

@@ -4,6 +4,9 @@
 keeps them apart: a string is its content behind a mark, and any other value is its JSON text.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
@@ -52,9 +55,11 @@ def may_not_be_string(value: Column) -> Column:
     return value.rlike(r'\A(?:[\[{"]|(?:true|false|-?\d++(?:\.[\dE-]++)?)\z)')
 
 
-def may_be_nested(text: Column) -> Column:
-    """True if the object in `text` could hold an array or another object."""
-    return text.contains("[") | (F.octet_length(F.substring_index(text, "{", 2)) < F.octet_length(text))
+def may_hold_container(text: Column, names: Sequence[str]) -> Column:
+    """True if the object in `text` could have an array or an object under one of `names`, however that is spelled."""
+    nested = text.contains("[") | F.ltrim(text, F.lit("{")).contains("{")
+    spellings = "|".join([*map(re.escape, names), r"\\u00\w++"])
+    return nested & text.rlike(rf'(?:{spellings})"{_SPACE}:{_SPACE}[\[{{]')
 
 
 def members(text: Column) -> Column:

@@ -6,6 +6,7 @@ clock in nanoseconds, so that a later run's messages follow those of an earlier
 
 import time
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from quotebars.operators.payloads import decode_quotes
 from quotebars.operators.quotes import split_valid, validate_quotes
 from quotebars.operators.skew import numbered
 from quotebars.schemas import DEAD_LETTER, INSTANT, INT, LONG, MESSAGE, TEXT, record
-from quotebars.session import Scratch, cached
+from quotebars.session import Scratch, cached, side_by_side
 from quotebars.sources.lines import open_lines
 from quotebars.sources.tables import DayTable
 from quotebars.sources.topics import Topic
@@ -47,9 +48,11 @@ def publish_responses(responses: DataFrame, topic: Topic, skipped: str, watchlis
 
     Skipped responses are not dead letters: they never became messages. `watchlists` gives the keys.
     """
+    spark = responses.sparkSession
     with cached(check_responses(responses)) as checked:
-        topic.publish(quote_messages(checked, watchlists))
-        skipped_response_table(responses.sparkSession, skipped).append(checked.where(F.col("outcome") != "ok"))
+        publish = partial(topic.publish, quote_messages(checked, watchlists))
+        set_aside = partial(skipped_response_table(spark, skipped).append, checked.where(F.col("outcome") != "ok"))
+        side_by_side(spark, [publish, set_aside])
 
 
 def publish_lines(

@@ -6,7 +6,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from quotebars.functions import json_text
 from quotebars.functions.json_text import FLAW, is_container, string_content
@@ -74,33 +74,35 @@ def _read_object(rows: DataFrame, text: Column, schema: StructType, readers: Rea
     over, or may have misread, are parsed again as tokens and put through `readers`.
     """
     typed, names = F.col("_typed"), schema.names
-    texts = [typed[field.name] for field in schema if field.dataType == TEXT]
+    texts = [field.name for field in schema if field.dataType == TEXT]
 
     def as_object(well_formed: Column, misfit: Column, values: Sequence[Column]) -> Column:
         fields = [value.alias(name) for name, value in zip(names, values, strict=True)]
         return F.struct(well_formed.alias("well_formed"), misfit.alias("misfit"), *fields)
 
-    def fits_no_reader(member: Column) -> Column:
-        unread = [
-            member["name"].isin([field.name for field in schema if field.dataType == kind])
-            & read(member["token"]).isNull()
-            for kind, read in readers.items()
+    def read(member: Column) -> Column:
+        name, token = member["name"], member["token"]
+        readings = [
+            F.when(name.isin([own.name for own in schema if own.dataType == kind]), fit(token)).alias(kind.typeName())
+            for kind, fit in readers.items()
         ]
-        return member["token"].isNotNull() & reduce(or_, unread)
+        return F.struct(name.alias("name"), token.isNull().alias("absent"), *readings)
 
-    def last_value(members: Column, field: StructField) -> Column:
-        own = F.filter(members, lambda member: member["name"] == field.name)
-        return F.try_element_at(F.transform(own["token"], readers[field.dataType]), F.lit(-1))
+    def fits(member: Column) -> Column:
+        return reduce(or_, [member[kind.typeName()].isNotNull() for kind in readers], member["absent"])
 
-    def from_members(members: Column) -> Column:
-        values = [last_value(members, field) for field in schema]
-        return as_object(members.isNotNull(), F.exists(members, fits_no_reader), values)
+    def from_members(last_first: Column) -> Column:
+        places = [(F.array_position(last_first["name"], name) - 1).cast("int") for name in names]
+        values = [F.get(last_first, at)[field.dataType.typeName()] for field, at in zip(schema, places, strict=True)]
+        return as_object(last_first.isNotNull(), ~F.forall(last_first, fits), values)
 
     regular = as_object(typed.isNotNull(), F.lit(False), [typed[name] for name in names])
-    doubts = [typed[FLAW].isNotNull(), json_text.may_be_nested(text), *map(json_text.may_not_be_string, texts)]
+    doubts = [typed[FLAW].isNotNull(), json_text.may_hold_container(text, texts)]
+    doubts += [json_text.may_not_be_string(typed[name]) for name in texts]
+    known = F.filter(json_text.members(text), lambda member: member["name"].isin(names))
     # Inside a lambda the rare path is interpreted. Compiled, it would make the generated method for
     # every row too long for the JVM to optimise.
-    reread = F.transform(F.array(json_text.members(text)), from_members)[0]
+    reread = F.transform(F.array(F.reverse(F.transform(known, read))), from_members)[0]
     return (
         rows.withColumn("_typed", json_text.parse_object(F.when(json_text.starts_with_object(text), text), schema))
         .withColumn("_object", F.when(reduce(or_, doubts), reread).otherwise(regular))

@@ -55,6 +55,7 @@ REFUSED = {
     '{"open":"abc","open":1}': "parse_error",
     '{"symbol":{"x":1},"symbol":"a"}': "parse_error",
     '{"source":[],"source":null}': "parse_error",
+    '{"d\\u0061te" : {},"date":"a"}': "parse_error",
 }
 
 DECODED = {

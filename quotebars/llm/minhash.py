@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from quotebars.llm.components import connected_components
-from quotebars.llm.tables import materialize
+from quotebars.llm.tables import Workspace, materialize
 from quotebars.llm.text import ngram_hashes, per_text, word_hashes
 from quotebars.operators.skew import join_lookup
 
@@ -99,13 +99,14 @@ def near_duplicate_classes(
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
     keys = per_text(lambda text: minhash.band_keys(minhash.shingles(text)), "array<bigint>", "text")
     weight = F.octet_length("text").cast("bigint") + _BYTES_PER_TEXT
-    signed = materialize(texts.select("doc_id", "node", weight.alias("weight"), keys.alias("bands")), "minhash-bands")
-    members = materialize(_family_members(signed), "minhash-families")
-    classes = _verified_classes(members, _texts_of(members, texts), minhash, threshold, cell_bytes)
-    rows = join_lookup(signed.select("doc_id", "node"), classes, ["node"], "left")
-    rows = rows.select("doc_id", F.coalesce("component", "node").alias("component"))
-    names = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    return join_lookup(rows, names, ["component"]).select("doc_id", "class_id")
+    with Workspace(docs.sparkSession, "minhash") as workspace:
+        signed = workspace.land(texts.select("doc_id", "node", weight.alias("weight"), keys.alias("bands")))
+        members = workspace.land(_family_members(signed))
+        classes = _verified_classes(members, workspace.land(_texts_of(members, texts)), minhash, threshold, cell_bytes)
+        rows = join_lookup(signed.select("doc_id", "node"), classes, ["node"], "left")
+        rows = rows.select("doc_id", F.coalesce("component", "node").alias("component"))
+        names = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+        return materialize(join_lookup(rows, names, ["component"]).select("doc_id", "class_id"), "minhash-classes")
 
 
 def _family_members(signed: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
     slot = F.pmod("node", _FILTER_SLOTS)
     slots = F.broadcast(members.select(slot.alias("slot")).distinct())
     likely = texts.join(slots, slot == F.col("slot"), "left_semi").select("node", "text").dropDuplicates(["node"])
-    return materialize(likely.join(members, "node", "left_semi"), "minhash-texts")
+    return likely.join(members, "node", "left_semi")
 
 
 def _verified_classes(

@@ -64,8 +64,10 @@ def drop_simhash_duplicates(
 ) -> DataFrame:
     """Of each group of `simhash_groups`, one row with the least id, with all the columns of `docs`."""
     winners = _grouped(docs, shingle_words, max_distance).where(F.col("document") == F.col("first"))
-    rows = docs.select(document_key("text"), F.struct("*").alias("row")).dropDuplicates(["document"])
-    return rows.join(winners, "document", "left_semi").select("row.*")
+    # With one flat key, the join reuses the shuffle that removes repeated rows.
+    key = F.concat_ws(" ", "document.doc_id", "document.content").alias("key")
+    rows = docs.select(document_key("text"), F.struct("*").alias("row")).select(key, "row").dropDuplicates(["key"])
+    return rows.join(winners.select(key), "key", "left_semi").select("row.*")
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -82,10 +84,12 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int
         entries, lookups = _index_halves(entries, width), _look_up_halves(lookups, width, max_distance)
         sizes = entries.groupBy(*_BUCKET).count()
         crowded = materialize(sizes.where(F.col("count") > bucket_limit).drop("count"), "crowded-buckets")
+        # Spark's size estimates ignore how lookups multiply, so left alone it might broadcast them.
+        shuffled = lookups.hint("merge")
         if crowded.isEmpty():
-            matches.append(lookups.join(entries, _BUCKET))
+            matches.append(shuffled.join(entries, _BUCKET))
             break
-        matches.append(join_lookup(lookups, entries.join(crowded, _BUCKET, "left_anti"), _BUCKET))
+        matches.append(join_lookup(shuffled, entries.join(crowded, _BUCKET, "left_anti"), _BUCKET))
         entries = materialize(entries.join(crowded, _BUCKET, "left_semi"), "crowded-entries")
         lookups = materialize(lookups.join(crowded, _BUCKET, "left_semi"), "crowded-lookups")
     pairs = reduce(DataFrame.union, [found.select("a", "b") for found in matches])

@@ -52,6 +52,7 @@ _LONGEST_NOTICE = 300
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as `tag-social` or `has-comments` describe the page, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S*")
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -95,8 +96,8 @@ class Block:
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space reduced to single spaces."""
     parser = _BlockParser()
-    # A browser reads a marked section as a comment, where this parser would raise an error.
-    parser.feed(html.replace("<![", "<! ["))
+    # Where this parser would raise an error, a browser sees a comment or an unknown character.
+    parser.feed(_ENDLESS_REFERENCE.sub("&#65533", html.replace("<![", "<! [")))
     parser.close()
     return parser.blocks
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from quotebars.llm.crf import Chain, ChainModel, fit_chain_model
-from quotebars.llm.html_blocks import leaf_blocks
+from quotebars.llm.html_blocks import block_features, leaf_blocks
 from quotebars.llm.html_layouts import starter_pages
 from quotebars.llm.html_text import extract_main_text, fit_extractor, self_labelled_pages
 from quotebars.llm.queries import page_texts
@@ -82,6 +82,14 @@ def test_leaf_blocks(source, texts):
     assert [block.text for block in leaf_blocks(source)] == texts
 
 
+def test_no_jumble_of_markup_raises_an_error():
+    bits = "< </ > /> <! <![ ]]> <!-- --> <? & &# &#x ; ' = a p li td br div h1 article script svg hidden class".split()
+    chance = random.Random(2)
+    for _ in range(3_000):
+        blocks = leaf_blocks("".join(chance.choices([*bits, " ", "<div>", "</p>", "9" * 5_000], k=30)))
+        assert len(block_features(blocks)) == len(blocks)
+
+
 def test_the_pages_of_a_data_folder_give_their_articles(spark, data_root):
     expected, data_dir = [], f"{data_root}/sf0.1"
     for page_id, url, source in rows_of(read_corpus_table(spark, data_dir, "pages")):

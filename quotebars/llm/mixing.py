@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotebars.llm.tables import materialize
@@ -22,8 +22,7 @@ Weights = Mapping[str | None, float]
 
 # The recipe has a row per source and is planned in one place, like the weights that it comes from.
 MAX_SOURCES = 200_000
-# Blocks grow instead of passing these counts, which bound a source's window and the size of a draw.
-MAX_BLOCKS_PER_SOURCE = 1_000_000
+# Blocks grow instead of passing this count, which is half of what the hypergeometric sampler can draw from.
 MAX_DRAWS = 500_000_000
 MAX_OUTPUT_PARTITIONS = 100_000
 
@@ -191,7 +190,7 @@ def _recipe(sizes: DataFrame, weights: Weights | Callable[[list[str | None]], We
             "source_id": np.arange(len(sources)),
             "source_size": words,
             "target": capped_targets(rules.total_share * words.sum(), shares, rules.max_passes * words),
-            "n_blocks": np.clip(n_docs // block_docs, 1, MAX_BLOCKS_PER_SOURCE).astype(np.int64),
+            "n_blocks": np.maximum(n_docs // block_docs, 1).astype(np.int64),
         }
     )
 
@@ -203,17 +202,30 @@ def _in_blocks(rows: DataFrame, recipe: DataFrame) -> DataFrame:
 
 
 def _picked_blocks(members: DataFrame, rules: MixRules) -> DataFrame:
-    """Each source's blocks, permuted anew in every pass and numbered by `draw`, for as long as there is `room`."""
-    blocks = members.groupBy("source_id", "target", "block").agg(F.sum("size").alias("words"))
-    shuffled = F.xxhash64(F.lit(rules.seed), "source_id", "pass", "block")
-    in_turn = Window.partitionBy("source_id").orderBy("pass", shuffled, "block")
-    room = F.round("target").cast("bigint") - (F.sum("words").over(in_turn) - F.col("words"))
-    return (
-        blocks.withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(rules.max_passes))))
-        .withColumns({"draw": F.row_number().over(in_turn) - 1, "room": room})
-        .where(F.col("room") > 0)
-        .drop("target")
+    """Each source's blocks, permuted anew in every pass and numbered by `draw`, for as long as there is `room`.
+
+    The running totals are taken in two levels, so no window holds more than about the root of a source's blocks.
+    """
+    stretch = ["source_id", "pass", "stretch"]
+    blocks = (
+        members.groupBy("source_id", "target", "n_blocks", "block")
+        .agg(F.sum("size").alias("words"))
+        .withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(rules.max_passes))))
+        .withColumn("lot", F.xxhash64(F.lit(rules.seed), "source_id", "pass", "block"))
+        .withColumn("stretch", F.pmod("lot", F.ceil(F.sqrt("n_blocks"))))
     )
+    in_source = Window.partitionBy("source_id").orderBy("pass", "stretch")
+    in_stretch = Window.partitionBy(*stretch).orderBy("lot", "block")
+
+    def before(name: str, window: WindowSpec) -> Column:
+        return F.sum(name).over(window) - F.col(name)
+
+    totals = blocks.groupBy(*stretch).agg(F.sum("words").alias("words"), F.count("*").alias("draws"))
+    starts = totals.select(*stretch, *[before(name, in_source).alias(f"earlier_{name}") for name in ("words", "draws")])
+    draw = F.col("earlier_draws") + F.row_number().over(in_stretch) - 1
+    room = F.round("target").cast("bigint") - F.col("earlier_words") - before("words", in_stretch)
+    placed = blocks.join(starts, stretch).withColumns({"draw": draw, "room": room})
+    return placed.where(F.col("room") > 0).select("source_id", "block", "pass", "words", "draw", "room")
 
 
 def _partial_blocks(members: DataFrame, picks: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 # Set on the id of a sentence's last token. No vocabulary comes near this bit.
 SENTENCE_END = 1 << 31
 
-_REMEMBERED_WORDS = 1_300_000
+_REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED_BYTES = 40
 _SENTENCE_ENDING = re.compile(r"""[.!?…]["'”’»)\]]*(?=\s|$)|[。！？][”」]*""")
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
@@ -55,7 +55,8 @@ class SentenceEncoder:
 class _WordIds(dict):
     """The packed ids of each word seen, for a tokenizer that drops white space and case and splits off punctuation.
 
-    A new word of plain letters goes straight to the tokenizer's model. The memory is emptied when it is full.
+    A new word of plain letters goes straight to the tokenizer's model. When the memory is full, the newest
+    quarter is forgotten, since frequent words turn up early.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -68,7 +69,8 @@ class _WordIds(dict):
 
     def encode(self, text: str) -> np.ndarray:
         if len(self) > _REMEMBERED_WORDS:
-            self.clear()
+            for _ in range(len(self) - _REMEMBERED_WORDS * 3 // 4):
+                self.popitem()
         return np.frombuffer(b"".join(map(self.__getitem__, text.encode().split())), np.uint32)
 
     def __missing__(self, word: bytes) -> bytes:

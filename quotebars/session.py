@@ -129,6 +129,23 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def read_configured(
+    spark: SparkSession, settings: Mapping[str, str], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """What `read` opens, as a table of `spark` whose source keeps `settings` for good. `spark` keeps its own.
+
+    A file stream asks the session that opened it for its settings at every delivery, long after any `configured` block.
+    """
+    reader, view = spark.newSession(), f"source_{uuid.uuid4().hex}"
+    for key, value in {**spark.conf.getAll, **settings}.items() - reader.conf.getAll.items():
+        reader.conf.set(key, value)
+    read(reader).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
     """Run independent actions at once, so that none leaves the cluster idle. A failure is raised at the end."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -30,11 +31,15 @@ class Folder:
 
     def hidden_data(self) -> list[str]:
         """The paths at any depth that are not empty and whose names start with `_` or `.`."""
-        level, hidden = literal_pattern(self._path.toString()), []
-        while len(self._files.globStatus(self._path_type(f"{level}/*"))):
-            paths = [entry.getPath() for entry in self._files.globStatus(self._path_type(f"{level}/[._]*"))]
-            hidden += [path.toString() for path in paths if self._files.getContentSummary(path).getLength()]
-            level += "/[!._]*"
+        level, hidden, deeper = literal_pattern(self._path.toString()), [], True
+        # Every pattern is a walk from the top, so those for two levels and for what lies below them run at once.
+        with ThreadPoolExecutor() as pool:
+            while deeper:
+                patterns = (f"{level}/[._]*", f"{level}/[!._]*/[._]*", f"{level}/[!._]*/[!._]*/*")
+                upper, lower, deeper = pool.map(self._files.globStatus, map(self._path_type, patterns))
+                paths = [entry.getPath() for entry in (*upper, *lower)]
+                hidden += [path.toString() for path in paths if self._files.getContentSummary(path).getLength()]
+                level += "/[!._]*/[!._]*"
         return hidden
 
     def names(self) -> list[str]:

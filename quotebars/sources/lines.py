@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from quotebars.operators.skew import Slices, join_lookup
 from quotebars.session import Scratch, cached, configured
 from quotebars.sources.folders import Folder, literal_pattern
+from quotebars.sources.tables import no_rows
+
+SMALL_FILE_BYTES = 2**20
 
 _SPLIT_KEY = ("file_path", "split_start")
 _BYTE_ORDER_MARK = "\ufeff"
@@ -18,11 +21,16 @@ _COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zstd?)\z"
 
 @contextmanager
 def open_lines(
-    spark: SparkSession, folder: str, deliveries: DataFrame | None = None, files: Sequence[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    deliveries: DataFrame | None = None,
+    files: Sequence[str] | None = None,
+    texts: DataFrame | None = None,
 ) -> Iterator[DataFrame]:
     """For use inside the block, every non-empty line as `seq`, `file_name`, `line_number`, `raw` and `record_ts`.
 
-    Subfolders are read too, and `file_name` is the path below `folder`. `files` picks some by their full paths.
+    Subfolders are read too, and `file_name` is the path below `folder`. `files` picks some by their full paths,
+    and `texts` adds to them those whose text `with_small_texts` has read.
     Lines end at LF and lose one CR before it. `line_number` counts from 1 within a file and `seq` over
     all files, empty lines included. Files arrive in the order of their modification time, then name,
     and that time is their `record_ts`. As copying loses it, `deliveries` can state the `file_id` (order)
@@ -33,10 +41,8 @@ def open_lines(
     """
     if files is None:
         refuse_hidden_files(spark, folder)
-    tasks = str(spark.sparkContext.defaultParallelism)
-    fixed = ("spark.sql.files.minPartitionNum", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
-    with configured(spark, dict.fromkeys(fixed, tasks)), Scratch(spark, "line_splits") as scratch:
-        lines = _scan(spark, [folder] if files is None else files)
+    with configured(spark, small_file_settings(spark)), Scratch(spark, "line_splits") as scratch:
+        lines = _lines(spark, [folder] if files is None else files, texts)
         with cached(_with_arrival(_splits(lines, Folder(spark, folder).absolute_path()), deliveries)) as splits:
             offsets = scratch.land(_split_offsets(splits))
         if deliveries is not None and files is None:
@@ -51,6 +57,28 @@ def open_lines(
         )
 
 
+def with_small_texts(files: DataFrame) -> DataFrame:
+    """The rows of a `binaryFile` source, with the whole `text` of each small file of plain UTF-8 and null for others.
+
+    Setting up Spark's line reader costs several times as much as reading such a file. Large ones are not opened.
+    """
+    described = files.select("*", "_metadata.file_path")
+    small, text = F.col("length") <= SMALL_FILE_BYTES, F.col("content").cast("string")
+    plain = F.when(F.is_valid_utf8(text) & ~F.col("path").rlike(_COMPRESSED), text)
+    read = described.where(small).withColumn("text", plain).drop("content")
+    return read.unionByName(described.where(~small).drop("content"), allowMissingColumns=True)
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which many small files share a task. By default Spark takes one to list each, or to read 32."""
+    tasks, open_cost = str(spark.sparkContext.defaultParallelism), "spark.sql.files.openCostInBytes"
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        "spark.sql.files.minPartitionNum": tasks,
+        open_cost: spark.conf.get(open_cost, "128k"),
+    }
+
+
 def refuse_hidden_files(spark: SparkSession, folder: str) -> None:
     """Fail if `folder` holds data under a name that starts with `_` or `.`, which Spark would pass over in silence."""
     if hidden := Folder(spark, folder).hidden_data():
@@ -90,6 +118,20 @@ def _split_offsets(splits: DataFrame) -> DataFrame:
     )
 
 
+def _lines(spark: SparkSession, paths: Sequence[str], texts: DataFrame | None) -> DataFrame:
+    if texts is None:
+        return _scan(spark, paths)
+    each_line = F.posexplode(F.split(F.regexp_replace("text", r"\n\z", ""), "\n")).alias("row", "line")
+    whole = texts.select("*", each_line).select(
+        "file_path",
+        F.col("length").alias("file_size"),
+        F.lit(0).alias("split_start"),
+        F.col("modificationTime").alias("record_ts"),
+        *_measured(F.col("row"), F.col("line")),
+    )
+    return (_scan(spark, paths) if paths else no_rows(spark, whole.schema)).union(whole)
+
+
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     patterns = [literal_pattern(path) for path in paths]
     text = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
@@ -107,12 +149,15 @@ def _located(scanned: DataFrame, row: Column, line: Column) -> DataFrame:
         "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").alias("record_ts"),
-        row.alias("row"),
-        F.octet_length(line).alias("length"),
-        F.regexp_replace(F.make_valid_utf8(line), r"\r\z", "").alias("text"),
+        *_measured(row, line),
     )
 
 
+def _measured(row: Column, line: Column) -> list[Column]:
+    text = F.regexp_replace(F.make_valid_utf8(line), r"\r\z", "")
+    return [row.alias("row"), F.octet_length(line).alias("length"), text.alias("text")]
+
+
 def _with_arrival(splits: DataFrame, deliveries: DataFrame | None) -> DataFrame:
     if deliveries is None:
         return splits.withColumn("arrival", F.unix_micros("record_ts"))

@@ -2,12 +2,13 @@
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotebars.session import cached, read_configured
 from quotebars.sources.folders import literal_pattern
-from quotebars.sources.lines import open_lines, refuse_hidden_files
+from quotebars.sources.lines import open_lines, refuse_hidden_files, small_file_settings, with_small_texts
 from quotebars.sources.topics import Topic
 from quotebars.sources.versioned import Batch
 from quotebars.streaming.app import StreamApp
@@ -39,14 +40,20 @@ def start_line_publisher(
             refuse_hidden_files(spark, folder)
 
     def publish(files: DataFrame, batch: Batch) -> None:
-        check_names()
-        if paths := [row.path for row in files.collect()]:
-            after_seq = relay.begin(batch, after_seq=time.time_ns())["after_seq"]
-            with open_lines(spark, folder, deliveries, paths) as lines:
-                messages = lines.withColumns({"seq": F.col("seq") + after_seq, "msg_key": F.lit(key)})
-                relay.publish(messages, identity=F.col("seq"))
+        # Without an interval the run's files are fixed at its start, so one walk over the folder serves all deliveries.
+        if app.interval is not None:
+            check_names()
+        with cached(files):
+            count, unread = files.agg(F.count("*"), F.collect_list(F.when(F.isnull("text"), F.col("path")))).first()
+            if count:
+                after_seq = relay.begin(batch, after_seq=time.time_ns())["after_seq"]
+                with open_lines(spark, folder, deliveries, unread, texts=files) as lines:
+                    messages = lines.withColumns({"seq": F.col("seq") + after_seq, "msg_key": F.lit(key)})
+                    relay.publish(messages, identity=F.col("seq"))
+
+    def watch(session: SparkSession) -> DataFrame:
+        watching = {"recursiveFileLookup": True, "maxFileAge": "1000000d", "maxFilesPerTrigger": FILES_PER_DELIVERY}
+        return with_small_texts(session.readStream.load(literal_pattern(folder), "binaryFile", _FILE, **watching))
 
     check_names()
-    watching = {"recursiveFileLookup": True, "maxFileAge": "1000000d", "maxFilesPerTrigger": FILES_PER_DELIVERY}
-    arrivals = spark.readStream.load(literal_pattern(folder), "binaryFile", _FILE, **watching)
-    return app.for_each_delivery("lines", arrivals.select("path"), publish)
+    return app.for_each_delivery("lines", read_configured(spark, small_file_settings(spark), watch), publish)

@@ -1,5 +1,6 @@
 """Streams that get their input in several deliveries, with a stop and restart after each."""
 
+import gzip
 import json
 import os
 import random
@@ -7,12 +8,13 @@ from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quotebars.jobs.publishing import LINE_MESSAGE, republish_bars
+from quotebars.jobs.publishing import LINE_MESSAGE, publish_lines, republish_bars
 from quotebars.operators.bars import build_bars
 from quotebars.operators.payloads import decode_quotes
 from quotebars.operators.quotes import clean_quotes
@@ -20,7 +22,8 @@ from quotebars.plans.sql import load_sql
 from quotebars.schemas import BAR, MESSAGE, TICK, TOPIC_RECORD
 from quotebars.session import configured
 from quotebars.settings import DAY, MINUTE, Grain
-from quotebars.sources.folders import Journal
+from quotebars.sources.folders import Folder, Journal
+from quotebars.sources.lines import SMALL_FILE_BYTES
 from quotebars.sources.tables import DayTable
 from quotebars.sources.topics import FolderTopic
 from quotebars.sources.versioned import VersionedTable
@@ -34,6 +37,7 @@ from quotebars.streaming.sessions import start_sessions
 from tests.builders import EPOCH, NOW, at, bar, bars_of, frame, message, quotes_of, tick, topic_record
 from tests.compare import assert_matches_sql, rows_of
 from tests.odd_data import odd_tables, write_tables
+from tests.stages import stage_sizes
 
 TABLES = odd_tables(seed=2)
 
@@ -170,6 +174,49 @@ def test_a_watched_folder_is_published_once_across_stops_and_crashes(spark, app,
     assert [row[1:] for row in published] == [(name, *line) for name, *_ in arrivals for line in ((1, "a"), (3, "b"))]
 
 
+def test_a_backlog_of_small_files_takes_few_tasks_and_one_search_for_hidden_ones(spark, app, tmp_path, monkeypatch):
+    monkeypatch.setattr("quotebars.streaming.lines.FILES_PER_DELIVERY", 300)
+    folder, topic, settings = tmp_path / "in", FolderTopic(f"{tmp_path}/out"), spark.conf.getAll
+    for number in range(600):
+        (folder / str(number)).mkdir(parents=True)
+        (folder / str(number) / "q.txt").write_text(str(number))
+    searching = mock.patch.object(Folder, "hidden_data", autospec=True, side_effect=Folder.hidden_data)
+    with searching as search, stage_sizes(spark) as sizes:
+        query = start_line_publisher(app, str(folder), topic)
+        known = [active.id for active in spark.streams.active]
+        await_all(query)
+    assert sorted(int(raw) for (raw,) in rows_of(topic.read(spark), "raw")) == list(range(600))
+    assert (search.call_count, [size for size in sizes if size >= 300]) == (1, [])
+    assert query.id in known
+    assert spark.conf.getAll == settings
+
+
+def test_hidden_data_is_found_at_every_depth(spark, tmp_path):
+    hidden = [tmp_path / ("d/" * depth) / "_q.txt" for depth in range(5)]
+    for path in hidden:
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("a")
+        path.with_name("_SUCCESS").touch()
+    assert Folder(spark, str(tmp_path)).hidden_data() == [f"file:{path}" for path in hidden]
+
+
+def test_watched_files_of_any_size_and_coding_give_the_lines_of_a_batch(spark, app, tmp_path):
+    # The broken UTF-8 is made up for the test.
+    contents = [b"", b"\n", b"\r", b"a\r\n\r\n\n b\rc\r\r\n", b"\xef\xbb\xbf", b"\xef\xbb\xbfa\nb", b"a\xe2\x82\n\xff"]
+    files = {f"{number} +%.txt": content for number, content in enumerate(contents)}
+    files |= {"packed.gz": gzip.compress(b"a\n\nb\n"), "large.txt": b"a\n" + b"x" * SMALL_FILE_BYTES + b"\n\nb"}
+    folder, watched, whole = tmp_path / "in", FolderTopic(f"{tmp_path}/watched"), FolderTopic(f"{tmp_path}/whole")
+    folder.mkdir()
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    await_all(start_line_publisher(app, str(folder), watched))
+    publish_lines(spark, str(folder), whole)
+    columns = ("seq", "file_name", "line_number", "raw", "record_ts")
+    found, expected = (sorted(rows_of(topic.read(spark, LINE_MESSAGE), *columns)) for topic in (watched, whole))
+    assert [row[1:] for row in found] == [row[1:] for row in expected]
+    assert len(found) == 12
+
+
 def test_a_backlog_can_be_cut_into_deliveries(spark, app, tmp_path):
     inbox, sizes = Inbox(spark, tmp_path / "in", MESSAGE), []
     for seq in range(3):

@@ -16,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer, StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
@@ -31,6 +30,7 @@ from quotebars.sources.tables import no_rows
 ship_with_tasks(__name__)
 
 _SCORES_AT_ONCE = 4_000_000
+_CENTRE_STEPS = 5
 _MATCH = record(symbol=TEXT, peer=TEXT, similarity=DOUBLE, cell=INT)
 
 
@@ -72,10 +72,7 @@ def search_peers(profiles: DataFrame, peers: int = 5, index: PeerIndex = PeerInd
 
     n_cells = max(2, min(total // index.cell_symbols, index.max_broadcast_values // width))
     members = checkpoint(_filed_in_cells(profiles, n_cells, peers))
-    sizes, means = np.zeros(n_cells, int), np.zeros((n_cells, width))
-    summaries = members.groupBy("cell").agg(F.count("*"), Summarizer.mean(array_to_vector("profile")))
-    for cell, size, mean in summaries.collect():
-        sizes[cell], means[cell] = size, mean.toArray()
+    sizes, means = _cell_means(members, "profile", np.zeros((n_cells, width)))
 
     candidates = profiles.where(F.pmod(F.xxhash64("symbol"), total) < 2 * index.trial_symbols + 20)
     trial = candidates.orderBy(F.hash("symbol"), "symbol").limit(index.trial_symbols).toArrow()
@@ -112,11 +109,39 @@ def _filed_in_cells(profiles: DataFrame, n_cells: int, peers: int) -> DataFrame:
     # Ties go by symbol, so of many equal profiles only the first few can ever be someone's peer.
     among_equals = F.row_number().over(Window.partitionBy("profile").orderBy("symbol"))
     eligible = profiles.withColumn("place", among_equals).where(F.col("place") <= peers + 1)
-    vectors = checkpoint(eligible.withColumn("vector", array_to_vector("profile")))
-    centring = StandardScaler(inputCol="vector", outputCol="own", withMean=True, withStd=False).fit(vectors)
-    directions = Normalizer(inputCol="own", outputCol="features").transform(centring.transform(vectors))
-    centres = KMeans(k=n_cells, maxIter=5, initMode="random", seed=0, predictionCol="cell").fit(directions)
-    return centres.transform(directions).select("symbol", "profile", "cell")
+    eligible = checkpoint(eligible.drop("place"))
+    vectors = eligible.select(array_to_vector("profile").alias("features"))
+    common = vectors.agg(Summarizer.mean(F.col("features"))).first()[0].toArray()
+    # MLlib only draws the start: each of its own steps can send the driver the distance between every two centres.
+    drawn = KMeans(k=n_cells, maxIter=0, initMode="random", seed=0).fit(vectors).clusterCenters()
+    broadcast = profiles.sparkSession.sparkContext.broadcast
+    centres = _directions(np.array(drawn), common)
+    for _ in range(_CENTRE_STEPS):
+        shared = broadcast(centres)
+        _, centres = _cell_means(_with_nearest_centre(eligible, common, shared), "direction", centres)
+        shared.destroy()
+    return _with_nearest_centre(eligible, common, broadcast(centres)).drop("direction")
+
+
+def _with_nearest_centre(profiles: DataFrame, common: np.ndarray, centres: Broadcast) -> DataFrame:
+    """Add each profile's `direction` from the `common` one, and the `cell` whose centre is nearest to that."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        half_squares = np.einsum("ij,ij->i", centres.value, centres.value) / 2
+        for rows in _few_at_a_time(batches, len(half_squares)):
+            directions = _directions(_matrix(rows, len(common)), common)
+            cells = (directions @ centres.value.T - half_squares).argmax(axis=1).astype(np.int32)
+            yield rows.append_column("direction", pa.array(list(directions))).append_column("cell", pa.array(cells))
+
+    return profiles.mapInArrow(assign, record(profiles.schema, direction=ArrayType(DOUBLE), cell=INT))
+
+
+def _cell_means(rows: DataFrame, column: str, if_empty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's number of rows and its mean of `column`. The driver receives one vector per cell."""
+    sizes, means = np.zeros(len(if_empty), int), if_empty.copy()
+    for cell, size, mean in rows.groupBy("cell").agg(F.count("*"), Summarizer.mean(array_to_vector(column))).collect():
+        sizes[cell], means[cell] = size, mean.toArray()
+    return sizes, means
 
 
 def _depth_needed(trial: pa.Table, members: DataFrame, means: np.ndarray, peers: int, recall: float) -> int:
@@ -137,8 +162,7 @@ def _with_best_cells(profiles: DataFrame, means: Broadcast, depth: int, sizes: n
     """Add each profile's best `depth` `cells`, or more until their `sizes` reach `at_least`."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, _SCORES_AT_ONCE // len(sizes))
-        for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        for rows in _few_at_a_time(batches, len(sizes)):
             order = _best_cells_first(_matrix(rows, means.value.shape[1]), means.value)
             chosen = (np.arange(len(sizes)) < depth) | (np.cumsum(sizes[order], axis=1) - sizes[order] < at_least)
             offsets = np.concatenate([[0], np.cumsum(chosen.sum(axis=1))]).astype(np.int32)
@@ -176,6 +200,17 @@ def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     return pc.list_flatten(rows["profile"]).to_numpy().reshape(len(rows), width)
 
 
+def _few_at_a_time(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[pa.RecordBatch]:
+    step = max(1, _SCORES_AT_ONCE // n_cells)
+    return (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
+
+
+def _directions(vectors: np.ndarray, common: np.ndarray) -> np.ndarray:
+    own = vectors - common
+    lengths = np.linalg.norm(own, axis=1, keepdims=True)
+    return own / np.where(lengths > 0, lengths, 1)
+
+
 def _best_cells_first(vectors: np.ndarray, means: np.ndarray) -> np.ndarray:
     return np.argsort(-(vectors @ means.T), axis=1, kind="stable")
 

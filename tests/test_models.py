@@ -17,6 +17,7 @@ from quotebars.sources.dataset import read_table
 from tests.builders import INF, at, bar, bars_of, daily_series, day_bar, frame
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.odd_data import odd_tables, write_tables
+from tests.stages import stage_sizes
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +103,14 @@ def test_a_market_of_one_factor_and_noise_is_searched_without_most_pairs(spark):
     assert search.products < 0.3 * len(symbols) ** 2
 
 
+def test_learning_the_cells_takes_no_task_and_result_per_cell(spark):
+    table, symbols, vectors = as_profiles(spark, np.random.default_rng(5).normal(size=(600, 20)))
+    with stage_sizes(spark) as sizes:
+        found = peers.nearest_peers(table, index=peers.PeerIndex(cell_symbols=2))
+    assert max(sizes) < 300
+    assert recall_of(found, symbols, vectors) >= 0.9
+
+
 def test_a_lone_profile_is_its_own_factor_and_has_no_peers(spark):
     rows = daily_series("A", [1, 2] * 6) + daily_series("DOUBLES", [2**n for n in range(12)])
     rows += daily_series("NEW", [1, 2, 1])

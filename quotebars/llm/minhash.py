@@ -16,14 +16,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from quotebars.llm.components import connected_components
 from quotebars.llm.tables import Workspace, materialize
 from quotebars.llm.text import ngram_hashes, per_text, word_hashes
-from quotebars.operators.skew import join_lookup
+from quotebars.operators.skew import join_lookup, split_hot_keys
 
 CELL_BYTES = 4_000_000
 
@@ -102,7 +102,8 @@ def near_duplicate_classes(
     with Workspace(docs.sparkSession, "minhash") as workspace:
         signed = workspace.land(texts.select("doc_id", "node", weight.alias("weight"), keys.alias("bands")))
         members = workspace.land(_family_members(signed))
-        classes = _verified_classes(members, workspace.land(_texts_of(members, texts)), minhash, threshold, cell_bytes)
+        member_texts = workspace.land(_texts_of(members, texts))
+        classes = _verified_classes(members, member_texts, signed, minhash, threshold, cell_bytes)
         rows = join_lookup(signed.select("doc_id", "node"), classes, ["node"], "left")
         rows = rows.select("doc_id", F.coalesce("component", "node").alias("component"))
         names = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"))
@@ -110,25 +111,35 @@ def near_duplicate_classes(
 
 
 def _family_members(signed: DataFrame) -> DataFrame:
-    """The distinct texts that share a band with another, each with its `family`: the least text reached that way."""
-    banded = signed.select("node", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last"))
-    shared = join_lookup(banded, buckets.where(F.col("a") < F.col("last")), ["band"])
+    """The distinct texts that share a band with another, each with its `family`: the least text reached that way.
+
+    Each text is paired with the least text of each of its bands. One shuffle by band does that, except in crowded
+    bands: their least text is aggregated and joined back, so that they stay spread over tasks.
+    """
+    crowded, others = split_hot_keys(signed.select("node", F.explode("bands").alias("band")), ["band"])
+    paired = others.withColumn("a", F.min("node").over(Window.partitionBy("band"))).unionByName(
+        join_lookup(crowded, crowded.groupBy("band").agg(F.min("node").alias("a")), ["band"])
+    )
+    shared = paired.where(F.col("a") < F.col("node"))
     reached = connected_components(shared.select("a", F.col("node").alias("b")).distinct())
     families = reached.select(F.explode(F.array("node", "component")).alias("node"), F.col("component").alias("family"))
-    return join_lookup(signed.drop("doc_id"), families.distinct(), ["node"]).distinct()
+    return join_lookup(signed.select("node", "weight"), families.distinct(), ["node"]).distinct()
 
 
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The members' texts. A filter of fixed size keeps most other texts out of the shuffle while members are few."""
+    """The members' texts."""
+    return _likely_members(members, texts.select("node", "text")).join(members, "node", "left_semi")
+
+
+def _likely_members(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row per node. A filter of fixed size keeps most other `rows` out of the shuffle while members are few."""
     slot = F.pmod("node", _FILTER_SLOTS)
     slots = F.broadcast(members.select(slot.alias("slot")).distinct())
-    likely = texts.join(slots, slot == F.col("slot"), "left_semi").select("node", "text").dropDuplicates(["node"])
-    return likely.join(members, "node", "left_semi")
+    return rows.join(slots, slot == F.col("slot"), "left_semi").dropDuplicates(["node"])
 
 
 def _verified_classes(
-    members: DataFrame, texts: DataFrame, minhash: MinHash, threshold: float, cell_bytes: int
+    members: DataFrame, texts: DataFrame, signed: DataFrame, minhash: MinHash, threshold: float, cell_bytes: int
 ) -> DataFrame:
     """The components of the verified links.
 
@@ -152,8 +163,10 @@ def _verified_classes(
         return classes
 
     settled = F.coalesce("component", "node") == F.col("family")
+    bands = _likely_members(divided, signed.select("node", "bands"))
     divided = divided.join(classes, "node", "left").withColumn("settled", settled)
-    banded = _in_cells(divided, ["family", "settled"], cell_bytes).withColumn("band", F.explode("bands"))
+    divided = materialize(_in_cells(divided, ["family", "settled"], cell_bytes).join(bands, "node"), "minhash-cells")
+    banded = divided.withColumn("band", F.explode("bands"))
     hosts = banded.select("band", F.col("cell").alias("host"), F.col("settled").alias("host_settled")).distinct()
     meetings = join_lookup(banded, hosts, ["band"]).where(~(F.col("settled") & F.col("host_settled")))
     tile = F.xxhash64(F.least("cell", "host"), F.greatest("cell", "host"))

@@ -17,6 +17,8 @@ ROWS_PER_SLICE = 2_000_000
 LEAST_ROWS_PER_SLICE = 100_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 20
+HOT_KEY_ROWS = 2_000
+MAX_HOT_KEYS = 10_000
 
 Aggregate = Callable[[Column], Column]
 
@@ -34,6 +36,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*key_hash)
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that are too frequent to be sent to one task, and all other rows.
+
+    One pass over the key columns estimates which keys have `HOT_KEY_ROWS` rows, and the `MAX_HOT_KEYS` most frequent
+    of them are hot. The estimate only chooses a key's side: every row is on one side, with all rows of its key.
+    """
+    key = F.xxhash64(*keys)
+    drawn = rows.select(key.alias("key")).sample(fraction=SAMPLES_PER_SLICE / HOT_KEY_ROWS, seed=0)
+    frequent = drawn.groupBy("key").count().where(F.col("count") >= SAMPLES_PER_SLICE)
+    hot = key.isin([row.key for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()])
+    return rows.where(hot), rows.where(~hot)
+
+
 @dataclass(frozen=True)
 class Slices:
     """Rows in the order of their keys and then their own, cut into consecutive ranges of about equal size.

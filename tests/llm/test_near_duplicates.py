@@ -11,9 +11,14 @@ from quotebars.llm.components import connected_components
 from quotebars.llm.minhash import MinHash, likeness, near_duplicate_classes
 from quotebars.llm.queries import simhash_components
 from quotebars.llm.simhash import drop_simhash_duplicates, hamming_links
+from quotebars.operators.skew import HOT_KEY_ROWS
+from quotebars.session import configured
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, odd_documents, prose
+from tests.stages import shuffled_columns
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def groups_of(nodes, links):
@@ -106,6 +111,22 @@ def test_minhash_classes_equal_those_of_all_pairs(spark, cell_bytes):
     assert_same_rows(found, list(zip(doc_ids, classes, strict=True)))
 
 
+def test_band_keys_are_shuffled_once(spark):
+    with configured(spark, NO_BROADCASTS), shuffled_columns() as shuffles:
+        near_duplicate_classes(documents(spark, families(200, 7)))
+    assert [columns for columns in shuffles if columns & {"band", "bands"}] == [{"node", "band"}]
+
+
+def test_crowded_bands_lead_to_the_same_classes_as_others(spark):
+    rows = ODD_ROWS + families(200, 7)
+    doc_ids, shingles = [row["doc_id"] for row in rows], [shingle_set(row["text"]) for row in rows]
+    classes = least_ids(doc_ids, shingles, lambda one, other: jaccard(one, other) >= 0.8)
+    null_text, variant = 0, len(ODD_ROWS) + 1
+    places = [*range(len(rows)), *[null_text, variant] * 3 * HOT_KEY_ROWS]
+    found = rows_of(near_duplicate_classes(documents(spark, [rows[place] for place in places])))
+    assert_same_rows(found, [(doc_ids[place], classes[place]) for place in places])
+
+
 def test_an_empty_table_has_no_minhash_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 

@@ -1,8 +1,12 @@
 """Watching how Spark divides its work."""
 
-from contextlib import contextmanager
+import io
+import re
+from contextlib import contextmanager, redirect_stdout
+from unittest import mock
 
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 
 
 @contextmanager
@@ -15,5 +19,21 @@ def stage_sizes(spark):
     assert sizes
 
 
+@contextmanager
+def shuffled_columns():
+    """A list that gets the column names of each shuffle planned for a Parquet table written inside the block."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        with redirect_stdout(io.StringIO()) as plan:
+            writer._df.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput.*", plan.getvalue())
+        shuffles.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs)
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", watched):
+        yield shuffles
+
+
 def _marker_stage(spark):
     return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotebars.operators.dashboard import series
-from quotebars.operators.skew import Slices, join_lookup
+from quotebars.operators.skew import Slices, join_lookup, split_hot_keys
 from quotebars.session import configured
 from tests.builders import frame
 from tests.compare import rows_of
@@ -77,3 +77,10 @@ def test_a_left_lookup_keeps_unmatched_and_null_keys(spark):
     rows = frame(spark, "key string", [{"key": "a"}, {"key": "b"}, {}])
     lookup = frame(spark, "key string, value int", [{"key": "a", "value": 1}, {"value": 2}])
     assert set(rows_of(join_lookup(rows, lookup, ["key"], "left"))) == {("a", 1), ("b", None), (None, None)}
+
+
+def test_hot_keys_are_split_off_whole_and_no_row_is_lost(spark):
+    key = "CASE id % 5 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id END AS key"
+    hot, others = split_hot_keys(spark.range(0, 50_000, 1, 4).selectExpr(key), ["key"])
+    assert Counter(rows_of(hot)) == {(-1,): 10_000, (None,): 10_000}
+    assert sorted(rows_of(others)) == [(number,) for number in range(50_000) if number % 5 > 1]

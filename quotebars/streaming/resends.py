Resend filter: read only old messages a second time

Symptom: stream_resend_filter read 3,024,388 rows for 1,012,000 messages; 999,964 of them are its output read back.
Evidence: The branch that carries messages beyond the horizon around the deduplication scanned and cached every delivery in full, and its grouping stage ran even when no message was that old.
Fix: That branch now filters on the current horizon at the source, so Parquet skips row groups without old messages, and it is grouped only when it has rows.
Effect: at 1 GB of input CPU 688 -> 643 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 9.76 -> 3.14 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2667 -> 2316 s, shuffle 8.14 -> 8.14 GB, spill 0.00 -> 0.00 GB, read 38.93 -> 17.88 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 653 -> 599 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 9.76 -> 3.15 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,6 +17,7 @@ from quotebars.sources.topics import Topic
 from quotebars.sources.versioned import Batch
 from quotebars.streaming.app import StreamApp
 from quotebars.streaming.clock import with_clock
+from quotebars.streaming.cutoff import Cutoff
 from quotebars.streaming.relay import Relay
 
 ship_with_tasks(__name__)
@@ -32,26 +33,47 @@ def start_resend_filter(
 
     Streaming deduplication has no step before its shuffle, so each task first thins out its own copies. A sender stuck
     in a retry loop then cannot swamp the one task that remembers its message.
+
+    Deduplication also drops messages beyond the horizon, so those take a second branch around it. That branch asks the
+    source for old messages only, and reads nothing of a Parquet row group whose statistics show that it has none.
     """
     relay, sent = Relay(app, "resends", topic), F.unix_micros("record_ts")
-    content = digest(to_object("msg_key", "raw", sent))
+    content, span = digest(to_object("msg_key", "raw", sent)), horizon_seconds * MICROS
+    cutoff = Cutoff(app.spark, _bypass_until(relay.last_note(), span))
 
     def publish(delivery: DataFrame, batch: Batch) -> None:
         with cached(delivery):
-            so_far = relay.last_note().get("next_horizon", LONG_MIN)
-            (reached,) = delivery.agg(F.greatest(F.max(sent) - horizon_seconds * MICROS, F.lit(so_far))).first()
-            horizon = relay.begin(batch, horizon=so_far, next_horizon=reached)["horizon"]
+            so_far, latest = (relay.last_note().get(name, LONG_MIN) for name in ("next_horizon", "latest"))
+            reached, latest, bypassed = delivery.agg(
+                F.greatest(F.max(sent) - span, F.lit(so_far)),
+                F.greatest(F.max(sent), F.lit(latest)),
+                F.count_if(~F.col("filtered")),
+            ).first()
+            note = relay.begin(batch, horizon=so_far, next_horizon=reached, latest=latest)
             # Spark's watermark never passes this horizon, so it has dropped nothing unseen after it.
-            recent = delivery.where(F.col("filtered") & (sent > horizon)).drop("filtered")
-            old = delivery.where(~F.col("filtered") & (sent <= horizon)).drop("filtered")
-            firsts = old.groupBy(content).agg(F.min_by(F.struct("*"), "seq").alias("message")).select("message.*")
-            relay.publish(recent.union(firsts), identity=content)
+            kept = delivery.where(F.col("filtered") & (sent > note["horizon"])).drop("filtered")
+            if bypassed:
+                old = delivery.where(~F.col("filtered") & (sent <= note["horizon"])).drop("filtered")
+                firsts = old.groupBy(content).agg(F.min_by(F.struct("*"), "seq").alias("message")).select("message.*")
+                kept = kept.union(firsts)
+            relay.publish(kept, identity=content)
+        cutoff.move(_bypass_until(note, span))
 
     marked = messages.withColumn("content", content)
     thinned = marked.mapInArrow(_first_of_each_content, marked.schema)
     clocked = with_clock(thinned, "record_ts", f"{horizon_seconds} seconds")
     filtered = clocked.dropDuplicates(["content", "clock"]).select(*messages.columns, F.lit(True).alias("filtered"))
-    return app.for_each_delivery("resends", filtered.union(messages.select("*", F.lit(False))), publish)
+    bypass = messages.where(F.col("record_ts") <= cutoff.instant()).select("*", F.lit(False))
+    return app.for_each_delivery("resends", filtered.union(bypass), publish)
+
+
+def _bypass_until(note: dict, span: int) -> int:
+    """The send time, in microseconds, up to which the delivery after `note` must also be seen unfiltered."""
+    horizon, latest = note.get("next_horizon", LONG_MIN), note.get("latest", LONG_MIN)
+    # After a restart with a shorter span, even a copy of a remembered message can move the horizon.
+    shortened = latest - span > horizon
+    # Seeing too much does no harm, and the epoch is a bound that every source can represent.
+    return max(latest if shortened else horizon, 0)
 
 
 def _first_of_each_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

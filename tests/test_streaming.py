@@ -429,6 +429,35 @@ def test_resends_are_recognised_across_a_stop_and_forgotten_after_the_horizon(sp
     assert copies_that_reached_the_state == [0, len(originals)]
 
 
+def test_only_deliveries_with_messages_beyond_the_horizon_are_read_twice(spark, app, tmp_path):
+    inbox, topic = Inbox(spark, tmp_path / "in", MESSAGE), FolderTopic(f"{tmp_path}/out")
+    for seq, sent in enumerate(["12:00:00", "14:00:00", "12:30:00"]):
+        inbox.deliver([message(tick(seq, sent))] * 10)
+    one_by_one = FolderTopic(inbox.path, files_per_delivery=1).stream(spark)
+    query = start_resend_filter(app, one_by_one, topic, horizon_seconds=3_600)
+    await_all(query)
+    assert sorted(rows_of(topic.read(spark), "seq")) == [(0,), (1,), (2,)]
+    assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [10, 10, 20]
+
+
+def test_no_message_is_lost_when_a_copy_moves_a_shortened_horizon(spark, app, tmp_path):
+    inbox, topic = Inbox(spark, tmp_path / "in", MESSAGE), FolderTopic(f"{tmp_path}/out")
+    for seq, sent, horizon_seconds in [(1, "12:00:00", 36_000), (1, "12:00:00", 60), (2, "11:00:00", 60)]:
+        inbox.deliver([message(tick(seq, sent))])
+        await_all(start_resend_filter(app, inbox.stream(), topic, horizon_seconds))
+    assert sorted(rows_of(topic.read(spark), "seq")) == [(1,), (2,)]
+
+
+def test_the_resend_filter_takes_an_empty_delivery_and_odd_send_times(spark, app, tmp_path):
+    inbox, topic = Inbox(spark, tmp_path / "in", MESSAGE), FolderTopic(f"{tmp_path}/out")
+    kept = []
+    for first_seq, times in [(0, []), (0, [EPOCH, EPOCH - timedelta(days=9), None, at("10:00:00")]), (10, [EPOCH])]:
+        inbox.deliver([{"seq": seq, "record_ts": sent} for seq, sent in enumerate(times * 2, first_seq)])
+        await_all(start_resend_filter(app, inbox.stream(), topic))
+        kept.append(sorted(seq for (seq,) in rows_of(topic.read(spark), "seq")))
+    assert kept == [[], [0, 1, 3], [0, 1, 3, 10]]
+
+
 def test_sessions_join_at_exactly_the_gap_and_resume_after_a_stop(spark, app, tmp_path):
     inbox, target = Inbox(spark, tmp_path / "in", TICK), f"{tmp_path}/out"
     deliveries = [

Compaction: settle ordinary bars in one shuffle

Symptom: bar_table_compact shuffled 240 MB for 0.04 GB of stored bars.
Evidence: Every bar was shuffled whole three times: by all columns to merge copies, by bar to merge versions, and by day to be filed (40, 62 and 39 MB for minute bars). The two merges removed only 2% of the rows.
Fix: One shuffle by bar now finds the newest row and counts copies and versions. Bars stored thousands of times keep the two-step merge, so none of them lands in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 465 -> 482 s, shuffle 2.51 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.80 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 1636 -> 1564 s, shuffle 15.24 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.66 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 445 -> 447 s, shuffle 2.51 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.80 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotebars.functions.numbers import add_volumes, is_price
-from quotebars.schemas import STORED_BAR
+from quotebars.operators.skew import split_hot_keys
+from quotebars.schemas import PRICES, STORED_BAR
 
 BAR_KEY = ("symbol", "window_start")
 
@@ -28,9 +29,8 @@ def priced_bars(stored: DataFrame) -> DataFrame:
 
 def compact_bars(stored: DataFrame) -> DataFrame:
     """The current bars, with how many `copies` and distinct `versions` of each were stored."""
-    versions = stored.groupBy(*STORED_BAR.names).agg(F.count("*").alias("copies"))
-    counts = [F.sum("copies").alias("copies"), F.count("*").alias("versions")]
-    return versions.groupBy(*BAR_KEY).agg(*_newest_values(), *counts)
+    crowded, others = split_hot_keys(stored, BAR_KEY)
+    return _compact_in_one_shuffle(others).unionByName(_compact_crowded(crowded))
 
 
 def replace_bars(current: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -50,6 +50,22 @@ def extend_bars(current: DataFrame, later: DataFrame) -> DataFrame:
     return _combine(current, later, "merged", merged)
 
 
+def _compact_in_one_shuffle(stored: DataFrame) -> DataFrame:
+    """Bring each bar's rows to one task, where equal rows share a rank and the highest rank counts the versions."""
+    # Adding zero turns -0.0 into 0.0, as grouping by the prices does for crowded bars.
+    bars = stored.withColumns({name: F.col(name) + 0.0 for name in PRICES})
+    ranked = bars.withColumn("version", F.dense_rank().over(Window.partitionBy(*BAR_KEY).orderBy(*_VALUES)))
+    counts = [F.count("*").alias("copies"), F.max("version").cast("bigint").alias("versions")]
+    return ranked.groupBy(*BAR_KEY).agg(*_newest_values(), *counts)
+
+
+def _compact_crowded(stored: DataFrame) -> DataFrame:
+    """Merge first the copies and then the versions, each before its shuffle, so that no task gets all of a bar."""
+    versions = stored.groupBy(*STORED_BAR.names).agg(F.count("*").alias("copies"))
+    counts = [F.sum("copies").alias("copies"), F.count("*").alias("versions")]
+    return versions.groupBy(*BAR_KEY).agg(*_newest_values(), *counts)
+
+
 def _newest_values() -> list[Column]:
     return [F.max_by(name, "ingest_ts").alias(name) for name in _VALUES]
 

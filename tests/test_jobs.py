@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +11,14 @@ from quotebars.jobs import maintenance, publishing
 from quotebars.jobs.aggregation import BarStore, backfill_files, replay_messages
 from quotebars.jobs.end_to_end import responses_to_tables
 from quotebars.operators.bars import daily_bars, minute_bars
+from quotebars.operators.skew import HOT_KEY_ROWS
 from quotebars.schemas import DEAD_LETTER, FEED_RESPONSE, MESSAGE, STORED_BAR, TICK
 from quotebars.settings import DAY, DEAD_LETTER_TOPIC, MINUTE, MINUTE_TOPIC
 from quotebars.sources.folders import Folder
 from quotebars.sources.topics import FolderTopic
 from tests.builders import INF, NOW, at, bar, bars_of, day_bar, frame, message, quotes_of, response, tick
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
+from tests.stages import shuffled_columns
 
 
 def interrupted(job):
@@ -93,6 +96,38 @@ def test_compacting_again_changes_no_bar_and_never_adds_to_a_table(spark, tmp_pa
         maintenance.compact_table(stored, f"{tmp_path}/once")
 
 
+def test_compaction_shuffles_bars_once_to_settle_them_and_once_to_file_them(spark, tmp_path):
+    with shuffled_columns() as shuffles:
+        maintenance.compact_table(bars_of(spark, [bar("A", "10:00:00"), bar("B", "10:00:00")] * 2), f"{tmp_path}/out")
+    assert len(shuffles) == 2
+
+
+@pytest.mark.parametrize("repeats", [0, 1, 2 * HOT_KEY_ROWS])
+def test_compaction_settles_odd_bars_alike_however_often_they_are_stored(spark, tmp_path, repeats):
+    newest, nameless = bar("A", "10:00:00", float("nan"), source=None, ingest_ts=at("11:00:00")), bar(None, "10:00:00")
+    unstamped = [bar("A", "10:00:00", close, ingest_ts=None) for close in (5, 6)]
+    timeless, zero, single = bar("B", "10:00:00", window_start=None), bar("C", "10:00:00", 0), bar("D", "10:00:00")
+    odd = [bar("A", "10:00:00"), newest, newest, *unstamped, nameless, timeless, zero, bar("C", "10:00:00", -0.0)]
+    table = maintenance.compact_table(bars_of(spark, [*odd * repeats, single]), f"{tmp_path}/out").read()
+    settled = [(newest, 5, 4), (nameless, 1, 1), (timeless, 1, 1), (zero, 2, 1)]
+    expected = [(*row.values(), copies * repeats, versions) for row, copies, versions in settled if repeats]
+    assert_same_rows(rows_of(table), [*expected, (*single.values(), 1, 1)])
+    assert "-0.0" not in repr(rows_of(table, "close"))
+
+
+def test_a_bar_with_very_many_versions_is_merged_before_it_is_shuffled(spark, tmp_path):
+    count = 3 * HOT_KEY_ROWS
+    versions = [bar("A", "10:00:00", n, ingest_ts=at("11:00:00") + timedelta(seconds=n)) for n in range(count)]
+    with shuffled_columns() as shuffles:
+        table = maintenance.compact_table(bars_of(spark, versions), f"{tmp_path}/out")
+    assert rows_of(table.read()) == [(*versions[-1].values(), count, count)]
+    assert any("sum" in columns for columns in shuffles)
+
+
+def test_compacting_no_bars_gives_an_empty_table(spark, tmp_path):
+    assert maintenance.compact_table(bars_of(spark, []), f"{tmp_path}/out").read().isEmpty()
+
+
 def test_valid_and_rejected_quotes_go_to_separate_folders(spark, tmp_path):
     maintenance.sort_out_quotes(frame(spark, TICK, [tick(1), tick(2, symbol=None)]), f"{tmp_path}/out")
     sides = [spark.read.parquet(f"{tmp_path}/out/side={side}") for side in ("valid", "rejected")]

@@ -102,8 +102,9 @@ def near_duplicate_classes(
     with Workspace(docs.sparkSession, "minhash") as workspace:
         signed = workspace.land(texts.select("doc_id", "node", weight.alias("weight"), keys.alias("bands")))
         members = workspace.land(_family_members(signed))
-        member_texts = workspace.land(_texts_of(members, texts))
-        classes = _verified_classes(members, member_texts, signed, minhash, threshold, cell_bytes)
+        cells = workspace.land(_in_cells(members, ["family"], cell_bytes))
+        cell_texts = workspace.land(_texts_of(cells, texts))
+        classes = _verified_classes(cells, cell_texts, signed, minhash, threshold, cell_bytes)
         rows = join_lookup(signed.select("doc_id", "node"), classes, ["node"], "left")
         rows = rows.select("doc_id", F.coalesce("component", "node").alias("component"))
         names = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"))
@@ -126,9 +127,9 @@ def _family_members(signed: DataFrame) -> DataFrame:
     return join_lookup(signed.select("node", "weight"), families.distinct(), ["node"]).distinct()
 
 
-def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The members' texts."""
-    return _likely_members(members, texts.select("node", "text")).join(members, "node", "left_semi")
+def _texts_of(cells: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members' texts, each with its cell, so that it needs no further join to get there."""
+    return _likely_members(cells, texts.select("node", "text")).join(cells.drop("weight"), "node")
 
 
 def _likely_members(members: DataFrame, rows: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def _likely_members(members: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _verified_classes(
-    members: DataFrame, texts: DataFrame, signed: DataFrame, minhash: MinHash, threshold: float, cell_bytes: int
+    cells: DataFrame, texts: DataFrame, signed: DataFrame, minhash: MinHash, threshold: float, cell_bytes: int
 ) -> DataFrame:
     """The components of the verified links.
 
@@ -153,24 +154,30 @@ def _verified_classes(
             ends = tile["node"].to_numpy()[np.array(pairs, int).reshape(-1, 2)]
             return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
-        return join_lookup(visits, texts, ["node"]).groupBy("tile").applyInArrow(links_in, "a bigint, b bigint")
+        return visits.groupBy("tile").applyInArrow(links_in, "a bigint, b bigint")
 
-    cells = _in_cells(members, ["family"], cell_bytes)
-    visits = cells.select(F.explode(F.array("node", "family")).alias("node"), F.col("cell").alias("tile")).distinct()
-    classes = connected_components(verified(visits))
-    divided = cells.where(F.col("n_cells") > 1).select(*members.columns)
+    is_divided, own_tile = F.col("n_cells") > 1, F.col("cell").alias("tile")
+    divided = cells.where(is_divided)
     if divided.isEmpty():
-        return classes
+        return connected_components(verified(texts.select("node", own_tile, "text")))
+
+    # Only the founder of a divided family leaves its cell. It stops at every cell of the family, its own included.
+    travels = is_divided & (F.col("node") == F.col("family"))
+    stops = divided.select(F.col("family").alias("node"), own_tile).distinct()
+    founders = join_lookup(stops, texts.where(travels).select("node", "text"), ["node"])
+    residents = texts.where(~travels).select("node", own_tile, "text")
+    classes = connected_components(verified(residents.unionByName(founders)))
 
     settled = F.coalesce("component", "node") == F.col("family")
     bands = _likely_members(divided, signed.select("node", "bands"))
-    divided = divided.join(classes, "node", "left").withColumn("settled", settled)
+    divided = divided.drop("n_cells", "cell").join(classes, "node", "left").withColumn("settled", settled)
     divided = materialize(_in_cells(divided, ["family", "settled"], cell_bytes).join(bands, "node"), "minhash-cells")
     banded = divided.withColumn("band", F.explode("bands"))
     hosts = banded.select("band", F.col("cell").alias("host"), F.col("settled").alias("host_settled")).distinct()
     meetings = join_lookup(banded, hosts, ["band"]).where(~(F.col("settled") & F.col("host_settled")))
     tile = F.xxhash64(F.least("cell", "host"), F.greatest("cell", "host"))
-    more = verified(meetings.select("node", tile.alias("tile")).distinct())
+    visits = meetings.select("node", tile.alias("tile")).distinct()
+    more = verified(join_lookup(visits, texts.select("node", "text"), ["node"]))
     return connected_components(more.union(classes))
 
 

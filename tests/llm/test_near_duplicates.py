@@ -117,6 +117,12 @@ def test_band_keys_are_shuffled_once(spark):
     assert [columns for columns in shuffles if columns & {"band", "bands"}] == [{"node", "band"}]
 
 
+def test_candidate_texts_are_shuffled_once_to_drop_copies_and_once_to_be_compared(spark):
+    with configured(spark, NO_BROADCASTS), shuffled_columns() as shuffles:
+        near_duplicate_classes(documents(spark, families(200, 7)))
+    assert sum(bool(columns & {"first", "text"}) for columns in shuffles) == 2
+
+
 def test_crowded_bands_lead_to_the_same_classes_as_others(spark):
     rows = ODD_ROWS + families(200, 7)
     doc_ids, shingles = [row["doc_id"] for row in rows], [shingle_set(row["text"]) for row in rows]
